@@ -72,7 +72,9 @@ def measure_errors(intervals: DataFrame, reclassified: DataFrame, evidence: Data
         .agg(F.expr("bool_or(src = 'registry') AS registered"), F.expr("bool_or(src <> 'registry') AS billed"))
         .selectExpr("count_if(registered AND billed)", "count_if(NOT billed)", "count_if(NOT registered)")
     )
-    groups, validated, captured = run_together(intervals.sparkSession, groups.collect, validated.collect, captured.first)
+    groups, validated, captured = run_together(
+        intervals.sparkSession, groups.collect, validated.collect, captured.first
+    )
     return ErrorEvidence({row[:2]: row[2:] for row in groups}, {row[:3]: row[3] for row in validated}, tuple(captured))
 
 

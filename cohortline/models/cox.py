@@ -14,9 +14,6 @@ from cohortline.models.partial_likelihood import at_risk, partial_likelihood
 from cohortline.models.terms import array_literal
 from cohortline.sources.scratch import materialize
 
-# What happens to an interval on a day.
-_ENTERS, _IS_CENSORED, _HAS_EVENT = -1, 0, 1
-
 # A score this far below the average no longer matters, and must not underflow to zero.
 _LOWEST_LOG_SCORE = -300
 
@@ -53,7 +50,7 @@ def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequenc
 
     `covariates` maps each term to its SQL expression; rows with a null one are left out. A row is at risk
     after `start_day` through `stop_day`. Intervals are first counted per day and covariate pattern. Each
-    Newton step is then one aggregation of those counts, which returns at most three rows per model and day.
+    Newton step is then one aggregation of those counts, which returns at most two rows per model and day.
     """
     terms = list(covariates)
     cells = materialize(_count_cells(intervals, covariates, models), "cox-cells")
@@ -72,18 +69,18 @@ def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequenc
 
 
 def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> DataFrame:
-    """How many intervals of each covariate pattern enter, are censored and have an event on each day."""
+    """Per day and covariate pattern: the events, and apart from them the censored less those who enter."""
     return (
         intervals.withColumn("model", F.array_position(F.lit(list(models)), F.col("model")).cast("int") - 1)
         .selectExpr(
             "model",
-            f"stack(2, stop_day, int(event), start_day, {_ENTERS}) AS (day, change)",
+            "stack(2, stop_day, event = 1, 1, start_day, false, -1) AS (day, is_event, n)",
             *(f"double({value}) AS `{term}`" for term, value in covariates.items()),
         )
         .where("model >= 0 AND day > 0")
         .dropna()
-        .groupBy("model", "day", "change", *covariates)
-        .agg(F.expr("count(*) AS n"))
+        .groupBy("model", "day", "is_event", *covariates)
+        .agg(F.expr("sum(n) AS n"))
     )
 
 
@@ -98,25 +95,21 @@ def _sum_by_day(cells: DataFrame, terms: Sequence[str], predictors: Mapping[int,
         cells.selectExpr("*", f"map({by_model})[model] AS beta")
         .where("beta IS NOT NULL")
         .selectExpr("*", f"n * exp(greatest({log_score}, {_LOWEST_LOG_SCORE})) AS score")
-        .groupBy("model", "day", "change")
+        .groupBy("model", "day", "is_event")
         .agg(F.expr(f"array({moments}) AS moments"))
         .toArrow()
     )
-    models, days, changes = (table[name].to_numpy() for name in ("model", "day", "change"))
+    models, days, is_event = (table[name].to_numpy() for name in ("model", "day", "is_event"))
     packed = table["moments"].combine_chunks().flatten().to_numpy().reshape(len(days), len(upper[0]))
     matrices = np.empty((len(days), len(z), len(z)))
     matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = packed
 
-    def per_day(model: int, change: int) -> np.ndarray:
-        chosen = (models == model) & (changes == change)
-        sums = np.zeros((days[models == model].max(initial=0) + 1, len(z), len(z)))
-        sums[days[chosen]] = matrices[chosen]
-        return sums
-
     def daily_sums(model: int) -> _DailySums:
-        events = per_day(model, _HAS_EVENT)
+        own = models == model
+        sums = np.zeros((2, days[own].max(initial=0) + 1, len(z), len(z)))
+        sums[is_event[own].astype(int), days[own]] = matrices[own]
         with np.errstate(all="ignore"):
-            return _DailySums(events + per_day(model, _IS_CENSORED) - per_day(model, _ENTERS), events)
+            return _DailySums(net_exits=sums.sum(axis=0), events=sums[1])
 
     return {model: daily_sums(model) for model in predictors}
 

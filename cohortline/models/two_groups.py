@@ -47,7 +47,7 @@ def _daily_counts(intervals: DataFrame, by: Sequence[str], weight: str) -> DataF
             *by,
             "exposed",
             f"double({weight}) AS w",
-            "stack(2, stop_day, true, event, start_day, false, 0) AS (day, ends, event)",
+            "stack(2, stop_day, true, int(event), start_day, false, 0) AS (day, ends, event)",
         )
         .groupBy(*by, "day", "exposed")
         .agg(

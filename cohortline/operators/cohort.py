@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.config import StudyConfig
@@ -23,32 +23,30 @@ CRITERIA = {
 }
 SOURCE_POPULATION = "Source population (all members)"
 
-_ELIGIBLE = " AND ".join(CRITERIA)
+ELIGIBLE = " AND ".join(CRITERIA)
 
 
-def index_periods(
-    periods: DataFrame,
-    config: StudyConfig,
-    baseline_days: Column | None = None,
-    by: Sequence[str] = ("member_id",),
-) -> DataFrame:
-    """Each member's earliest period that completes the baseline on a day within the study window.
+def _first_qualifying(config: StudyConfig, baseline_days: int, among: str = "true") -> str:
+    """An aggregate over a member's periods: the earliest that completes the baseline in the study window.
 
-    That day is the `index_date`; `baseline_start` and `enrollment_end` bound the period. Periods do not
-    overlap, so the earliest one holds the minimum of all three and no sort is needed.
+    Periods do not overlap, so the earliest one holds the minimum of each date and no sort is needed.
     """
-    baseline_days = config.baseline_days if baseline_days is None else baseline_days
-    return (
-        periods.withColumn("index_date", F.date_add("cov_start", baseline_days))
-        .where("index_date <= cov_end")
-        .where(F.col("index_date").between(config.study_start, config.study_end))
-        .groupBy(*by)
-        .agg(
-            F.expr("min(index_date) AS index_date"),
-            F.expr("min(cov_start) AS baseline_start"),
-            F.expr("min(cov_end) AS enrollment_end"),
-        )
+    index_date = f"date_add(cov_start, {baseline_days})"
+    window = f"DATE '{config.study_start}' AND least(cov_end, DATE '{config.study_end}')"
+    start, end = (
+        f"min(if({among} AND {index_date} BETWEEN {window}, {bound}, NULL))" for bound in ("cov_start", "cov_end")
     )
+    return f"struct({start} + {baseline_days} AS index_date, {start} AS baseline_start, {end} AS enrollment_end)"
+
+
+def index_periods(periods: DataFrame, config: StudyConfig) -> DataFrame:
+    """Each member's `index_date`, with the `baseline_start` and `enrollment_end` of its period.
+
+    It is the first day in the study window on which a continuous period has just completed the baseline.
+    All three are null for a member without such a period.
+    """
+    entry = F.expr(f"{_first_qualifying(config, config.baseline_days)} AS entry")
+    return periods.groupBy("member_id").agg(entry).selectExpr("member_id", "entry.*")
 
 
 def death_dates(mortality: DataFrame) -> DataFrame:
@@ -56,43 +54,35 @@ def death_dates(mortality: DataFrame) -> DataFrame:
     return mortality.groupBy("member_id").agg(F.expr("min(death_date) AS death_date"))
 
 
-def assess_eligibility(
-    members: DataFrame, indexed: DataFrame, claims: DataFrame, mortality: DataFrame, config: StudyConfig
-) -> DataFrame:
-    """Every member with their row of `index_periods`, their end of follow-up and the `CRITERIA` flags.
+def first_outcome_dates(claims: DataFrame, outcome_codes: Sequence[str]) -> DataFrame:
+    """Each member's `first_outcome_date`, for plans that need no more of their history."""
+    outcomes = claims.where(F.col("dx_code").isin(*outcome_codes))
+    return outcomes.groupBy("member_id").agg(F.expr("min(claim_date) AS first_outcome_date"))
 
-    Flags are never null: what cannot be shown to hold is false. Claims and deaths are reduced to one
-    date per member before they are joined. The cohort and the funnel both derive from this table.
+
+def with_criteria(members: DataFrame, config: StudyConfig) -> DataFrame:
+    """Add `age_at_index`, `followup_end` and the `CRITERIA` flags.
+
+    `members` holds the demographics, the index period, `death_date` and `first_outcome_date`. Flags are
+    never null: what cannot be shown to hold is false.
     """
-    first_outcomes = (
-        claims.where(F.col("dx_code").isin(*config.outcome_codes))
-        .groupBy("member_id")
-        .agg(F.expr("min(claim_date) AS first_outcome_date"))
-    )
-    return (
-        members.join(indexed, "member_id", "left")
-        .join(first_outcomes, "member_id", "left")
-        .join(death_dates(mortality), "member_id", "left")
-        .selectExpr(
-            "*",
-            "try_subtract(year(index_date), birth_year) AS age_at_index",
-            f"""if(index_date IS NULL, NULL, least(enrollment_end, death_date, DATE '{config.study_end}'))
-                AS followup_end""",
-        )
-        .selectExpr(
-            "* EXCEPT (first_outcome_date)",
-            "sex <=> 'F' AS is_female",
-            "index_date IS NOT NULL AS has_baseline",
-            f"age_at_index IS NOT NULL AND age_at_index >= {config.min_age} AS is_adult",
-            "index_date IS NOT NULL AND coalesce(first_outcome_date > index_date, true) AS no_prior_outcome",
-            "index_date IS NOT NULL AND coalesce(death_date > index_date, true) AS alive_at_index",
-        )
+    age = "try_subtract(year(index_date), birth_year)"
+    indexed = "index_date IS NOT NULL"
+    return members.selectExpr(
+        "*",
+        f"{age} AS age_at_index",
+        f"if({indexed}, least(enrollment_end, death_date, DATE '{config.study_end}'), NULL) AS followup_end",
+        "sex <=> 'F' AS is_female",
+        f"{indexed} AS has_baseline",
+        f"coalesce({age} >= {config.min_age}, false) AS is_adult",
+        f"{indexed} AND coalesce(first_outcome_date > index_date, true) AS no_prior_outcome",
+        f"{indexed} AND coalesce(death_date > index_date, true) AS alive_at_index",
     )
 
 
 def select_cohort(eligibility: DataFrame) -> DataFrame:
     """The members who meet every criterion."""
-    return eligibility.where(_ELIGIBLE).selectExpr(
+    return eligibility.where(ELIGIBLE).selectExpr(
         "member_id",
         "index_date",
         "baseline_start",
@@ -123,59 +113,48 @@ def attrition(eligibility: DataFrame, config: StudyConfig) -> DataFrame:
             "get(remaining, step - 2) - remaining[step - 1] AS n_excluded",
             "remaining[0] AS n_source",
         )
-        .withColumn("pct_of_source", percent_in_tenths("n_remaining", "n_source"))
+        .withColumn("pct_of_source", F.zeroifnull(percent_in_tenths("n_remaining", "n_source")))
         .drop("n_source")
     )
 
 
 def sweep_enrollment_rules(
-    members: DataFrame,
-    enrollment: DataFrame,
-    claims: DataFrame,
-    mortality: DataFrame,
-    config: StudyConfig,
-    gaps: Sequence[int],
-    baselines: Sequence[int],
+    members: DataFrame, enrollment: DataFrame, config: StudyConfig, gaps: Sequence[int], baselines: Sequence[int]
 ) -> DataFrame:
     """Cohort size and follow-up for every pair of allowed gap and required baseline.
 
-    `n_shared` counts the members who are also in the cohort of `config`. Each source is read once:
-    spans are merged under the smallest gap, and only those periods are repeated for the wider ones.
+    `members` holds the demographics, `death_date` and `first_outcome_date`. `n_shared` counts those kept
+    who are also in the cohort of `config`. Spans are read once and merged under the smallest gap; only
+    those periods are repeated for the wider gaps, and a member stays one row until after the join.
     """
-    rules = ["gap_days", "baseline_days"]
+    rules = list(product(set(gaps), set(baselines)))
     all_gaps = sorted({*gaps, config.gap_days})
     finest = continuous_periods(enrollment, all_gaps[0]).withColumn("gap_days", each_of(all_gaps))
-    periods = bridge_gaps(finest, F.col("gap_days"), ["member_id", "gap_days"]).withColumn(
-        "baseline_days", each_of({*baselines, config.baseline_days})
-    )
-    indexed = index_periods(periods, config, F.col("baseline_days"), ["member_id", *rules])
-    in_own_cohort = F.expr(
-        f"bool_or(kept AND gap_days = {config.gap_days} AND baseline_days = {config.baseline_days})"
-    )
-    assessed = (
-        assess_eligibility(members, indexed, claims, mortality, config)
-        .where("has_baseline")
-        .withColumn("kept", F.expr(_ELIGIBLE))
-        .select(
-            *rules,
-            "kept",
-            F.expr("datediff(followup_end, index_date) AS days"),
-            in_own_cohort.over(Window.partitionBy("member_id")).alias("in_own_cohort"),
-        )
+
+    def entry(gap: int, baseline: int) -> str:
+        return _first_qualifying(config, baseline, among=f"gap_days = {gap}")
+
+    options = ", ".join(f"struct({g} AS gap_days, {b} AS baseline_days, {entry(g, b)} AS entry)" for g, b in rules)
+    entries = (
+        bridge_gaps(finest, F.col("gap_days"), ["member_id", "gap_days"])
+        .groupBy("member_id")
+        .agg(F.expr(f"{entry(config.gap_days, config.baseline_days)} AS own"), F.expr(f"array({options}) AS options"))
     )
-    grid = small_table(
+    under_own_rules = with_criteria(members.join(entries, "member_id").selectExpr("*", "own.*"), config)
+    under_each = under_own_rules.selectExpr(*members.columns, f"{ELIGIBLE} AS in_own_cohort", "inline(options)")
+    every_rule = small_table(
         members.sparkSession,
-        (dict(zip(rules, pair)) for pair in product(gaps, baselines)),
+        ({"gap_days": gap, "baseline_days": baseline} for gap, baseline in rules),
         "gap_days int, baseline_days int",
     )
     return (
-        stack([assessed, grid])
-        .where(F.col("gap_days").isin(*gaps) & F.col("baseline_days").isin(*baselines))
-        .groupBy(*rules)
+        stack([with_criteria(under_each.selectExpr("*", "entry.*"), config), every_rule])
+        .selectExpr("*", f"{ELIGIBLE} AS kept")
+        .groupBy("gap_days", "baseline_days")
         .agg(
-            F.expr("count(kept) AS n_with_baseline"),
+            F.expr("count_if(has_baseline) AS n_with_baseline"),
             F.expr("count_if(kept) AS n_cohort"),
-            F.expr("sum(if(kept, days, 0)) AS followup_days"),
+            F.expr("sum(if(kept, datediff(followup_end, index_date), 0)) AS followup_days"),
             F.expr("count_if(kept AND in_own_cohort) AS n_shared"),
         )
     )

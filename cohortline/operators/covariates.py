@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.config import REGIONS, StudyConfig
+from cohortline.functions.reshape import small_table, stack
 from cohortline.operators.enrollment import valid_spans
 from cohortline.operators.skew import salted_join
 
@@ -69,34 +70,35 @@ def standardized_differences(members: DataFrame, weight: str = "1") -> DataFrame
     variances are weighted as in Austin and Stuart (Statistics in Medicine, 2015).
     """
     covariates = {"age_at_index": "age_at_index", "baseline_screen_n": "baseline_screen_n", **region_indicators()}
-
-    def moments(value: str, group: str) -> str:
-        x, w = f"if({group}, double({value}), NULL)", f"if({group}, double({weight}), NULL)"
-        spread = f"sum({w} * {x} * {x}) - pow(sum({w} * {x}), 2) / sum({w})"
-        return f"""struct(
-            count({x}) AS n,
-            sum({w} * {x}) / sum({w}) AS mean,
-            CASE WHEN count({x}) < 2 THEN NULL
-                 WHEN min({x}) = max({x}) THEN 0
-                 ELSE ({spread}) / (sum({w}) - sum({w} * {w}) / sum({w})) END AS variance)"""
-
-    comparisons = ", ".join(
-        f"""struct('{name}' AS covariate,
-                   {moments(value, "at_entry")} AS exposed,
-                   {moments(value, "NOT at_entry")} AS unexposed)"""
-        for name, value in covariates.items()
+    values = ", ".join(f"'{name}', double({value})" for name, value in covariates.items())
+    moments = (
+        members.selectExpr(
+            f"{VACCINATED_AT_ENTRY} AS exposed",
+            f"double({weight}) AS w",
+            f"stack({len(covariates)}, {values}) AS (covariate, x)",
+        )
+        .groupBy("covariate", "exposed")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(w * x) / sum(w) AS mean"),
+            F.expr(
+                """CASE WHEN count(*) < 2 THEN NULL
+                        WHEN min(x) = max(x) THEN 0
+                        ELSE (sum(w) * sum(w * x * x) - pow(sum(w * x), 2)) / (pow(sum(w), 2) - sum(w * w))
+                   END AS variance"""
+            ),
+        )
     )
+    names = small_table(members.sparkSession, ({"covariate": name} for name in covariates), "covariate string")
     return (
-        members.selectExpr("*", f"{VACCINATED_AT_ENTRY} AS at_entry")
-        .selectExpr(f"array({comparisons}) AS comparisons")
-        .selectExpr("inline(comparisons)")
-        .selectExpr(
-            "covariate",
-            "exposed.n AS n_exposed",
-            "unexposed.n AS n_unexposed",
-            "exposed.mean AS mean_exposed",
-            "unexposed.mean AS mean_unexposed",
-            """try_divide(exposed.mean - unexposed.mean, sqrt((exposed.variance + unexposed.variance) / 2))
-               AS std_difference""",
+        stack([moments, names])
+        .groupBy("covariate")
+        .agg(
+            F.expr("sum(if(exposed, n, 0)) AS n_exposed"),
+            F.expr("sum(if(NOT exposed, n, 0)) AS n_unexposed"),
+            F.expr("max(if(exposed, mean, NULL)) AS mean_exposed"),
+            F.expr("max(if(NOT exposed, mean, NULL)) AS mean_unexposed"),
+            F.expr("if(count(variance) = 2, sqrt(avg(variance)), NULL) AS spread"),
         )
+        .selectExpr("* EXCEPT (spread)", "try_divide(mean_exposed - mean_unexposed, spread) AS std_difference")
     )

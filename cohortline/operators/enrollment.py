@@ -31,18 +31,30 @@ def continuous_periods(enrollment: DataFrame, gap_days: int, by: Sequence[str] =
 
 
 def bridge_gaps(periods: DataFrame, gap_days: int | Column, by: Sequence[str]) -> DataFrame:
-    """Merge periods with distinct starts wherever they overlap or lie at most `gap_days` apart."""
-    in_order = Window.partitionBy(*by).orderBy("cov_start")
-    covered_until = F.max("cov_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks_so_far = F.count_if("after_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    """Merge periods with distinct starts wherever they overlap or lie at most `gap_days` apart.
+
+    Only the rows that open a merged period are kept. Such a period ends where coverage had reached
+    before the next one opens, so one sort does it all and no aggregation is needed.
+    """
+    in_order = f"PARTITION BY {', '.join(by)} ORDER BY cov_start"
+    earlier = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    overall = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     return (
-        periods.withColumn("after_break", F.datediff("cov_start", covered_until) > gap_days)
-        .withColumn("breaks", breaks_so_far)
-        .groupBy(*by, F.expr("int(breaks + 1) AS period_id"))
-        .agg(
-            F.expr("min(cov_start) AS cov_start"),
-            F.expr("max(cov_end) AS cov_end"),
-            F.expr("sum(n_spans) AS n_spans"),
+        periods.selectExpr(
+            *by,
+            "cov_start",
+            f"max(cov_end) {earlier} AS end_before",
+            f"max(cov_end) {overall} AS last_end",
+            f"coalesce(sum(n_spans) {earlier}, 0) AS spans_before",
+            f"sum(n_spans) {overall} AS all_spans",
+        )
+        .where(F.expr("end_before IS NULL") | (F.expr("datediff(cov_start, end_before)") > gap_days))
+        .selectExpr(
+            *by,
+            f"row_number() OVER ({in_order}) AS period_id",
+            "cov_start",
+            f"coalesce(lead(end_before) OVER ({in_order}), last_end) AS cov_end",
+            f"coalesce(lead(spans_before) OVER ({in_order}), all_spans) - spans_before AS n_spans",
         )
     )
 

@@ -53,29 +53,40 @@ def dose_evidence(
     )
 
 
-def with_exposure(cohort: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Add each member's vaccination status, first dose, and what each source knows about them.
+def with_exposure_status(members: DataFrame) -> DataFrame:
+    """Turn `first_dose_date` into the `EXPOSURE_DATING` columns.
 
-    A member is vaccinated if any evidence is dated, even after follow-up ended; prevalent if the first
-    dose is on or before the index date, incident if later. A source's first code is that of its earliest
-    row with a date and a code, the smallest on ties.
+    A member is vaccinated if they have a dated dose, even after follow-up ended. The vaccination is
+    prevalent if the first dose is on or before the index date, and incident if it is later.
+    """
+    return members.selectExpr(
+        "* EXCEPT (first_dose_date)",
+        "if(first_dose_date IS NULL, 'unvaccinated', 'vaccinated') AS exposure_status",
+        "first_dose_date AS exposure_start_date",
+        """CASE WHEN first_dose_date <= index_date THEN 'prevalent'
+                WHEN first_dose_date > index_date THEN 'incident' END AS exposure_timing""",
+    )
+
+
+def index_exposure(cohort: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each cohort member's vaccination status and first dose, and what each source knows about them.
+
+    A source's first code is that of its earliest row with a date and a code, the smallest on ties.
     """
 
     def first_code(code: str) -> str:
         return f"min(struct(exposure_date, {code})) FILTER (WHERE exposure_date IS NOT NULL AND {code} IS NOT NULL)"
 
     per_member = evidence.groupBy("member_id").agg(
-        F.expr("min(exposure_date) AS first_dose"),
+        F.expr("min(exposure_date) AS first_dose_date"),
         *(F.expr(f"count_if(src = '{src}') AS n_{src}") for src in EVIDENCE_SOURCES),
         F.expr(f"{first_code('cvx')} AS first_registered"),
         F.expr(f"{first_code('cpt')} AS first_claimed"),
     )
-    return cohort.join(per_member, "member_id", "left").selectExpr(
-        *cohort.columns,
-        "if(first_dose IS NULL, 'unvaccinated', 'vaccinated') AS exposure_status",
-        "first_dose AS exposure_start_date",
-        """CASE WHEN first_dose <= index_date THEN 'prevalent'
-                WHEN first_dose > index_date THEN 'incident' END AS exposure_timing""",
+    return with_exposure_status(cohort.join(per_member, "member_id", "left")).selectExpr(
+        "member_id",
+        "index_date",
+        *EXPOSURE_DATING,
         *(f"coalesce(n_{src}, 0) > 0 AS exposed_{src}" for src in EVIDENCE_SOURCES),
         "coalesce(n_registry, 0) AS n_registry_doses",
         "first_registered.cvx AS registry_first_cvx",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
-from cohortline.operators.skew import salted_join
+from cohortline.operators.skew import hot_keys, salted_join
 from cohortline.sources.schemas import content_columns
 
 CLAIM_COLUMNS = content_columns("medical_claims")
@@ -34,10 +34,11 @@ def upsert_claims(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
     A delivered claim replaces all stored rows of its id. `winners` is read more than once.
     """
-    kept = salted_join(stored.select(*CLAIM_COLUMNS), winners.select("claim_id"), ["claim_id"], "left_anti")
-    stored_ids = stored.selectExpr("claim_id", "'updated' AS origin").distinct()
-    delivered = winners.join(stored_ids, "claim_id", "left").fillna({"origin": "inserted"})
-    return stack([kept.withColumn("origin", F.lit("kept")), delivered])
+    delivered_ids, hot = winners.select("claim_id"), hot_keys(stored, "claim_id")
+    kept = salted_join(stored.select(*CLAIM_COLUMNS), delivered_ids, ["claim_id"], "left_anti", hot=hot)
+    replaced = salted_join(stored.select("claim_id"), delivered_ids, ["claim_id"], "left_semi", hot=hot).distinct()
+    delivered = winners.join(replaced.selectExpr("*", "'updated' AS origin"), "claim_id", "left")
+    return stack([kept.selectExpr("*", "'kept' AS origin"), delivered.fillna({"origin": "inserted"})])
 
 
 def unknown_corrections(corrections: DataFrame) -> DataFrame:

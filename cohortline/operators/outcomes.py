@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,44 +20,19 @@ ANALYSIS_COLUMNS = (
     "time_days",
 )
 
-IN_FOLLOWUP = "claim_date > index_date AND claim_date <= followup_end"
-
 
-def with_outcome(
-    followup: DataFrame, claims: DataFrame, outcome_codes: Sequence[str], screening_codes: Sequence[str] = ()
-) -> DataFrame:
-    """Follow each member to their first outcome, adding `event`, `exit_date` and `time_days`.
+def with_time_to_event(members: DataFrame) -> DataFrame:
+    """Follow members with a history to their first outcome, adding `event`, `exit_date` and `time_days`.
 
-    Follow-up covers the days after `index_date` through `followup_end`; members without such a day are
-    left out. `baseline_screen_n` counts screening claims up to the index date, however old. One scan
-    serves both, and claims are counted per member and day before the join.
+    Follow-up covers the days after `index_date` through `followup_end`. Members without such a day are
+    left out, and whoever reaches the end without an outcome is censored there, also by death.
     """
-    claim_days = (
-        claims.withColumns(
-            {
-                "is_outcome": F.col("dx_code").isin(*outcome_codes),
-                "is_screening": F.col("proc_code").isin(*screening_codes),
-            }
-        )
-        .where("(is_outcome OR is_screening) AND claim_date IS NOT NULL")
-        .groupBy("member_id", "claim_date")
-        .agg(F.expr("bool_or(is_outcome) AS is_outcome"), F.expr("count_if(is_screening) AS n_screens"))
-    )
-    exit_date = "coalesce(event_date, followup_end)"
-    return (
-        followup.where("followup_end > index_date")
-        .join(claim_days, "member_id", "left")
-        .groupBy(*followup.columns)
-        .agg(
-            F.expr("sum(if(claim_date <= index_date, n_screens, 0)) AS baseline_screen_n"),
-            F.expr(f"min(if(is_outcome AND {IN_FOLLOWUP}, claim_date, NULL)) AS event_date"),
-        )
-        .selectExpr(
-            "* EXCEPT (event_date)",
-            "int(event_date IS NOT NULL) AS event",
-            f"{exit_date} AS exit_date",
-            f"datediff({exit_date}, index_date) AS time_days",
-        )
+    exit_date = "least(next_outcome_date, followup_end)"
+    return members.where("followup_end > index_date").selectExpr(
+        "*",
+        "if(next_outcome_date <= followup_end, 1, 0) AS event",
+        f"{exit_date} AS exit_date",
+        f"datediff({exit_date}, index_date) AS time_days",
     )
 
 

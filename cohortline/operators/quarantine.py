@@ -6,42 +6,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
-from cohortline.operators.skew import hot_keys, salted_join
-from cohortline.sources.rules import FOREIGN_KEYS, MASTER_TABLES, ROW_RULES, RULE_KINDS, RowRule
+from cohortline.operators.skew import hot_keys, is_among, salted_join
+from cohortline.sources.rules import FOREIGN_KEYS, ROW_RULES, RULE_KINDS, RowRule
 from cohortline.sources.schemas import ARRIVAL_COLUMN, content_columns, key_column
 from cohortline.sources.scratch import materialize
-from cohortline.sources.tables import SourceTables
 
 ACCEPTED = "accepted"
 
 
-def with_verdict(sources: SourceTables, feed: str) -> DataFrame:
+def with_verdict(rows: DataFrame, feed: str, orphans: DataFrame) -> DataFrame:
     """Every row of `feed`, unchanged, with the first `verdict` that applies to it.
 
     In order: the kind of rule that it breaks; 'repeat' if a row of the same content arrived first;
     'key_conflict' if another remaining row has its key; else 'accepted'. Accepted keys are unique.
+    `orphans` is the result of `orphan_ids`. It is usually far smaller than the master tables, so joining
+    to it rarely shuffles the feed.
     """
     key = key_column(feed)
-    judged = _with_broken_rule(sources, feed)
-    hot = hot_keys(sources[feed], key)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    judged = _with_broken_rule(rows, feed, orphans)
+    hot = hot_keys(rows, key)
+    is_hot = is_among(key, hot)
     parts = [_settle_ordinary_keys(judged.where(~is_hot), feed)]
     if hot:
         parts.append(_settle_hot_keys(judged.where(is_hot), feed))
     return stack(parts).selectExpr(
-        *sources[feed].columns, f"coalesce(verdict, if(n_left > 1, 'key_conflict', '{ACCEPTED}')) AS verdict"
+        *rows.columns, f"coalesce(verdict, if(n_left > 1, 'key_conflict', '{ACCEPTED}')) AS verdict"
     )
 
 
-def _with_broken_rule(sources: SourceTables, feed: str) -> DataFrame:
-    rows, rules = sources[feed], list(ROW_RULES[feed])
+def _with_broken_rule(rows: DataFrame, feed: str, orphans: DataFrame) -> DataFrame:
+    marked, rules = rows, list(ROW_RULES[feed])
     for column in FOREIGN_KEYS[feed]:
-        known = sources[MASTER_TABLES[column]].selectExpr(column, f"true AS known_{column}").distinct()
-        rows = salted_join(rows, known, [column], "left", hot=hot_keys(sources[feed], column))
-        rules.append(RowRule("foreign_key", column, f"{column} IS NULL OR known_{column} IS NOT NULL"))
+        unknown = orphans.where(f"table_name = '{feed}' AND column_name = '{column}'").selectExpr(
+            f"missing_id AS {column}", f"true AS unknown_{column}"
+        )
+        marked = salted_join(marked, unknown, [column], "left", hot=hot_keys(rows, column))
+        rules.append(RowRule("foreign_key", column, f"unknown_{column} IS NULL"))
     rules.sort(key=lambda rule: RULE_KINDS.index(rule.kind))
     cases = " ".join(f"WHEN NOT ({rule.condition}) THEN '{rule.kind}'" for rule in rules)
-    return rows.selectExpr(*sources[feed].columns, f"CASE {cases} END AS verdict")
+    return marked.selectExpr(*rows.columns, f"CASE {cases} END AS verdict")
 
 
 def _mark_repeats(rows: DataFrame, feed: str, *within: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.measures import rate_ratio
 from cohortline.functions.reshape import each_of
-from cohortline.operators.outcomes import with_outcome
+from cohortline.operators.history import claim_events, with_history
+from cohortline.operators.outcomes import with_time_to_event
 from cohortline.operators.skew import salted_join
 from cohortline.sources.scratch import materialize
 
@@ -25,10 +26,9 @@ def risk_window_rates(
     Members are observed from their index date to their first event. A risk day lies 1 to `window_days`
     days after a fill. Each window ends at the member's next fill of the drug, so no day counts twice.
     """
+    members = with_history(cohort.select("member_id", "index_date", "followup_end"), claim_events(claims, event_codes))
     observed = materialize(
-        with_outcome(cohort.select("member_id", "index_date", "followup_end"), claims, event_codes).select(
-            "member_id", "index_date", "exit_date", "event", "time_days"
-        ),
+        with_time_to_event(members).select("member_id", "index_date", "exit_date", "event", "time_days"),
         "observed-time",
     )
     all_days, all_events = observed.selectExpr("coalesce(sum(time_days), 0)", "coalesce(sum(event), 0)").first()

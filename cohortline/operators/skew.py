@@ -18,7 +18,7 @@ _SALTS = 1_024
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of `key` that are too frequent for one task, the heaviest first.
+    """The values of `key` that are too frequent for one task, the heaviest first. Null can be one.
 
     They are estimated from a sample of that one column. The estimate only steers where rows go: a key
     that it misses is still joined whole. Any key beyond the heaviest thousand has under 0.1% of the rows.
@@ -29,7 +29,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
         rows.select(key)
         .sample(fraction, seed=0)
         .groupBy(key)
-        .agg(F.count(key).alias("n"))
+        .agg(F.expr("count(*) AS n"))
         .where(F.col("n") >= threshold * fraction)
         .orderBy(F.desc("n"))
         .take(_MAX_HOT_KEYS)
@@ -37,6 +37,12 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[key] for row in heaviest]
 
 
+def is_among(key: str, values: Sequence[Any]) -> Column:
+    """Whether `key` is one of `values`, which may include None. Never null."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,7 +70,7 @@ def salted_join(
     keys = list(on)
     hot = hot_keys(rows, keys[0]) if hot is None else hot
     if hot:
-        salts = F.when(F.col(keys[0]).isin(*hot), _SALTS).otherwise(1)
+        salts = F.when(is_among(keys[0], hot), _SALTS).otherwise(1)
         rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")

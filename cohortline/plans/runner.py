@@ -49,7 +49,7 @@ class StudyRun:
         """Copy the source tables into the folder, and return the run that reads this copy."""
         delivery, copy = self.study.sources, self.store.sources
         whole = all(files.is_complete(copy.spark, copy.path(table)) for table in SOURCE_SCHEMAS)
-        basis = {"tables": _fingerprints(delivery, SOURCE_SCHEMAS)}
+        basis = {"tables": [delivery.fingerprint(table) for table in SOURCE_SCHEMAS]}
         self._compute(LOAD, basis, partial(load_sources, delivery, self.store), reusable=resume and whole)
         return StudyRun(Study(copy, self.study.config), self.store)
 
@@ -91,7 +91,7 @@ class StudyRun:
         settings = self.study.config.to_dict()
         basis = {
             "settings": {name: settings[name] for name in step.settings},
-            "tables": _fingerprints(self.study.sources, step.tables),
+            "tables": [self.study.sources.fingerprint(table) for table in step.tables],
             "after": {name: self._record(name).get("result_id") for name in step.after},
         }
         reusable = resume and all(self.store.has(output) for output in step.outputs)
@@ -119,11 +119,3 @@ class StudyRun:
 
     def _record_path(self, name: str) -> str:
         return self.store.path("progress", f"{name}.json")
-
-
-def _fingerprints(sources: SourceTables, tables: Iterable[str]) -> dict[str, str]:
-    """What identifies each table's content. A table given as a DataFrame never matches an earlier run."""
-    return {
-        table: uuid.uuid4().hex if table in sources.replacements else files.fingerprint(sources.spark, sources.path(table))
-        for table in tables
-    }

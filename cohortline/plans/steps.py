@@ -14,8 +14,9 @@ from cohortline.models.stored_cox import MODEL_TABLES, store_model
 from cohortline.operators import exposure
 from cohortline.operators.cohort import attrition, select_cohort
 from cohortline.operators.doses import count_by_year
+from cohortline.operators.history import claim_events, with_history
 from cohortline.operators.invariants import check_study, require_no_violations
-from cohortline.operators.outcomes import ANALYSIS_COLUMNS, summarise_outcomes
+from cohortline.operators.outcomes import ANALYSIS_COLUMNS, summarise_outcomes, with_time_to_event
 from cohortline.operators.person_time import incidence_by_exposure, split_at_onset
 from cohortline.operators.reconciliation import flagged_records
 from cohortline.operators.registry_quality import summarise_flags
@@ -67,8 +68,7 @@ def store_attrition(study: Study, store: StudyStore) -> None:
 
 def store_exposure(study: Study, store: StudyStore) -> None:
     """Write the exposure of the stored cohort's members."""
-    members = store.read("cohort").select("member_id", "index_date")
-    store.write("exposure", exposure.with_exposure(members, study.evidence()))
+    store.write("exposure", exposure.index_exposure(store.read("cohort"), study.evidence()))
 
 
 def store_followup(study: Study, store: StudyStore) -> None:
@@ -80,7 +80,8 @@ def store_followup(study: Study, store: StudyStore) -> None:
 def store_analysis_set(study: Study, store: StudyStore) -> None:
     """Write the analysis set and its summary."""
     covariates = store.read("cohort").select("member_id", "age_at_index", "region")
-    members = study.with_outcomes(store.read("followup").join(covariates, "member_id"))
+    events = claim_events(study.sources["medical_claims"], study.config.outcome_codes, study.config.screening_codes)
+    members = with_time_to_event(with_history(store.read("followup").join(covariates, "member_id"), events))
     stored = store.write("analysis_set", members.selectExpr(*ANALYSIS_COLUMNS))
     store.write_summaries(outcome_summary=summarise_outcomes(stored))
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators import cohort, exposure, reconciliation, scenarios
 from cohortline.operators.enrollment import continuous_periods
-from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_outcome
+from cohortline.operators.history import claim_events, dose_events, with_history
+from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_time_to_event
 from cohortline.operators.person_time import split_at_onset
 from cohortline.sources.tables import SourceTables
 
@@ -19,8 +20,8 @@ from cohortline.sources.tables import SourceTables
 class Study:
     """Each method returns one of the study's tables without storing anything.
 
-    Every step adds columns to the member's row instead of joining earlier results again, so no part of a
-    plan is computed twice, and Spark prunes whatever the caller does not select.
+    Every step adds columns to the member's row instead of joining earlier results again, so the analysis
+    set reads each source table once.
     """
 
     sources: SourceTables
@@ -31,21 +32,19 @@ class Study:
         """The study of the tables in `data_dir`."""
         return cls(SourceTables(spark, data_dir), config)
 
+    def members(self) -> DataFrame:
+        """Every member's demographics with the dates of their death and of their first outcome."""
+        first_outcomes = cohort.first_outcome_dates(self.sources["medical_claims"], self.config.outcome_codes)
+        return self._members_with_deaths().join(first_outcomes, "member_id", "left")
+
     def index_periods(self) -> DataFrame:
-        """The enrollment period in which each member could enter the study."""
+        """The day on which each enrolled member could enter the study, if any, and its period."""
         periods = continuous_periods(self.sources["enrollment"], self.config.gap_days)
         return cohort.index_periods(periods, self.config)
 
     def eligibility(self) -> DataFrame:
-        """Every member with their index date and eligibility flags."""
-        sources = self.sources
-        return cohort.assess_eligibility(
-            sources["member_demographics"],
-            self.index_periods(),
-            sources["medical_claims"],
-            sources["mortality"],
-            self.config,
-        )
+        """Every member with their index date and eligibility flags. Cohort and funnel both derive from it."""
+        return cohort.with_criteria(self.members().join(self.index_periods(), "member_id", "left"), self.config)
 
     def cohort(self) -> DataFrame:
         """The eligible members."""
@@ -60,17 +59,11 @@ class Study:
 
     def followup(self) -> DataFrame:
         """The cohort with its exposure and the onset of protection."""
-        exposed = exposure.with_exposure(self.cohort(), self.evidence())
-        return exposure.with_onset(exposed, self.config.onset_lag_days)
-
-    def with_outcomes(self, members: DataFrame) -> DataFrame:
-        """Those of the given cohort members who have follow-up, with their outcome and screening count."""
-        config = self.config
-        return with_outcome(members, self.sources["medical_claims"], config.outcome_codes, config.screening_codes)
+        return self._cohort_with_history(screening_codes=()).drop("baseline_screen_n")
 
     def followed_members(self) -> DataFrame:
         """The analysis set with everything else that is known about its members."""
-        return self.with_outcomes(self.followup())
+        return with_time_to_event(self._cohort_with_history(self.config.screening_codes))
 
     def analysis_set(self) -> DataFrame:
         """One row per followed member with exposure, covariates and time to event."""
@@ -96,7 +89,9 @@ class Study:
 
     def scenario_intervals(self, checked_registry: DataFrame, names: Sequence[str]) -> DataFrame:
         """Person-time per product under each of the named treatments of flagged registry rows."""
-        followed = self.with_outcomes(self.cohort())
+        claims = self.sources["medical_claims"]
+        events = claim_events(claims, self.config.outcome_codes, self.config.screening_codes)
+        followed = with_time_to_event(self._eligible_given(events))
         evidence = self.checked_evidence(checked_registry)
         return scenarios.scenario_intervals(followed, evidence, self.config.onset_lag_days, names)
 
@@ -104,6 +99,22 @@ class Study:
         """The same study with some source tables swapped."""
         return Study(self.sources.replacing(**tables), self.config)
 
+    def _members_with_deaths(self) -> DataFrame:
+        deaths = cohort.death_dates(self.sources["mortality"])
+        return self.sources["member_demographics"].join(deaths, "member_id", "left")
+
+    def _eligible_given(self, events: DataFrame) -> DataFrame:
+        """The cohort with its history. The same events decide the washout, so claims are scanned once."""
+        indexed = self._members_with_deaths().join(self.index_periods(), "member_id")
+        return cohort.with_criteria(with_history(indexed, events), self.config).where(cohort.ELIGIBLE)
+
+    def _cohort_with_history(self, screening_codes: Sequence[str]) -> DataFrame:
+        sources, config = self.sources, self.config
+        claimed = claim_events(sources["medical_claims"], config.outcome_codes, screening_codes, config.products)
+        other_doses = dose_events(sources["vaccine_registry"], sources["pharmacy_claims"], config.products)
+        members = exposure.with_exposure_status(self._eligible_given(claimed.unionByName(other_doses)))
+        return exposure.with_onset(members, config.onset_lag_days)
+
     def _registry_inputs(self) -> tuple:
         sources = self.sources
         availability = sources.lookup("product_availability")

@@ -47,9 +47,8 @@ def cohort_parameter_sweep(
     baselines: Sequence[int] = (180, 365, 730),
 ) -> DataFrame:
     """How the cohort's size and follow-up respond to the allowed gap and the required baseline."""
-    sources = SourceTables(spark, data_dir)
-    tables = (sources[name] for name in ("member_demographics", "enrollment", "medical_claims", "mortality"))
-    return sweep_enrollment_rules(*tables, config, gaps, baselines)
+    study = Study.over(spark, data_dir, config)
+    return sweep_enrollment_rules(study.members(), study.sources["enrollment"], config, gaps, baselines)
 
 
 def baseline_covariates(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -39,7 +39,8 @@ def registry_corrections_merge(spark: SparkSession, data_dir: str, study_dir: st
 def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry rows that the corrections add or take away, whatever the order of the rows."""
     sources = SourceTables(spark, data_dir)
-    return count_differences(sources["vaccine_registry"].select(REGISTRY_COLUMNS), deliveries.corrected_registry(sources))
+    before = sources["vaccine_registry"].select(REGISTRY_COLUMNS)
+    return count_differences(before, deliveries.corrected_registry(sources))
 
 
 def analysis_set_refresh(

@@ -41,7 +41,7 @@ def approx_source_overlap(spark: SparkSession, data_dir: str, config: StudyConfi
 
 
 def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each feed takes to deliver, per service year, to judge whether recent years are whole."""
+    """How many days each feed takes to deliver, per service year, to tell whether recent years are whole."""
     return profiling.reporting_lag(SourceTables(spark, data_dir).services())
 
 

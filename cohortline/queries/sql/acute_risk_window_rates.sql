@@ -4,7 +4,8 @@ WITH observed AS (
     SELECT member_id, index_date, event_date, least(event_date, followup_end) AS last_day
     FROM cohort_build c, LATERAL (
         SELECT min(claim_date) AS event_date FROM medical_claims m
-        WHERE m.member_id = c.member_id AND dx_code = 'R68.7' AND claim_date BETWEEN c.index_date + 1 AND c.followup_end)
+        WHERE m.member_id = c.member_id AND dx_code = 'R68.7'
+          AND claim_date BETWEEN c.index_date + 1 AND c.followup_end)
 ),
 risk_days AS (
     SELECT DISTINCT ndc, window_days, member_id, day, event_date

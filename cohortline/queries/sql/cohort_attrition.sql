@@ -9,12 +9,13 @@ WITH steps(step, criterion) AS (
         (6, '+ Alive at index (final cohort)')
 ),
 reached AS (
-    SELECT list_position([is_female, has_baseline, is_adult, no_prior_outcome, alive_at_index, false], false) AS last_step
+    SELECT list_position([is_female, has_baseline, is_adult, no_prior_outcome, alive_at_index, false], false)
+        AS last_step
     FROM eligibility_flags
 ),
 counted AS (SELECT *, (SELECT count(*) FROM reached WHERE last_step >= step) AS n_remaining FROM steps)
 SELECT
     *,
     lag(n_remaining) OVER (ORDER BY step) - n_remaining AS n_excluded,
-    round(1000 * n_remaining / nullif(max(n_remaining) OVER (), 0)) / 10 AS pct_of_source
+    round(1000 * n_remaining / greatest(max(n_remaining) OVER (), 1)) / 10 AS pct_of_source
 FROM counted

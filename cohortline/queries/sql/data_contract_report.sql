@@ -6,7 +6,9 @@ WITH allowed(table_name, column_name, choices) AS (
         ('enrollment', 'plan_type', ['Commercial', 'Medicaid', 'Medicare Advantage']),
         ('mortality', 'source', ['NDI', 'SSA_DMF'])
 ),
-bounds(column_name, low, high) AS (VALUES ('birth_year', 1900, 2025), ('days_supply', 0, NULL), ('dose_number', 1, NULL))
+bounds(column_name, low, high) AS (
+    VALUES ('birth_year', 1900, 2025), ('days_supply', 0, NULL), ('dose_number', 1, NULL)
+)
 SELECT table_name, 'primary_key' AS rule, column_name, count(*) AS n_rows,
        count(*) - count(DISTINCT value) AS n_violations
 FROM source_cells WHERE is_key GROUP BY ALL

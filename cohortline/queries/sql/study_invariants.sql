@@ -2,7 +2,8 @@
 -- uses: cohort_build, outcome_analysis_set, person_time_intervals
 SELECT check_name, n_checked, 0::BIGINT AS n_violations
 FROM (
-    VALUES ('funnel_starts_at_source', 1), ('funnel_ends_at_cohort', 1), ('funnel_monotone', 5), ('funnel_pct_in_range', 6)
+    VALUES ('funnel_starts_at_source', 1), ('funnel_ends_at_cohort', 1), ('funnel_monotone', 5),
+           ('funnel_pct_in_range', 6)
     UNION ALL
     SELECT unnest(['cohort_female', 'cohort_adult', 'cohort_followup_order']), count(*) FROM cohort_build
     UNION ALL

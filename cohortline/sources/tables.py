@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -58,6 +59,10 @@ class SourceTables:
             for table in tables
         )
 
+    def fingerprint(self, table: str) -> str:
+        """Text that stays the same while the table's files do. A swapped table never has the same twice."""
+        return uuid.uuid4().hex if table in self.replacements else files.fingerprint(self.spark, self.path(table))
+
     def replacing(self, **tables: DataFrame) -> SourceTables:
         """The same sources with some tables swapped, for instance for their corrected versions."""
         return replace(self, replacements={**self.replacements, **tables})

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortline.functions.reshape import stack
 from cohortline.operators import merges
 from cohortline.operators.enrollment import bridge_gaps, valid_spans
-from cohortline.operators.outcomes import IN_FOLLOWUP
 from cohortline.sources import files
 from cohortline.sources.schemas import INPUT_SCHEMAS
 from cohortline.streaming.feeds import Feeds
@@ -22,7 +21,9 @@ from cohortline.streaming.job import StandingJob
 from cohortline.streaming.sinks import AppendTable, KeyedTable
 
 
-def _merge_batch(table: KeyedTable, arrived: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+def _merge_batch(
+    table: KeyedTable, arrived: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]
+) -> None:
     """Replace the stored rows of the arrived keys by `reduce` of those rows together with the new ones."""
     stored = table.read(before=batch_id).join(arrived.select(*table.keys).distinct(), list(table.keys), "left_semi")
     table.upsert(reduce(stack([stored, arrived])), batch_id)
@@ -89,7 +90,7 @@ def first_outcomes(feeds: Feeds, followup: DataFrame, outcome_codes: Sequence[st
             batch.groupBy("member_id", "claim_date", "dx_code")
             .agg(F.expr("min(received_date) AS first_received"))
             .join(followup, "member_id")
-            .where(IN_FOLLOWUP)
+            .where("claim_date > index_date AND claim_date <= followup_end")
             .selectExpr(
                 "member_id",
                 "claim_date AS event_date",
