@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import small_table
+from cohortline.operators.exposure import SAME_DOSE_DAYS
 from cohortline.operators.person_time import time_totals
 from cohortline.operators.scenarios import BILLED, NO_PRODUCT, REGISTRY_BASIS, UNKNOWN_PRODUCT
 from cohortline.session import run_together
 
 # For each correction, whether it allows for miscoding and for missed doses.
 CORRECTIONS = {"none": (False, False), "miscoding": (True, False), "missed_doses": (False, True), "both": (True, True)}
-VALIDATION_DAYS = 7
 
 _JEFFREYS_PRIOR = 0.5
 _EM_STEPS = 200
@@ -43,7 +43,7 @@ class ErrorEvidence:
 
     Attributes:
         groups: Events and person-days per recorded product and its basis.
-        validated: Doses per recorded product, basis and claimed product.
+        validated: Members with a validated dose, per recorded product, basis and claimed product.
         captured: Vaccinated members known to both sources, to the registry only, and to billing only.
     """
 
@@ -56,7 +56,7 @@ def measure_errors(intervals: DataFrame, reclassified: DataFrame, evidence: Data
     """Count `ErrorEvidence` from the recorded intervals, the reclassified registry and all dose evidence."""
     groups = intervals.groupBy("product", "basis").agg(*time_totals())
     validated = (
-        reclassified.where(F.col("days_to_claim") <= VALIDATION_DAYS)
+        reclassified.where(F.col("days_to_claim") <= SAME_DOSE_DAYS)
         .selectExpr(
             "member_id",
             f"coalesce(reg_product, '{UNKNOWN_PRODUCT}') AS product",

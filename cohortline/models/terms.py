@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.config import REGIONS
+from cohortline.functions.measures import Z_95
 from cohortline.functions.reshape import small_table
 from cohortline.models.newton import Fit
 from cohortline.operators.covariates import region_indicators
 
-Z_95 = NormalDist().inv_cdf(0.975)
-
 # The measured confounders as SQL. Regions are compared with the first in alphabetical order.
 CONFOUNDERS = {
     "age_at_index": "age_at_index",

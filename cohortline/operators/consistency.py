@@ -53,8 +53,9 @@ def check_deaths(mortality: DataFrame, enrollment: DataFrame, services: DataFram
         "n_fills_after": "pharmacy_claims",
         "n_doses_after": "vaccine_registry",
     }
+    dated = services.select("table_name", "member_id", "service_date")
     later_activity = (
-        salted_join(services, deaths, ["member_id"], matching=F.expr("service_date > death_date"))
+        salted_join(dated, deaths, ["member_id"], matching=F.expr("service_date > death_date"))
         .groupBy("member_id")
         .agg(*(F.expr(f"count_if(table_name = '{table}') AS {name}") for name, table in counted.items()))
     )

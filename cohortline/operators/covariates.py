@@ -35,8 +35,9 @@ def baseline_history(
         return matched.groupBy("member_id").agg(*map(F.expr, aggregates))
 
     in_baseline = "claim_date >= baseline_start"
+    is_screening = F.col("proc_code").isin(*config.screening_codes).alias("is_screening")
     care = per_member(
-        claims.withColumn("is_screening", F.col("proc_code").isin(*config.screening_codes)),
+        claims.select("member_id", "claim_date", "dx_code", is_screening),
         f"claim_date <= index_date AND ({in_baseline} OR is_screening)",
         f"count(DISTINCT claim_date) FILTER (WHERE {in_baseline}) AS n_visit_days",
         f"count(DISTINCT dx_code) FILTER (WHERE {in_baseline}) AS n_diagnoses",
@@ -44,12 +45,12 @@ def baseline_history(
         "min(if(is_screening, datediff(index_date, claim_date), NULL)) AS days_since_screen",
     )
     drugs = per_member(
-        fills.where("days_supply > 0"),
+        fills.where("days_supply > 0").select("member_id", "fill_date", "ndc"),
         "fill_date BETWEEN baseline_start AND index_date",
         "count(DISTINCT ndc) AS n_drugs",
     )
     plans = per_member(
-        valid_spans(enrollment).where("plan_type IS NOT NULL"),
+        valid_spans(enrollment).where("plan_type IS NOT NULL").drop("enroll_id"),
         "index_date BETWEEN enroll_start AND enroll_end",
         "min(struct(datediff(index_date, enroll_start), plan_type)).plan_type AS plan_type",
     )

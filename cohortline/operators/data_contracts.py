@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import stack
+from cohortline.functions.reshape import labelled, stack
+from cohortline.operators.skew import salted_join
+from cohortline.session import run_together
 from cohortline.sources.rules import FEEDS, FOREIGN_KEYS, MASTER_TABLES, ROW_RULES
 from cohortline.sources.schemas import SOURCE_SCHEMAS, content_columns, key_column
+from cohortline.sources.scratch import materialize
 from cohortline.sources.tables import SourceTables
 
 
 def violation_report(sources: SourceTables) -> DataFrame:
     """One row per table, rule and column, with the table's `n_rows` and the rule's `n_violations`."""
-    keys = stack(
-        sources[table].selectExpr(
-            f"'{table}' AS table_name", f"'{key_column(table)}' AS column_name", f"{key_column(table)} AS id"
-        )
-        .groupBy("table_name", "column_name", "id")
-        .count()
-        for table in SOURCE_SCHEMAS
-    )
     findings = [
         *(_row_rule_counts(sources[table], table) for table in SOURCE_SCHEMAS),
-        keys.where("count > 1").selectExpr(
-            "table_name", "'primary_key' AS rule", "column_name", "count - 1 AS n_violations"
-        ),
+        *(_surplus_rows(sources[table], table) for table in SOURCE_SCHEMAS),
         orphan_ids(sources).selectExpr(
             "table_name", "'foreign_key' AS rule", "column_name", "n_rows AS n_violations"
         ),
@@ -53,6 +48,12 @@ def _row_rule_counts(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _surplus_rows(rows: DataFrame, table: str) -> DataFrame:
+    """For each repeated key of a table, the rows beyond the first."""
+    surplus = rows.groupBy(key_column(table)).count().where("count > 1").selectExpr("count - 1 AS n_violations")
+    return labelled(surplus, table_name=table, rule="primary_key", column_name=key_column(table))
+
+
 def orphan_ids(sources: SourceTables) -> DataFrame:
     """The member and provider ids that a feed uses and its master table lacks, with their row counts.
 
@@ -76,16 +77,22 @@ def orphan_ids(sources: SourceTables) -> DataFrame:
 
 
 def repeated_keys(sources: SourceTables) -> DataFrame:
-    """The keys that a feed holds more than once; `conflicting` if their rows differ in content."""
-    versions = stack(
-        sources[feed]
-        .groupBy(content_columns(feed))
-        .count()
-        .selectExpr(f"'{feed}' AS table_name", f"{key_column(feed)} AS key_value", "count")
-        for feed in FEEDS
-    )
+    """The keys that a feed holds more than once; `conflicting` if their rows differ in content.
+
+    Few keys repeat, so a first pass over hashes of the keys alone finds the suspects. Only their rows are
+    compared in full, and that comparison also clears any key whose hash merely collided.
+    """
+
+    def versions(feed: str) -> DataFrame:
+        key, content = key_column(feed), content_columns(feed)
+        rows = sources[feed].selectExpr(*content, f"xxhash64({key}) AS key_hash")
+        suspects = materialize(rows.groupBy("key_hash").count().where("count > 1").drop("count"), "repeated-keys")
+        counted = salted_join(rows, suspects, ["key_hash"], "left_semi").groupBy(content).count()
+        return counted.selectExpr(f"'{feed}' AS table_name", f"{key} AS key_value", "count")
+
     return (
-        versions.groupBy("table_name", "key_value")
+        stack(run_together(sources.spark, *(partial(versions, feed) for feed in FEEDS)))
+        .groupBy("table_name", "key_value")
         .agg(F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_versions"))
         .where("n_rows > 1")
         .selectExpr("*", "n_versions > 1 AS conflicting")

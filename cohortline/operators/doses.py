@@ -12,6 +12,7 @@ from cohortline.config import Product
 from cohortline.functions.codes import is_vaccine, product_of, translate
 from cohortline.functions.measures import percent
 from cohortline.functions.reshape import as_rows
+from cohortline.operators.exposure import SAME_DOSE_DAYS
 from cohortline.operators.reconciliation import with_market_check
 from cohortline.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ def scheduled_doses(registry: DataFrame, last_due_date: date) -> DataFrame:
     )
 
 
-def capture_rates(evidence: DataFrame, products: Sequence[Product], tolerance_days: int = 7) -> DataFrame:
+def capture_rates(evidence: DataFrame, products: Sequence[Product]) -> DataFrame:
     """Per year and product, how many billed doses the registry shows on the same day or a nearby one.
 
     A billed dose is a distinct member, day and product in claims or fills. Evidence is reduced to one row
@@ -103,7 +104,7 @@ def capture_rates(evidence: DataFrame, products: Sequence[Product], tolerance_da
             F.expr("bit_or(if(src = 'registry', bit, 0)) AS registered"),
             F.expr("bit_or(if(src = 'registry', 0, bit)) AS billed"),
         )
-        .withColumn("nearby", F.bit_or("registered").over(nearby.rangeBetween(-tolerance_days, tolerance_days)))
+        .withColumn("nearby", F.bit_or("registered").over(nearby.rangeBetween(-SAME_DOSE_DAYS, SAME_DOSE_DAYS)))
         .select("*", as_rows({"product": name, "bit": bit} for name, bit in bits.items()))
         .where("billed & bit <> 0")
         .groupBy(F.year("exposure_date").alias("dose_year"), "product")

@@ -14,6 +14,9 @@ from cohortline.functions.reshape import stack
 # The sources of evidence, the most trusted first.
 EVIDENCE_SOURCES = ("registry", "claims", "pharmacy")
 
+# Records of two sources that lie at most this many days apart are taken to show the same dose.
+SAME_DOSE_DAYS = 7
+
 EXPOSURE_DATING = ("exposure_status", "exposure_start_date", "exposure_timing")
 FOLLOWUP_COLUMNS = ("member_id", "index_date", "followup_end", *EXPOSURE_DATING, "exposure_onset_date")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cohortline.functions.bands import age_band
 from cohortline.functions.measures import rate_per_1000py, rate_ratio, years
 from cohortline.functions.reshape import as_rows, each_of, small_table, stack
-from cohortline.operators.exposure import with_onset
+from cohortline.operators.enrollment import continuous_periods
+from cohortline.operators.exposure import SAME_DOSE_DAYS, with_onset
 
 INTERVAL_COLUMNS = (
     "member_id",
@@ -58,6 +59,37 @@ def split_at_onset(members: DataFrame, unexposed_days: str = UNEXPOSED_DAYS, str
     )
 
 
+def split_at_doses(members: DataFrame, evidence: DataFrame, lag_days: int, max_doses: int) -> DataFrame:
+    """Cut each member's follow-up wherever a further dose takes effect; `doses` counts up to `max_doses`.
+
+    Sources date one dose a few days apart, so records within `SAME_DOSE_DAYS` of each other are one dose,
+    given on the first of those days. Every dose takes effect by the same rule as the first.
+    """
+    records = evidence.selectExpr("member_id", "exposure_date AS enroll_start", "exposure_date AS enroll_end")
+    numbers = range(1, max_doses + 1)
+    series = (
+        continuous_periods(records, SAME_DOSE_DAYS)
+        .groupBy("member_id")
+        .agg(*(F.expr(f"min(if(period_id = {n}, cov_start, NULL)) AS dose_{n}") for n in numbers))
+    )
+    onsets = ", ".join(
+        f"least(if(dose_{n} <= index_date, 0, datediff(dose_{n}, index_date) + {lag_days}), time_days)" for n in numbers
+    )
+    return (
+        members.join(series, "member_id", "left")
+        .selectExpr(*members.columns, f"array(0, {onsets}, time_days) AS cuts")
+        .withColumn("doses", each_of([0, *numbers]))
+        .selectExpr(
+            "* EXCEPT (cuts, event)",
+            "int(doses > 0) AS exposed",
+            "cuts[doses] AS start_day",
+            "cuts[doses + 1] AS stop_day",
+            "if(cuts[doses + 1] = time_days, event, 0) AS event",
+        )
+        .where("stop_day > start_day")
+    )
+
+
 def split_at_days(intervals: DataFrame, first_days: Sequence[int]) -> DataFrame:
     """Clip intervals to successive stretches of follow-up, each named by its `first_day`."""
     first_days = sorted(first_days)

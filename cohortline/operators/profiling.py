@@ -8,7 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import as_rows, small_table, stack
+from cohortline.functions.measures import percent
+from cohortline.functions.reshape import as_rows, labelled, small_table, stack
 
 # Sketch sizes as powers of two. The relative standard error is about 2 ** (-size / 2).
 _MANY_SKETCHES_SIZE = 12
@@ -102,6 +103,16 @@ def reporting_lag(services: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
     )
 
 
+def headline_counts(parts: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """Count whole tables and subsets of them, keyed by table and measure; `pct` is the share of the whole."""
+    sizes = stack(
+        labelled(rows.selectExpr("count(*) AS n"), table_name=table, measure=measure)
+        for (table, measure), rows in parts.items()
+    )
+    whole = F.max("n").over(Window.partitionBy("table_name"))
+    return sizes.withColumn("whole", whole).select(*sizes.columns, percent("n", "whole").alias("pct"))
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: the table's rows, exact nulls, the longest text and an estimate of distinct values."""
     profiles = ", ".join(

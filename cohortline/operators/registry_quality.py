@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortline.config import Product
 from cohortline.functions.codes import is_vaccine, product_of
 from cohortline.functions.measures import percent
-from cohortline.functions.reshape import labelled, stack
+from cohortline.functions.reshape import labelled, small_table, stack
 from cohortline.operators.reconciliation import reconcile, with_market_check
 
 # The sections that break the flagged rows down, and the column that each uses.
@@ -85,6 +85,23 @@ def release_gate(
     )
 
 
+def miscoding_patterns(reclassified: DataFrame) -> DataFrame:
+    """The impossible doses per feed, recorded product and product of the nearest claim, with their dates.
+
+    A fault in a feed's code mapping shows as one large group with sharp bounds; noise is scattered.
+    """
+    return (
+        reclassified.where("avail_violation")
+        .groupBy("source", "reg_product", "claims_product")
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("count(DISTINCT member_id) AS n_members"),
+            F.expr("min(dose_date) AS first_dose_date"),
+            F.expr("max(dose_date) AS last_dose_date"),
+        )
+    )
+
+
 def replay_refreshes(
     registry: DataFrame,
     claims: DataFrame,
@@ -134,18 +151,18 @@ def replay_refreshes(
             'members_flagged', greatest(arrived, member_cleared), 1L,
             'members_flagged', greatest(cleared, member_cleared), -1L,
             'cleared', cleared, if(cleared > arrived, n, 0)
-        ) AS (measure, refresh, change)"""
+        ) AS (measure, since, change)"""
     )
     levels = ("records", "availability", "cross_source", "flagged", "members_flagged")
-    every_refresh = registry.sparkSession.range(0, n_refreshes, numPartitions=1).selectExpr("int(id) AS refresh")
-    per_refresh = (
-        stack([changes.where(f"refresh < {n_refreshes}"), every_refresh])
-        .groupBy("refresh")
-        .agg(*(F.expr(f"sum(if(measure = '{m}', change, 0)) AS {m}") for m in (*levels, "cleared")))
-    )
-    # One row per quarter is left, so the running sums fit a single window partition.
-    return per_refresh.selectExpr(
-        f"last_day(add_months(DATE '{first_year}-03-01', 3 * refresh)) AS refresh_date",
-        *(f"sum({level}) OVER (ORDER BY refresh) AS n_{level}" for level in levels),
-        "cleared AS n_cleared",
+    from_the_start = small_table(registry.sparkSession, [{"since": 0}], "since int")
+    return (
+        stack([changes.where(f"since < {n_refreshes}"), from_the_start])
+        .groupBy("measure", "since")
+        .agg(F.expr("sum(change) AS change"))
+        .selectExpr("*", f"explode(sequence(since, {n_refreshes - 1})) AS refresh")
+        .groupBy(F.expr(f"last_day(add_months(DATE '{first_year}-03-01', 3 * refresh)) AS refresh_date"))
+        .agg(
+            *(F.expr(f"sum(if(measure = '{level}', change, 0)) AS n_{level}") for level in levels),
+            F.expr("sum(if(measure = 'cleared' AND refresh = since, change, 0)) AS n_cleared"),
+        )
     )

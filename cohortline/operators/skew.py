@@ -54,9 +54,9 @@ def salted_join(
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key; the result is that of a plain join.
 
-    Rows of a hot key are salted with the number of the partition that they come from. That splits even
-    identical rows, and a retried task salts them as the lost one did. Only the lookup's rows for hot
-    keys are repeated.
+    Rows of a hot key are salted with a hash of their values and of the partition that they come from. That
+    splits even identical rows, and unlike a random number it is the same when a lost task is retried.
+    Only the lookup's rows for hot keys are repeated. Select the needed columns of `rows` beforehand.
 
     Args:
         on: Columns that have to be equal. The first is the one that may be hot.
@@ -70,9 +70,11 @@ def salted_join(
     keys = list(on)
     hot = hot_keys(rows, keys[0]) if hot is None else hot
     if hot:
-        salts = F.when(is_among(keys[0], hot), _SALTS).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        is_hot = is_among(keys[0], hot)
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+        rows = rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
+        lookup = lookup.withColumn("_salt", F.explode(every_salt))
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.expr(f"`{key}` = `{other}`") for key, other in renamed.items()]

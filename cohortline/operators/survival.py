@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortline.functions.measures import years
+from cohortline.functions.measures import DAYS_PER_YEAR, Z_95, years
 from cohortline.functions.reshape import each_of
 
 
@@ -48,6 +48,36 @@ def kaplan_meier(members: DataFrame, by: Sequence[str] = ("exposure_status",)) -
     )
 
 
+def yearly_risks(members: DataFrame, by: Sequence[str] = ("exposure_status",)) -> DataFrame:
+    """The Kaplan-Meier risk at the end of each year through which some member of the group is followed.
+
+    `n_at_risk` counts those members and `n_events` the events so far. The 95% limits come from Greenwood's
+    variance of the log survival; they are null once everyone has had the event.
+    """
+    last_year = f"int(ceil((time_days + 1) / {DAYS_PER_YEAR}D)) - 1"
+    return (
+        life_table(members, by, n_events="event = 1")
+        .withColumn("n_years", F.expr(f"max({last_year})").over(Window.partitionBy(*by)))
+        .where("n_years > 0")
+        .selectExpr("*", "explode(sequence(1, n_years)) AS year")
+        .selectExpr("*", f"floor(year * {DAYS_PER_YEAR}D) AS year_end")
+        .selectExpr("*", "if(time_days <= year_end, n_events, 0) AS d")
+        .groupBy(*by, "year")
+        .agg(
+            F.expr("sum(if(time_days >= year_end, n_leaving, 0)) AS n_at_risk"),
+            F.expr("sum(d) AS n_events"),
+            F.product(F.expr("1 - d / n_at_risk")).alias("survival"),
+            F.expr(f"{Z_95}D * sqrt(sum(try_divide(d / n_at_risk, n_at_risk - d))) AS margin"),
+        )
+        .selectExpr(
+            "* EXCEPT (survival, margin)",
+            "100 * (1 - survival) AS risk_pct",
+            "100 * (1 - if(survival > 0, least(survival * exp(margin), 1), NULL)) AS risk_lci",
+            "100 * (1 - if(survival > 0, survival * exp(-margin), NULL)) AS risk_uci",
+        )
+    )
+
+
 def competing_risks(members: DataFrame, by: Sequence[str] = ("exposure_status",)) -> DataFrame:
     """Aalen-Johansen incidence of the outcome and of death, each competing with the other.
 

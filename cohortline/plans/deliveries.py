@@ -90,10 +90,11 @@ def _study_of_affected_members(study: Study) -> tuple[DataFrame, Study]:
     claims, registry = sources["medical_claims"].where(used_by_study), sources["vaccine_registry"]
     winners = delivered_claims(sources)
     in_force = merges.corrections_in_force(sources["registry_corrections"])
+    doses = registry.select("registry_id", "member_id")
     touched = [
-        salted_join(claims, winners.select("claim_id"), ["claim_id"], "left_semi"),
+        salted_join(claims.select("claim_id", "member_id"), winners.select("claim_id"), ["claim_id"], "left_semi"),
         winners.where(used_by_study),
-        salted_join(registry, in_force.select("registry_id"), ["registry_id"], "left_semi"),
+        salted_join(doses, in_force.select("registry_id"), ["registry_id"], "left_semi"),
         in_force,
     ]
     affected = materialize(stack(rows.select("member_id") for rows in touched).distinct(), "affected-members")

@@ -8,19 +8,20 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.reshape import labelled, stack
-from cohortline.plans.steps import STAGES, STEPS, WRITERS, Step
+from cohortline.plans.steps import STAGES, STEPS, WAVES, WRITERS, Step
 from cohortline.plans.study import Study
+from cohortline.session import run_together
 from cohortline.sources import files
-from cohortline.sources.loading import load_sources
+from cohortline.sources.loading import check_delivery, copy_sources
 from cohortline.sources.schemas import SOURCE_SCHEMAS
 from cohortline.sources.store import StudyStore
-from cohortline.sources.tables import SourceTables
 
 LOAD = "load"
 
@@ -46,11 +47,15 @@ class StudyRun:
         return cls(Study.over(spark, data_dir, config), StudyStore(spark, study_dir))
 
     def load(self, resume: bool = False) -> StudyRun:
-        """Copy the source tables into the folder, and return the run that reads this copy."""
+        """Copy the source tables into the folder, and return the run that reads this copy.
+
+        All schemas are checked first, so a faulty delivery replaces nothing.
+        """
         delivery, copy = self.study.sources, self.store.sources
+        check_delivery(delivery, self.store)
         whole = all(files.is_complete(copy.spark, copy.path(table)) for table in SOURCE_SCHEMAS)
         basis = {"tables": [delivery.fingerprint(table) for table in SOURCE_SCHEMAS]}
-        self._compute(LOAD, basis, partial(load_sources, delivery, self.store), reusable=resume and whole)
+        self._compute(LOAD, basis, partial(copy_sources, delivery, self.store), reusable=resume and whole)
         return StudyRun(Study(copy, self.study.config), self.store)
 
     def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> list[str]:
@@ -62,8 +67,8 @@ class StudyRun:
         unknown = sorted(set(stages) - set(STAGES))
         if unknown:
             raise ValueError(f"unknown stages: {', '.join(unknown)}")
-        computed = [step.stage for step in STEPS if step.stage in stages and self._run_step(step, resume)]
-        return list(dict.fromkeys(computed))
+        computed = self._run_steps([step for step in STEPS if step.stage in stages], resume)
+        return list(dict.fromkeys(step.stage for step in computed))
 
     def build(self, output: str) -> DataFrame:
         """Bring one output up to date, running only the steps that it needs, and return it as stored."""
@@ -71,9 +76,7 @@ class StudyRun:
         for step in reversed(STEPS):
             if step.name in needed:
                 needed.update(step.after)
-        for step in STEPS:
-            if step.name in needed:
-                self._run_step(step, resume=True)
+        self._run_steps([step for step in STEPS if step.name in needed], resume=True)
         return self.store.read(output)
 
     def describe(self, outputs: Iterable[str]) -> DataFrame:
@@ -87,6 +90,14 @@ class StudyRun:
 
         return stack(map(measure, outputs))
 
+    def _run_steps(self, steps: Sequence[Step], resume: bool) -> list[Step]:
+        computed = []
+        for wave in WAVES:
+            due = [step for step in steps if step.name in wave]
+            ran = run_together(self.store.spark, *(partial(self._run_step, step, resume) for step in due))
+            computed += compress(due, ran)
+        return computed
+
     def _run_step(self, step: Step, resume: bool) -> bool:
         settings = self.study.config.to_dict()
         basis = {

@@ -132,7 +132,6 @@ def store_dashboard(study: Study, store: StudyStore) -> None:
     store.write_summaries(dashboard_tables=dashboard(store))
 
 
-# In the order in which they run.
 STEPS = (
     Step(
         "cohort",
@@ -200,5 +199,16 @@ STEPS = (
         after=("attrition", "analysis_set", "estimates", "quality_report"),
     ),
 )
+
+# The order of work. The steps of one wave run side by side, and a failure stops all later waves.
+WAVES = (
+    ("cohort",),
+    ("attrition",),
+    ("exposure",),
+    ("followup",),
+    ("analysis_set",),
+    ("estimates", "quality_report", "invariants"),
+    ("dashboard",),
+)
 STAGES = tuple(dict.fromkeys(step.stage for step in STEPS))
 WRITERS = {output: step for step in STEPS for output in step.outputs}

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
+from cohortline.functions.codes import translate
+from cohortline.functions.reshape import labelled
 from cohortline.models import bias, effectiveness, propensity, stored_cox
 from cohortline.models.bootstrap import bootstrap_crude
 from cohortline.models.terms import HAS_KNOWN_REGION, coefficient_table
-from cohortline.operators.person_time import incidence_by_year_and_age, split_at_onset
+from cohortline.operators.covariates import standardized_differences
+from cohortline.operators.person_time import incidence_by_year_and_age, split_at_doses, split_at_onset
 from cohortline.operators.scenarios import SCENARIOS
 from cohortline.plans.study import Study
 from cohortline.sources.scratch import materialize
@@ -68,6 +71,15 @@ def ve_by_product(spark: SparkSession, data_dir: str, config: StudyConfig = DEFA
     return estimates.select("scenario", "product", "n_events", *_HR, "ve_pct")
 
 
+def ve_by_dose_count(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adjusted effectiveness after one, two, and three or more doses, with the count changing over time."""
+    study, scenario, levels = Study.over(spark, data_dir, config), "as_recorded", ["one", "two", "three_plus"]
+    intervals = split_at_doses(study.analysis_set(), study.evidence(), config.onset_lag_days, len(levels))
+    named = intervals.withColumn("doses", translate("doses", dict(enumerate(levels, start=1))))
+    estimates = effectiveness.by_exposure_level(labelled(named, scenario=scenario), [scenario], "doses", levels)
+    return estimates.select("doses", "n_events", *_HR, "ve_pct")
+
+
 def ve_by_subgroup(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Crude effectiveness within each region, each age band and among new users."""
     estimates = effectiveness.by_subgroup(Study.over(spark, data_dir, config).analysis_set())
@@ -113,6 +125,12 @@ def propensity_scores(
     return weighted.select("member_id", "treated", "propensity", "weight")
 
 
+def weighted_covariate_balance(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The balance of the confounders after propensity weighting, which shows whether the weights worked."""
+    weighted, _ = propensity.weigh_members(Study.over(spark, data_dir, config).analysis_set())
+    return standardized_differences(weighted, "weight")
+
+
 def ve_propensity_weighted(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Effectiveness with confounding removed by weighting, as a cross-check of the adjusted model."""
     weighted, _ = propensity.weigh_members(Study.over(spark, data_dir, config).analysis_set())

@@ -7,10 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.reshape import labelled, stack
 from cohortline.operators import feasibility, profiling
+from cohortline.operators.exposure import first_doses
+from cohortline.operators.reconciliation import flagged_records
+from cohortline.plans.study import Study
 from cohortline.sources.schemas import SOURCE_SCHEMAS
 from cohortline.sources.tables import SourceTables
 
 
+def delivery_summary(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A delivery at a glance: rows per table, members with a dose or an outcome, and flagged registry rows."""
+    study = Study.over(spark, data_dir, config)
+    members = study.sources["member_demographics"]
+    subsets = {
+        ("member_demographics", "with_dose"): members.join(first_doses(study.evidence()), "member_id", "left_semi"),
+        ("member_demographics", "with_outcome"): study.members().where("first_outcome_date IS NOT NULL"),
+        ("vaccine_registry", "flagged"): flagged_records(study.reconciled_registry()),
+    }
+    return profiling.headline_counts({(table, "rows"): study.sources[table] for table in SOURCE_SCHEMAS} | subsets)
+
+
 def feasibility_counts(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Member counts by source, demographics and a rough funnel; also published as a view of this name."""
     report = feasibility.feasibility_report(SourceTables(spark, data_dir), config)

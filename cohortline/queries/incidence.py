@@ -50,6 +50,11 @@ def km_cumulative_incidence(spark: SparkSession, data_dir: str, config: StudyCon
     return survival.kaplan_meier(Study.over(spark, data_dir, config).analysis_set())
 
 
+def km_yearly_risks(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The table under the Kaplan-Meier curves: members at risk and risk with its limits after each year."""
+    return survival.yearly_risks(Study.over(spark, data_dir, config).analysis_set())
+
+
 def competing_risk_incidence(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cumulative incidence of the outcome and of death, with each as the other's competing event."""
     return survival.competing_risks(Study.over(spark, data_dir, config).followed_members())

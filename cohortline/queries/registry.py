@@ -48,6 +48,11 @@ def registry_reclassified(spark: SparkSession, data_dir: str, config: StudyConfi
     )
 
 
+def feed_miscoding_patterns(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which feed codes which product as which impossible one, and when: the batches to raise with a vendor."""
+    return registry_quality.miscoding_patterns(Study.over(spark, data_dir, config).reclassified_registry())
+
+
 def registry_capture_rate(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The share of billed doses that the registry also shows within a week, per year and product."""
     return doses.capture_rates(Study.over(spark, data_dir, config).evidence(), config.products)

@@ -17,6 +17,10 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The study's queries share most of their stages, so keeping the compiled code pays off.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Ids and dates compress so well that one megabyte of shuffle is already seconds of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -34,6 +38,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     Waits for all of them and returns their results in order, or raises the first error.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in pending]

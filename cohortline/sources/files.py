@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -57,6 +57,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when files at `path` are added, removed or replaced."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return f"{path}: absent"
     content = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"

@@ -19,16 +19,16 @@ from cohortline.sources.tables import SourceTables
 PREVIEW_ROWS = 50
 
 
-def load_sources(delivery: SourceTables, store: StudyStore) -> None:
-    """Store the eight source tables unchanged, each with a CSV preview of its smallest keys.
-
-    All schemas are checked first, so a faulty delivery replaces nothing.
-    """
-    spark = store.spark
-    if files.qualified(spark, delivery.folder) == files.qualified(spark, store.sources.folder):
+def check_delivery(delivery: SourceTables, store: StudyStore) -> None:
+    """Raise an error unless all eight source tables can be loaded. Call it before anything is replaced."""
+    if files.qualified(store.spark, delivery.folder) == files.qualified(store.spark, store.sources.folder):
         raise StudyError("the input folder is the study's own copy of the sources")
     delivery.require_declared_schemas()
-    run_together(spark, *(partial(_load_table, delivery, store, table) for table in SOURCE_SCHEMAS))
+
+
+def copy_sources(delivery: SourceTables, store: StudyStore) -> None:
+    """Store the eight source tables unchanged, each with a CSV preview of its smallest keys."""
+    run_together(store.spark, *(partial(_load_table, delivery, store, table) for table in SOURCE_SCHEMAS))
 
 
 def _load_table(delivery: SourceTables, store: StudyStore, table: str) -> None:

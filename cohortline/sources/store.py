@@ -56,11 +56,11 @@ class StudyStore:
         return self.read(name)
 
     def write_summaries(self, **summaries: DataFrame) -> None:
-        """Store results of a few rows side by side, each as one file in the order of its columns."""
+        """Store aggregates of a few rows side by side, each as one file in the order of its columns."""
 
         def write_sorted(name: str, rows: DataFrame) -> None:
             columns = RESULT_SCHEMAS[name].names if name in RESULT_SCHEMAS else rows.columns
-            self.write(name, rows.repartition(1).sortWithinPartitions(columns))
+            self.write(name, rows.coalesce(1).sortWithinPartitions(columns))
 
         run_together(self.spark, *(partial(write_sorted, name, rows) for name, rows in summaries.items()))
 

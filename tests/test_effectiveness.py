@@ -116,6 +116,15 @@ def test_estimates_by_product(spark, data_dir):
             assert_hazard_ratio(result[scenario, product], estimate, term)
 
 
+def test_estimates_by_dose_count(spark, data_dir):
+    rows = brute_force.in_known_regions(frame(data_dir, "dose_count_intervals"))
+    estimate = brute_force.cox(rows, [*(rows.doses == n for n in (1, 2, 3)), *brute_force.confounders(rows)])
+    result = by_key(queries.ve_by_dose_count(spark, data_dir), "doses")
+    for term, doses in enumerate(["one", "two", "three_plus"]):
+        assert result[doses]["n_events"] == rows.event[rows.doses == term + 1].sum()
+        assert_hazard_ratio(result[doses], estimate, term)
+
+
 def test_estimates_by_subgroup(spark, data_dir):
     rows = frame(data_dir, "person_time_intervals")
     prevalent = rows.member_id[(rows.exposed == 1) & (rows.start_day == 0)]
@@ -183,6 +192,17 @@ def test_propensity_scores(spark, data_dir, store):
     assert store.read("propensity_coefficients").count() == 6
 
 
+def test_balance_after_weighting(spark, awkward_dir):
+    members = weighted_members(awkward_dir).assign(region_west=lambda rows: 1 * (rows.region == "West"))
+    groups = [members[members.treated == treated] for treated in (1, 0)]
+    result = by_key(queries.weighted_covariate_balance(spark, awkward_dir), "covariate")
+    for covariate in ("age_at_index", "baseline_screen_n", "region_west"):
+        means = [np.average(group[covariate], weights=group.weight) for group in groups]
+        spread = np.sqrt(np.mean([np.cov(group[covariate], aweights=group.weight) for group in groups]))
+        wanted = [*map(len, groups), *means, (means[0] - means[1]) / spread]
+        assert list(result[covariate].values())[1:] == close(wanted)
+
+
 def test_propensity_weighted_estimate(spark, data_dir):
     first_intervals = frame(data_dir, "person_time_intervals").query("start_day == 0")
     rows = first_intervals.merge(weighted_members(data_dir)[["member_id", "weight"]])

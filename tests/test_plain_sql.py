@@ -11,12 +11,21 @@ from tests.support import assert_same_rows, expected, plan_of
 QUERIES = catalog()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_names()]
 
+WITH_FIXED_ROWS = [
+    "cohort_parameter_sweep",
+    "covariate_balance",
+    "onset_lag_sweep",
+    "qc_refresh_history",
+    "registry_qc_report",
+    "study_invariants",
+]
 WITH_SALTED_JOINS = [
     "acute_risk_window_rates",
     "baseline_covariates",
     "claims_outside_coverage",
     "claims_upsert",
     "contract_quarantine",
+    "duplicate_keys",
     "feed_release_gate",
     "mortality_consistency",
     "outcome_wide_rates",
@@ -31,6 +40,11 @@ def test_query_equals_its_sql(spark, data_dir, name):
     assert_same_rows(result, expected(data_dir, name))
 
 
+@pytest.mark.parametrize("name", WITH_FIXED_ROWS)
+def test_a_report_keeps_its_rows_when_the_tables_are_empty(spark, empty_dir, name):
+    assert_same_rows(QUERIES[name](spark, empty_dir), expected(empty_dir, name))
+
+
 @pytest.mark.parametrize("name", WITH_SALTED_JOINS)
 def test_salting_changes_no_result(spark, awkward_dir, as_at_scale, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected(awkward_dir, name))

@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cohortline import SourceTables
+from cohortline import StudyRun
 from cohortline.errors import SchemaMismatchError, StudyError
 from cohortline.functions.reshape import small_table
 from cohortline.sources import scratch
 from cohortline.sources.csv_files import read_csv, write_csv
-from cohortline.sources.loading import load_sources, read_preview
+from cohortline.sources.loading import read_preview
 from cohortline.sources.schemas import SOURCE_SCHEMAS, key_column
 from tests.support import rows_of, write_tables
 
@@ -29,7 +29,7 @@ def test_csv_gives_back_every_short_text_of_troublesome_characters(spark, tmp_pa
 
 def test_loading_replaces_an_earlier_load_and_cleans_nothing(spark, empty_dir, awkward_dir, store):
     for folder in (empty_dir, awkward_dir):
-        load_sources(SourceTables(spark, folder), store)
+        StudyRun.over(spark, folder, store.folder).load()
     for name in SOURCE_SCHEMAS:
         delivered = pq.read_table(f"{awkward_dir}/{name}.parquet")
         preview = read_preview(store, name).toArrow()
@@ -37,14 +37,14 @@ def test_loading_replaces_an_earlier_load_and_cleans_nothing(spark, empty_dir, a
         assert rows_of(preview, key_column(name)) == rows_of(delivered, key_column(name))[:50]
         assert set(rows_of(preview)) <= set(rows_of(delivered))
     with pytest.raises(StudyError, match="own copy"):
-        load_sources(store.sources, store)
+        StudyRun.over(spark, store.sources.folder, store.folder).load()
 
 
 def test_a_faulty_delivery_is_refused_with_all_its_faults_before_anything_is_written(spark, tmp_path, store):
     folder = write_tables(tmp_path / "delivery")
     pq.write_table(pa.table({"member_id": ["M1"], "death_date": ["2020-01-01"]}), f"{folder}/mortality.parquet")
     with pytest.raises(SchemaMismatchError, match="death_date should be date but is string.*source .* is missing"):
-        load_sources(SourceTables(spark, folder), store)
+        StudyRun.over(spark, folder, store.folder).load()
     assert not Path(store.folder).exists()
 
 
