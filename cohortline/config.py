@@ -17,6 +17,10 @@ class Product:
     proc_code: str
     ndc: str
 
+    def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"a product's name becomes a model term, so it must be a single word: {self.name!r}")
+
 
 # The HPV vaccines with their registry (CVX), procedure (CPT) and pharmacy (NDC) codes.
 HPV_PRODUCTS = (

@@ -25,6 +25,13 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     )
 
 
+def aggregate_rows(rows: DataFrame, records: Iterable[Mapping[str, str]]) -> DataFrame:
+    """A report with one row per record, from a single pass. Records share their keys and hold SQL aggregates."""
+    structs = (", ".join(f"{value} AS {name}" for name, value in record.items()) for record in records)
+    report = ", ".join(f"struct({fields})" for fields in structs)
+    return rows.selectExpr(f"array({report}) AS report").selectExpr("inline(report)")
+
+
 def labelled(rows: DataFrame, **labels: Any) -> DataFrame:
     """Put constant columns in front, to tell the parts of a union apart."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

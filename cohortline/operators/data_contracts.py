@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import labelled, stack
-from cohortline.operators.skew import salted_join
+from cohortline.functions.reshape import aggregate_rows, labelled, stack
+from cohortline.operators.skew import heaviest_keys, salted_join
 from cohortline.session import run_together
 from cohortline.sources.rules import FEEDS, FOREIGN_KEYS, MASTER_TABLES, ROW_RULES
 from cohortline.sources.schemas import SOURCE_SCHEMAS, content_columns, key_column
@@ -39,13 +39,11 @@ def _row_rule_counts(rows: DataFrame, table: str) -> DataFrame:
         *(("foreign_key", column, "0L") for column in FOREIGN_KEYS.get(table, ())),
         *((rule.kind, rule.column, f"count_if(NOT ({rule.condition}))") for rule in ROW_RULES[table]),
     ]
-    findings = ", ".join(
-        f"struct('{kind}' AS rule, '{column}' AS column_name, {count} AS n_violations)"
+    findings = (
+        {"rule": f"'{kind}'", "column_name": f"'{column}'", "n_rows": "count(*)", "n_violations": count}
         for kind, column, count in counts
     )
-    return rows.selectExpr("count(*) AS n_rows", f"array({findings}) AS findings").selectExpr(
-        f"'{table}' AS table_name", "n_rows", "inline(findings)"
-    )
+    return labelled(aggregate_rows(rows, findings), table_name=table)
 
 
 def _surplus_rows(rows: DataFrame, table: str) -> DataFrame:
@@ -76,19 +74,29 @@ def orphan_ids(sources: SourceTables) -> DataFrame:
     return stack(orphans)
 
 
-def repeated_keys(sources: SourceTables) -> DataFrame:
-    """The keys that a feed holds more than once; `conflicting` if their rows differ in content.
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key is certainly unique and those whose key may occur again.
 
-    Few keys repeat, so a first pass over hashes of the keys alone finds the suspects. Only their rows are
-    compared in full, and that comparison also clears any key whose hash merely collided.
+    Few keys repeat, so a pass over hashes of the keys alone spares most rows any further comparison. A key
+    whose hash merely collides with another lands in the second part.
     """
+    hashed = rows.withColumn("key_hash", F.xxhash64(key))
+    repeated = materialize(hashed.groupBy("key_hash").count().where("count > 1"), "repeated-keys")
+    hot = heaviest_keys(repeated)
+    unique, suspects = (
+        salted_join(hashed, repeated.drop("count"), ["key_hash"], how, hot=hot).drop("key_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return unique, suspects
+
+
+def repeated_keys(sources: SourceTables) -> DataFrame:
+    """The keys that a feed holds more than once; `conflicting` if their rows differ in content."""
 
     def versions(feed: str) -> DataFrame:
         key, content = key_column(feed), content_columns(feed)
-        rows = sources[feed].selectExpr(*content, f"xxhash64({key}) AS key_hash")
-        suspects = materialize(rows.groupBy("key_hash").count().where("count > 1").drop("count"), "repeated-keys")
-        counted = salted_join(rows, suspects, ["key_hash"], "left_semi").groupBy(content).count()
-        return counted.selectExpr(f"'{feed}' AS table_name", f"{key} AS key_value", "count")
+        _, suspects = split_off_repeats(sources[feed].select(content), key)
+        return suspects.groupBy(content).count().selectExpr(f"'{feed}' AS table_name", f"{key} AS key_value", "count")
 
     return (
         stack(run_together(sources.spark, *(partial(versions, feed) for feed in FEEDS)))

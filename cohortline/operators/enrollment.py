@@ -20,12 +20,21 @@ def continuous_periods(enrollment: DataFrame, gap_days: int, by: Sequence[str] =
     """Merge coverage spans into periods with `period_id`, `cov_start`, `cov_end` and `n_spans`.
 
     A span opens a new period only if it starts more than `gap_days` after every earlier span ended.
-    Spans are first reduced to one per start day, so the calendar bounds each member's window.
     """
-    by_start = (
-        valid_spans(enrollment)
-        .groupBy(*by, F.expr("enroll_start AS cov_start"))
-        .agg(F.expr("max(enroll_end) AS cov_end"), F.expr("count(*) AS n_spans"))
+    return merge_periods(spans_as_periods(enrollment, by), gap_days, by)
+
+
+def spans_as_periods(enrollment: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
+    """Each valid span as a period of its own."""
+    return valid_spans(enrollment).selectExpr(
+        *by, "enroll_start AS cov_start", "enroll_end AS cov_end", "1L AS n_spans"
+    )
+
+
+def merge_periods(periods: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",)) -> DataFrame:
+    """Merge any periods. They are first reduced to one per start day, so the calendar bounds each window."""
+    by_start = periods.groupBy(*by, "cov_start").agg(
+        F.expr("max(cov_end) AS cov_end"), F.expr("sum(n_spans) AS n_spans")
     )
     return bridge_gaps(by_start, gap_days, by)
 

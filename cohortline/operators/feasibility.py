@@ -9,7 +9,7 @@ from cohortline.config import REGIONS, StudyConfig
 from cohortline.functions.bands import AGE_BANDS, age_band
 from cohortline.functions.codes import is_vaccine
 from cohortline.functions.measures import percent_in_tenths
-from cohortline.functions.reshape import stack
+from cohortline.functions.reshape import aggregate_rows, stack
 from cohortline.operators.cohort import death_dates
 from cohortline.operators.enrollment import coverage_envelopes
 from cohortline.sources.rules import PLAUSIBLE_BIRTH_YEARS
@@ -19,6 +19,8 @@ VACCINATION_AGES = (11, 26)
 FIRST_AGE_AT_RISK = 21
 SHORTEST_VACCINATION_WINDOW_DAYS = 30
 
+_ALL_MEMBERS = "count_if(known)"
+
 
 def _profile_members(sources: SourceTables, config: StudyConfig, how: str) -> DataFrame:
     """Demographics joined to a summary of all other tables, which takes a single shuffle by member."""
@@ -88,7 +90,7 @@ def _report_sections(config: StudyConfig) -> list[tuple[int, str, dict[str, str]
         hpv_registry_only="in_registry AND NOT in_claims",
         hpv_claims_only="in_claims AND NOT in_registry",
         hpv_both_sources="in_registry AND in_claims",
-    ) | {"hpv_no_evidence": f"count_if(known) - count_if({vaccinated})"}
+    ) | {"hpv_no_evidence": f"{_ALL_MEMBERS} - count_if({vaccinated})"}
     demographics = counts(
         sex_female=female,
         sex_male="sex = 'M'",
@@ -117,19 +119,14 @@ def feasibility_report(sources: SourceTables, config: StudyConfig) -> DataFrame:
 
     One aggregate computes all metrics. Coverage and agreement also count ids that the demographics lack.
     """
-    metrics = ", ".join(
-        f"struct({seq} AS seq, '{section}' AS section, '{metric}' AS metric, {aggregate} AS n_members)"
+    members = _profile_members(sources, config, "full").withColumn("age_band", age_band(F.col("attained_age")))
+    metrics = (
+        {"seq": str(seq), "section": f"'{section}'", "metric": f"'{metric}'", "n_members": n, "total": _ALL_MEMBERS}
         for first_seq, section, aggregates in _report_sections(config)
-        for seq, (metric, aggregate) in enumerate(aggregates.items(), start=first_seq)
-    )
-    return (
-        _profile_members(sources, config, "full")
-        .withColumn("age_band", age_band(F.col("attained_age")))
-        .selectExpr(f"array({metrics}) AS metrics", "count_if(known) AS n_total")
-        .selectExpr("inline(metrics)", "n_total")
-        .withColumn("pct_of_total", percent_in_tenths("n_members", "n_total"))
-        .drop("n_total")
+        for seq, (metric, n) in enumerate(aggregates.items(), start=first_seq)
     )
+    share = percent_in_tenths("n_members", "total")
+    return aggregate_rows(members, metrics).withColumn("pct_of_total", share).drop("total")
 
 
 def age_windows(sources: SourceTables, config: StudyConfig) -> DataFrame:

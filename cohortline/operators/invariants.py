@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from cohortline.config import StudyConfig
 from cohortline.errors import InvariantError
-from cohortline.functions.reshape import stack
+from cohortline.functions.reshape import aggregate_rows, stack
 from cohortline.operators.cohort import CRITERIA
 from cohortline.operators.person_time import split_at_onset
 
 
 def _check(rows: DataFrame, **conditions: str) -> DataFrame:
     """Per named condition, the rows tested and those for which it is false or null."""
-    results = ", ".join(
-        f"struct('{name}' AS check_name, count(*) AS n_checked, count_if(({test}) IS NOT TRUE) AS n_violations)"
+    checks = (
+        {"check_name": f"'{name}'", "n_checked": "count(*)", "n_violations": f"count_if(({test}) IS NOT TRUE)"}
         for name, test in conditions.items()
     )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+    return aggregate_rows(rows, checks)
 
 
 def check_study(

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
 from cohortline.operators.skew import hot_keys, salted_join
-from cohortline.sources.schemas import content_columns
-
-CLAIM_COLUMNS = content_columns("medical_claims")
-REGISTRY_COLUMNS = content_columns("vaccine_registry")
+from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
 
 _KNOWN_CHANGE = "coalesce(change_type IN ('upsert', 'delete'), false)"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.bands import age_band
 from cohortline.functions.measures import rate_per_1000py, rate_ratio, years
 from cohortline.functions.reshape import as_rows, each_of, small_table, stack
-from cohortline.operators.enrollment import continuous_periods
+from cohortline.operators.enrollment import merge_periods
 from cohortline.operators.exposure import SAME_DOSE_DAYS, with_onset
 
 INTERVAL_COLUMNS = (
@@ -65,10 +65,12 @@ def split_at_doses(members: DataFrame, evidence: DataFrame, lag_days: int, max_d
     Sources date one dose a few days apart, so records within `SAME_DOSE_DAYS` of each other are one dose,
     given on the first of those days. Every dose takes effect by the same rule as the first.
     """
-    records = evidence.selectExpr("member_id", "exposure_date AS enroll_start", "exposure_date AS enroll_end")
+    records = evidence.where("exposure_date IS NOT NULL").selectExpr(
+        "member_id", "exposure_date AS cov_start", "exposure_date AS cov_end", "1L AS n_spans"
+    )
     numbers = range(1, max_doses + 1)
     series = (
-        continuous_periods(records, SAME_DOSE_DAYS)
+        merge_periods(records, SAME_DOSE_DAYS)
         .groupBy("member_id")
         .agg(*(F.expr(f"min(if(period_id = {n}, cov_start, NULL)) AS dose_{n}") for n in numbers))
     )

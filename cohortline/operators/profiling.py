@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.measures import percent
-from cohortline.functions.reshape import as_rows, labelled, small_table, stack
+from cohortline.functions.reshape import aggregate_rows, as_rows, labelled, small_table, stack
 
 # Sketch sizes as powers of two. The relative standard error is about 2 ** (-size / 2).
 _MANY_SKETCHES_SIZE = 12
@@ -115,13 +115,14 @@ def headline_counts(parts: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: the table's rows, exact nulls, the longest text and an estimate of distinct values."""
-    profiles = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            count(*) AS n_rows,
-            count_if(`{name}` IS NULL) AS n_null,
-            {f"max(length(`{name}`))" if data_type == "string" else "int(NULL)"} AS max_length,
-            hll_sketch_estimate(hll_sketch_agg({_hashed(name)}, {_FEW_SKETCHES_SIZE})) AS approx_distinct)"""
+    profiles = (
+        {
+            "column_name": f"'{name}'",
+            "n_rows": "count(*)",
+            "n_null": f"count_if(`{name}` IS NULL)",
+            "max_length": f"max(length(`{name}`))" if data_type == "string" else "int(NULL)",
+            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({_hashed(name)}, {_FEW_SKETCHES_SIZE}))",
+        }
         for name, data_type in table.dtypes
     )
-    return table.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
+    return aggregate_rows(table, profiles)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
+from cohortline.operators.data_contracts import split_off_repeats
 from cohortline.operators.skew import hot_keys, is_among, salted_join
 from cohortline.sources.rules import FOREIGN_KEYS, ROW_RULES, RULE_KINDS, RowRule
 from cohortline.sources.schemas import ARRIVAL_COLUMN, content_columns, key_column
@@ -23,24 +26,24 @@ def with_verdict(rows: DataFrame, feed: str, orphans: DataFrame) -> DataFrame:
     to it rarely shuffles the feed.
     """
     key = key_column(feed)
-    judged = _with_broken_rule(rows, feed, orphans)
-    hot = hot_keys(rows, key)
-    is_hot = is_among(key, hot)
-    parts = [_settle_ordinary_keys(judged.where(~is_hot), feed)]
-    if hot:
-        parts.append(_settle_hot_keys(judged.where(is_hot), feed))
+    hot = {column: hot_keys(rows, column) for column in {key, *FOREIGN_KEYS[feed]}}
+    unique, suspects = (_with_broken_rule(part, feed, orphans, hot) for part in split_off_repeats(rows, key))
+    is_hot = is_among(key, hot[key])
+    parts = [unique, _settle_ordinary_keys(suspects.where(~is_hot), feed)]
+    if hot[key]:
+        parts.append(_settle_hot_keys(suspects.where(is_hot), feed))
     return stack(parts).selectExpr(
         *rows.columns, f"coalesce(verdict, if(n_left > 1, 'key_conflict', '{ACCEPTED}')) AS verdict"
     )
 
 
-def _with_broken_rule(rows: DataFrame, feed: str, orphans: DataFrame) -> DataFrame:
+def _with_broken_rule(rows: DataFrame, feed: str, orphans: DataFrame, hot: Mapping[str, list]) -> DataFrame:
     marked, rules = rows, list(ROW_RULES[feed])
     for column in FOREIGN_KEYS[feed]:
         unknown = orphans.where(f"table_name = '{feed}' AND column_name = '{column}'").selectExpr(
             f"missing_id AS {column}", f"true AS unknown_{column}"
         )
-        marked = salted_join(marked, unknown, [column], "left", hot=hot_keys(rows, column))
+        marked = salted_join(marked, unknown, [column], "left", hot=hot[column])
         rules.append(RowRule("foreign_key", column, f"unknown_{column} IS NULL"))
     rules.sort(key=lambda rule: RULE_KINDS.index(rule.kind))
     cases = " ".join(f"WHEN NOT ({rule.condition}) THEN '{rule.kind}'" for rule in rules)

@@ -17,24 +17,27 @@ _MAX_HOT_KEYS = 1_000
 _SALTS = 1_024
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of `key` that are too frequent for one task, the heaviest first. Null can be one.
+    """The values of `key` that are too frequent for one task. Null can be one.
 
     They are estimated from a sample of that one column. The estimate only steers where rows go: a key
-    that it misses is still joined whole. Any key beyond the heaviest thousand has under 0.1% of the rows.
+    that it misses is still joined whole.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows))
+    return heaviest_keys(rows.select(key).sample(fraction, seed=0).groupBy(key).count(), fraction)
+
+
+def heaviest_keys(counts: DataFrame, fraction: float = 1.0) -> list[Any]:
+    """The hot keys among rows of a key and its `count` in that `fraction` of a table.
+
+    At most a thousand are returned; any key beyond those holds less than 0.1% of the rows.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    heaviest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .groupBy(key)
-        .agg(F.expr("count(*) AS n"))
-        .where(F.col("n") >= threshold * fraction)
-        .orderBy(F.desc("n"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return [row[key] for row in heaviest]
+    heavy = counts.where(F.col("count") >= _hot_key_rows(counts) * fraction)
+    return [key for key, _ in heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
 def is_among(key: str, values: Sequence[Any]) -> Column:

@@ -12,6 +12,7 @@ from cohortline.operators.skew import hot_keys, salted_join
 from cohortline.plans.study import Study
 from cohortline.session import run_together
 from cohortline.sources.claim_extract import accepted_lines, parse_claim_lines, quarantined_lines
+from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
 from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
@@ -45,7 +46,7 @@ def merge_claims(sources: SourceTables, store: StudyStore) -> DataFrame:
     table = store.versioned("medical_claims")
     stored, winners = run_together(
         store.spark,
-        lambda: table.read_or_start(sources["medical_claims"].select(merges.CLAIM_COLUMNS)),
+        lambda: table.read_or_start(sources["medical_claims"].select(CLAIM_COLUMNS)),
         lambda: delivered_claims(sources),
     )
     return table.commit(merges.upsert_claims(stored, winners))
@@ -56,7 +57,7 @@ def merge_registry(sources: SourceTables, store: StudyStore) -> DataFrame:
     table, corrections = store.versioned("vaccine_registry"), sources["registry_corrections"]
     stored, _ = run_together(
         store.spark,
-        lambda: table.read_or_start(sources["vaccine_registry"].select(merges.REGISTRY_COLUMNS)),
+        lambda: table.read_or_start(sources["vaccine_registry"].select(REGISTRY_COLUMNS)),
         lambda: store.write("registry_corrections_quarantine", merges.unknown_corrections(corrections)),
     )
     return table.commit(merges.apply_corrections(stored, merges.corrections_in_force(corrections)))
@@ -102,11 +103,12 @@ def _study_of_affected_members(study: Study) -> tuple[DataFrame, Study]:
     def of_affected(rows: DataFrame, original: DataFrame) -> DataFrame:
         return salted_join(rows, affected, ["member_id"], "left_semi", hot=hot_keys(original, "member_id"))
 
-    new_claims = merges.upsert_claims(claims, winners).drop("origin").where(used_by_study)
+    new_claims = merges.upsert_claims(claims, winners).where(used_by_study)
+    new_registry = merges.apply_corrections(registry, in_force)
     revised = study.replacing(
         member_demographics=sources["member_demographics"].join(affected, "member_id", "left_semi"),
         enrollment=of_affected(sources["enrollment"], sources["enrollment"]),
-        medical_claims=materialize(of_affected(new_claims, claims), "affected-claims"),
-        vaccine_registry=of_affected(merges.apply_corrections(registry, in_force), registry),
+        medical_claims=of_affected(new_claims.select("member_id", "claim_date", "dx_code", "proc_code"), claims),
+        vaccine_registry=of_affected(new_registry.select("member_id", "dose_date"), registry),
     )
     return affected, revised

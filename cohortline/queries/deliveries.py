@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators.claim_families import combine_and_number
-from cohortline.operators.merges import REGISTRY_COLUMNS, count_differences
+from cohortline.operators.merges import count_differences
 from cohortline.plans import deliveries
 from cohortline.plans.study import Study
+from cohortline.sources.schemas import REGISTRY_COLUMNS
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.sources.schemas import content_columns
+from cohortline.sources.schemas import CLAIM_COLUMNS
 
-CLAIM_COLUMNS = content_columns("medical_claims")
 QUARANTINED_STATUSES = ("malformed", "missing_id", "bad_date")
 EARLIEST_CLAIM_DATE = "1900-01-01"
 

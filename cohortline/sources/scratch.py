@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from functools import cache
 
@@ -13,6 +14,8 @@ from cohortline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LOCAL_FOLDER_LOCK = threading.Lock()
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -27,7 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.conf.get("spark.master").split("[")[0] != "local":
         raise StudyError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file:{_local_folder().name}"
+    with _LOCAL_FOLDER_LOCK:
+        return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
 from cohortline.operators import merges
-from cohortline.operators.enrollment import bridge_gaps, valid_spans
+from cohortline.operators.enrollment import merge_periods, spans_as_periods
 from cohortline.sources import files
-from cohortline.sources.schemas import INPUT_SCHEMAS
+from cohortline.sources.schemas import CLAIM_COLUMNS, INPUT_SCHEMAS
 from cohortline.streaming.feeds import Feeds
 from cohortline.streaming.job import StandingJob
 from cohortline.streaming.sinks import AppendTable, KeyedTable
@@ -35,7 +35,7 @@ def distinct_claims(feeds: Feeds, folder: str) -> StandingJob:
     The stored lines are narrowed down by the hashes of the batch, which Spark broadcasts if they are
     few. What is left is compared column by column, so a collision of hashes loses nothing.
     """
-    lines = feeds["medical_claims"].select(merges.CLAIM_COLUMNS)
+    lines = feeds["medical_claims"].select(CLAIM_COLUMNS)
     table = AppendTable(feeds.spark, files.join(folder, "table"), lines.schema.toDDL())
     line_hash = F.xxhash64(*lines.columns).alias("line_hash")
 
@@ -51,19 +51,11 @@ def distinct_claims(feeds: Feeds, folder: str) -> StandingJob:
 
 def enrollment_periods(feeds: Feeds, gap_days: int, folder: str) -> StandingJob:
     """Keep every member's continuous periods. A late span can extend one, or join several into one."""
-    spans = valid_spans(feeds["enrollment"]).selectExpr(
-        "member_id", "enroll_start AS cov_start", "enroll_end AS cov_end", "1L AS n_spans"
-    )
+    spans = spans_as_periods(feeds["enrollment"])
     table = KeyedTable(feeds.spark, files.join(folder, "table"), spans.schema.toNullable().toDDL(), ["member_id"])
 
-    def merge_periods(periods: DataFrame) -> DataFrame:
-        by_start = periods.groupBy("member_id", "cov_start").agg(
-            F.expr("max(cov_end) AS cov_end"), F.expr("sum(n_spans) AS n_spans")
-        )
-        return bridge_gaps(by_start, gap_days, ["member_id"]).drop("period_id")
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(table, batch, batch_id, merge_periods)
+        _merge_batch(table, batch, batch_id, lambda periods: merge_periods(periods, gap_days).drop("period_id"))
 
     return StandingJob(feeds.spark, folder, spans.writeStream.foreachBatch(land), table.read)
 

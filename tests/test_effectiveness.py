@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from cohortline.models.bootstrap import resample_courses
 from cohortline.queries import effectiveness as queries
 from cohortline.queries.study import ve_estimates
 from tests import brute_force
@@ -223,6 +225,21 @@ def test_bootstrap_agrees_with_the_variance_formula_where_that_holds(spark, samp
     assert abs(math.log(row.boot_uci / wald["hr_uci"])) < 0.7 * std_error
 
 
+def test_bootstrap_summarises_the_refits_of_its_resamples(spark, awkward_dir):
+    members = spark.createDataFrame(expected(awkward_dir, "outcome_analysis_set"))
+    betas = []
+    for _, courses in resample_courses(members, 12, seed=1).toArrow().to_pandas().groupby("replicate"):
+        drawn = courses.loc[courses.index.repeat(courses.copies)]
+        before = drawn.assign(exposed=0, start_day=0, stop_day=drawn.unexposed_days)
+        after = drawn.assign(exposed=1, start_day=drawn.unexposed_days, stop_day=drawn.time_days)
+        rows = pd.concat([before, after], ignore_index=True).query("stop_day > start_day")
+        rows = rows.assign(event=rows.event * (rows.stop_day == rows.time_days))
+        betas.append(brute_force.cox(rows, [rows.exposed]).beta[0])
+    original, *refits = betas
+    wanted = (math.exp(original), 12, 12, np.std(refits, ddof=1), *np.percentile(np.exp(refits), [2.5, 97.5]))
+    assert tuple(queries.ve_bootstrap_interval(spark, awkward_dir, n_replicates=12).first()) == close(wanted)
+
+
 def test_bias_analysis_starts_from_the_recorded_estimates(spark, awkward_dir):
     recorded = by_key(queries.ve_by_product(spark, awkward_dir).where("scenario = 'as_recorded'"), "product")
     result = by_key(queries.misclassification_bias_analysis(spark, awkward_dir), "product", "correction")

@@ -4,13 +4,14 @@ import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from cohortline import StudyConfig, StudyRun
+from cohortline import StudyConfig, StudyRun, StudyStore
 from cohortline.cli import main
 from cohortline.errors import InvariantError, MissingOutputError
-from cohortline.plans.steps import dashboard
+from cohortline.plans.steps import STAGES, STEPS, WAVES, WRITERS, dashboard
 from cohortline.sources.scratch import materialize
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, by_key, expected, rows_of, write_tables
@@ -33,7 +34,19 @@ def run(spark, awkward_dir, finished, tmp_path) -> StudyRun:
 
 def test_a_finished_study_has_nothing_to_resume(run):
     assert run.run(resume=True) == []
-    assert run.run(["qc"]) == ["qc"]
+
+
+def test_a_second_run_replaces_every_output_by_the_same_rows(run):
+    before = {output: run.store.read(output).toArrow() for output in WRITERS}
+    assert run.run() == list(STAGES)
+    for output, rows in before.items():
+        assert_same_rows(run.store.read(output), rows)
+
+
+def test_every_step_runs_in_a_wave_after_those_it_reads():
+    wave_of = {name: number for number, wave in enumerate(WAVES) for name in wave}
+    assert list(wave_of) == [step.name for step in STEPS]
+    assert all(wave_of[earlier] < wave_of[step.name] for step in STEPS for earlier in step.after)
 
 
 def test_a_half_written_output_is_not_taken_as_finished(run, awkward_dir):
@@ -52,8 +65,8 @@ def test_a_changed_setting_redoes_only_what_it_affects(spark, awkward_dir, run):
 
 def test_a_step_that_crashed_under_other_settings_is_redone(spark, awkward_dir, run, monkeypatch):
     changed = StudyRun.over(spark, awkward_dir, run.store.folder, StudyConfig(onset_lag_days=90))
-    monkeypatch.setattr(changed.store, "write_summaries", None)
-    with pytest.raises(TypeError):
+    monkeypatch.setattr(changed.store, "write_summaries", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(OSError, match="disk full"):
         changed.run(FIRST_STAGES, resume=True)
     assert_same_rows(run.build("followup"), expected(awkward_dir, "followup_windows"))
 
@@ -108,7 +121,7 @@ def test_dashboard_shows_the_result_files_as_text(run, awkward_dir):
 def test_a_missing_result_file_leaves_out_its_panel(spark, run, tmp_path):
     Path(run.store.location("ve_estimates"), "_SUCCESS").unlink()
     assert set(rows_of(dashboard(run.store), "panel")) == {("attrition",), ("outcome",), ("incidence",), ("qc",)}
-    assert dashboard(type(run.store)(spark, tmp_path / "nothing")).isEmpty()
+    assert dashboard(StudyStore(spark, tmp_path / "nothing")).isEmpty()
 
 
 def test_quality_report_text(run):
