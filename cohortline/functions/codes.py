@@ -13,7 +13,7 @@ from cohortline.config import Product
 
 def translate(column: str, mapping: Mapping[Any, Any]) -> Column:
     """The value that a short `mapping` gives to `column`; null for null and for unknown values."""
-    return F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))[F.col(column)]
+    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), column)
 
 
 def is_vaccine(code_column: str, products: Sequence[Product]) -> Column:

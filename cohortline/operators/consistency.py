@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.operators.enrollment import continuous_periods, coverage_envelopes
-from cohortline.operators.skew import salted_join
+from cohortline.operators.skew import hot_keys, is_hot, salted_join
+
+# Months are told apart within these years. Earlier and later dates share the first and the last month.
+_FIRST_YEAR, _LAST_YEAR = 1990, 2050
 
 
 def outside_coverage(services: DataFrame, enrollment: DataFrame) -> DataFrame:
@@ -14,14 +17,30 @@ def outside_coverage(services: DataFrame, enrollment: DataFrame) -> DataFrame:
 
     Adds `placement` (no_coverage, before_first, in_gap or after_last) and `days_from_coverage`. Each
     row joins exactly one period, the last one begun by its date or else the first, so none multiplies.
+    A catch-all account can have thousands of periods, so hot members are joined month by month.
     """
+    hot = hot_keys(services, "member_id")
+
+    def month(day: str) -> Column:
+        number = F.expr(f"12 * year({day}) + month({day})")
+        clamped = F.least(F.greatest(number, F.lit(12 * _FIRST_YEAR)), F.lit(12 * _LAST_YEAR))
+        return F.when(is_hot("member_id", hot), clamped).otherwise(0)
+
     next_start = F.lead("cov_start").over(Window.partitionBy("member_id").orderBy("cov_start"))
-    periods = continuous_periods(enrollment, gap_days=1).withColumn("next_start", next_start)
-    in_charge = F.expr(
-        "(service_date >= cov_start OR period_id = 1) AND (service_date < next_start OR next_start IS NULL)"
+    periods = (
+        continuous_periods(enrollment, gap_days=1)
+        .withColumn("next_start", next_start)
+        .selectExpr(
+            "*",
+            "if(period_id = 1, DATE '0001-01-01', cov_start) AS joins_from",
+            "coalesce(next_start - 1, DATE '9999-12-31') AS joins_to",
+        )
+        .withColumn("month", F.explode(F.sequence(month("joins_from"), month("joins_to"))))
     )
+    dated = services.where("service_date IS NOT NULL").withColumn("month", month("service_date"))
+    in_range = F.expr("service_date BETWEEN joins_from AND joins_to")
     return (
-        salted_join(services.where("service_date IS NOT NULL"), periods, ["member_id"], "left", matching=in_charge)
+        salted_join(dated, periods, ["member_id", "month"], "left", matching=in_range, hot=hot)
         .where("cov_start IS NULL OR service_date NOT BETWEEN cov_start AND cov_end")
         .selectExpr(
             *services.columns,

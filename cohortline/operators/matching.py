@@ -7,7 +7,7 @@ available on that day, never on what happens to them later.
 
 The candidate of a rank is found by descending the hash one digit at a time. Every step needs only
 running counts per day, and cuts the group that holds the comparator to a sixteenth. Members are paired
-up only when that group is a handful, so the work is O(n log n) even if one stratum holds everybody.
+up only when that group is a few dozen, so the work is O(n log n) even if one stratum holds everybody.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
-from cohortline.operators.skew import hot_keys, salted_join
+from cohortline.operators.skew import salted_join
 from cohortline.sources.scratch import materialize
 
 _DIGIT_BITS = 4
@@ -53,12 +53,10 @@ def match_new_users(members: DataFrame, strata: Sequence[str], seed: int) -> Dat
         f"xxhash64({seed}, 'draw', member_id) AS rank",
         "bigint(NULL) AS n_candidates",
     )
-    busy_days = hot_keys(seekers, "match_date")
-    for level in range(_levels_needed(pool)):
-        if level > 0:
-            seekers = materialize(seekers, "matching-step")
-        seekers = _descend(seekers, pool, level, busy_days)
-    return _pick_comparators(seekers, pool, level + 1)
+    levels = _levels_needed(pool)
+    for level in range(levels):
+        seekers = materialize(_descend(seekers, pool, level), "matching-step")
+    return _pick_comparators(seekers, pool, levels)
 
 
 def _levels_needed(pool: DataFrame) -> int:
@@ -71,7 +69,13 @@ def _branch(levels: int) -> str:
     return f"hash & {_DIGITS**levels - 1}L"
 
 
-def _descend(seekers: DataFrame, pool: DataFrame, level: int, busy_days: Sequence) -> DataFrame:
+def _look_up(seekers: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the one row of `lookup` for each seeker. Many can share a key, as after a mass vaccination."""
+    seekers, lookup = (rows.withColumn("whole_key", F.xxhash64(*keys)) for rows in (seekers, lookup))
+    return salted_join(seekers, lookup, ["whole_key", *keys], "left")
+
+
+def _descend(seekers: DataFrame, pool: DataFrame, level: int) -> DataFrame:
     """Extend each seeker's branch by the digit that holds their rank, and make the rank relative to it."""
     changes = pool.selectExpr(
         "stratum",
@@ -94,7 +98,7 @@ def _descend(seekers: DataFrame, pool: DataFrame, level: int, busy_days: Sequenc
         .where("asked")
     )
     return (
-        salted_join(seekers, counts, day, hot=busy_days)
+        _look_up(seekers, counts, day)
         .withColumn("rank", F.expr("pmod(rank, nullif(element_at(available, -1), 0))"))
         .withColumn("digit", F.expr("size(filter(available, n -> n <= rank))"))
         .selectExpr(
@@ -110,13 +114,10 @@ def _descend(seekers: DataFrame, pool: DataFrame, level: int, busy_days: Sequenc
 
 def _pick_comparators(seekers: DataFrame, pool: DataFrame, levels: int) -> DataFrame:
     """Take the candidate of the remaining rank from the few who share the seeker's final branch."""
-    seekers = materialize(seekers, "matching-step").withColumn("leaf", F.xxhash64("stratum", "branch"))
-    leaves = (
-        pool.groupBy("stratum", F.expr(f"{_branch(levels)} AS branch"))
-        .agg(F.expr("sort_array(collect_list(struct(member_id, available_from, available_until))) AS few"))
-        .withColumn("leaf", F.xxhash64("stratum", "branch"))
+    leaves = pool.groupBy("stratum", F.expr(f"{_branch(levels)} AS branch")).agg(
+        F.expr("sort_array(collect_list(struct(member_id, available_from, available_until))) AS few")
     )
     available = "filter(few, c -> c.available_from <= match_date AND match_date < c.available_until)"
-    return salted_join(seekers, leaves, ["leaf", "stratum", "branch"], "left").selectExpr(
+    return _look_up(seekers, leaves, ["stratum", "branch"]).selectExpr(
         "member_id", "match_date", "n_candidates", f"get({available}, int(rank)).member_id AS comparator_id"
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.session import shuffle_partitions
 from cohortline.sources.scratch import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits and the position below them.
@@ -23,7 +24,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[Da
     keys = [*order, F.col("_origin")]
     placed = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys)
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys)
         .sortWithinPartitions(*keys)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
 from cohortline.operators.data_contracts import split_off_repeats
-from cohortline.operators.skew import hot_keys, is_among, salted_join
+from cohortline.operators.skew import HotKeys, hot_keys, is_hot, salted_join
+from cohortline.session import shuffle_partitions
 from cohortline.sources.rules import FOREIGN_KEYS, ROW_RULES, RULE_KINDS, RowRule
 from cohortline.sources.schemas import ARRIVAL_COLUMN, content_columns, key_column
 from cohortline.sources.scratch import materialize
@@ -27,17 +29,19 @@ def with_verdict(rows: DataFrame, feed: str, orphans: DataFrame) -> DataFrame:
     """
     key = key_column(feed)
     hot = {column: hot_keys(rows, column) for column in {key, *FOREIGN_KEYS[feed]}}
-    unique, suspects = (_with_broken_rule(part, feed, orphans, hot) for part in split_off_repeats(rows, key))
-    is_hot = is_among(key, hot[key])
-    parts = [unique, _settle_ordinary_keys(suspects.where(~is_hot), feed)]
+    check = partial(_with_broken_rule, feed=feed, orphans=orphans, hot=hot)
+    unique, suspects = split_off_repeats(rows.where(~is_hot(key, hot[key])), key)
+    parts = [check(unique), _settle_ordinary_keys(check(suspects), feed)]
     if hot[key]:
-        parts.append(_settle_hot_keys(suspects.where(is_hot), feed))
+        heavy = rows.where(is_hot(key, hot[key])).withColumn("origin", F.spark_partition_id())
+        counted = heavy.groupBy(heavy.columns).agg(F.expr("count(*) AS copies"))
+        parts.append(_settle_hot_keys(check(counted), feed))
     return stack(parts).selectExpr(
         *rows.columns, f"coalesce(verdict, if(n_left > 1, 'key_conflict', '{ACCEPTED}')) AS verdict"
     )
 
 
-def _with_broken_rule(rows: DataFrame, feed: str, orphans: DataFrame, hot: Mapping[str, list]) -> DataFrame:
+def _with_broken_rule(rows: DataFrame, feed: str, orphans: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
     marked, rules = rows, list(ROW_RULES[feed])
     for column in FOREIGN_KEYS[feed]:
         unknown = orphans.where(f"table_name = '{feed}' AND column_name = '{column}'").selectExpr(
@@ -64,15 +68,20 @@ def _settle_ordinary_keys(rows: DataFrame, feed: str) -> DataFrame:
     return _mark_repeats(rows.repartition(key), feed).withColumn("n_left", n_left)
 
 
-def _settle_hot_keys(rows: DataFrame, feed: str) -> DataFrame:
-    """The same for keys that are too heavy for one task.
+def _settle_hot_keys(counted: DataFrame, feed: str) -> DataFrame:
+    """The same for keys that are too heavy for one task, given as `copies` per row and `origin` partition.
 
-    Copies compete within their own partition first, and only those winners meet. `hot_keys` bounds the
-    number of keys here, so their counts can be broadcast.
+    Rows compete within their own partition first, and only those winners meet. `hot_keys` bounds the
+    number of keys here, so their counts can be broadcast. The copies are spelled out again at the very end.
     """
     key = key_column(feed)
-    heats = _mark_repeats(rows.withColumn("heat", F.spark_partition_id()), feed, "heat")
-    final = _mark_repeats(heats.withColumn("heat", F.expr("if(verdict IS NULL, -1, heat)")), feed, "heat")
+    heats = _mark_repeats(counted, feed, "origin")
+    final = _mark_repeats(heats.selectExpr("*", "if(verdict IS NULL, -1, origin) AS heat"), feed, "heat")
     settled = materialize(final.drop("heat"), "hot-keys")
     n_left = settled.groupBy(key).agg(F.expr("count_if(verdict IS NULL) AS n_left"))
-    return settled.join(F.broadcast(n_left), key)
+    return (
+        settled.join(F.broadcast(n_left), key)
+        .repartition(shuffle_partitions(counted.sparkSession), *settled.columns)
+        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        .withColumn("verdict", F.expr("coalesce(verdict, if(copy > 1, 'repeat', NULL))"))
+    )

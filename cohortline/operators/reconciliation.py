@@ -11,7 +11,7 @@ from cohortline.config import Product
 from cohortline.functions.codes import product_of
 from cohortline.functions.reshape import stack
 from cohortline.operators.exposure import claimed_doses
-from cohortline.operators.skew import hot_keys, salted_join
+from cohortline.operators.skew import HotKeys, hot_keys, salted_join
 
 BOTH_TESTS = "availability+cross-source"
 
@@ -55,7 +55,7 @@ def reconcile(
     claims: DataFrame,
     availability: DataFrame,
     products: Sequence[Product],
-    hot_members: Sequence[str] | None = None,
+    hot_members: HotKeys | None = None,
 ) -> DataFrame:
     """Every registry row with its `reg_product`, the two tests, `flagged` and a `reason`.
 

@@ -2,48 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.codes import translate
+from cohortline.session import shuffle_partitions
+
 # Session setting: a key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.cohortline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_AT_THRESHOLD = 50
+_SALTS_PER_THRESHOLD = 8
+_MIN_SALTS = 64
+_MAX_SALTS_PER_PARTITION = 16
 _MAX_HOT_KEYS = 1_000
-_SALTS = 1_024
+
+# The hot values of a column, each with the number of salts to spread it over. None stands for null.
+HotKeys = Mapping[Any, int]
 
 
-def _hot_key_rows(rows: DataFrame) -> int:
+def _threshold(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of `key` that are too frequent for one task. Null can be one.
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of `key` that are too frequent for one task.
 
     They are estimated from a sample of that one column. The estimate only steers where rows go: a key
     that it misses is still joined whole.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / _threshold(rows))
     return heaviest_keys(rows.select(key).sample(fraction, seed=0).groupBy(key).count(), fraction)
 
 
-def heaviest_keys(counts: DataFrame, fraction: float = 1.0) -> list[Any]:
+def heaviest_keys(counts: DataFrame, fraction: float = 1.0) -> HotKeys:
     """The hot keys among rows of a key and its `count` in that `fraction` of a table.
 
-    At most a thousand are returned; any key beyond those holds less than 0.1% of the rows.
+    Salts are in proportion to a key's rows, as far as there are shuffle partitions to use them, and always
+    enough for their hash collisions to even out. At most a thousand keys are returned; any key beyond
+    those holds less than 0.1% of the rows.
     """
-    heavy = counts.where(F.col("count") >= _hot_key_rows(counts) * fraction)
-    return [key for key, _ in heavy.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    threshold = _threshold(counts) * fraction
+    most_salts = _MAX_SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    heaviest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    wanted = {key: math.ceil(_SALTS_PER_THRESHOLD * count / threshold) for key, count in heaviest}
+    return {key: min(max(n_salts, _MIN_SALTS), most_salts) for key, n_salts in wanted.items()}
 
 
-def is_among(key: str, values: Sequence[Any]) -> Column:
-    """Whether `key` is one of `values`, which may include None. Never null."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def is_hot(key: str, hot: HotKeys) -> Column:
+    """Whether the row's `key` is one of the hot values. Never null."""
+    listed = F.col(key).isin([value for value in hot if value is not None])
+    return F.when(F.col(key).isNull(), None in hot).otherwise(listed)
 
 
 def salted_join(
@@ -53,7 +67,7 @@ def salted_join(
     how: str = "inner",
     *,
     matching: Column | None = None,
-    hot: Sequence[Any] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key; the result is that of a plain join.
 
@@ -73,14 +87,18 @@ def salted_join(
     keys = list(on)
     hot = hot_keys(rows, keys[0]) if hot is None else hot
     if hot:
-        is_hot = is_among(keys[0], hot)
-        one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-        rows = rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
-        lookup = lookup.withColumn("_salt", F.explode(every_salt))
+        n_salts = _salts_of(keys[0], hot)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.expr(f"`{key}` = `{other}`") for key, other in renamed.items()]
     if matching is not None:
         conditions.append(matching)
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop("_salt", *renamed.values())
+
+
+def _salts_of(key: str, hot: HotKeys) -> Column:
+    known = {value: n_salts for value, n_salts in hot.items() if value is not None}
+    salts = F.when(F.col(key).isNull(), hot.get(None, 1))
+    return (salts.when(F.col(key).isin(*known), translate(key, known)) if known else salts).otherwise(1)

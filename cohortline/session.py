@@ -33,6 +33,15 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Name it in a repartition that spreads identical rows: they compress to almost nothing, so adaptive
+    execution, which goes by bytes, would otherwise merge them into one task again.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent jobs at once, so that small ones fill the executors that large ones leave idle.
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline import SourceTables, Study
+from cohortline.operators.consistency import outside_coverage
 from cohortline.operators.numbering import number_rows
 from cohortline.operators.skew import hot_keys, salted_join
 from cohortline.sources import tables
-from tests.support import plan_of, rows_of, session_settings
+from tests.support import day, plan_of, rows_of, session_settings
 
 FIXED_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
@@ -55,12 +56,26 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(0, 60, numPartitions=5).selectExpr("nullif(id % 6, 5) AS key", "id")
     lookup = spark.range(9).selectExpr("nullif(id % 4, 3) AS key", "id * 5 AS bound")
     plain = rows.join(lookup.toDF("other", "bound"), F.expr("key = other AND id > bound"), how).drop("other")
-    salted = salted_join(rows, lookup, ["key"], how, matching=F.expr("id > bound"), hot=[0, 4, None])
+    salted = salted_join(rows, lookup, ["key"], how, matching=F.expr("id > bound"), hot={0: 3, 4: 2, None: 2})
     assert rows_of(salted) == rows_of(plain)
 
 
+def test_a_catch_all_account_with_a_thousand_periods(spark, table):
+    """It is covered on every third day, and billed on each day from before the first to after the last."""
+    spans = ({"enroll_start": day("2010-01-01", n), "enroll_end": day("2010-01-01", n)} for n in range(0, 3000, 3))
+    services = spark.range(300_000).selectExpr(
+        "'M1' AS member_id", "DATE '2009-12-31' + int(id % 3000) AS service_date"
+    )
+    outside = outside_coverage(services, table("enrollment", *spans))
+    assert rows_of(outside.groupBy("placement", "days_from_coverage").count()) == [
+        ("after_last", 1, 100),
+        ("before_first", 1, 100),
+        ("in_gap", 1, 199_800),
+    ]
+
+
 def test_numbering_cuts_a_group_of_copies_across_partitions(spark, skewed):
-    with session_settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         numbered, total = number_rows(skewed, [F.asc_nulls_last("key")], "n")
     assert largest_share(numbered) < 0.13
     rows = numbered.toArrow().sort_by("n")
