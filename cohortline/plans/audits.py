@@ -57,8 +57,8 @@ def store_tampered_registry(sources: SourceTables, store: StudyStore, miscoding:
 
 
 def run_detection_drill(study: Study, store: StudyStore, miscoding: Miscoding) -> DataFrame:
-    """Plant a fault, reconcile the stored copy without the truth, and score the flags against the truth."""
+    """Plant a fault, reconcile the stored copy without the truth, and store how the flags compare with it."""
     store_tampered_registry(study.sources, store, miscoding)
     blind = study.replacing(vaccine_registry=store.read("tampered_registry"))
     before, after = (flagged_records(version.reconciled_registry()) for version in (study, blind))
-    return score_detection(store.read("fault_truth_records"), before, after)
+    return store.write("detection_score", score_detection(store.read("fault_truth_records"), before, after))

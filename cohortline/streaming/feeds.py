@@ -15,12 +15,12 @@ class Feeds:
     """A folder in which the files of each table arrive below `NAME.parquet`.
 
     `feeds["enrollment"]` is that table as a stream under its declared schema. `files_per_batch` limits
-    the size of a micro-batch; the remaining files wait for the next one.
+    the size of a micro-batch, and so the work that a failure can undo; the other files wait their turn.
     """
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
     def __getitem__(self, table: str) -> DataFrame:
         path = files.join(self.folder, f"{table}.parquet")
@@ -28,6 +28,4 @@ class Feeds:
             # A file stream takes a folder or a pattern, so a table of one file is named by a pattern.
             path = files.join(self.folder, f"{{{table}.parquet}}")
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)

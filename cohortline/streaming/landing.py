@@ -32,21 +32,26 @@ def _merge_batch(
 def distinct_claims(feeds: Feeds, folder: str) -> StandingJob:
     """Append each claim line the first time that its content arrives, however long ago a copy came.
 
-    The stored lines are narrowed down by the hashes of the batch, which Spark broadcasts if they are
-    few. What is left is compared column by column, so a collision of hashes loses nothing.
+    A copy has the same date, so only the service years of the batch are read. Those lines are narrowed
+    down by the hashes of the batch, which Spark broadcasts if they are few. What is left is compared
+    column by column, so a collision of hashes loses nothing.
     """
-    lines = feeds["medical_claims"].select(CLAIM_COLUMNS)
-    table = AppendTable(feeds.spark, files.join(folder, "table"), lines.schema.toDDL())
-    line_hash = F.xxhash64(*lines.columns).alias("line_hash")
+    lines = feeds["medical_claims"].selectExpr(*CLAIM_COLUMNS, "coalesce(year(claim_date), 0) AS claim_year")
+    table = AppendTable(feeds.spark, files.join(folder, "table"), lines.schema.toNullable().toDDL(), "claim_year")
+    line_hash = F.xxhash64(*CLAIM_COLUMNS).alias("line_hash")
+    same_line = F.expr(" AND ".join(f"arrived.{name} <=> alike.{name}" for name in CLAIM_COLUMNS))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct().alias("arrived")
-        stored = table.read(before=batch_id).select("*", line_hash)
-        alike = stored.join(batch.select(line_hash).distinct(), "line_hash", "left_semi").alias("alike")
-        same_line = F.expr(" AND ".join(f"arrived.{name} <=> alike.{name}" for name in lines.columns))
-        table.append(arrived.join(alike, same_line, "left_anti"), batch_id)
-
-    return StandingJob(feeds.spark, folder, lines.writeStream.foreachBatch(land), table.read)
+        unseen = batch.distinct()
+        if batch_id > 0:
+            years = batch.agg(F.collect_set("claim_year")).first()[0]
+            stored = table.read(before=batch_id).where(F.col("claim_year").isin(years)).select("*", line_hash)
+            alike = stored.join(batch.select(line_hash).distinct(), "line_hash", "left_semi")
+            unseen = unseen.alias("arrived").join(alike.alias("alike"), same_line, "left_anti")
+        table.append(unseen, batch_id)
+
+    writer = lines.writeStream.foreachBatch(land)
+    return StandingJob(feeds.spark, folder, writer, lambda: table.read().select(CLAIM_COLUMNS))
 
 
 def enrollment_periods(feeds: Feeds, gap_days: int, folder: str) -> StandingJob:

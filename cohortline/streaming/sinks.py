@@ -6,7 +6,6 @@ folders before its own and writes its own again, so the result is the same. Read
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,34 +22,42 @@ class _BatchFolders:
     folder: str
     schema: str
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows.write.parquet(files.join(self.folder, f"{kind}-{batch_id:09d}"), mode="overwrite")
+    def _write(self, rows: DataFrame, kind: str, batch_id: int, partition_by: str | None = None) -> None:
+        rows.write.parquet(self._path(kind, batch_id), mode="overwrite", partitionBy=partition_by)
 
-    def _committed(self, kind: str, before: int | None, after: int = -1) -> dict[int, str]:
-        """The whole folders of one kind between two batches, by batch id."""
-        matches = (re.fullmatch(rf"{kind}-(\d+)", name) for name in files.names_in(self.spark, self.folder))
-        paths = {int(match[1]): files.join(self.folder, match[0]) for match in matches if match}
-        return {
-            batch_id: path
-            for batch_id, path in paths.items()
-            if after < batch_id and (before is None or batch_id < before) and files.is_complete(self.spark, path)
-        }
+    def _path(self, kind: str, batch_id: int) -> str:
+        return files.join(self.folder, kind, f"batch={batch_id}")
 
-    def _read(self, paths: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+    def _committed(self, kind: str, before: int | None = None) -> list[int]:
+        """The batches that wrote a whole folder of this kind, in order. Only the newest can be unfinished."""
+        names = files.names_in(self.spark, files.join(self.folder, kind))
+        batches = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        if batches and not files.is_complete(self.spark, self._path(kind, batches[-1])):
+            batches.pop()
+        return [batch_id for batch_id in batches if before is None or batch_id < before]
+
+    def _read(self, kind: str, batches: Sequence[int]) -> DataFrame:
+        """The rows that these batches wrote, each with its `batch`."""
+        schema = f"{self.schema}, batch long"
+        if not batches:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", files.join(self.folder, kind))
+        return reader.parquet(*(self._path(kind, batch_id) for batch_id in batches))
 
 
 @dataclass(frozen=True)
 class AppendTable(_BatchFolders):
-    """A table to which micro-batches only add rows."""
+    """A table to which micro-batches only add rows. A filter on `partition_by` skips the other files."""
+
+    partition_by: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch."""
-        self._write(rows, "rows", batch_id)
+        self._write(rows, "rows", batch_id, self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a batch."""
-        return self._read(list(self._committed("rows", before).values()), self.schema)
+        return self._read("rows", self._committed("rows", before)).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -67,24 +74,22 @@ class KeyedTable(_BatchFolders):
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the stored rows of the keys in `rows`, and add those of new keys."""
-        changes = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
         if batch_id == 0:
-            self._write(rows, "snapshot", batch_id)
-        else:
-            self._write(changes, "changes", batch_id)
-            if batch_id % self.batches_per_snapshot == 0 and batch_id not in self._committed("snapshot", None):
-                self._write(self.read(), "snapshot", batch_id)
+            self._write(rows, "snapshots", batch_id)
+            return
+        self._write(rows, "changes", batch_id)
+        if batch_id % self.batches_per_snapshot == 0 and batch_id not in self._committed("snapshots"):
+            self._write(self.read(), "snapshots", batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was `before` a batch."""
-        snapshots = self._committed("snapshot", before)
-        latest = max(snapshots, default=-1)
-        snapshot = self._read([snapshots[latest]] if snapshots else [], self.schema)
-        later = self._committed("changes", before, after=latest)
+        newest = self._committed("snapshots", before)[-1:]
+        snapshot = self._read("snapshots", newest).drop("batch")
+        later = [batch_id for batch_id in self._committed("changes", before) if batch_id > max(newest, default=-1)]
         if not later:
             return snapshot
-        changes = self._read(list(later.values()), f"{self.schema}, _batch long")
-        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        current = changes.withColumn("_newest", newest).where("_batch = _newest").drop("_batch", "_newest")
+        changes = self._read("changes", later)
+        last_change = F.max("batch").over(Window.partitionBy(*self.keys))
+        current = changes.withColumn("last_change", last_change).where("batch = last_change")
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(current)
+        return snapshot.join(changes, same_key, "left_anti").union(current.select(snapshot.columns))

@@ -100,7 +100,7 @@ def test_keyed_table_through_snapshots_null_keys_and_a_torn_write(spark, tmp_pat
         history.append({(key, value) for key, values in state.items() for value in values})
         assert sorted(rows_of(table.read()), key=str) == sorted(history[-1], key=str)
     assert set(rows_of(table.read(before=2))) == history[1]
-    (tmp_path / "changes-000000004" / "_SUCCESS").unlink()
+    (tmp_path / "changes" / "batch=4" / "_SUCCESS").unlink()
     assert set(rows_of(table.read())) == history[3]
 
 
