@@ -14,7 +14,7 @@ from cohortline.models.partial_likelihood import at_risk, partial_likelihood
 from cohortline.models.terms import array_literal
 from cohortline.sources.scratch import materialize
 
-# A score this far below the average no longer matters, and must not underflow to zero.
+# A score this far below the typical one no longer matters, and must not underflow to zero.
 _LOWEST_LOG_SCORE = -300
 
 
@@ -120,22 +120,27 @@ class _Problem:
     def __init__(self, unweighted: _DailySums) -> None:
         self.event_days = np.flatnonzero(unweighted.events[:, 0, 0])
         self.n_events = unweighted.events[self.event_days, 0, 0]
-        self.event_covariates = unweighted.events[:, 0, 1:].sum(axis=0)
-        person_days, *covariate_days = np.arange(len(unweighted.net_exits)) @ unweighted.net_exits[:, 0]
-        self.covariate_days = np.array(covariate_days)
-        self.centre = self.covariate_days / max(person_days, 1)
+        self.event_covariates = unweighted.events[self.event_days, 0, 1:]
+        self.covariate_days = np.arange(len(unweighted.net_exits)) @ unweighted.net_exits[:, 0, 1:]
+        # The event of the only member at risk is certain whatever the coefficients.
+        self.informative = at_risk(unweighted.net_exits[:, 0, 0])[self.event_days] > 1
+        # A median, because one catch-all account with millions of claims would carry a mean far away.
+        daily_means = self.event_covariates / self.n_events[:, None]
+        self.centre = np.median(daily_means, axis=0) if len(daily_means) else 0 * self.covariate_days
         self.latest_risk_totals = np.ones(len(self.event_days))
 
     def centred(self, beta: np.ndarray) -> np.ndarray:
-        """The predictor under which average covariates score 1, which keeps the sums within range."""
+        """The predictor under which typical covariates score 1, which keeps the sums within range."""
         return np.concatenate([[-beta @ self.centre], beta])
 
     def evaluate(self, beta: np.ndarray, sums: _DailySums) -> Evaluation:
         with np.errstate(all="ignore"):
-            risk = at_risk(sums.net_exits)[self.event_days]
-        self.latest_risk_totals = risk[:, 0, 0]
-        result = partial_likelihood(beta, self.event_covariates, self.n_events, risk, sums.events[self.event_days])
-        return result._replace(log_likelihood=result.log_likelihood - self.n_events.sum() * (beta @ self.centre))
+            risk = at_risk(sums.net_exits)
+        self.latest_risk_totals = risk[self.event_days, 0, 0]
+        days, n_events = self.event_days[self.informative], self.n_events[self.informative]
+        covariates = self.event_covariates[self.informative].sum(axis=0)
+        result = partial_likelihood(beta, covariates, n_events, risk[days], sums.events[days])
+        return result._replace(log_likelihood=result.log_likelihood - n_events.sum() * (beta @ self.centre))
 
     def describe(self, fit: Fit) -> CoxFit:
         with np.errstate(all="ignore"):
@@ -143,7 +148,7 @@ class _Problem:
         return CoxFit(
             fit=fit,
             n_events=int(self.n_events.sum()),
-            events_by_term=dict(zip(fit.terms, self.event_covariates)),
+            events_by_term=dict(zip(fit.terms, self.event_covariates.sum(axis=0))),
             days_by_term=dict(zip(fit.terms, self.covariate_days)),
             event_days=self.event_days,
             log_cumulative_hazard=at_centre - fit.coefficients @ self.centre,

@@ -14,7 +14,8 @@ from cohortline.errors import ConvergenceWarning
 MAX_EVALUATIONS = 80
 
 # Bounds on the Newton decrement, which is the squared distance to the maximum in standard errors.
-_CONVERGED = 1e-13
+_CONVERGED = 1e-16
+_CONVERGED_IF_STALLED = 1e-12
 _FLAT = 1e-7
 
 
@@ -76,6 +77,7 @@ class _Search:
         self.fit: Fit | None = None
         self.kept: list[int] | None = None
         self.log_likelihood = -np.inf
+        self.score = np.zeros(len(terms))
         self.decrement = np.inf
         self.covariance = np.zeros((len(terms), len(terms)))
 
@@ -84,24 +86,32 @@ class _Search:
             self.kept = _independent_terms(at_trial.information)
         covariance = self._covariance_if_better(at_trial)
         if covariance is None:
-            self.trial = (self.best + self.trial) / 2
+            self._backtrack(at_trial.log_likelihood)
             return
         step = covariance @ at_trial.score
         decrement = float(at_trial.score @ step)
         # Where the likelihood has flattened out, only a coefficient bound for infinity keeps losing precision.
         flat = max(decrement, self.decrement) < _FLAT
         unbounded = flat & (np.diag(covariance) > 1.5 * np.diag(self.covariance))
-        self.best, self.trial = self.trial, self.trial + step
+        stalled = self.decrement / 2 < decrement < _CONVERGED_IF_STALLED
+        self.best, self.trial, self.score = self.trial, self.trial + step, at_trial.score
         self.log_likelihood, self.decrement, self.covariance = at_trial.log_likelihood, decrement, covariance
-        if unbounded.any() or decrement < _CONVERGED:
+        if unbounded.any() or stalled or decrement < _CONVERGED:
             estimated = (np.diag(covariance) > 0) & ~unbounded
             self.finish(self.trial, estimated, converged=bool(self.kept) and not unbounded.any())
 
     def finish(self, coefficients: np.ndarray, estimated: np.ndarray, converged: bool) -> None:
         self.fit = Fit(self.terms, coefficients, self.covariance, estimated, float(self.log_likelihood), converged)
 
+    def _backtrack(self, reached: float) -> None:
+        """Shorten the step to the top of a parabola through its ends, but to between a tenth and a half."""
+        step = self.trial - self.best
+        promised = self.score @ step
+        shortfall = promised + self.log_likelihood - reached
+        self.trial = self.best + step * (np.clip(promised / shortfall / 2, 0.1, 0.5) if shortfall > 0 else 0.1)
+
     def _covariance_if_better(self, at_trial: Evaluation) -> np.ndarray | None:
-        """The inverse information, or None if the step went too far and has to be halved."""
+        """The inverse information, or None if the step went too far and has to be shortened."""
         noise = 1e-11 * (1 + abs(at_trial.log_likelihood))
         if not all(np.isfinite(part).all() for part in at_trial):
             return None

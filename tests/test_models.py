@@ -63,6 +63,16 @@ def test_a_catch_all_account_with_a_huge_covariate_does_not_derail_the_fit(spark
     assert np.diag(fit.covariance) == pytest.approx(np.diag(wanted.covariance), rel=1e-4)
 
 
+@pytest.mark.parametrize("outlier_event", [0, 1])
+def test_an_account_whose_score_vanishes_plays_no_part_even_as_the_last_at_risk(spark, intervals, outlier_event):
+    intervals.loc[intervals.baseline_screen_n > 1, "event"] = 0
+    intervals.loc[0, ["baseline_screen_n", "start_day", "stop_day", "event"]] = [50_000_000, 0, 99, outlier_event]
+    fit = effectiveness.fit_adjusted(on_spark(spark, intervals)).fit
+    wanted = brute_force.adjusted_cox(intervals[1:])
+    assert fit.converged
+    assert [*fit.coefficients, fit.log_likelihood] == pytest.approx([*wanted.beta, wanted.log_likelihood])
+
+
 def test_constant_terms_are_dropped_and_an_absent_first_region_passes_its_role_on(spark, intervals):
     rows = intervals[intervals.region != "Midwest"].assign(age_at_index=33)
     fit = effectiveness.fit_adjusted(on_spark(spark, rows)).fit
