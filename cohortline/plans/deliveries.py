@@ -1,4 +1,7 @@
-"""Jobs that take later deliveries into a study folder. Each is safe to stop and to run again."""
+"""Jobs that take later deliveries into a study folder. Each is safe to stop and to run again.
+
+The two delivery tables only grow: a new delivery is appended to those before it, and its rows win.
+"""
 
 from __future__ import annotations
 
@@ -29,10 +32,9 @@ def ingest_claim_extract(lines: DataFrame, store: StudyStore) -> DataFrame:
     return parsed.drop("raw_line")
 
 
-def delivered_claims(sources: SourceTables) -> DataFrame:
-    """The version of each claim that the CSV delivery ends with."""
-    accepted = accepted_lines(parse_claim_lines(sources["claim_extract_lines"]))
-    return materialize(merges.winning_lines(accepted), "delivered-claims")
+def delivered_lines(sources: SourceTables) -> DataFrame:
+    """The good lines of the CSV deliveries as typed claims, superseded ones included."""
+    return accepted_lines(parse_claim_lines(sources["claim_extract_lines"]))
 
 
 def corrected_registry(sources: SourceTables) -> DataFrame:
@@ -47,7 +49,7 @@ def merge_claims(sources: SourceTables, store: StudyStore) -> DataFrame:
     stored, winners = run_together(
         store.spark,
         lambda: table.read_or_start(sources["medical_claims"].select(CLAIM_COLUMNS)),
-        lambda: delivered_claims(sources),
+        lambda: materialize(merges.winning_lines(delivered_lines(sources)), "delivered-claims"),
     )
     return table.commit(merges.upsert_claims(stored, winners))
 
@@ -81,7 +83,10 @@ def refresh_analysis_set(study: Study, store: StudyStore) -> DataFrame:
 
 
 def _study_of_affected_members(study: Study) -> tuple[DataFrame, Study]:
-    """The members whom the deliveries concern, and the study of their records after the deliveries."""
+    """The members whom the deliveries concern, and the study of their records after the deliveries.
+
+    Members named by a superseded change count too, because an earlier refresh may have applied it.
+    """
     sources, config = study.sources, study.config
     used_by_study = (
         F.col("dx_code").isin(*config.outcome_codes)
@@ -89,14 +94,15 @@ def _study_of_affected_members(study: Study) -> tuple[DataFrame, Study]:
         | is_vaccine("proc_code", config.products)
     )
     claims, registry = sources["medical_claims"].where(used_by_study), sources["vaccine_registry"]
-    winners = delivered_claims(sources)
+    lines = materialize(delivered_lines(sources), "delivered-lines")
+    winners = merges.winning_lines(lines)
     in_force = merges.corrections_in_force(sources["registry_corrections"])
     doses = registry.select("registry_id", "member_id")
     touched = [
         salted_join(claims.select("claim_id", "member_id"), winners.select("claim_id"), ["claim_id"], "left_semi"),
-        winners.where(used_by_study),
+        lines.where(used_by_study),
         salted_join(doses, in_force.select("registry_id"), ["registry_id"], "left_semi"),
-        in_force,
+        sources["registry_corrections"],
     ]
     affected = materialize(stack(rows.select("member_id") for rows in touched).distinct(), "affected-members")
 

@@ -8,7 +8,7 @@ from cohortline.queries.data_quality import contract_quarantine
 from cohortline.sources.claim_extract import parse_claim_lines
 from cohortline.sources.rules import FEEDS
 from cohortline.sources.schemas import content_columns, key_column
-from tests.support import assert_same_rows, by_key, day, expected, rows_of
+from tests.support import assert_same_rows, by_key, day, expected, rows_of, write_tables
 
 # Deliberately corrupted lines, made up for the test.
 LINES = {
@@ -88,6 +88,28 @@ def test_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, stor
     assert_same_rows(store.versioned("analysis_set").read(), rebuilt)
 
 
+def test_a_later_delivery_can_take_back_what_an_earlier_one_gave(spark, tmp_path, store):
+    tables = {
+        "member_demographics": [{"member_id": member, "birth_year": 1980, "sex": "F"} for member in "AB"],
+        "enrollment": [
+            {"member_id": member, "enroll_start": day("2010-01-01"), "enroll_end": day("2015-01-01")} for member in "AB"
+        ],
+    }
+    lines = [{"raw_line": f"claim,{member},2012-01-01,D06.9,,,"} for member in ("A", "someone else")]
+    dose = {"registry_id": "dose", "change_type": "upsert", "dose_date": day("2010-06-01")}
+    corrections = [{**dose, "member_id": member} for member in ("B", "someone else")]
+
+    def refresh(n: int) -> list[tuple]:
+        folder = write_tables(
+            tmp_path / str(n), **tables, claim_extract_lines=lines[:n], registry_corrections=corrections[:n]
+        )
+        changes = deliveries.analysis_set_refresh(spark, folder, store.folder)
+        return rows_of(changes, "member_id", "event", "exposure_status")
+
+    assert refresh(1) == [("A", 1, "unvaccinated"), ("B", 0, "vaccinated")]
+    assert refresh(2) == [("A", 0, "unvaccinated"), ("B", 0, "unvaccinated")]
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_quarantine_loses_no_row_and_accepts_the_earliest_copy_of_unique_keys(spark, awkward_dir, store):
     contract_quarantine(spark, awkward_dir, store.folder)

@@ -120,6 +120,16 @@ def test_copies_count_as_tied_rows_and_a_hopeless_group_gets_no_estimate(spark,
     assert result["separated"]["beta"] is None
 
 
+@pytest.mark.parametrize("outlier_exposed", [0, 1])
+def test_the_logistic_model_bears_a_catch_all_account(spark, intervals, outlier_exposed):
+    intervals.loc[intervals.baseline_screen_n > 2, "exposed"] = 1
+    intervals.loc[0, ["baseline_screen_n", "exposed"]] = [2_000_000, outlier_exposed]
+    fit = fit_glm(on_spark(spark, intervals), LOGISTIC, {"intercept": "1", "x": "baseline_screen_n"}, "exposed")
+    x = np.column_stack([np.ones(len(intervals)), intervals.baseline_screen_n])
+    assert fit.converged
+    assert fit.coefficients == pytest.approx(brute_force.logistic(x, intervals.exposed.to_numpy()).beta)
+
+
 def test_a_separated_logistic_model_is_reported(spark, intervals):
     with pytest.warns(ConvergenceWarning):
         fit = fit_glm(on_spark(spark, intervals), LOGISTIC, {"intercept": "1", "x": "exposed"}, outcome="exposed")
