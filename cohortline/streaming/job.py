@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -19,6 +19,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A run that ends by itself should not leave its state stores open on the executors.
+_CATCH_UP_SETTINGS = {**_STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 @dataclass(frozen=True)
@@ -32,26 +34,29 @@ class StandingJob:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start the query with a trigger, for instance `processingTime="10 minutes"`."""
-        writer = self.writer.option("checkpointLocation", files.join(self.folder, "checkpoint"))
-        with _state_settings(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return self._start(_STATE_SETTINGS, trigger or {"processingTime": "0 seconds"})
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived, stop, and return the stored result."""
-        query = self.start(availableNow=True)
+        query = self._start(_CATCH_UP_SETTINGS, {"availableNow": True})
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.result()
 
+    def _start(self, settings: Mapping[str, str], trigger: Mapping[str, Any]) -> StreamingQuery:
+        writer = self.writer.option("checkpointLocation", files.join(self.folder, "checkpoint"))
+        with _as_defaults(self.spark, settings):
+            return writer.trigger(**trigger).start()
+
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

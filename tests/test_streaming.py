@@ -104,6 +104,23 @@ def test_keyed_table_through_snapshots_null_keys_and_a_torn_write(spark, tmp_pat
     assert set(rows_of(table.read())) == history[3]
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, awkward_dir, tmp_path, store):
+    deliver(awkward_dir, tmp_path / "inbox", 0)
+    job = monitors.monthly_doses(Feeds(spark, str(tmp_path / "inbox")), DEFAULT_CONFIG.products, store.folder)
+    query = job.start()
+    try:
+        for piece in range(1, N_PIECES):
+            deliver(awkward_dir, tmp_path / "staging", piece)
+            arrival = f"vaccine_registry.parquet/piece-{piece}.parquet"
+            (tmp_path / "inbox" / arrival).hardlink_to(tmp_path / "staging" / arrival)
+            query.processAllAvailable()
+        # The last call can return on a listing that began just before the file came.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), expected(awkward_dir, "stream_doses_by_month"))
+
+
 def test_starting_a_job_leaves_the_session_settings_as_they_were(spark, feeds, store):
     before = spark.conf.getAll
     monitors.monthly_doses(feeds, DEFAULT_CONFIG.products, store.folder).catch_up()
