@@ -7,7 +7,8 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -19,19 +20,19 @@ def join(folder: str, *names: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
@@ -42,7 +43,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
@@ -50,13 +51,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when files at `path` are added, removed or replaced."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return f"{path}: absent"
     content = system.getContentSummary(location)
@@ -64,16 +65,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing its content."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 text, replacing the file's content."""
-    system, location = _locate(spark, path)
-    with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A short UTF-8 text, or None if the file is absent."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     with closing(system.open(location)) as stream:

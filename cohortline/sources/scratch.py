@@ -6,7 +6,9 @@ import tempfile
 import threading
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.errors import StudyError
@@ -14,7 +16,8 @@ from cohortline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_LOCAL_FOLDER_LOCK = threading.Lock()
+_FOLDER_LOCK = threading.RLock()
+_OWN_FOLDERS: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 @cache
@@ -30,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.conf.get("spark.master").split("[")[0] != "local":
         raise StudyError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    with _LOCAL_FOLDER_LOCK:
+    with _FOLDER_LOCK:
         return f"file:{_local_folder().name}"
 
 
@@ -39,12 +42,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def temporary_path(spark: SparkSession, purpose: str, suffix: str = "") -> str:
+    """An unused path for something that only this application needs, and that goes when the application ends."""
+    with _FOLDER_LOCK:
+        folder = _OWN_FOLDERS.get(spark.sparkContext)
+        if folder is None:
+            folder = new_folder(spark, "scratch")
+            system, location = files.locate(spark, folder)
+            if system.exists(location) or not system.mkdirs(location):
+                raise StudyError(f"could not make a new folder at {folder}")
+            system.deleteOnExit(location)
+            _OWN_FOLDERS[spark.sparkContext] = folder
+    return files.join(folder, f"{purpose}-{uuid.uuid4().hex}{suffix}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared folder, for a plan that reads them several times.
 
     Unlike a cache, the copy survives a lost executor, and Spark knows its size when it plans a join.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    path = temporary_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
