@@ -163,6 +163,7 @@ class Network:
             np.multiply(gates[2] * recalled, 1 - reset, out=gates[1])
             slope.state_weights += before.T @ gates
             carried = error - renewed + (gates @ backward).sum(0)
+            carried[inputs[step] == END] = 0
             gates[2] = at_candidate
         read, at_gates = inputs.ravel().astype(np.intp), at_gates.reshape(3, inputs.size, -1)
         slope.input_weights[:] = self.embeddings.take(read, 0).T @ at_gates
