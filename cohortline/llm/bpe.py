@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
@@ -33,6 +34,14 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 Tokens = tuple[int, ...]
 
+# The letters and digits that were assigned after Unicode 16. The public tokenizers split them off as symbols.
+_RECENT_RANGES = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F"""
+_RECENT = re.compile("[{}]".format(re.sub(r"(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_RANGES)))
+
 _PIECES = regex.compile(SPLIT_PATTERN)
 # Whatever surrounds it, a match ends where white space follows anything else.
 _CERTAIN_BORDER = regex.compile(r"\S(?=\s)")
@@ -86,7 +95,7 @@ class Tokenizer:
         border = _CERTAIN_BORDER.search(text, len(text) // 2) if len(text) > _LEAF else None
         if border:
             return np.concatenate([self.encode(text[: border.end()]), self.encode(text[border.end() :])])
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, _PIECES.findall(text, concurrent=False))), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, _split(text))), np.int32)
 
     def decode(self, ids: pa.Array) -> bytes:
         """The bytes of a list of ids, concatenated up the tree. A null or unknown id gives U+FFFD."""
@@ -177,6 +186,12 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, f"{_id_field(encoded)}, decoded binary")
 
 
+def _split(text: str) -> list[str]:
+    if _RECENT.search(text):
+        return [text[slice(*match.span())] for match in _PIECES.finditer(_RECENT.sub("#", text))]
+    return _PIECES.findall(text, concurrent=False)
+
+
 def _id_field(rows: DataFrame) -> str:
     return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
 
