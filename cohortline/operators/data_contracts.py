@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import aggregate_rows, labelled, stack
+from cohortline.functions.reshape import small_table, stack
 from cohortline.operators.skew import heaviest_keys, salted_join
 from cohortline.session import run_together
 from cohortline.sources.rules import FEEDS, FOREIGN_KEYS, MASTER_TABLES, ROW_RULES
@@ -15,79 +17,91 @@ from cohortline.sources.schemas import SOURCE_SCHEMAS, content_columns, key_colu
 from cohortline.sources.scratch import materialize
 from cohortline.sources.tables import SourceTables
 
+_CHECK = ("table_name", "rule", "column_name")
+_ALL_ROWS = "all_rows"
 
-def violation_report(sources: SourceTables) -> DataFrame:
-    """One row per table, rule and column, with the table's `n_rows` and the rule's `n_violations`."""
-    findings = [
-        *(_row_rule_counts(sources[table], table) for table in SOURCE_SCHEMAS),
-        *(_surplus_rows(sources[table], table) for table in SOURCE_SCHEMAS),
-        orphan_ids(sources).selectExpr(
-            "table_name", "'foreign_key' AS rule", "column_name", "n_rows AS n_violations"
-        ),
+
+@dataclass(frozen=True)
+class _Check:
+    """A count of the rows that meet a SQL condition, per `value`."""
+
+    table_name: str
+    rule: str
+    column_name: str
+    counted: str = "true"
+    value: str = "NULL"
+
+
+def _checks_of(table: str) -> list[_Check]:
+    key = key_column(table)
+    return [
+        _Check(table, _ALL_ROWS, key),
+        _Check(table, "primary_key", key, value=key),
+        *(_Check(table, "foreign_key", name, f"{name} IS NOT NULL", name) for name in FOREIGN_KEYS.get(table, ())),
+        *(_Check(table, rule.kind, rule.column, f"NOT ({rule.condition})") for rule in ROW_RULES[table]),
     ]
+
+
+def census(sources: SourceTables, tables: Iterable[str], rules: Collection[str] | None = None) -> DataFrame:
+    """Evaluate the checks of some `rules`, or all, with one scan of each table and one shuffle for them all.
+
+    Returns `table_name`, `rule` and `column_name` with a `count` of rows: for a primary key, per repeated
+    `value`; for a foreign key, per `value`, which is an `orphan` if its master table lacks it; otherwise in all.
+    Rows are counted before they meet the master tables, so a heavy id reaches that join as one row.
+    """
+    checks = [check for table in tables for check in _checks_of(table) if rules is None or check.rule in rules]
+
+    def findings(table: str) -> DataFrame:
+        own = {number: check for number, check in enumerate(checks) if check.table_name == table}
+        cases = ", ".join(f"{number}, {check.counted}, string({check.value})" for number, check in own.items())
+        return sources[table].selectExpr(f"stack({len(own)}, {cases}) AS (number, counted, value)").where("counted")
+
+    names = {name: F.expr(f"array({', '.join(repr(getattr(c, name)) for c in checks)})[number]") for name in _CHECK}
+    masters = stack(
+        sources[master].selectExpr(f"'{column}' AS column_name", f"{column} AS value", "true AS listed")
+        for column, master in MASTER_TABLES.items()
+    )
     return (
-        stack(findings)
-        .groupBy("table_name", "rule", "column_name")
-        .agg(F.expr("max(n_rows) AS n_rows"), F.expr("sum(n_violations) AS n_violations"))
+        stack(map(findings, dict.fromkeys(check.table_name for check in checks)))
+        .groupBy("number", "value")
+        .count()
+        .withColumns(names)
+        .where("rule <> 'primary_key' OR count > 1")
+        .join(masters, ["column_name", "value"], "left")
+        .selectExpr(*_CHECK, "value", "count", "rule = 'foreign_key' AND listed IS NULL AS orphan")
     )
 
 
-def _row_rule_counts(rows: DataFrame, table: str) -> DataFrame:
-    """All row rules of a table from one scan. Key rules get a row of zero for their findings to add to."""
-    counts = [
-        ("primary_key", key_column(table), "0L"),
-        *(("foreign_key", column, "0L") for column in FOREIGN_KEYS.get(table, ())),
-        *((rule.kind, rule.column, f"count_if(NOT ({rule.condition}))") for rule in ROW_RULES[table]),
-    ]
-    findings = (
-        {"rule": f"'{kind}'", "column_name": f"'{column}'", "n_rows": "count(*)", "n_violations": count}
-        for kind, column, count in counts
+def violation_report(sources: SourceTables) -> DataFrame:
+    """One row per table, rule and column, with the table's `n_rows` and the rule's `n_violations`."""
+    declared = (asdict(check) for table in SOURCE_SCHEMAS for check in _checks_of(table))
+    every_check = small_table(sources.spark, declared, ", ".join(f"{name} string" for name in _CHECK))
+    violations = "if(rule = 'foreign_key' AND NOT orphan, 0, count - int(rule = 'primary_key'))"
+    n_rows = f"max(if(rule = '{_ALL_ROWS}', n, 0)) OVER (PARTITION BY table_name)"
+    return (
+        stack([census(sources, SOURCE_SCHEMAS), every_check])
+        .groupBy(*_CHECK)
+        .agg(F.expr(f"coalesce(sum({violations}), 0) AS n"))
+        .selectExpr(*_CHECK, f"{n_rows} AS n_rows", "n AS n_violations")
+        .where(F.col("rule") != _ALL_ROWS)
     )
-    return labelled(aggregate_rows(rows, findings), table_name=table)
 
 
-def _surplus_rows(rows: DataFrame, table: str) -> DataFrame:
-    """For each repeated key of a table, the rows beyond the first."""
-    surplus = rows.groupBy(key_column(table)).count().where("count > 1").selectExpr("count - 1 AS n_violations")
-    return labelled(surplus, table_name=table, rule="primary_key", column_name=key_column(table))
+def orphan_ids(sources: SourceTables) -> DataFrame:
+    """The member and provider ids that a feed uses and its master table lacks, with their row counts."""
+    orphans = census(sources, FEEDS, ["foreign_key"]).where("orphan")
+    return orphans.selectExpr("table_name", "column_name", "value AS missing_id", "count AS n_rows")
 
 
-def orphan_ids(sources: SourceTables) -> DataFrame:
-    """The member and provider ids that a feed uses and its master table lacks, with their row counts.
+def _possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may occur again.
 
-    Rows are counted per id before the join, so a heavy id reaches it as one row.
-    """
-    orphans = []
-    for column, master in MASTER_TABLES.items():
-        used = stack(
-            sources[feed].selectExpr(f"'{feed}' AS table_name", column)
-            for feed, columns in FOREIGN_KEYS.items()
-            if column in columns
-        )
-        orphans.append(
-            used.where(f"{column} IS NOT NULL")
-            .groupBy("table_name", column)
-            .count()
-            .join(sources[master], column, "left_anti")
-            .selectExpr("table_name", f"'{column}' AS column_name", f"{column} AS missing_id", "count AS n_rows")
-        )
-    return stack(orphans)
-
-
-def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key is certainly unique and those whose key may occur again.
-
-    Few keys repeat, so a pass over hashes of the keys alone spares most rows any further comparison. A key
-    whose hash merely collides with another lands in the second part.
+    Few keys repeat, so a pass over hashes of the keys alone spares most rows any further comparison.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(key))
     repeated = materialize(hashed.groupBy("key_hash").count().where("count > 1"), "repeated-keys")
-    hot = heaviest_keys(repeated)
-    unique, suspects = (
-        salted_join(hashed, repeated.drop("count"), ["key_hash"], how, hot=hot).drop("key_hash")
-        for how in ("left_anti", "left_semi")
-    )
-    return unique, suspects
+    suspects = salted_join(hashed, repeated.drop("count"), ["key_hash"], "left_semi", hot=heaviest_keys(repeated))
+    return suspects.drop("key_hash")
 
 
 def repeated_keys(sources: SourceTables) -> DataFrame:
@@ -95,7 +109,7 @@ def repeated_keys(sources: SourceTables) -> DataFrame:
 
     def versions(feed: str) -> DataFrame:
         key, content = key_column(feed), content_columns(feed)
-        _, suspects = split_off_repeats(sources[feed].select(content), key)
+        suspects = _possible_repeats(sources[feed].select(content), key)
         return suspects.groupBy(content).count().selectExpr(f"'{feed}' AS table_name", f"{key} AS key_value", "count")
 
     return (

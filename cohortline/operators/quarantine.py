@@ -9,44 +9,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
-from cohortline.operators.data_contracts import split_off_repeats
-from cohortline.operators.skew import HotKeys, hot_keys, is_hot, salted_join
+from cohortline.operators.data_contracts import census
+from cohortline.operators.skew import HotKeys, heaviest_keys, hot_key_rows, is_hot, salted_join
 from cohortline.session import shuffle_partitions
-from cohortline.sources.rules import FOREIGN_KEYS, ROW_RULES, RULE_KINDS, RowRule
+from cohortline.sources.rules import FEEDS, FOREIGN_KEYS, ROW_RULES, RULE_KINDS, RowRule
 from cohortline.sources.schemas import ARRIVAL_COLUMN, content_columns, key_column
 from cohortline.sources.scratch import materialize
+from cohortline.sources.tables import SourceTables
 
 ACCEPTED = "accepted"
 
 
-def with_verdict(rows: DataFrame, feed: str, orphans: DataFrame) -> DataFrame:
+def notable_ids(sources: SourceTables) -> DataFrame:
+    """The part of the feeds' `census` that verdicts need: repeated keys, unknown ids and hot ids."""
+    ids = census(sources, FEEDS, ["primary_key", "foreign_key"])
+    notable = f"rule = 'primary_key' OR orphan OR count >= {hot_key_rows(sources.spark)}"
+    return materialize(ids.where(notable), "notable-ids")
+
+
+def with_verdict(rows: DataFrame, feed: str, notable: DataFrame) -> DataFrame:
     """Every row of `feed`, unchanged, with the first `verdict` that applies to it.
 
     In order: the kind of rule that it breaks; 'repeat' if a row of the same content arrived first;
     'key_conflict' if another remaining row has its key; else 'accepted'. Accepted keys are unique.
-    `orphans` is the result of `orphan_ids`. It is usually far smaller than the master tables, so joining
-    to it rarely shuffles the feed.
+    `notable` is the result of `notable_ids`. It is usually far smaller than the master tables, so joining
+    to it rarely shuffles the feed. The feed is read twice: for its repeated keys, and for the others.
     """
     key = key_column(feed)
-    hot = {column: hot_keys(rows, column) for column in {key, *FOREIGN_KEYS[feed]}}
-    check = partial(_with_broken_rule, feed=feed, orphans=orphans, hot=hot)
-    unique, suspects = split_off_repeats(rows.where(~is_hot(key, hot[key])), key)
-    parts = [check(unique), _settle_ordinary_keys(check(suspects), feed)]
-    if hot[key]:
-        heavy = rows.where(is_hot(key, hot[key])).withColumn("origin", F.spark_partition_id())
+
+    def ids(rule: str, column: str) -> DataFrame:
+        own = notable.where(f"table_name = '{feed}' AND rule = '{rule}' AND column_name = '{column}'")
+        return own.selectExpr(f"value AS {column}", "count", "orphan")
+
+    references = {column: ids("foreign_key", column) for column in FOREIGN_KEYS[feed]}
+    hot_references = {column: heaviest_keys(used) for column, used in references.items()}
+    check = partial(_with_broken_rule, feed=feed, references=references, hot=hot_references)
+    repeated = ids("primary_key", key)
+    hot = heaviest_keys(repeated)
+    unique = salted_join(rows, repeated.select(key), [key], "left_anti", hot=hot)
+    suspects = salted_join(rows, repeated.select(key), [key], "left_semi", hot=hot)
+    if hot:
+        suspects = materialize(suspects, "repeated-rows")
+    parts = [check(unique), _settle_ordinary_keys(check(suspects.where(~is_hot(key, hot))), feed)]
+    if hot:
+        heavy = suspects.where(is_hot(key, hot)).withColumn("origin", F.spark_partition_id())
         counted = heavy.groupBy(heavy.columns).agg(F.expr("count(*) AS copies"))
-        parts.append(_settle_hot_keys(check(counted), feed))
+        parts.append(_settle_hot_keys(check(counted), feed, hot))
     return stack(parts).selectExpr(
         *rows.columns, f"coalesce(verdict, if(n_left > 1, 'key_conflict', '{ACCEPTED}')) AS verdict"
     )
 
 
-def _with_broken_rule(rows: DataFrame, feed: str, orphans: DataFrame, hot: Mapping[str, HotKeys]) -> DataFrame:
+def _with_broken_rule(
+    rows: DataFrame, feed: str, references: Mapping[str, DataFrame], hot: Mapping[str, HotKeys]
+) -> DataFrame:
     marked, rules = rows, list(ROW_RULES[feed])
-    for column in FOREIGN_KEYS[feed]:
-        unknown = orphans.where(f"table_name = '{feed}' AND column_name = '{column}'").selectExpr(
-            f"missing_id AS {column}", f"true AS unknown_{column}"
-        )
+    for column, used in references.items():
+        unknown = used.where("orphan").selectExpr(column, f"true AS unknown_{column}")
         marked = salted_join(marked, unknown, [column], "left", hot=hot[column])
         rules.append(RowRule("foreign_key", column, f"unknown_{column} IS NULL"))
     rules.sort(key=lambda rule: RULE_KINDS.index(rule.kind))
@@ -68,11 +87,11 @@ def _settle_ordinary_keys(rows: DataFrame, feed: str) -> DataFrame:
     return _mark_repeats(rows.repartition(key), feed).withColumn("n_left", n_left)
 
 
-def _settle_hot_keys(counted: DataFrame, feed: str) -> DataFrame:
+def _settle_hot_keys(counted: DataFrame, feed: str, hot: HotKeys) -> DataFrame:
     """The same for keys that are too heavy for one task, given as `copies` per row and `origin` partition.
 
-    Rows compete within their own partition first, and only those winners meet. `hot_keys` bounds the
-    number of keys here, so their counts can be broadcast. The copies are spelled out again at the very end.
+    Rows compete within their own partition first, and only those winners meet. The copies are spelled out
+    again at the very end.
     """
     key = key_column(feed)
     heats = _mark_repeats(counted, feed, "origin")
@@ -80,7 +99,7 @@ def _settle_hot_keys(counted: DataFrame, feed: str) -> DataFrame:
     settled = materialize(final.drop("heat"), "hot-keys")
     n_left = settled.groupBy(key).agg(F.expr("count_if(verdict IS NULL) AS n_left"))
     return (
-        settled.join(F.broadcast(n_left), key)
+        salted_join(settled, n_left, [key], hot=hot)
         .repartition(shuffle_partitions(counted.sparkSession), *settled.columns)
         .withColumn("copy", F.expr("explode(sequence(1, copies))"))
         .withColumn("verdict", F.expr("coalesce(verdict, if(copy > 1, 'repeat', NULL))"))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.codes import translate
 from cohortline.session import shuffle_partitions
+from cohortline.sources.key_buckets import bucket_of, is_among
 
 # Session setting: a key with about this many rows or more is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.cohortline.hotKeyRows"
@@ -20,44 +19,43 @@ _SAMPLED_ROWS_AT_THRESHOLD = 50
 _SALTS_PER_THRESHOLD = 8
 _MIN_SALTS = 64
 _MAX_SALTS_PER_PARTITION = 16
-_MAX_HOT_KEYS = 1_000
 
-# The hot values of a column, each with the number of salts to spread it over. None stands for null.
-HotKeys = Mapping[Any, int]
+# The key buckets that hold a hot key, each with the number of salts to spread it over. Listing buckets instead
+# of keys takes bounded space however many keys are hot; the few ordinary keys in such a bucket are salted too.
+HotKeys = Mapping[int, int]
 
 
-def _threshold(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of `key` that are too frequent for one task.
+    """All values of `key` that are too frequent for one task, null included.
 
     They are estimated from a sample of that one column. The estimate only steers where rows go: a key
     that it misses is still joined whole.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / _threshold(rows))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / hot_key_rows(rows.sparkSession))
     return heaviest_keys(rows.select(key).sample(fraction, seed=0).groupBy(key).count(), fraction)
 
 
 def heaviest_keys(counts: DataFrame, fraction: float = 1.0) -> HotKeys:
     """The hot keys among rows of a key and its `count` in that `fraction` of a table.
 
-    Salts are in proportion to a key's rows, as far as there are shuffle partitions to use them, and always
-    enough for their hash collisions to even out. At most a thousand keys are returned; any key beyond
-    those holds less than 0.1% of the rows.
+    Salts are about in proportion to a key's rows, as far as there are shuffle partitions to use them, and always
+    enough for their hash collisions to even out.
     """
-    threshold = _threshold(counts) * fraction
+    threshold = hot_key_rows(counts.sparkSession) * fraction
     most_salts = _MAX_SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
-    heaviest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    wanted = {key: math.ceil(_SALTS_PER_THRESHOLD * count / threshold) for key, count in heaviest}
-    return {key: min(max(n_salts, _MIN_SALTS), most_salts) for key, n_salts in wanted.items()}
+    heavy = counts.where(F.col("count") >= threshold).groupBy(F.expr(bucket_of(counts.columns[:1]))).max("count")
+    doublings = {bucket: math.ceil(math.log2(_SALTS_PER_THRESHOLD * n / threshold)) for bucket, n in heavy.collect()}
+    return {bucket: min(max(2**power, _MIN_SALTS), most_salts) for bucket, power in doublings.items()}
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
-    """Whether the row's `key` is one of the hot values. Never null."""
-    listed = F.col(key).isin([value for value in hot if value is not None])
-    return F.when(F.col(key).isNull(), None in hot).otherwise(listed)
+    """Whether the row's `key` is treated as hot. Never null."""
+    return is_among(bucket_of([key]), hot) if hot else F.lit(False)
 
 
 def salted_join(
@@ -99,6 +97,8 @@ def salted_join(
 
 
 def _salts_of(key: str, hot: HotKeys) -> Column:
-    known = {value: n_salts for value, n_salts in hot.items() if value is not None}
-    salts = F.when(F.col(key).isNull(), hot.get(None, 1))
-    return (salts.when(F.col(key).isin(*known), translate(key, known)) if known else salts).otherwise(1)
+    cases = (
+        F.when(is_among(bucket_of([key]), (bucket for bucket in hot if hot[bucket] == n_salts)), n_salts)
+        for n_salts in sorted(set(hot.values()))
+    )
+    return F.coalesce(*cases, F.lit(1))

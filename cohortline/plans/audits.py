@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
-from cohortline.operators.data_contracts import orphan_ids
 from cohortline.operators.faults import RECORD_COLUMNS, Miscoding, plant_miscoding, score_detection
-from cohortline.operators.quarantine import ACCEPTED, with_verdict
+from cohortline.operators.quarantine import ACCEPTED, notable_ids, with_verdict
 from cohortline.operators.reconciliation import flagged_records
 from cohortline.plans.study import Study
 from cohortline.session import run_together
 from cohortline.sources.rules import FEEDS
-from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 
@@ -26,11 +24,11 @@ def screen_feeds(sources: SourceTables, store: StudyStore) -> DataFrame:
     One pass writes both of its partitions, `disposition=accepted` and `disposition=quarantined`, so the
     two always stem from the same run.
     """
-    orphans = materialize(orphan_ids(sources), "orphan-ids")
+    notable = notable_ids(sources)
 
     def screen(feed: str) -> DataFrame:
         disposition = f"if(verdict = '{ACCEPTED}', '{ACCEPTED}', 'quarantined') AS disposition"
-        judged = with_verdict(sources[feed], feed, orphans).selectExpr("*", disposition)
+        judged = with_verdict(sources[feed], feed, notable).selectExpr("*", disposition)
         stored = store.write(f"screened_{feed}", judged, partition_by="disposition")
         return labelled(stored.select("verdict"), table_name=feed)
 

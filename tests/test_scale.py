@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cohortline import SourceTables, Study
 from cohortline.operators.consistency import outside_coverage
 from cohortline.operators.numbering import number_rows
-from cohortline.operators.skew import hot_keys, salted_join
+from cohortline.operators.skew import heaviest_keys, hot_keys, is_hot, salted_join
+from cohortline.queries.data_quality import contract_quarantine
 from cohortline.sources import tables
-from tests.support import day, plan_of, rows_of, session_settings
+from tests.support import day, plan_of, rows_of, session_settings, write_tables
 
 FIXED_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
@@ -45,7 +46,8 @@ def test_the_analysis_set_scans_each_source_once_with_its_filters_and_columns(sp
 
 def test_a_salted_join_spreads_hot_keys(spark, skewed):
     lookup = spark.range(1000).selectExpr("id AS key", "id AS value")
-    assert set(hot_keys(skewed, "key")) == {0, None}
+    hot = hot_keys(skewed, "key")
+    assert len(hot) == 2 and {(0,), (None,)} <= set(rows_of(skewed.where(is_hot("key", hot)).distinct()))
     with session_settings(spark, FIXED_PARTITIONS):
         assert largest_share(skewed.join(lookup, "key", "left")) > 0.33
         assert largest_share(salted_join(skewed, lookup, ["key"], "left")) < 0.13
@@ -56,8 +58,18 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(0, 60, numPartitions=5).selectExpr("nullif(id % 6, 5) AS key", "id")
     lookup = spark.range(9).selectExpr("nullif(id % 4, 3) AS key", "id * 5 AS bound")
     plain = rows.join(lookup.toDF("other", "bound"), F.expr("key = other AND id > bound"), how).drop("other")
-    salted = salted_join(rows, lookup, ["key"], how, matching=F.expr("id > bound"), hot={0: 3, 4: 2, None: 2})
-    assert rows_of(salted) == rows_of(plain)
+    hot = heaviest_keys(spark.sql("VALUES (0, 9000000), (4, 200000), (NULL, 200000) AS counts(key, count)"))
+    salted = salted_join(rows, lookup, ["key"], how, matching=F.expr("id > bound"), hot=hot)
+    assert sorted(hot.values()) == [64, 64, 128] and rows_of(salted) == rows_of(plain)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_fifteen_hundred_hot_keys_are_all_split(spark, tmp_path):
+    claims = [{"claim_id": f"C{n % 1500}", "claim_date": day("2020-01-01")} for n in range(15_000)]
+    folder = write_tables(tmp_path, medical_claims=claims, member_demographics=[{"member_id": "M1"}])
+    rows = SourceTables(spark, folder)["medical_claims"]
+    assert rows.where(~is_hot("claim_id", hot_keys(rows, "claim_id"))).isEmpty()
+    assert rows_of(contract_quarantine(spark, folder), "verdict", "n_rows") == [("accepted", 1500), ("repeat", 13_500)]
 
 
 def test_a_catch_all_account_with_a_thousand_periods(spark, table):
