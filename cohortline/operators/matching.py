@@ -113,9 +113,14 @@ def _descend(seekers: DataFrame, pool: DataFrame, level: int) -> DataFrame:
 
 
 def _pick_comparators(seekers: DataFrame, pool: DataFrame, levels: int) -> DataFrame:
-    """Take the candidate of the remaining rank from the few who share the seeker's final branch."""
+    """Take the candidate of the remaining rank from the few who share the seeker's final branch.
+
+    They are in the order of their digits, lowest first, as a deeper descent would have them. So the number of
+    levels changes only the cost.
+    """
+    digits = "reverse(lpad(hex(hash), 16, '0'))"
     leaves = pool.groupBy("stratum", F.expr(f"{_branch(levels)} AS branch")).agg(
-        F.expr("sort_array(collect_list(struct(member_id, available_from, available_until))) AS few")
+        F.expr(f"sort_array(collect_list(struct({digits}, member_id, available_from, available_until))) AS few")
     )
     available = "filter(few, c -> c.available_from <= match_date AND match_date < c.available_until)"
     return _look_up(seekers, leaves, ["stratum", "branch"]).selectExpr(

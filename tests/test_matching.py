@@ -8,7 +8,7 @@ import pytest
 from cohortline.functions.reshape import small_table
 from cohortline.operators.matching import match_new_users
 from cohortline.queries.cohort import matched_new_user_cohort
-from tests.support import by_key, day, expected, rows_of
+from tests.support import by_key, day, expected, rows_of, write_tables
 
 SCHEMA = "member_id string, region string, index_date date, exit_date date, exposure_onset_date date"
 
@@ -64,3 +64,16 @@ def test_neither_row_order_nor_later_outcomes_change_a_match(spark, crowd, match
     longer = [{**m, "exit_date": m["exit_date"] if m["exit_date"] <= cutoff else day("2015-01-01")} for m in crowd]
     again = rows_of(match_new_users(small_table(spark, reversed(longer), SCHEMA), ["region"], seed=1))
     assert [match for match in again if match[1] <= cutoff] == [match for match in matches if match[1] <= cutoff]
+
+
+def test_the_size_of_another_stratum_changes_no_comparator(spark, tmp_path):
+    def matches_beside(n_others: int) -> list[tuple]:
+        regions = {f"M{n}": "West" if n < 100 else "South" for n in range(100 + n_others)}
+        women = [{"member_id": m, "birth_year": 1980, "sex": "F", "region": region} for m, region in regions.items()]
+        spans = [{"member_id": m, "enroll_start": day("2010-01-01"), "enroll_end": day("2015-01-01")} for m in regions]
+        doses = [{"member_id": f"M{n}", "dose_date": day("2012-01-01", n)} for n in range(50)]
+        tables = {"member_demographics": women, "enrollment": spans, "vaccine_registry": doses}
+        return rows_of(matched_new_user_cohort(spark, write_tables(tmp_path / str(n_others), **tables)))
+
+    shallow = matches_beside(500)
+    assert len(shallow) == 50 and matches_beside(520) == shallow
