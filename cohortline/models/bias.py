@@ -14,6 +14,7 @@ recorded events are most likely. The change in each rate ratio is then applied t
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.errors import ConvergenceWarning
 from cohortline.functions.reshape import small_table
 from cohortline.operators.exposure import SAME_DOSE_DAYS
 from cohortline.operators.person_time import time_totals
@@ -31,7 +33,8 @@ from cohortline.session import run_together
 CORRECTIONS = {"none": (False, False), "miscoding": (True, False), "missed_doses": (False, True), "both": (True, True)}
 
 _JEFFREYS_PRIOR = 0.5
-_EM_STEPS = 200
+_EM_TOLERANCE = 1e-9
+_MAX_EM_STEPS = 100_000
 
 _RESULT_SCHEMA = """product string, correction string, n_events long, hr double, bias_lci double, bias_uci double,
     hr_lci double, hr_uci double, ve_pct double, ve_shift double"""
@@ -107,10 +110,16 @@ def _rate_ratios(errors: ErrorEvidence, shares: np.ndarray) -> np.ndarray:
     """Per simulation, each product's most likely true rate over the unexposed one, by the EM algorithm."""
     events, days = np.array([errors.groups[group] for group in sorted(errors.groups, key=str)]).reshape(-1, 2).T
     true_days = np.maximum(days @ shares, 1e-9)
-    rates = np.ones_like(true_days)
-    for _ in range(_EM_STEPS):
-        mixed = np.maximum(np.einsum("sge,se->sg", shares, rates), 1e-300)
-        rates = rates * np.einsum("sge,sg->se", shares, events / mixed) / true_days
+    rates, unsettled = np.ones_like(true_days), np.arange(len(shares))
+    for _ in range(_MAX_EM_STEPS):
+        own, before = shares[unsettled], rates[unsettled]
+        mixed = np.maximum(np.einsum("sge,se->sg", own, before), 1e-300)
+        rates[unsettled] = after = before * np.einsum("sge,sg->se", own, events / mixed) / true_days[unsettled]
+        unsettled = unsettled[np.abs(after - before).max(axis=1) > _EM_TOLERANCE * after.max(axis=1)]
+        if not len(unsettled):
+            break
+    else:
+        warnings.warn(f"the true rates did not settle in {len(unsettled)} simulations", ConvergenceWarning, 2)
     with np.errstate(all="ignore"):
         return rates[:, 1:] / rates[:, :1]
 

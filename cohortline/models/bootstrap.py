@@ -2,13 +2,11 @@
 
 Each member is drawn a Poisson(1) number of times, which needs no coordination between tasks. Members
 with the same onset day, exit day and event are interchangeable, and m of them together are drawn a
-Poisson(m) number of times. So the work after one count depends on the calendar, not on the members.
+Poisson(m) number of times. So the work after one count is bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,30 +14,33 @@ from pyspark.sql import functions as F
 
 from cohortline.models.two_groups import fit_per_group
 from cohortline.operators.person_time import UNEXPOSED_DAYS, split_at_onset
+from cohortline.session import shuffle_partitions
 
 _COURSE = ("unexposed_days", "time_days", "event")
+_LOTS = 1024
 
 
 def resample_courses(analysis_set: DataFrame, n_replicates: int, seed: int) -> DataFrame:
     """How many `copies` of each course of follow-up every `replicate` holds. Replicate 0 is the data itself.
 
-    Each course seeds its own draws, so neither row order nor a retried task changes them.
+    Courses are drawn a lot at a time. A lot has its own seed and a fixed order, so neither row order nor a retried
+    task changes the draws. The calendar allows some 40 million courses, so a lot holds at most some 40,000.
     """
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = np.empty((batch.num_rows, n_replicates + 1), np.int64)
-            for row, (*course, n_members) in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
-                copies[row, 0] = n_members
-                copies[row, 1:] = np.random.default_rng([seed, *course]).poisson(n_members, n_replicates)
-            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * (n_replicates + 1)
-            yield batch.append_column("draws", pa.ListArray.from_arrays(ends, copies.ravel()))
+    def draw(courses: pa.Table) -> pa.Table:
+        courses = courses.sort_by([(name, "ascending") for name in _COURSE])
+        n_members, random = courses["count"].to_numpy(), np.random.default_rng([seed, courses["lot"][0].as_py()])
+        copies = np.column_stack([n_members, random.poisson(n_members[:, None], (len(n_members), n_replicates))])
+        ends = np.arange(len(n_members) + 1, dtype=np.int32) * (n_replicates + 1)
+        return courses.select(list(_COURSE)).append_column("draws", pa.ListArray.from_arrays(ends, copies.ravel()))
 
     courses = analysis_set.groupBy(F.expr(f"{UNEXPOSED_DAYS} AS unexposed_days"), "time_days", "event").count()
-    # The courses are few but each grows by the number of replicates, so they are spread over all cores.
+    # Every course grows by the number of replicates, so they are spread over more tasks than their bytes suggest.
     return (
-        courses.repartition(analysis_set.sparkSession.sparkContext.defaultParallelism, "time_days")
-        .mapInArrow(draw, "unexposed_days int, time_days int, event int, count long, draws array<long>")
+        courses.withColumn("lot", F.pmod(F.hash(*_COURSE), F.lit(_LOTS)))
+        .repartition(shuffle_partitions(analysis_set.sparkSession), "lot")
+        .groupBy("lot")
+        .applyInArrow(draw, "unexposed_days int, time_days int, event int, draws array<long>")
         .selectExpr(*_COURSE, "posexplode(draws) AS (replicate, copies)")
         .where("copies > 0")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,8 +15,9 @@ from cohortline.models.partial_likelihood import at_risk, partial_likelihood
 from cohortline.models.terms import array_literal
 from cohortline.sources.scratch import materialize
 
-# A score this far below the typical one no longer matters, and must not underflow to zero.
-_LOWEST_LOG_SCORE = -300
+# Sums of scores are kept as a mantissa and a log scale that is a multiple of this, so that none leaves the
+# range of a double, however far one member's covariates lie from the others'.
+_SCALE_STEP = 100
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,24 @@ class CoxFit:
 
 @dataclass(frozen=True)
 class _DailySums:
-    """One model's sums of score * z z' with z = (1, covariates), indexed by day of follow-up."""
+    """One model's sums of score * z z' with z = (1, covariates), by day: `moments` times exp(`log_scales`).
 
-    net_exits: np.ndarray
-    events: np.ndarray
+    The first index is 0 for the censored less those who enter, and 1 for the events.
+    """
+
+    moments: np.ndarray
+    log_scales: np.ndarray
+
+    def at_risk(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sums over each day's risk set, and their log scales: the largest of that day and all later ones."""
+        scales = np.maximum.accumulate(self.log_scales.max(axis=0)[::-1])[::-1]
+        with np.errstate(invalid="ignore"):
+            risk = (self.moments * np.nan_to_num(np.exp(self.log_scales - scales))[:, :, None, None]).sum(axis=0)
+        bounds = [0, *(np.flatnonzero(scales[1:] != scales[:-1]) + 1), len(scales)]
+        for start, stop in reversed(list(pairwise(bounds))):
+            later = risk[stop] * np.exp(scales[stop] - scales[start]) if stop < len(scales) else 0
+            risk[start:stop] = at_risk(risk[start:stop]) + later
+        return risk, scales
 
 
 def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> dict[str, CoxFit]:
@@ -81,6 +97,7 @@ def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Se
         .dropna()
         .groupBy("model", "day", "is_event", *covariates)
         .agg(F.expr("sum(n) AS n"))
+        .where("n <> 0")
     )
 
 
@@ -91,15 +108,21 @@ def _sum_by_day(cells: DataFrame, terms: Sequence[str], predictors: Mapping[int,
     by_model = ", ".join(f"{model}, {array_literal(beta)}" for model, beta in predictors.items())
     log_score = " + ".join(f"beta[{i}] * {value}" for i, value in enumerate(z))
     moments = ", ".join(f"sum(score * {z[i]} * {z[j]})" for i, j in zip(*upper))
+    rescaled = ", ".join(f"sum(factor * moments[{place}])" for place in range(len(upper[0])))
     table = (
         cells.selectExpr("*", f"map({by_model})[model] AS beta")
         .where("beta IS NOT NULL")
-        .selectExpr("*", f"n * exp(greatest({log_score}, {_LOWEST_LOG_SCORE})) AS score")
-        .groupBy("model", "day", "is_event")
+        .selectExpr("*", f"{log_score} AS log_score")
+        .selectExpr("*", f"{_SCALE_STEP} * rint(log_score / {_SCALE_STEP}) AS log_scale")
+        .selectExpr("*", "n * exp(log_score - log_scale) AS score")
+        .groupBy("model", "day", "is_event", "log_scale")
         .agg(F.expr(f"array({moments}) AS moments"))
+        .selectExpr("*", "exp(log_scale - max(log_scale) OVER (PARTITION BY model, day, is_event)) AS factor")
+        .groupBy("model", "day", "is_event")
+        .agg(F.expr(f"array({rescaled}) AS moments"), F.expr("max(log_scale) AS log_scale"))
         .toArrow()
     )
-    models, days, is_event = (table[name].to_numpy() for name in ("model", "day", "is_event"))
+    models, days, is_event, scales = (table[name].to_numpy() for name in ("model", "day", "is_event", "log_scale"))
     packed = table["moments"].combine_chunks().flatten().to_numpy().reshape(len(days), len(upper[0]))
     matrices = np.empty((len(days), len(z), len(z)))
     matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = packed
@@ -107,9 +130,9 @@ def _sum_by_day(cells: DataFrame, terms: Sequence[str], predictors: Mapping[int,
     def daily_sums(model: int) -> _DailySums:
         own = models == model
         sums = np.zeros((2, days[own].max(initial=0) + 1, len(z), len(z)))
-        sums[is_event[own].astype(int), days[own]] = matrices[own]
-        with np.errstate(all="ignore"):
-            return _DailySums(net_exits=sums.sum(axis=0), events=sums[1])
+        log_scales, filled = np.full(sums.shape[:2], -np.inf), (is_event[own].astype(int), days[own])
+        sums[filled], log_scales[filled] = matrices[own], scales[own]
+        return _DailySums(sums, log_scales)
 
     return {model: daily_sums(model) for model in predictors}
 
@@ -118,33 +141,36 @@ class _Problem:
     """What stays the same about one model from step to step, taken from its unweighted sums."""
 
     def __init__(self, unweighted: _DailySums) -> None:
-        self.event_days = np.flatnonzero(unweighted.events[:, 0, 0])
-        self.n_events = unweighted.events[self.event_days, 0, 0]
-        self.event_covariates = unweighted.events[self.event_days, 0, 1:]
-        self.covariate_days = np.arange(len(unweighted.net_exits)) @ unweighted.net_exits[:, 0, 1:]
-        # The event of the only member at risk is certain whatever the coefficients.
-        self.informative = at_risk(unweighted.net_exits[:, 0, 0])[self.event_days] > 1
+        events, net_exits = unweighted.moments[1], unweighted.moments.sum(axis=0)
+        self.event_days = np.flatnonzero(events[:, 0, 0])
+        self.n_events = events[self.event_days, 0, 0]
+        self.event_covariates = events[self.event_days, 0, 1:]
+        self.covariate_days = np.arange(len(net_exits)) @ net_exits[:, 0, 1:]
         # A median, because one catch-all account with millions of claims would carry a mean far away.
         daily_means = self.event_covariates / self.n_events[:, None]
         self.centre = np.median(daily_means, axis=0) if len(daily_means) else 0 * self.covariate_days
-        self.latest_risk_totals = np.ones(len(self.event_days))
+        self.log_risk_totals = np.zeros(len(self.event_days))
 
     def centred(self, beta: np.ndarray) -> np.ndarray:
-        """The predictor under which typical covariates score 1, which keeps the sums within range."""
+        """The predictor under which typical covariates score 1, so that most sums need no scaling."""
         return np.concatenate([[-beta @ self.centre], beta])
 
     def evaluate(self, beta: np.ndarray, sums: _DailySums) -> Evaluation:
+        risk, scales = (by_day[self.event_days] for by_day in sums.at_risk())
+        # Events with a vanishing share of the risk keep a trace of it, from which their mean can still be taken.
+        factors = np.exp(sums.log_scales[1, self.event_days] - scales) + 1e-200
+        events = sums.moments[1, self.event_days] * factors[:, None, None]
         with np.errstate(all="ignore"):
-            risk = at_risk(sums.net_exits)
-        self.latest_risk_totals = risk[self.event_days, 0, 0]
-        days, n_events = self.event_days[self.informative], self.n_events[self.informative]
-        covariates = self.event_covariates[self.informative].sum(axis=0)
-        result = partial_likelihood(beta, covariates, n_events, risk[days], sums.events[days])
-        return result._replace(log_likelihood=result.log_likelihood - n_events.sum() * (beta @ self.centre))
+            self.log_risk_totals = np.log(risk[:, 0, 0]) + scales
+        # A lone event that holds all of its day's risk was certain, and would add nothing but rounding errors.
+        used = (self.n_events > 1) | (events[:, 0, 0] != risk[:, 0, 0])
+        n_events, covariates = self.n_events[used], self.event_covariates[used].sum(axis=0)
+        result = partial_likelihood(beta, covariates, n_events, risk[used], events[used])
+        return result._replace(log_likelihood=result.log_likelihood - n_events @ (scales[used] + beta @ self.centre))
 
     def describe(self, fit: Fit) -> CoxFit:
         with np.errstate(all="ignore"):
-            at_centre = np.log(np.cumsum(self.n_events / self.latest_risk_totals))
+            at_centre = np.logaddexp.accumulate(np.log(self.n_events) - self.log_risk_totals)
         return CoxFit(
             fit=fit,
             n_events=int(self.n_events.sum()),

@@ -53,6 +53,7 @@ def cox(rows: pd.DataFrame, columns: list[pd.Series]) -> Estimate:
         for today in np.unique(stop[event == 1]):
             risk = (start < today) & (today <= stop)
             here, tied = x[risk], (stop[risk] == today) & (event[risk] == 1)
+            here = here - here[np.argmax(here @ beta)] * beta.any()
             value += here[tied].sum(axis=0) @ beta
             score = score + here[tied].sum(axis=0)
             for gone in range(tied.sum()):

@@ -73,6 +73,18 @@ def test_an_account_whose_score_vanishes_plays_no_part_even_as_the_last_at_risk(
     assert [*fit.coefficients, fit.log_likelihood] == pytest.approx([*wanted.beta, wanted.log_likelihood])
 
 
+@pytest.mark.parametrize("n_screens", [5_000, 2_000_000])
+@pytest.mark.parametrize("event_if_screened", [0, 1])
+def test_a_heavily_screened_member_with_the_very_first_event(spark, intervals, n_screens, event_if_screened):
+    intervals.loc[intervals.baseline_screen_n > 2, "event"] = event_if_screened
+    intervals["stop_day"] += 1
+    intervals.loc[0, ["baseline_screen_n", "start_day", "stop_day", "event"]] = [n_screens, 0, 1, 1]
+    cox, wanted = effectiveness.fit_adjusted(on_spark(spark, intervals)), brute_force.adjusted_cox(intervals)
+    assert cox.fit.converged and np.isfinite(cox.log_cumulative_hazard).all()
+    assert [*cox.fit.coefficients, cox.fit.log_likelihood] == pytest.approx([*wanted.beta, wanted.log_likelihood])
+    assert np.diag(cox.fit.covariance) == pytest.approx(np.diag(wanted.covariance), rel=1e-4)
+
+
 def test_constant_terms_are_dropped_and_an_absent_first_region_passes_its_role_on(spark, intervals):
     rows = intervals[intervals.region != "Midwest"].assign(age_at_index=33)
     fit = effectiveness.fit_adjusted(on_spark(spark, rows)).fit
@@ -175,3 +187,14 @@ def test_bias_analysis_recovers_known_ratios_from_known_errors(spark):
     result = by_key(bias.corrected_estimates(estimates, errors, 500, seed=1), "product", "correction")
     assert [result[product, "both"]["hr"] for product in "AB"] == pytest.approx([0.5, 0.2], rel=0.005)
     assert result["B", "none"]["hr"] > result["B", "miscoding"]["hr"] > result["B", "both"]["hr"]
+
+
+def test_the_true_rates_are_iterated_to_a_tolerance_and_a_failure_is_reported(monkeypatch):
+    """The two recorded groups are mixed almost alike, so each step gains little."""
+    shares = np.array([[[0.53, 0.47], [0.47, 0.53]]])
+    events = 1000 * shares[0] @ [1, 0.25]
+    errors = bias.ErrorEvidence({("a", None): (events[0], 1000), ("b", None): (events[1], 1000)}, {}, (0, 0, 0))
+    assert bias._rate_ratios(errors, shares) == pytest.approx(0.25, rel=1e-5)
+    monkeypatch.setattr(bias, "_MAX_EM_STEPS", 200)
+    with pytest.warns(ConvergenceWarning, match="did not settle"):
+        bias._rate_ratios(errors, shares)
