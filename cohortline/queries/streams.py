@@ -6,25 +6,38 @@ on the order of arrival, the size of the batches or restarts.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
+from cohortline.errors import StudyError
 from cohortline.operators.exposure import FOLLOWUP_COLUMNS
 from cohortline.plans.study import Study
+from cohortline.sources import files
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 from cohortline.streaming import landing, monitors
 from cohortline.streaming.feeds import Feeds
 
 
-def _job_folder(spark: SparkSession, study_dir: str | None, job: str) -> str:
-    return StudyStore(spark, study_dir).path("streams", job)
+def _job_folder(spark: SparkSession, data_dir: str, study_dir: str | None, job: str, **settings: Any) -> str:
+    """The job's folder. It is refused if it was begun on another input folder or with other settings."""
+    folder = StudyStore(spark, study_dir).path("streams", job)
+    path = files.join(folder, "basis.json")
+    basis = {"data_dir": files.qualified(spark, data_dir), **{name: str(value) for name, value in settings.items()}}
+    begun = files.read_record(spark, path)
+    if not begun:
+        files.write_record(spark, path, basis)
+    elif changed := [name for name in basis if begun.get(name) != basis[name]]:
+        raise StudyError(f"{folder} was begun with another {', '.join(changed)}; use a new study folder")
+    return folder
 
 
 def stream_registry_plausibility(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """An alert for every arriving registry row that fails the market check or cannot be checked."""
     availability = SourceTables(spark, data_dir).lookup("product_availability")
-    folder = _job_folder(spark, study_dir, "plausibility_alerts")
+    folder = _job_folder(spark, data_dir, study_dir, "plausibility_alerts")
     return monitors.plausibility_alerts(Feeds(spark, data_dir), availability, folder).catch_up()
 
 
@@ -32,7 +45,7 @@ def stream_registry_reconciliation(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Per member and registered product, whether a supporting claim has arrived yet."""
-    folder = _job_folder(spark, study_dir, "reconciliation_status")
+    folder = _job_folder(spark, data_dir, study_dir, "reconciliation_status", products=config.products)
     return monitors.reconciliation_status(Feeds(spark, data_dir), config.products, folder).catch_up()
 
 
@@ -40,7 +53,7 @@ def stream_doses_by_month(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Doses per month, feed and product, however late they are reported."""
-    folder = _job_folder(spark, study_dir, "monthly_doses")
+    folder = _job_folder(spark, data_dir, study_dir, "monthly_doses", products=config.products)
     return monitors.monthly_doses(Feeds(spark, data_dir), config.products, folder).catch_up()
 
 
@@ -48,37 +61,44 @@ def stream_first_exposure(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Every member's first dose and evidence counts, from three arriving feeds."""
-    folder = _job_folder(spark, study_dir, "first_exposures")
+    folder = _job_folder(spark, data_dir, study_dir, "first_exposures", products=config.products)
     return monitors.first_exposures(Feeds(spark, data_dir), config.products, folder).catch_up()
 
 
 def stream_outcome_surveillance(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Each cohort member's first outcome among the arriving claims. The first run fixes the cohort."""
-    job = StudyStore(spark, _job_folder(spark, study_dir, "first_outcomes"))
+    """Each cohort member's first outcome among the arriving claims.
+
+    The first run fixes the cohort. Later ones are refused if the settings or any table but the claims have changed.
+    """
+    study = Study.over(spark, data_dir, config)
+    static = ("member_demographics", "enrollment", "mortality", "pharmacy_claims", "vaccine_registry")
+    basis = vars(config) | {table: study.sources.fingerprint(table) for table in static}
+    job = StudyStore(spark, _job_folder(spark, data_dir, study_dir, "first_outcomes", **basis))
     if not job.has("followup"):
-        job.write("followup", Study.over(spark, data_dir, config).followup().select(*FOLLOWUP_COLUMNS))
+        job.write("followup", study.followup().select(*FOLLOWUP_COLUMNS))
     feeds = Feeds(spark, data_dir)
     return landing.first_outcomes(feeds, job.read("followup"), config.outcome_codes, job.folder).catch_up()
 
 
 def stream_claims_dedup(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """Every distinct claim line once, although the feed sends lines again."""
-    return landing.distinct_claims(Feeds(spark, data_dir), _job_folder(spark, study_dir, "distinct_claims")).catch_up()
+    folder = _job_folder(spark, data_dir, study_dir, "distinct_claims")
+    return landing.distinct_claims(Feeds(spark, data_dir), folder).catch_up()
 
 
 def stream_enrollment_periods(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Continuous enrollment periods, from spans that arrive in any order."""
-    folder = _job_folder(spark, study_dir, "enrollment_periods")
+    folder = _job_folder(spark, data_dir, study_dir, "enrollment_periods", gap_days=config.gap_days)
     return landing.enrollment_periods(Feeds(spark, data_dir), config.gap_days, folder).catch_up()
 
 
 def stream_registry_corrections(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """The correction in force for every registry record, from changes that arrive in any order."""
-    folder = _job_folder(spark, study_dir, "current_corrections")
+    folder = _job_folder(spark, data_dir, study_dir, "current_corrections")
     return (
         landing.current_corrections(Feeds(spark, data_dir), folder)
         .catch_up()

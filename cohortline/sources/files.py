@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -56,13 +58,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files at `path` are added, removed or replaced."""
+    """Text that changes when the name, length or time of any file at `path` does."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return f"{path}: absent"
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return f"{qualified(spark, path)}: {status.getLen()} bytes, modified {status.getModificationTime()}"
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    n_files, digest = listing.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{qualified(spark, path)}: {n_files} files, digest {digest}"
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -84,3 +89,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a few values as JSON, replacing the file's content."""
+    write_text(spark, path, json.dumps(record, indent=2))
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What `write_record` wrote. A record that is absent or cut short says nothing."""
+    try:
+        return json.loads(read_text(spark, path) or "{}")
+    except json.JSONDecodeError:
+        return {}

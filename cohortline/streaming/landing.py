@@ -25,33 +25,32 @@ def _merge_batch(
     table: KeyedTable, arrived: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace the stored rows of the arrived keys by `reduce` of those rows together with the new ones."""
-    stored = table.read(before=batch_id).join(arrived.select(*table.keys).distinct(), list(table.keys), "left_semi")
+    keys = arrived.select(*table.keys)
+    stored = table.read(before=batch_id, near=keys).join(keys.distinct(), list(table.keys), "left_semi")
     table.upsert(reduce(stack([stored, arrived])), batch_id)
 
 
 def distinct_claims(feeds: Feeds, folder: str) -> StandingJob:
     """Append each claim line the first time that its content arrives, however long ago a copy came.
 
-    A copy has the same date, so only the service years of the batch are read. Those lines are narrowed
+    A copy has the same date, so only the service days of the batch are read. Those lines are narrowed
     down by the hashes of the batch, which Spark broadcasts if they are few. What is left is compared
     column by column, so a collision of hashes loses nothing.
     """
-    lines = feeds["medical_claims"].selectExpr(*CLAIM_COLUMNS, "coalesce(year(claim_date), 0) AS claim_year")
-    table = AppendTable(feeds.spark, files.join(folder, "table"), lines.schema.toNullable().toDDL(), "claim_year")
+    lines = feeds["medical_claims"].select(CLAIM_COLUMNS)
+    table = AppendTable(feeds.spark, files.join(folder, "table"), lines.schema.toNullable().toDDL(), ["claim_date"])
     line_hash = F.xxhash64(*CLAIM_COLUMNS).alias("line_hash")
     same_line = F.expr(" AND ".join(f"arrived.{name} <=> alike.{name}" for name in CLAIM_COLUMNS))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct()
         if batch_id > 0:
-            years = batch.agg(F.collect_set("claim_year")).first()[0]
-            stored = table.read(before=batch_id).where(F.col("claim_year").isin(years)).select("*", line_hash)
+            stored = table.read(before=batch_id, near=batch).select("*", line_hash)
             alike = stored.join(batch.select(line_hash).distinct(), "line_hash", "left_semi")
             unseen = unseen.alias("arrived").join(alike.alias("alike"), same_line, "left_anti")
         table.append(unseen, batch_id)
 
-    writer = lines.writeStream.foreachBatch(land)
-    return StandingJob(feeds.spark, folder, writer, lambda: table.read().select(CLAIM_COLUMNS))
+    return StandingJob(feeds.spark, folder, lines.writeStream.foreachBatch(land), table.read)
 
 
 def enrollment_periods(feeds: Feeds, gap_days: int, folder: str) -> StandingJob:
@@ -104,7 +103,8 @@ def first_outcomes(feeds: Feeds, followup: DataFrame, outcome_codes: Sequence[st
 
 def corrections_quarantine(feeds: Feeds, folder: str) -> AppendTable:
     """The table in which `current_corrections` sets aside the corrections of an unknown kind."""
-    return AppendTable(feeds.spark, files.join(folder, "quarantine"), INPUT_SCHEMAS["registry_corrections"].toDDL())
+    schema = INPUT_SCHEMAS["registry_corrections"].toDDL()
+    return AppendTable(feeds.spark, files.join(folder, "quarantine"), schema, ["registry_id"])
 
 
 def current_corrections(feeds: Feeds, folder: str) -> StandingJob:

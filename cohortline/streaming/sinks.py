@@ -2,6 +2,10 @@
 
 A micro-batch writes one folder, named by its id. If it is replayed after a failure, it reads only the
 folders before its own and writes its own again, so the result is the same. Readers see whole batches.
+
+Every 10th batch takes in the nine before it, every 100th the 99 before it, and so on. A row is thus rewritten
+once per digit, and a reader opens at most nine folders per digit. The first batch, usually the bulk of the
+table, is never rewritten.
 """
 
 from __future__ import annotations
@@ -9,87 +13,100 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import small_table
+from cohortline.functions.reshape import small_table, stack
 from cohortline.sources import files
+from cohortline.sources.key_buckets import BUCKET, WRITE_OPTIONS, clustered, touched_by
 
 
 @dataclass(frozen=True)
 class _BatchFolders:
+    """Rows are laid out by `keys`, so that those near the keys of a batch can be read without the others."""
+
     spark: SparkSession
     folder: str
     schema: str
+    keys: Sequence[str]
+    batches_per_merge: int = 10
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int, partition_by: str | None = None) -> None:
-        rows.write.parquet(self._path(kind, batch_id), mode="overwrite", partitionBy=partition_by)
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        writer = clustered(rows.drop("batch"), self.keys).write.options(**WRITE_OPTIONS)
+        writer.parquet(self._path(batch_id), mode="overwrite")
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return files.join(self.folder, kind, f"batch={batch_id}")
+    def _path(self, batch_id: int) -> str:
+        return files.join(self.folder, f"batch={batch_id}")
 
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        """The batches that wrote a whole folder of this kind, in order. Only the newest can be unfinished."""
-        names = files.names_in(self.spark, files.join(self.folder, kind))
+    def _first_held(self, batch_id: int) -> int:
+        """The earliest batch whose rows the folder of this one holds."""
+        span = 1
+        while batch_id and batch_id % (span * self.batches_per_merge) == 0:
+            span *= self.batches_per_merge
+        return batch_id - span + 1
+
+    def _in_force(self, before: int | None) -> list[int]:
+        """The whole folders that no later one has taken in, in order. Only the newest can be unfinished."""
+        names = files.names_in(self.spark, self.folder)
         batches = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        if batches and not files.is_complete(self.spark, self._path(kind, batches[-1])):
+        if batches and not files.is_complete(self.spark, self._path(batches[-1])):
             batches.pop()
-        return [batch_id for batch_id in batches if before is None or batch_id < before]
+        in_force = []
+        for batch_id in reversed(batches):
+            if before is None or batch_id < before:
+                in_force.insert(0, batch_id)
+                before = self._first_held(batch_id)
+        return in_force
+
+    def _taken_in_by(self, batch_id: int) -> list[int]:
+        return [earlier for earlier in self._in_force(batch_id) if earlier >= self._first_held(batch_id)]
 
-    def _read(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        """The rows that these batches wrote, each with its `batch`."""
-        schema = f"{self.schema}, batch long"
+    def _wanted(self, near: DataFrame | None) -> Column:
+        return F.lit(True) if near is None else touched_by(near, self.keys)
+
+    def _read(self, batches: Sequence[int], wanted: Column | str = "true") -> DataFrame:
+        """The rows in the folders of these batches, each with its `batch`."""
         if not batches:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", files.join(self.folder, kind))
-        return reader.parquet(*(self._path(kind, batch_id) for batch_id in batches))
+            return small_table(self.spark, [], f"{self.schema}, batch long")
+        reader = self.spark.read.schema(f"{self.schema}, {BUCKET} int, batch long").option("basePath", self.folder)
+        return reader.parquet(*map(self._path, batches)).where(wanted).drop(BUCKET)
 
 
 @dataclass(frozen=True)
 class AppendTable(_BatchFolders):
-    """A table to which micro-batches only add rows. A filter on `partition_by` skips the other files."""
-
-    partition_by: str | None = None
+    """A table to which micro-batches only add rows."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch."""
-        self._write(rows, "rows", batch_id, self.partition_by)
+        earlier = self._taken_in_by(batch_id)
+        self._write(stack([rows, self._read(earlier)]) if earlier else rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was `before` a batch."""
-        return self._read("rows", self._committed("rows", before)).drop("batch")
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now or `before` a batch; with `near`, only a part that holds all rows of its keys."""
+        return self._read(self._in_force(before), self._wanted(near)).drop("batch")
 
 
 @dataclass(frozen=True)
 class KeyedTable(_BatchFolders):
-    """A table in which a micro-batch replaces all rows of the keys that it holds. Null is a key like any other.
-
-    A batch normally writes only its own keys, so its cost does not grow with the table. Every
-    `batches_per_snapshot` batches the whole table is written instead, which bounds the work of a reader
-    and makes all earlier folders expendable.
-    """
-
-    keys: Sequence[str]
-    batches_per_snapshot: int = 20
+    """A table in which a micro-batch replaces all rows of the keys that it holds. Null is a key like any other."""
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the stored rows of the keys in `rows`, and add those of new keys."""
-        if batch_id == 0:
-            self._write(rows, "snapshots", batch_id)
-            return
-        self._write(rows, "changes", batch_id)
-        if batch_id % self.batches_per_snapshot == 0 and batch_id not in self._committed("snapshots"):
-            self._write(self.read(), "snapshots", batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was `before` a batch."""
-        newest = self._committed("snapshots", before)[-1:]
-        snapshot = self._read("snapshots", newest).drop("batch")
-        later = [batch_id for batch_id in self._committed("changes", before) if batch_id > max(newest, default=-1)]
-        if not later:
-            return snapshot
-        changes = self._read("changes", later)
+        if earlier := self._taken_in_by(batch_id):
+            rows = self._latest(stack([rows.withColumn("batch", F.lit(batch_id)), self._read(earlier)]))
+        self._write(rows, batch_id)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now or `before` a batch; with `near`, only a part that holds all rows of its keys."""
+        batches = self._in_force(before)
+        wanted = self._wanted(near if batches else None)
+        bulk = self._read(batches[:1], wanted).drop("batch")
+        if len(batches) < 2:
+            return bulk
+        changes = self._read(batches[1:], wanted)
+        same_key = [bulk[key].eqNullSafe(changes[key]) for key in self.keys]
+        return bulk.join(changes, same_key, "left_anti").union(self._latest(changes).drop("batch"))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         last_change = F.max("batch").over(Window.partitionBy(*self.keys))
-        current = changes.withColumn("last_change", last_change).where("batch = last_change")
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-        return snapshot.join(changes, same_key, "left_anti").union(current.select(snapshot.columns))
+        return changes.withColumn("last_change", last_change).where("batch = last_change").drop("last_change")

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortline.config import DEFAULT_CONFIG
+from cohortline.config import DEFAULT_CONFIG, StudyConfig
+from cohortline.errors import StudyError
 from cohortline.functions.reshape import small_table
 from cohortline.queries import catalog
 from cohortline.streaming import landing, monitors
@@ -89,8 +90,8 @@ def test_a_batch_replayed_after_a_crash_counts_once(awkward_dir, feeds, store, m
     assert_same_rows(job(feeds, store.folder).catch_up(), expected(awkward_dir, name))
 
 
-def test_keyed_table_through_snapshots_null_keys_and_a_torn_write(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], batches_per_snapshot=3)
+def test_keyed_table_through_merges_null_keys_and_a_torn_write(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], batches_per_merge=2)
     batches = [{"a": [1, 2], None: [3]}, {"a": [4]}, {None: [5, 6], "b": [7]}, {}, {"b": [8]}]
     state, history = {}, []
     for batch_id, batch in enumerate(batches):
@@ -100,10 +101,28 @@ def test_keyed_table_through_snapshots_null_keys_and_a_torn_write(spark, tmp_pat
         history.append({(key, value) for key, values in state.items() for value in values})
         assert sorted(rows_of(table.read()), key=str) == sorted(history[-1], key=str)
     assert set(rows_of(table.read(before=2))) == history[1]
-    (tmp_path / "changes" / "batch=4" / "_SUCCESS").unlink()
+    (tmp_path / "batch=4" / "_SUCCESS").unlink()
     assert set(rows_of(table.read())) == history[3]
 
 
+def test_appended_batches_are_merged_without_rewriting_the_first(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long", ["id"], batches_per_merge=2)
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows_of(table.read()) == rows_of(spark.range(7))
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=0", "batch=4", "batch=6"}
+
+
+@pytest.mark.parametrize("name", ["stream_outcome_surveillance", "stream_enrollment_periods"])
+def test_a_job_is_not_continued_with_other_settings_or_on_other_data(spark, awkward_dir, empty_dir, store, name):
+    for _ in range(2):
+        assert_same_rows(catalog()[name](spark, awkward_dir, store.folder), expected(awkward_dir, name))
+    with pytest.raises(StudyError, match="gap_days"):
+        catalog()[name](spark, awkward_dir, store.folder, StudyConfig(gap_days=1))
+    with pytest.raises(StudyError, match="data_dir"):
+        catalog()[name](spark, empty_dir, store.folder)
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, awkward_dir, tmp_path, store):
     deliver(awkward_dir, tmp_path / "inbox", 0)
     job = monitors.monthly_doses(Feeds(spark, str(tmp_path / "inbox")), DEFAULT_CONFIG.products, store.folder)
