@@ -65,7 +65,7 @@ def _run_stages(spark: SparkSession, arguments: argparse.Namespace, config: Stud
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
     query = catalog()[arguments.name]
-    options = {"study_dir": arguments.study, "config": config}
+    options = {"study_dir": arguments.study} | ({"config": config} if arguments.config or arguments.set else {})
     accepted = inspect.signature(query).parameters
     result = query(spark, arguments.data, **{name: value for name, value in options.items() if name in accepted})
     if arguments.output:

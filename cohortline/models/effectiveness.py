@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortline.config import REGIONS
 from cohortline.functions.bands import ADULT_AGE_BANDS, age_band
 from cohortline.functions.measures import DAYS_PER_YEAR
-from cohortline.functions.reshape import each_of, small_table, stack
+from cohortline.functions.reshape import labelled, small_table, stack
 from cohortline.models.cox import CoxFit, fit_cox
 from cohortline.models.glm import POISSON, fit_glm
 from cohortline.models.terms import (
@@ -20,8 +21,10 @@ from cohortline.models.terms import (
     hazard_ratio_columns,
     two_sided_p,
 )
-from cohortline.models.two_groups import COUNT_COLUMNS, fit_per_group
-from cohortline.operators.person_time import UNEXPOSED_DAYS, split_at_days, split_at_onset
+from cohortline.models.two_groups import COUNT_COLUMNS, fit_crude, fit_per_group
+from cohortline.operators.outcomes import with_time_to_event
+from cohortline.operators.person_time import UNEXPOSED_DAYS, split_at_days, split_at_onset, time_totals
+from cohortline.session import run_together
 from cohortline.sources.scratch import materialize
 
 CRUDE = "crude"
@@ -38,18 +41,62 @@ def fit_adjusted(intervals: DataFrame) -> CoxFit:
 
 
 def fit_crude_and_adjusted(intervals: DataFrame, scenarios: Sequence[str]) -> dict[tuple[str, str], CoxFit]:
-    """Both models for each value of the `scenario` column, keyed by scenario and model.
+    """Both models for each value of the `scenario` column, keyed by scenario and model. Each reads `intervals`."""
+    rows = intervals.withColumnRenamed("scenario", "model")
+    fits = run_together(
+        intervals.sparkSession,
+        lambda: fit_crude(rows, scenarios),
+        lambda: fit_cox(rows.where(HAS_KNOWN_REGION), ADJUSTED_TERMS, scenarios),
+    )
+    return {(scenario, model): own[scenario] for scenario in scenarios for model, own in zip((CRUDE, ADJUSTED), fits)}
 
-    The crude model is the adjusted one with its confounders held constant, so all share every pass.
-    """
-    keys = [(scenario, model) for scenario in scenarios for model in (CRUDE, ADJUSTED)]
-    rows = (
-        intervals.withColumn("adjusted", each_of([False, True]))
-        .where(f"NOT adjusted OR {HAS_KNOWN_REGION}")
-        .selectExpr("*", f"scenario || ', ' || if(adjusted, '{ADJUSTED}', '{CRUDE}') AS model")
+
+def with_and_without(intervals: DataFrame, proxies: DataFrame) -> DataFrame:
+    """Every term of the primary model once the columns of `proxies`, a row per member, are added as linear terms."""
+    spark, model = intervals.sparkSession, "with proxies"
+    terms = ADJUSTED_TERMS | {name: name for name in proxies.columns if name != "member_id"}
+    rows = labelled(intervals.where(HAS_KNOWN_REGION).join(proxies, "member_id"), model=model)
+    full, primary = run_together(spark, lambda: fit_cox(rows, terms, [model])[model], lambda: fit_adjusted(intervals))
+    without = {term: primary.fit.estimate(term)["beta"] for term in ADJUSTED_TERMS}
+    fits = ({"term": t, "n_events": full.n_events, "without": without.get(t), **full.fit.estimate(t)} for t in terms)
+    return (
+        small_table(spark, fits, f"term string, without double, {_ESTIMATE_SCHEMA}")
+        .withColumns(hazard_ratio_columns())
+        .selectExpr(
+            "term",
+            "n_events",
+            "hr",
+            "hr_lci",
+            "hr_uci",
+            "exp(without) AS hr_without_proxies",
+            "if(term = 'exposed', ve_pct, NULL) AS ve_pct",
+        )
     )
-    terms = {"exposed": "exposed"} | {term: f"if(adjusted, {x}, 0)" for term, x in CONFOUNDERS.items()}
-    return dict(zip(keys, fit_cox(rows, terms, [", ".join(key) for key in keys]).values()))
+
+
+def by_data_cut(cohorts: DataFrame, years: range) -> DataFrame:
+    """Cohort size, events, person-days and the primary model at each year's end. All cuts share every pass.
+
+    `cohorts` has a row per member and `cut_date`. A cut without events in either group has no estimate.
+    """
+    needed = ("index_date", "followup_end", "next_outcome_date", "exposure_onset_date")
+    cohorts = cohorts.selectExpr("string(cut_date) AS model", *needed, "age_at_index", "region", "baseline_screen_n")
+    cohorts = materialize(cohorts, "data-cuts")
+    intervals = split_at_onset(with_time_to_event(cohorts))
+    totals = [f"{measure}_{group}" for measure in ("events", "days") for group in ("exposed", "unexposed")]
+    cuts = {f"{year}-12-31": dict.fromkeys(["n_cohort", *totals], 0) for year in years}
+    for cut, n_members in cohorts.groupBy("model").count().collect():
+        cuts[cut]["n_cohort"] = n_members
+    for cut, exposed, events, days in intervals.groupBy("model", "exposed").agg(*time_totals()).collect():
+        group = "exposed" if exposed else "unexposed"
+        cuts[cut] |= {f"events_{group}": events, f"days_{group}": days}
+    if estimable := [cut for cut, counts in cuts.items() if counts["events_exposed"] and counts["events_unexposed"]]:
+        for cut, cox in fit_cox(intervals.where(HAS_KNOWN_REGION), ADJUSTED_TERMS, estimable).items():
+            cuts[cut] |= cox.fit.estimate("exposed")
+    rows = ({"cut_date": date.fromisoformat(cut), **figures} for cut, figures in cuts.items())
+    schema = f"cut_date date, n_cohort long, {' long, '.join(totals)} long, beta double, std_error double"
+    table = small_table(cohorts.sparkSession, rows, schema).withColumns(hazard_ratio_columns())
+    return table.select("cut_date", "n_cohort", *totals, "hr", "hr_lci", "hr_uci", "ve_pct")
 
 
 def estimate_table(spark: SparkSession, fits: Mapping[tuple[str, str], CoxFit]) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from cohortline import errors
 from cohortline.models import newton, partial_likelihood
+from cohortline.models.cox import CoxFit
 from cohortline.models.newton import Fit, maximise
 from cohortline.models.partial_likelihood import at_risk, two_group_likelihood
 
@@ -99,6 +101,23 @@ def fit_per_group(intervals: DataFrame, by: Sequence[str], copies: str = "1") ->
     return counts.groupBy(*by).applyInArrow(_fit_one_model, schema)
 
 
+def fit_crude(intervals: DataFrame, models: Sequence[str]) -> dict[str, CoxFit]:
+    """Fit the model, with Efron's rule for ties, per name in the `model` column, from one aggregate of daily counts."""
+    counts = _daily_counts(intervals, ["model"], "1").toArrow()
+
+    def fit_one(model: str) -> CoxFit:
+        own = counts.filter(pc.field("model") == model)
+        entering, ending, events = (_by_day(own, name) for name in ("entering", "ending", "events"))
+        risk, days = at_risk(ending - entering), np.flatnonzero(events.sum(axis=1))
+        fit = maximise(lambda beta: two_group_likelihood(beta, risk, events), ["exposed"])
+        fit.report_if_unconverged(f"crude Cox model '{model}'")
+        hazards = events[days].sum(axis=1) / (risk[days] @ [1, np.exp(fit.coefficients[0])])
+        totals = ({"exposed": by_day[:, 1].sum()} for by_day in (events, risk))
+        return CoxFit(fit, int(events.sum()), *totals, days, np.log(hazards.cumsum()))
+
+    return {model: fit_one(model) for model in models}
+
+
 def fit_weighted(intervals: DataFrame, weight: str) -> Fit:
     """Fit the weighted model with Breslow's rule for ties and the sandwich variance of Lin and Wei (1989).
 

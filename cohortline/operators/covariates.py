@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.config import REGIONS, StudyConfig
+from cohortline.config import REGIONS, Product, StudyConfig
+from cohortline.functions.codes import is_vaccine
 from cohortline.functions.reshape import small_table, stack
 from cohortline.operators.enrollment import valid_spans
 from cohortline.operators.skew import salted_join
@@ -63,6 +64,47 @@ def baseline_history(
     )
 
 
+def screen_codes(members: DataFrame, claims: DataFrame, fills: DataFrame, products: Sequence[Product]) -> DataFrame:
+    """For every code in the members' baselines, how far leaving it out could confound the comparison.
+
+    Members vaccinated by entry are the exposed; rows that are a vaccination themselves are not screened.
+    `risk_ratio` compares the outcomes of those who have the code with all others, and `bias_factor` is what
+    ignoring the code would multiply the exposure's risk ratio by (Bross, 1966). Pass stored `members`.
+    """
+    baselines = members.selectExpr(
+        "member_id", "baseline_start", "index_date", f"{VACCINATED_AT_ENTRY} AS exposed", "event = 1 AS has_event"
+    )
+    counts = ("count(*) AS n_members", "count_if(exposed) AS n_exposed", "count_if(has_event) AS n_events")
+    all_members, all_exposed, all_events = baselines.selectExpr(*counts).first()
+
+    def other_than_doses(rows: DataFrame, code: str) -> DataFrame:
+        return rows.where(~is_vaccine(code, products).eqNullSafe(True))
+
+    records = [
+        other_than_doses(claims, "proc_code").selectExpr("member_id", "claim_date AS day", "dx_code", "proc_code"),
+        other_than_doses(fills, "ndc").selectExpr("member_id", "fill_date AS day", "ndc"),
+    ]
+    codes = "stack(3, 'dx_code', dx_code, 'proc_code', proc_code, 'ndc', ndc) AS (code_type, code)"
+    in_baseline = F.expr("day BETWEEN baseline_start AND index_date")
+    others_risk = f"try_divide({all_events} - n_events, {all_members} - n_members)"
+    bias = "try_divide(1 + share_exposed * (risk_ratio - 1), 1 + share_unexposed * (risk_ratio - 1))"
+    return (
+        salted_join(stack(records), baselines, ["member_id"], matching=in_baseline)
+        .selectExpr("member_id", "exposed", "has_event", codes)
+        .where("code IS NOT NULL")
+        .distinct()
+        .groupBy("code_type", "code")
+        .agg(*map(F.expr, counts))
+        .selectExpr(
+            "*",
+            f"try_divide(n_exposed, {all_exposed}) AS share_exposed",
+            f"try_divide(n_members - n_exposed, {all_members - all_exposed}) AS share_unexposed",
+            f"try_divide(n_events / n_members, {others_risk}) AS risk_ratio",
+        )
+        .selectExpr("*", f"{bias} AS bias_factor")
+    )
+
+
 def standardized_differences(members: DataFrame, weight: str = "1") -> DataFrame:
     """Compare members vaccinated by cohort entry with all others, one row per measured confounder.
 

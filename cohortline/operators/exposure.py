@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortline.config import Product
 from cohortline.functions.codes import is_vaccine, product_of
 from cohortline.functions.reshape import stack
+from cohortline.operators.skew import salted_join
 
 # The sources of evidence, the most trusted first.
 EVIDENCE_SOURCES = ("registry", "claims", "pharmacy")
@@ -20,6 +22,8 @@ SAME_DOSE_DAYS = 7
 EXPOSURE_DATING = ("exposure_status", "exposure_start_date", "exposure_timing")
 FOLLOWUP_COLUMNS = ("member_id", "index_date", "followup_end", *EXPOSURE_DATING, "exposure_onset_date")
 
+_CODE_RANGE = Decimal(2**64)
+
 
 def registry_doses(registry: DataFrame, products: Sequence[Product]) -> DataFrame:
     """Every registry row as evidence, whatever its code."""
@@ -71,29 +75,36 @@ def with_exposure_status(members: DataFrame) -> DataFrame:
     )
 
 
-def index_exposure(cohort: DataFrame, evidence: DataFrame) -> DataFrame:
+def index_exposure(cohort: DataFrame, evidence: DataFrame, products: Sequence[Product]) -> DataFrame:
     """Each cohort member's vaccination status and first dose, and what each source knows about them.
 
-    A source's first code is that of its earliest row with a date and a code, the smallest on ties.
+    A source's first code is that of its earliest row with a date and a code, the smallest on ties. Date and
+    code are packed into one number, which Spark can aggregate without sorting. The cohort is read twice.
     """
+    cpt_codes = F.lit(sorted(product.proc_code for product in products))
+
+    def earliest(code: Column) -> Column:
+        return F.min(F.unix_date("exposure_date") * F.lit(_CODE_RANGE) + code)
 
-    def first_code(code: str) -> str:
-        return f"min(struct(exposure_date, {code})) FILTER (WHERE exposure_date IS NOT NULL AND {code} IS NOT NULL)"
+    def code_of(packed: str) -> Column:
+        return (F.pmod(F.col(packed) + _CODE_RANGE / 2, F.lit(_CODE_RANGE)) - _CODE_RANGE / 2).cast("long")
 
-    per_member = evidence.groupBy("member_id").agg(
+    of_cohort = salted_join(evidence.drop("product"), cohort.select("member_id"), ["member_id"], "left_semi")
+    per_member = of_cohort.groupBy("member_id").agg(
         F.expr("min(exposure_date) AS first_dose_date"),
         *(F.expr(f"count_if(src = '{src}') AS n_{src}") for src in EVIDENCE_SOURCES),
-        F.expr(f"{first_code('cvx')} AS first_registered"),
-        F.expr(f"{first_code('cpt')} AS first_claimed"),
+        earliest(F.col("cvx")).alias("first_cvx"),
+        earliest(F.array_position(cpt_codes, F.col("cpt")) - 1).alias("first_cpt"),
     )
-    return with_exposure_status(cohort.join(per_member, "member_id", "left")).selectExpr(
+    codes = {"first_cvx": code_of("first_cvx"), "first_cpt": F.get(cpt_codes, code_of("first_cpt"))}
+    return with_exposure_status(cohort.join(per_member.withColumns(codes), "member_id", "left")).selectExpr(
         "member_id",
         "index_date",
         *EXPOSURE_DATING,
         *(f"coalesce(n_{src}, 0) > 0 AS exposed_{src}" for src in EVIDENCE_SOURCES),
         "coalesce(n_registry, 0) AS n_registry_doses",
-        "first_registered.cvx AS registry_first_cvx",
-        "first_claimed.cpt AS claims_first_cpt",
+        "first_cvx AS registry_first_cvx",
+        "first_cpt AS claims_first_cpt",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.config import Product
@@ -16,6 +16,7 @@ def claim_events(
     outcome_codes: Sequence[str],
     screening_codes: Sequence[str] = (),
     products: Sequence[Product] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The claims that are an outcome, a screening or a dose, with a flag for each. One can be several."""
     return claims.select(
@@ -24,27 +25,31 @@ def claim_events(
         F.col("dx_code").isin(*outcome_codes).alias("is_outcome"),
         F.col("proc_code").isin(*screening_codes).alias("is_screening"),
         is_vaccine("proc_code", products).alias("is_dose"),
+        *extra,
     ).where("is_outcome OR is_screening OR is_dose")
 
 
-def dose_events(registry: DataFrame, fills: DataFrame, products: Sequence[Product]) -> DataFrame:
+def dose_events(
+    registry: DataFrame, fills: DataFrame, products: Sequence[Product], extra: Sequence[Column] = ()
+) -> DataFrame:
     """The doses that the other two sources show, in the shape of `claim_events`."""
-    doses = registry.selectExpr("member_id", "dose_date AS event_date").union(
-        fills.where(is_vaccine("ndc", products)).selectExpr("member_id", "fill_date")
+    doses = registry.select("member_id", F.expr("dose_date AS event_date"), *extra).union(
+        fills.where(is_vaccine("ndc", products)).select("member_id", "fill_date", *extra)
     )
     return doses.selectExpr("*", "false AS is_outcome", "false AS is_screening", "true AS is_dose")
 
 
-def with_history(members: DataFrame, events: DataFrame) -> DataFrame:
+def with_history(members: DataFrame, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add a summary of their dated events to unique `members` who have an `index_date`.
 
     The new columns are `first_outcome_date` (ever), `next_outcome_date` (the first after the index date),
     `baseline_screen_n` (screenings up to the index date, however old) and `first_dose_date`. Events are
     reduced to one row per member and day before the join, so the calendar bounds the heaviest member.
+    With `by`, columns of the events, a member has one summary for each of their values.
     """
     days = (
         events.where("event_date IS NOT NULL")
-        .groupBy("member_id", F.expr("if(is_outcome OR is_screening, event_date, NULL) AS day"))
+        .groupBy("member_id", *by, F.expr("if(is_outcome OR is_screening, event_date, NULL) AS day"))
         .agg(
             F.expr("bool_or(is_outcome) AS has_outcome"),
             F.expr("count_if(is_screening) AS n_screens"),
@@ -53,7 +58,7 @@ def with_history(members: DataFrame, events: DataFrame) -> DataFrame:
     )
     return (
         members.join(days, "member_id", "left")
-        .groupBy(*members.columns)
+        .groupBy(*members.columns, *by)
         .agg(
             F.expr("min(if(has_outcome, day, NULL)) AS first_outcome_date"),
             F.expr("min(if(has_outcome AND day > index_date, day, NULL)) AS next_outcome_date"),
@@ -61,3 +66,25 @@ def with_history(members: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("min(first_dose) AS first_dose_date"),
         )
     )
+
+
+def with_history_by_year(members: DataFrame, events: DataFrame, years: range) -> DataFrame:
+    """`with_history` at each `cut_date`, December 31 of those `years` that a member's index date is not after.
+
+    An event counts from its `arrival_year` on.
+    """
+
+    def known(column: str) -> str:
+        return f"if(arrival_year <= cut_year, {column}, NULL)"
+
+    entered = members.where(F.year("index_date") < years.stop)
+    return (
+        with_history(entered, events.where(F.col("arrival_year") < years.stop), by=["arrival_year"])
+        .selectExpr("*", f"explode(sequence(greatest(year(index_date), {years.start}), {years.stop - 1})) AS cut_year")
+        .groupBy(*members.columns, F.expr("make_date(cut_year, 12, 31) AS cut_date"))
+        .agg(
+            *(F.expr(f"min({known(day)}) AS {day}") for day in ("first_outcome_date", "next_outcome_date")),
+            F.expr(f"coalesce(sum({known('baseline_screen_n')}), 0) AS baseline_screen_n"),
+            F.expr(f"min({known('first_dose_date')}) AS first_dose_date"),
+        )
+    )

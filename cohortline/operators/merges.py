@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
-from cohortline.operators.skew import hot_keys, salted_join
+from cohortline.operators.skew import salted_join
 from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
 
 _KNOWN_CHANGE = "coalesce(change_type IN ('upsert', 'delete'), false)"
@@ -27,15 +27,15 @@ def winning_lines(delivered: DataFrame) -> DataFrame:
 
 
 def upsert_claims(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The claims after a delivery, each with its `origin`: kept, updated or inserted.
+    """The claims after a delivery. A delivered claim replaces all stored rows of its id."""
+    kept = salted_join(stored, winners.select("claim_id"), ["claim_id"], "left_anti")
+    return kept.union(winners.select(kept.columns))
 
-    A delivered claim replaces all stored rows of its id. `winners` is read more than once.
-    """
-    delivered_ids, hot = winners.select("claim_id"), hot_keys(stored, "claim_id")
-    kept = salted_join(stored.select(*CLAIM_COLUMNS), delivered_ids, ["claim_id"], "left_anti", hot=hot)
-    replaced = salted_join(stored.select("claim_id"), delivered_ids, ["claim_id"], "left_semi", hot=hot).distinct()
-    delivered = winners.join(replaced.selectExpr("*", "'updated' AS origin"), "claim_id", "left")
-    return stack([kept.selectExpr("*", "'kept' AS origin"), delivered.fillna({"origin": "inserted"})])
+
+def with_origin(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether each delivered claim is 'updated' or 'inserted'. `winners` is read twice."""
+    known = salted_join(stored.select("claim_id"), winners.select("claim_id"), ["claim_id"], "left_semi").distinct()
+    return winners.join(known.selectExpr("*", "'updated' AS origin"), "claim_id", "left").fillna({"origin": "inserted"})
 
 
 def unknown_corrections(corrections: DataFrame) -> DataFrame:

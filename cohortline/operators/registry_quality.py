@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.config import Product
@@ -13,6 +13,7 @@ from cohortline.functions.codes import is_vaccine, product_of
 from cohortline.functions.measures import percent
 from cohortline.functions.reshape import labelled, small_table, stack
 from cohortline.operators.reconciliation import reconcile, with_market_check
+from cohortline.operators.skew import hot_keys
 
 # The sections that break the flagged rows down, and the column that each uses.
 BREAKDOWNS = {"by_reason": "reason", "by_product": "reg_product", "by_source": "source"}
@@ -70,9 +71,9 @@ def release_gate(
     versions = stack(
         [labelled(before.select(*columns), corrected=False), labelled(after.select(*columns), corrected=True)]
     )
-    allowed = F.col("n_records_after") * Decimal(str(max_impossible_pct))
+    held = _too_many("n_impossible_after", "n_records_after", max_impossible_pct)
     return (
-        reconcile(versions, claims, availability, products)
+        reconcile(versions, claims, availability, products, hot_keys(before, "member_id"))
         .groupBy("source")
         .agg(
             F.expr("count_if(NOT corrected) AS n_records_before"),
@@ -81,10 +82,21 @@ def release_gate(
             F.expr("count_if(corrected AND flagged) AS n_flagged_after"),
             F.expr("count_if(corrected AND avail_violation) AS n_impossible_after"),
         )
-        .withColumn("decision", F.when(F.col("n_impossible_after") * 100 > allowed, "hold").otherwise("release"))
+        .withColumn("decision", F.when(held, "hold").otherwise("release"))
     )
 
 
+def held_feeds(registry: DataFrame, availability: DataFrame, max_impossible_pct: float) -> DataFrame:
+    """The feeds that the `release_gate` would hold if `registry` were the corrected version."""
+    feeds = with_market_check(registry, availability).groupBy("source")
+    counts = feeds.agg(F.expr("count(*) AS n_records"), F.expr("count_if(avail_violation) AS n_impossible"))
+    return counts.where(_too_many("n_impossible", "n_records", max_impossible_pct))
+
+
+def _too_many(part: str, whole: str, max_pct: float) -> Column:
+    return F.col(part) * 100 > F.col(whole) * Decimal(str(max_pct))
+
+
 def miscoding_patterns(reclassified: DataFrame) -> DataFrame:
     """The impossible doses per feed, recorded product and product of the nearest claim, with their dates.
 

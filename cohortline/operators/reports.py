@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.reshape import small_table, stack
 from cohortline.operators.registry_quality import BREAKDOWNS
 
-# The text lists this many rows of the summary, of which only the feeds can be many.
-REPORT_ROWS = 100
+_ADVICE = (
+    "\n## What to do\n\n"
+    "A flagged record names a product that was off the market that day, or one that none of the member's claims "
+    "shows. Send qc_flagged_members.csv to the registry's vendor, and hold back results per product until the "
+    "feeds concerned pass the release gate."
+)
 
 
 def _decimals(column: str, places: int) -> str:
@@ -90,43 +94,30 @@ PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def markdown_table(header: Iterable[str], rows: Iterable[Iterable[object]]) -> str:
-    """A Markdown table. Text from the data cannot break out of its cell."""
-
-    def line(cells: Iterable[object]) -> str:
-        texts = ("" if cell is None else re.sub(r"[\r\n]+", " ", str(cell)) for cell in cells)
-        return "| " + " | ".join(re.sub(r"([\\|<\[])", r"\\\1", text) for text in texts) + " |"
-
-    header = list(header)
-    return "\n".join([line(header), line("---" for _ in header), *map(line, rows)])
-
-
-def quality_report_text(summary: DataFrame) -> str:
-    """The rows of `summarise_flags` as a Markdown report, the largest counts first."""
-    rows = summary.orderBy(F.col("section") == "by_source", F.desc("n"), "item").take(REPORT_ROWS + 1)
-    status = next(row.item for row in rows if row.section == "status")
-    totals = {row.item: row for row in rows if row.section == "totals"}
-    parts = ["# Registry quality report", f"Status: **{status}**"]
-    parts.append(
-        markdown_table(
-            ["", "in the registry", "flagged", "share"],
-            (
-                [unit, f"{totals[f'{unit}_total'].n:,}", f"{flagged.n:,}", f"{flagged.pct or 0:.2f}%"]
-                for unit, flagged in (("records", totals["records_flagged"]), ("members", totals["members_flagged"]))
-            ),
-        )
+def quality_report_lines(summary: DataFrame) -> DataFrame:
+    """The rows of `summarise_flags` as the lines of a Markdown report, in order and with the largest counts first.
+
+    The breakdowns stay in Spark, since any text can be a source. Such text cannot break out of its cell.
+    """
+    headline = summary.where(~F.col("section").isin(*BREAKDOWNS)).collect()
+    status = next(row for row in headline if row.section == "status")
+    totals = {row.item: row for row in headline}
+    opening = ["# Registry quality report", "", f"Status: **{status.item}**", ""]
+    opening += ["|  | in the registry | flagged | share |", "| --- | --- | --- | --- |"]
+    for unit in ("records", "members"):
+        total, flagged = totals[f"{unit}_total"], totals[f"{unit}_flagged"]
+        opening.append(f"| {unit} | {total.n:,} | {flagged.n:,} | {flagged.pct or 0:.2f}% |")
+    subjects = (section.removeprefix("by_") for section in BREAKDOWNS)
+    headings = (f"\n## Flags per {subject}\n\n| {subject} | records |\n| --- | --- |" for subject in subjects)
+    passages = ["\n".join(opening), *headings, *([_ADVICE] if status.n else [])]
+
+    cell = F.regexp_replace(F.regexp_replace("item", r"[\r\n]+", " "), r"([\\|<\[])", r"\\$1")
+    counts = summary.where(F.col("section").isin(*BREAKDOWNS)).select(
+        F.array_position(F.lit(list(BREAKDOWNS)), F.col("section")).alias("part"),
+        "n",
+        "item",
+        F.format_string("| %s | %s |", cell, F.format_number("n", 0)).alias("value"),
     )
-    for section in BREAKDOWNS:
-        subject = section.removeprefix("by_")
-        counts = ([row.item, f"{row.n:,}"] for row in rows[:REPORT_ROWS] if row.section == section)
-        parts += [f"## Flags per {subject}", markdown_table([subject, "records"], counts)]
-    if len(rows) > REPORT_ROWS:
-        parts.append("Sources with fewer flags are listed in qc_summary.csv.")
-    if totals["records_flagged"].n:
-        parts += [
-            "## What to do",
-            "A flagged record names a product that was off the market that day, or one that none of the "
-            "member's claims shows. Send qc_flagged_members.csv to the registry's vendor, and hold back "
-            "results per product until the feeds concerned pass the release gate.",
-        ]
-    return "\n\n".join(parts) + "\n"
+    fixed = ({"part": part, "value": passage} for part, passage in enumerate(passages))
+    lines = stack([small_table(summary.sparkSession, fixed, "part long, value string"), counts])
+    return lines.orderBy("part", F.desc_nulls_first("n"), "item").select("value")

@@ -5,17 +5,21 @@ The two delivery tables only grow: a new delivery is appended to those before it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.codes import is_vaccine
 from cohortline.functions.reshape import stack
 from cohortline.operators import merges
 from cohortline.operators.skew import hot_keys, salted_join
+from cohortline.plans.maintained import REMOVED, MaintainedTable
+from cohortline.plans.runner import StudyRun
+from cohortline.plans.steps import write_analysis_set
 from cohortline.plans.study import Study
 from cohortline.session import run_together
 from cohortline.sources.claim_extract import accepted_lines, parse_claim_lines, quarantined_lines
-from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
+from cohortline.sources.schemas import CLAIM_COLUMNS, DELIVERY_SCHEMAS, REGISTRY_COLUMNS
 from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
@@ -43,57 +47,76 @@ def corrected_registry(sources: SourceTables) -> DataFrame:
     return merges.apply_corrections(sources["vaccine_registry"], in_force)
 
 
-def merge_claims(sources: SourceTables, store: StudyStore) -> DataFrame:
-    """Merge the CSV delivery into the maintained claims, which start as the source table."""
-    table = store.versioned("medical_claims")
-    stored, winners = run_together(
+def merge_claims(sources: SourceTables, lines: DataFrame, store: StudyStore) -> DataFrame:
+    """Merge the good `lines` of a delivery into the maintained claims, which start as the source table."""
+    table, kept = MaintainedTable(store.versioned("medical_claims"), "claim_id"), {"origin": F.lit("kept")}
+    original = sources["medical_claims"].select(CLAIM_COLUMNS).withColumns(kept)
+    _, winners = run_together(
         store.spark,
-        lambda: table.read_or_start(sources["medical_claims"].select(CLAIM_COLUMNS)),
-        lambda: materialize(merges.winning_lines(delivered_lines(sources)), "delivered-claims"),
+        lambda: table.start_from(original, sources.fingerprint("medical_claims")),
+        lambda: materialize(merges.winning_lines(lines), "delivered-claims"),
     )
-    return table.commit(merges.upsert_claims(stored, winners))
+    table.replace(merges.with_origin(winners, table.read(near=winners)).withColumn(REMOVED, F.lit(False)), kept)
+    return table.read()
 
 
-def merge_registry(sources: SourceTables, store: StudyStore) -> DataFrame:
-    """Merge the corrections into the maintained registry, and quarantine those of an unknown kind."""
-    table, corrections = store.versioned("vaccine_registry"), sources["registry_corrections"]
-    stored, _ = run_together(
+def merge_registry(sources: SourceTables, corrections: DataFrame, store: StudyStore) -> DataFrame:
+    """Merge `corrections` into the maintained registry, and quarantine those of an unknown kind."""
+    table = MaintainedTable(store.versioned("vaccine_registry"), "registry_id")
+    original = sources["vaccine_registry"].select(REGISTRY_COLUMNS)
+    run_together(
         store.spark,
-        lambda: table.read_or_start(sources["vaccine_registry"].select(REGISTRY_COLUMNS)),
+        lambda: table.start_from(original, sources.fingerprint("vaccine_registry")),
         lambda: store.write("registry_corrections_quarantine", merges.unknown_corrections(corrections)),
     )
-    return table.commit(merges.apply_corrections(stored, merges.corrections_in_force(corrections)))
+    in_force = merges.corrections_in_force(corrections)
+    table.replace(in_force.selectExpr(*REGISTRY_COLUMNS, "correction_id", f"change_type = 'delete' AS {REMOVED}"))
+    return table.read()
+
+
+def with_deliveries(run: StudyRun, deliveries: SourceTables) -> StudyRun:
+    """Merge both deliveries into the study folder, and return the run whose stages read the merged tables."""
+    deliveries.require_declared_schemas(DELIVERY_SCHEMAS)
+    sources, store = run.study.sources, run.store
+    ingest_claim_extract(deliveries["claim_extract_lines"], store)
+    claims, registry = run_together(
+        store.spark,
+        lambda: merge_claims(sources, store.read("delivered_claims"), store).select(CLAIM_COLUMNS),
+        lambda: merge_registry(sources, deliveries["registry_corrections"], store).select(REGISTRY_COLUMNS),
+    )
+    sources = sources.deriving("medical_claims", claims, deliveries.fingerprint("claim_extract_lines"))
+    sources = sources.deriving("vaccine_registry", registry, deliveries.fingerprint("registry_corrections"))
+    return StudyRun(Study(sources, run.study.config), store)
 
 
-def refresh_analysis_set(study: Study, store: StudyStore) -> DataFrame:
-    """Bring the maintained analysis set in line with both deliveries, and return the rows that changed.
+def refresh_analysis_set(run: StudyRun) -> DataFrame:
+    """Bring the stored analysis set in line with both deliveries, and return the rows that changed.
 
-    A member's row depends only on that member's records. So the study is redone just for the members who
-    gain or lose a record that it uses, and the outcome equals that of a full rebuild.
+    One that stems from other settings or source files is first built anew. A member's row depends only on that
+    member's records, so the study is then redone just for those who gain or lose a record that it uses, or whom
+    an earlier refresh changed. The outcome equals a full rebuild, and is what the analysis stage reads.
     """
-    table = store.versioned("analysis_set")
+    store, refreshed = run.store, run.store.versioned("refreshed_members")
+    earlier = [refreshed.read()] if refreshed.exists() else []
     before, (affected, revised) = run_together(
-        store.spark, lambda: table.read_or_start(study.analysis_set()), lambda: _study_of_affected_members(study)
+        store.spark,
+        lambda: run.build("analysis_set", resume=True),
+        lambda: _study_of_affected_members(run.study, earlier),
     )
     changes = merges.changed_rows(before.join(affected, "member_id", "left_semi"), revised.analysis_set(), "member_id")
     changes = materialize(changes, "analysis-set-changes")
     if not changes.isEmpty():
-        table.commit(merges.apply_changes(before, changes, "member_id"))
+        refreshed.commit(stack([changes.select("member_id"), *earlier]).distinct())
+        after = materialize(merges.apply_changes(before, changes, "member_id"), "analysis-set")
+        run.amend("analysis_set", lambda: write_analysis_set(after, store))
     return changes
 
 
-def _study_of_affected_members(study: Study) -> tuple[DataFrame, Study]:
-    """The members whom the deliveries concern, and the study of their records after the deliveries.
-
-    Members named by a superseded change count too, because an earlier refresh may have applied it.
-    """
-    sources, config = study.sources, study.config
-    used_by_study = (
-        F.col("dx_code").isin(*config.outcome_codes)
-        | F.col("proc_code").isin(*config.screening_codes)
-        | is_vaccine("proc_code", config.products)
-    )
-    claims, registry = sources["medical_claims"].where(used_by_study), sources["vaccine_registry"]
+def _study_of_affected_members(study: Study, also: Sequence[DataFrame]) -> tuple[DataFrame, Study]:
+    """The members whom the deliveries concern, and the study of their records after the deliveries."""
+    sources, used_by_study = study.sources, study.uses_claim()
+    claims = materialize(study.relevant_claims("claim_id"), "study-claims")
+    registry = sources["vaccine_registry"]
     lines = materialize(delivered_lines(sources), "delivered-lines")
     winners = merges.winning_lines(lines)
     in_force = merges.corrections_in_force(sources["registry_corrections"])
@@ -103,6 +126,7 @@ def _study_of_affected_members(study: Study) -> tuple[DataFrame, Study]:
         lines.where(used_by_study),
         salted_join(doses, in_force.select("registry_id"), ["registry_id"], "left_semi"),
         sources["registry_corrections"],
+        *also,
     ]
     affected = materialize(stack(rows.select("member_id") for rows in touched).distinct(), "affected-members")
 

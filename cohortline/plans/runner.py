@@ -7,24 +7,19 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import compress
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.reshape import labelled, stack
-from cohortline.plans.steps import STAGES, STEPS, WAVES, WRITERS, Step
+from cohortline.plans.steps import STAGES, STEPS, WRITERS, Step
 from cohortline.plans.study import Study
-from cohortline.session import run_together
 from cohortline.sources import files
-from cohortline.sources.loading import check_delivery, copy_sources
-from cohortline.sources.schemas import SOURCE_SCHEMAS
+from cohortline.sources.loading import load_sources
 from cohortline.sources.store import StudyStore
 
-LOAD = "load"
-
 _log = logging.getLogger(__name__)
 
 
@@ -49,14 +44,27 @@ class StudyRun:
     def load(self, resume: bool = False) -> StudyRun:
         """Copy the source tables into the folder, and return the run that reads this copy.
 
-        All schemas are checked first, so a faulty delivery replaces nothing.
+        A faulty delivery replaces nothing. The copy counts as the same data as its original, so steps that were
+        computed from the one are up to date for the other.
         """
-        delivery, copy = self.study.sources, self.store.sources
-        check_delivery(delivery, self.store)
-        whole = all(files.is_complete(copy.spark, copy.path(table)) for table in SOURCE_SCHEMAS)
-        basis = {"tables": [delivery.fingerprint(table) for table in SOURCE_SCHEMAS]}
-        self._compute(LOAD, basis, partial(copy_sources, delivery, self.store), reusable=resume and whole)
-        return StudyRun(Study(copy, self.study.config), self.store)
+        return StudyRun(Study(load_sources(self.study.sources, self.store, resume), self.study.config), self.store)
+
+    def on_loaded_sources(self) -> StudyRun:
+        """The run that reads the folder's copy of the source tables."""
+        return StudyRun(Study(self.store.sources, self.study.config), self.store)
+
+    def has_begun(self) -> bool:
+        """Whether the folder holds any output of a study, whole or not."""
+        return any(files.exists(self.store.spark, self.store.location(output)) for output in WRITERS)
+
+    def as_stored(self) -> StudyRun:
+        """This run under the settings that the folder's steps were computed with, and on the copy that they read."""
+        bases = [self._record(step.name).get("basis", {}) for step in STEPS]
+        recorded = {name: value for basis in bases for name, value in basis.get("settings", {}).items()}
+        config = StudyConfig.from_dict(self.study.config.to_dict() | recorded)
+        run = StudyRun(Study(self.study.sources, config), self.store)
+        loaded = self.store.has_sources() and self.store.sources.fingerprint("member_demographics")
+        return run.on_loaded_sources() if loaded in bases[0].get("tables", ()) else run
 
     def run(self, stages: Sequence[str] = STAGES, resume: bool = False) -> list[str]:
         """Run the given stages in dependency order, and return those that had to compute something.
@@ -67,18 +75,40 @@ class StudyRun:
         unknown = sorted(set(stages) - set(STAGES))
         if unknown:
             raise ValueError(f"unknown stages: {', '.join(unknown)}")
-        computed = self._run_steps([step for step in STEPS if step.stage in stages], resume)
+        steps = [step for step in STEPS if step.stage in stages]
+        computed = self._run_steps(steps, reusable=steps if resume else ())
         return list(dict.fromkeys(step.stage for step in computed))
 
-    def build(self, output: str) -> DataFrame:
-        """Bring one output up to date, running only the steps that it needs, and return it as stored."""
+    def build(self, output: str, resume: bool = False) -> DataFrame:
+        """Compute one output anew and return it as stored. Of the steps before it, only the stale ones run.
+
+        With `resume`, the output itself is kept too if it is up to date.
+        """
         needed = {WRITERS[output].name}
         for step in reversed(STEPS):
             if step.name in needed:
                 needed.update(step.after)
-        self._run_steps([step for step in STEPS if step.name in needed], resume=True)
+        steps = [step for step in STEPS if step.name in needed]
+        self._run_steps(steps, reusable=steps if resume else steps[:-1])
         return self.store.read(output)
 
+    def amend(self, output: str, work: Callable[[], None]) -> None:
+        """Let `work` change a finished output. Its step stays up to date, and the steps after it no longer are."""
+        name = WRITERS[output].name
+        self.compute(name, self._record(name)["basis"], work, reusable=False)
+
+    def compute(self, name: str, basis: dict[str, Any], work: Callable[[], None], reusable: bool) -> bool:
+        """Do `work` and record its `basis`, unless it is `reusable` and was finished on that basis before."""
+        if reusable and self._record(name).get("basis") == json.loads(json.dumps(basis)):
+            _log.info("%s is up to date", name)
+            return False
+        _log.info("computing %s", name)
+        write_record = partial(files.write_record, self.store.spark, self._record_path(name))
+        write_record({"state": "started"})
+        work()
+        write_record({"state": "finished", "result_id": uuid.uuid4().hex, "basis": basis})
+        return True
+
     def describe(self, outputs: Iterable[str]) -> DataFrame:
         """The stage, rows and distinct members of each output, measured on what is stored."""
 
@@ -90,43 +120,28 @@ class StudyRun:
 
         return stack(map(measure, outputs))
 
-    def _run_steps(self, steps: Sequence[Step], resume: bool) -> list[Step]:
-        computed = []
-        for wave in WAVES:
-            due = [step for step in steps if step.name in wave]
-            ran = run_together(self.store.spark, *(partial(self._run_step, step, resume) for step in due))
-            computed += compress(due, ran)
-        return computed
-
-    def _run_step(self, step: Step, resume: bool) -> bool:
+    def _run_steps(self, steps: Sequence[Step], reusable: Sequence[Step]) -> list[Step]:
+        """Run steps in order. If several read the claims, the first of them to run makes an extract for all."""
+        sharing = [step for step in steps if "medical_claims" in step.tables]
+        narrowed, fingerprint = cache(self.study.narrowed), cache(self.study.sources.fingerprint)
         settings = self.study.config.to_dict()
-        basis = {
-            "settings": {name: settings[name] for name in step.settings},
-            "tables": [self.study.sources.fingerprint(table) for table in step.tables],
-            "after": {name: self._record(name).get("result_id") for name in step.after},
-        }
-        reusable = resume and all(self.store.has(output) for output in step.outputs)
-        return self._compute(step.name, basis, partial(step.run, self.study, self.store), reusable)
-
-    def _compute(self, name: str, basis: dict[str, Any], work: Callable[[], None], reusable: bool) -> bool:
-        if reusable and self._record(name).get("basis") == json.loads(json.dumps(basis)):
-            _log.info("%s is up to date", name)
-            return False
-        _log.info("computing %s", name)
-        self._write_record(name, {"state": "started"})
-        work()
-        self._write_record(name, {"state": "finished", "result_id": uuid.uuid4().hex, "basis": basis})
-        return True
+
+        def work(step: Step) -> None:
+            step.run(narrowed() if step in sharing and len(sharing) > 1 else self.study, self.store)
+
+        def run_step(step: Step) -> bool:
+            basis = {
+                "settings": {name: settings[name] for name in step.settings},
+                "tables": [fingerprint(table) for table in step.tables],
+                "after": {name: self._record(name).get("result_id") for name in step.after},
+            }
+            whole = step in reusable and all(self.store.has(output) for output in step.outputs)
+            return self.compute(step.name, basis, partial(work, step), whole)
+
+        return [step for step in steps if run_step(step)]
 
     def _record(self, name: str) -> dict[str, Any]:
-        """The step's record. One that is absent or cut short says nothing."""
-        try:
-            return json.loads(files.read_text(self.store.spark, self._record_path(name)) or "{}")
-        except json.JSONDecodeError:
-            return {}
-
-    def _write_record(self, name: str, record: dict[str, Any]) -> None:
-        files.write_text(self.store.spark, self._record_path(name), json.dumps(record, indent=2))
+        return files.read_record(self.store.spark, self._record_path(name))
 
     def _record_path(self, name: str) -> str:
         return self.store.path("progress", f"{name}.json")

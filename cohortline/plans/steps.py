@@ -20,16 +20,13 @@ from cohortline.operators.outcomes import ANALYSIS_COLUMNS, summarise_outcomes,
 from cohortline.operators.person_time import incidence_by_exposure, split_at_onset
 from cohortline.operators.reconciliation import flagged_records
 from cohortline.operators.registry_quality import summarise_flags
-from cohortline.operators.reports import PANELS, quality_report_text
+from cohortline.operators.reports import PANELS, quality_report_lines
 from cohortline.operators.survival import kaplan_meier
 from cohortline.plans.study import Study
 from cohortline.session import run_together
-from cohortline.sources import files
 from cohortline.sources.schemas import RESULT_SCHEMAS
 from cohortline.sources.store import StudyStore
 
-QUALITY_REPORT = ("results", "qc_report.md")
-
 
 @dataclass(frozen=True)
 class Step:
@@ -68,7 +65,7 @@ def store_attrition(study: Study, store: StudyStore) -> None:
 
 def store_exposure(study: Study, store: StudyStore) -> None:
     """Write the exposure of the stored cohort's members."""
-    store.write("exposure", exposure.index_exposure(store.read("cohort"), study.evidence()))
+    store.write("exposure", exposure.index_exposure(store.read("cohort"), study.evidence(), study.config.products))
 
 
 def store_followup(study: Study, store: StudyStore) -> None:
@@ -82,6 +79,11 @@ def store_analysis_set(study: Study, store: StudyStore) -> None:
     covariates = store.read("cohort").select("member_id", "age_at_index", "region")
     events = claim_events(study.sources["medical_claims"], study.config.outcome_codes, study.config.screening_codes)
     members = with_time_to_event(with_history(store.read("followup").join(covariates, "member_id"), events))
+    write_analysis_set(members, store)
+
+
+def write_analysis_set(members: DataFrame, store: StudyStore) -> None:
+    """Store followed members as the analysis set, together with its summary."""
     stored = store.write("analysis_set", members.selectExpr(*ANALYSIS_COLUMNS))
     store.write_summaries(outcome_summary=summarise_outcomes(stored))
 
@@ -108,10 +110,12 @@ def store_quality_report(study: Study, store: StudyStore) -> None:
     """Write the flagged registry records, their summary as CSV and as Markdown, and the doses per year."""
     registry = study.sources["vaccine_registry"]
     flagged = store.write("qc_flagged_members", flagged_records(study.reconciled_registry()))
-    store.write_summaries(
-        qc_summary=summarise_flags(registry, flagged), doses_over_time=count_by_year(registry, study.config.products)
+    summary, _ = run_together(
+        store.spark,
+        lambda: store.write("qc_summary", summarise_flags(registry, flagged)),
+        lambda: store.write_summaries(doses_over_time=count_by_year(registry, study.config.products)),
     )
-    files.write_text(store.spark, store.path(*QUALITY_REPORT), quality_report_text(store.read("qc_summary")))
+    store.write("qc_report", quality_report_lines(summary))
 
 
 def verify_study(study: Study, store: StudyStore) -> None:
@@ -132,6 +136,7 @@ def store_dashboard(study: Study, store: StudyStore) -> None:
     store.write_summaries(dashboard_tables=dashboard(store))
 
 
+# The steps run one after the other, so a failure stops all later ones.
 STEPS = (
     Step(
         "cohort",
@@ -168,6 +173,14 @@ STEPS = (
         tables=("medical_claims",),
         settings=("outcome_codes", "screening_codes"),
     ),
+    Step(
+        "invariants",
+        "verify",
+        verify_study,
+        outputs=("study_invariants",),
+        after=("cohort", "attrition", "analysis_set"),
+        tables=("member_demographics",),
+    ),
     Step(
         "estimates",
         "analysis",
@@ -179,18 +192,10 @@ STEPS = (
         "quality_report",
         "qc",
         store_quality_report,
-        outputs=("qc_flagged_members", "qc_summary", "doses_over_time"),
+        outputs=("qc_flagged_members", "qc_summary", "qc_report", "doses_over_time"),
         tables=("vaccine_registry", "medical_claims", "product_availability"),
         settings=("products",),
     ),
-    Step(
-        "invariants",
-        "verify",
-        verify_study,
-        outputs=("study_invariants",),
-        after=("cohort", "attrition", "analysis_set"),
-        tables=("member_demographics",),
-    ),
     Step(
         "dashboard",
         "dashboard",
@@ -200,15 +205,5 @@ STEPS = (
     ),
 )
 
-# The order of work. The steps of one wave run side by side, and a failure stops all later waves.
-WAVES = (
-    ("cohort",),
-    ("attrition",),
-    ("exposure",),
-    ("followup",),
-    ("analysis_set",),
-    ("estimates", "quality_report", "invariants"),
-    ("dashboard",),
-)
 STAGES = tuple(dict.fromkeys(step.stage for step in STEPS))
 WRITERS = {output: step for step in STEPS for output in step.outputs}

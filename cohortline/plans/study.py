@@ -5,20 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators import cohort, exposure, reconciliation, scenarios
 from cohortline.operators.enrollment import continuous_periods
-from cohortline.operators.history import claim_events, dose_events, with_history
+from cohortline.operators.history import claim_events, dose_events, with_history, with_history_by_year
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_time_to_event
 from cohortline.operators.person_time import split_at_onset
+from cohortline.sources.schemas import ARRIVAL_COLUMN
+from cohortline.sources.scratch import materialize
 from cohortline.sources.tables import SourceTables
 
+_CLAIM_FACTS = ["member_id", "claim_date", "dx_code", "proc_code"]
+
 
 @dataclass(frozen=True)
 class Study:
-    """Each method returns one of the study's tables without storing anything.
+    """Each of the study's tables is a method that stores nothing.
 
     Every step adds columns to the member's row instead of joining earlier results again, so the analysis
     set reads each source table once.
@@ -95,6 +100,44 @@ class Study:
         evidence = self.checked_evidence(checked_registry)
         return scenarios.scenario_intervals(followed, evidence, self.config.onset_lag_days, names)
 
+    def cohorts_at_year_ends(self, years: range) -> DataFrame:
+        """The cohort with its history and exposure at each `cut_date`, from the rows received by that December 31.
+
+        A cut ends the study window early. That can only take a member's index date away, never move it, so
+        enrollment is merged once, and the records are read once and summarised by their year of arrival.
+        """
+        sources, config = self.sources, self.config
+        arrival = [F.expr(f"greatest(year({ARRIVAL_COLUMN}), {years.start}) AS arrival_year")]
+        codes = config.outcome_codes, config.screening_codes, config.products
+        events = claim_events(sources["medical_claims"], *codes, arrival).unionByName(
+            dose_events(sources["vaccine_registry"], sources["pharmacy_claims"], config.products, arrival)
+        )
+        indexed = self._members_with_deaths().join(self.index_periods(), "member_id")
+        members = (
+            cohort.with_criteria(with_history_by_year(indexed, events, years), config)
+            .where(cohort.ELIGIBLE)
+            .withColumn("followup_end", F.least("followup_end", "cut_date"))
+        )
+        return exposure.with_onset(exposure.with_exposure_status(members), config.onset_lag_days)
+
+    def uses_claim(self) -> Column:
+        """Whether a medical claim is an outcome, a screening or a dose."""
+        config = self.config
+        procedures = [*config.screening_codes, *(product.proc_code for product in config.products)]
+        return F.col("dx_code").isin(*config.outcome_codes) | F.col("proc_code").isin(procedures)
+
+    def relevant_claims(self, *extra_columns: str) -> DataFrame:
+        """The rows and columns of the medical claims that cohort, exposure, outcomes and reconciliation use."""
+        used = self.sources["medical_claims"].where(self.uses_claim())
+        return used.select(*extra_columns, *_CLAIM_FACTS)
+
+    def narrowed(self) -> Study:
+        """The same study on a stored extract of the `relevant_claims`, for work that would scan them repeatedly."""
+        if self.sources["medical_claims"].columns == _CLAIM_FACTS:
+            return self
+        extract = materialize(self.relevant_claims(), "study-claims")
+        return Study(self.sources.deriving("medical_claims", extract), self.config)
+
     def replacing(self, **tables: DataFrame) -> Study:
         """The same study with some source tables swapped."""
         return Study(self.sources.replacing(**tables), self.config)

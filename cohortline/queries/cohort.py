@@ -59,6 +59,15 @@ def baseline_covariates(spark: SparkSession, data_dir: str, config: StudyConfig
     return covariates.baseline_history(cohort, *history, config)
 
 
+def confounder_code_screen(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every baseline diagnosis, procedure and drug code, with the bias that leaving it out of a model could cause."""
+    study = Study.over(spark, data_dir, config)
+    needed = ("member_id", "baseline_start", "index_date", "exposure_onset_date", "event")
+    members = materialize(study.followed_members().select(*needed), "analysis-set")
+    records = (study.sources[name] for name in ("medical_claims", "pharmacy_claims"))
+    return covariates.screen_codes(members, *records, config.products)
+
+
 def covariate_balance(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """How far members vaccinated by entry differ from all others in each measured confounder."""
     return covariates.standardized_differences(Study.over(spark, data_dir, config).analysis_set())

@@ -8,7 +8,9 @@ from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators.claim_families import combine_and_number
 from cohortline.operators.merges import count_differences
 from cohortline.plans import deliveries
-from cohortline.plans.study import Study
+from cohortline.plans.release import correct_study
+from cohortline.plans.runner import StudyRun
+from cohortline.sources import files
 from cohortline.sources.schemas import REGISTRY_COLUMNS
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
@@ -22,7 +24,8 @@ def claim_extract_ingest(spark: SparkSession, data_dir: str, study_dir: str | No
 
 def claims_upsert(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """Merge the CSV delivery into the stored claims; return all of them with their origin."""
-    return deliveries.merge_claims(SourceTables(spark, data_dir), StudyStore(spark, study_dir))
+    sources = SourceTables(spark, data_dir)
+    return deliveries.merge_claims(sources, deliveries.delivered_lines(sources), StudyStore(spark, study_dir))
 
 
 def claims_union_renumber(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
@@ -34,7 +37,8 @@ def claims_union_renumber(spark: SparkSession, data_dir: str, study_dir: str | N
 
 def registry_corrections_merge(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """Apply the vendor's updates, additions and deletions to the stored registry, and return it."""
-    return deliveries.merge_registry(SourceTables(spark, data_dir), StudyStore(spark, study_dir))
+    sources = SourceTables(spark, data_dir)
+    return deliveries.merge_registry(sources, sources["registry_corrections"], StudyStore(spark, study_dir))
 
 
 def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,27 @@ def analysis_set_refresh(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Update the stored analysis set for both deliveries; return the members added, removed or changed."""
-    changes = deliveries.refresh_analysis_set(Study.over(spark, data_dir, config), StudyStore(spark, study_dir))
+    changes = deliveries.refresh_analysis_set(StudyRun.over(spark, data_dir, study_dir, config))
     return changes.select(
         "member_id", "change_kind", "exposure_status", "exposure_onset_date", "baseline_screen_n", "event", "time_days"
     )
+
+
+def study_after_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    config: StudyConfig | None = None,
+    max_impossible_pct: float = 1,
+) -> DataFrame:
+    """Apply both deliveries to a finished study; return the estimates before and after, and which to release.
+
+    The study keeps its own settings unless `config` is given. If `study_dir` holds none yet, it is run first;
+    otherwise `data_dir` need hold only the deliveries.
+    """
+    run = StudyRun.over(spark, data_dir, study_dir)
+    run = StudyRun.over(spark, data_dir, run.store.folder, config or run.as_stored().study.config)
+    delivered = run.study.sources
+    if files.exists(spark, delivered.path("member_demographics")):
+        run.load(resume=True)
+    return correct_study(run.on_loaded_sources(), delivered, max_impossible_pct)

@@ -12,8 +12,10 @@ from cohortline.functions.reshape import labelled
 from cohortline.models import bias, effectiveness, propensity, stored_cox
 from cohortline.models.bootstrap import bootstrap_crude
 from cohortline.models.terms import HAS_KNOWN_REGION, coefficient_table
-from cohortline.operators.covariates import standardized_differences
-from cohortline.operators.person_time import incidence_by_year_and_age, split_at_doses, split_at_onset
+from cohortline.operators.covariates import baseline_history, standardized_differences
+from cohortline.operators.exposure_errors import error_rates
+from cohortline.operators.outcomes import ANALYSIS_COLUMNS
+from cohortline.operators.person_time import INTERVAL_COLUMNS, incidence_by_year_and_age, split_at_doses, split_at_onset
 from cohortline.operators.scenarios import SCENARIOS
 from cohortline.plans.study import Study
 from cohortline.sources.scratch import materialize
@@ -55,17 +57,33 @@ def ve_recovery_check(
     return effectiveness.compare_with_target(spark, fit, target_hr)
 
 
+def ve_comorbidity_adjusted(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The adjusted model with the baseline's numbers of diagnoses and drugs added, beside the one without them."""
+    study = Study.over(spark, data_dir, config)
+    members = materialize(study.followed_members().select(*ANALYSIS_COLUMNS, "baseline_start"), "analysis-set")
+    records = (study.sources[name] for name in ("medical_claims", "pharmacy_claims", "enrollment"))
+    proxies = baseline_history(members, *records, config).select("member_id", "n_diagnoses", "n_drugs")
+    return effectiveness.with_and_without(split_at_onset(members), proxies)
+
+
+def study_data_cuts(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The study at each year's end until a year after it, from the rows received by then: does the estimate settle?"""
+    years = range(config.study_start.year, config.study_end.year + 2)
+    return effectiveness.by_data_cut(Study.over(spark, data_dir, config).cohorts_at_year_ends(years), years)
+
+
 def ve_excluding_flagged(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Crude and adjusted effectiveness with and without the flagged registry records."""
-    study, scenarios = Study.over(spark, data_dir, config), ["as_recorded", "exclude_flagged"]
+    study, scenarios = Study.over(spark, data_dir, config).narrowed(), ["as_recorded", "exclude_flagged"]
     intervals = study.scenario_intervals(study.reconciled_registry(), scenarios)
+    intervals = materialize(intervals.select("scenario", *INTERVAL_COLUMNS).drop("member_id"), "intervals")
     estimates = effectiveness.estimate_table(spark, effectiveness.fit_crude_and_adjusted(intervals, scenarios))
     return estimates.select("scenario", "model", "n_events", "exposed_days", *_HR, "ve_pct")
 
 
 def ve_by_product(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adjusted effectiveness of each product, as recorded and under both corrections of the registry."""
-    study, scenarios = Study.over(spark, data_dir, config), list(SCENARIOS)
+    study, scenarios = Study.over(spark, data_dir, config).narrowed(), list(SCENARIOS)
     intervals = study.scenario_intervals(study.reclassified_registry(), scenarios)
     estimates = effectiveness.by_exposure_level(intervals, scenarios, "product", [p.name for p in config.products])
     return estimates.select("scenario", "product", "n_events", *_HR, "ve_pct")
@@ -73,7 +91,8 @@ def ve_by_product(spark: SparkSession, data_dir: str, config: StudyConfig = DEFA
 
 def ve_by_dose_count(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adjusted effectiveness after one, two, and three or more doses, with the count changing over time."""
-    study, scenario, levels = Study.over(spark, data_dir, config), "as_recorded", ["one", "two", "three_plus"]
+    study = Study.over(spark, data_dir, config).narrowed()
+    scenario, levels = "as_recorded", ["one", "two", "three_plus"]
     intervals = split_at_doses(study.analysis_set(), study.evidence(), config.onset_lag_days, len(levels))
     named = intervals.withColumn("doses", translate("doses", dict(enumerate(levels, start=1))))
     estimates = effectiveness.by_exposure_level(labelled(named, scenario=scenario), [scenario], "doses", levels)
@@ -137,6 +156,12 @@ def ve_propensity_weighted(spark: SparkSession, data_dir: str, config: StudyConf
     return propensity.weighted_effectiveness(weighted).select("n_members", "n_events", "effective_n", *_HR, "ve_pct")
 
 
+def exposure_error_rates(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How often a followed member's recorded product is wrong, and how many vaccinated members all sources miss."""
+    study = Study.over(spark, data_dir, config).narrowed()
+    return error_rates(study.analysis_set(), study.evidence(), config.products)
+
+
 def misclassification_bias_analysis(
     spark: SparkSession,
     data_dir: str,
@@ -145,7 +170,7 @@ def misclassification_bias_analysis(
     seed: int = 1,
 ) -> DataFrame:
     """Effectiveness per product once miscoding and missed doses, at their measured rates, are allowed for."""
-    study, scenarios = Study.over(spark, data_dir, config), ["as_recorded"]
+    study, scenarios = Study.over(spark, data_dir, config).narrowed(), ["as_recorded"]
     registry = materialize(study.reclassified_registry(), "reclassified-registry")
     intervals = materialize(study.scenario_intervals(registry, scenarios).where(HAS_KNOWN_REGION), "intervals")
     estimates = effectiveness.by_exposure_level(intervals, scenarios, "product", [p.name for p in config.products])

@@ -16,14 +16,14 @@ from cohortline.sources.tables import SourceTables
 
 def delivery_summary(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """A delivery at a glance: rows per table, members with a dose or an outcome, and flagged registry rows."""
-    study = Study.over(spark, data_dir, config)
-    members = study.sources["member_demographics"]
+    sources = SourceTables(spark, data_dir)
+    study, members = Study(sources, config).narrowed(), sources["member_demographics"]
     subsets = {
         ("member_demographics", "with_dose"): members.join(first_doses(study.evidence()), "member_id", "left_semi"),
         ("member_demographics", "with_outcome"): study.members().where("first_outcome_date IS NOT NULL"),
         ("vaccine_registry", "flagged"): flagged_records(study.reconciled_registry()),
     }
-    return profiling.headline_counts({(table, "rows"): study.sources[table] for table in SOURCE_SCHEMAS} | subsets)
+    return profiling.headline_counts({(table, "rows"): sources[table] for table in SOURCE_SCHEMAS} | subsets)
 
 
 def feasibility_counts(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:

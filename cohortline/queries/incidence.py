@@ -73,7 +73,7 @@ def landmark_incidence(
 
 def product_person_time(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Person-time per product as recorded, without flagged registry rows, and with them reclassified."""
-    study = Study.over(spark, data_dir, config)
+    study = Study.over(spark, data_dir, config).narrowed()
     return time_by_product(study.scenario_intervals(study.reclassified_registry(), list(SCENARIOS)))
 
 

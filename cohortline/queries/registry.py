@@ -34,6 +34,7 @@ def registry_reclassified(spark: SparkSession, data_dir: str, config: StudyConfi
     """Every registry row with its recorded product and, if it is flagged, the one that claims imply."""
     return (
         Study.over(spark, data_dir, config)
+        .narrowed()
         .reclassified_registry()
         .select(
             "registry_id",
@@ -62,7 +63,7 @@ def analysis_set_qc_flags(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Store the analysis set with doubtful members marked instead of dropped."""
-    study = Study.over(spark, data_dir, config)
+    study = Study.over(spark, data_dir, config).narrowed()
     members = study.analysis_set().select("member_id", "exposure_status", "event", "time_days")
     marked = with_quality_flags(members, study.checked_evidence(study.reconciled_registry()))
     return StudyStore(spark, study_dir).write("analysis_set_qc_flags", marked)

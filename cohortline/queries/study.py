@@ -11,6 +11,7 @@ from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.reshape import labelled, stack
 from cohortline.operators.person_time import split_at_onset, time_totals
 from cohortline.plans.runner import StudyRun
+from cohortline.plans.steps import WRITERS
 from cohortline.sources.loading import describe_load
 from cohortline.sources.scratch import materialize
 
@@ -86,15 +87,21 @@ def registry_qc_report(
 def dashboard_tables(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Format the result files as the text that the panels of a one-page summary show."""
-    return StudyRun.over(spark, data_dir, study_dir, config).build("dashboard_tables")
+    """Format the result files as the text that the panels of a one-page summary show.
+
+    A missing file leaves out its panel. The study is run only if `study_dir` holds none.
+    """
+    return _inspect(StudyRun.over(spark, data_dir, study_dir, config), "dashboard_tables")
 
 
 def study_invariants(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Check the stored funnel, cohort and person-time against each other; a violation raises an error."""
-    return StudyRun.over(spark, data_dir, study_dir, config).build("study_invariants")
+    """Check the stored funnel, cohort and person-time against each other; a violation raises an error.
+
+    The tables are tested as they are, under their own settings. The study is run only if `study_dir` holds none.
+    """
+    return _inspect(StudyRun.over(spark, data_dir, study_dir, config), "study_invariants")
 
 
 def study_run_all(
@@ -125,3 +132,11 @@ def study_restart(
 
     resumed = materialize(resume("resumed", config), "resumed-totals")
     return stack([resumed, resume(f"lag_{later_lag_days}", replace(config, onset_lag_days=later_lag_days))])
+
+
+def _inspect(run: StudyRun, output: str) -> DataFrame:
+    """An output that describes a study. Making it never recomputes a study that exists."""
+    if not run.has_begun():
+        return run.build(output)
+    run.as_stored().run([WRITERS[output].stage])
+    return run.store.read(output)

@@ -19,22 +19,31 @@ from cohortline.sources.tables import SourceTables
 PREVIEW_ROWS = 50
 
 
-def check_delivery(delivery: SourceTables, store: StudyStore) -> None:
-    """Raise an error unless all eight source tables can be loaded. Call it before anything is replaced."""
-    if files.qualified(store.spark, delivery.folder) == files.qualified(store.spark, store.sources.folder):
+def load_sources(delivery: SourceTables, store: StudyStore, resume: bool = False) -> SourceTables:
+    """Store the eight source tables unchanged, each with a CSV preview of its smallest keys, and return the copy.
+
+    Every file's schema is checked first. The tables then go to the store's spare folder, which takes over only
+    when all are whole, so a load that fails leaves the earlier one as it was. With `resume`, a copy of the
+    same files is kept.
+    """
+    spark = store.spark
+    if f"{files.qualified(spark, delivery.folder)}/".startswith(f"{files.qualified(spark, store.path('sources'))}/"):
         raise StudyError("the input folder is the study's own copy of the sources")
-    delivery.require_declared_schemas()
+    origins = {table: delivery.fingerprint(table) for table in SOURCE_SCHEMAS}
+    kept = resume and store.has_sources() and store.sources.origins == origins
+    if not kept:
+        delivery.require_declared_schemas()
+        with store.replacing_sources(origins) as spare:
+            copies = (partial(delivery[table].write.parquet, spare.path(table), "overwrite") for table in origins)
+            run_together(spark, *copies)
+    copy = store.sources
+    due = [table for table in origins if not (kept and files.is_complete(spark, _preview_path(store, table)))]
+    run_together(spark, *(partial(_write_preview, copy, store, table) for table in due))
+    return copy
 
 
-def copy_sources(delivery: SourceTables, store: StudyStore) -> None:
-    """Store the eight source tables unchanged, each with a CSV preview of its smallest keys."""
-    run_together(store.spark, *(partial(_load_table, delivery, store, table) for table in SOURCE_SCHEMAS))
-
-
-def _load_table(delivery: SourceTables, store: StudyStore, table: str) -> None:
-    delivery[table].write.parquet(store.sources.path(table), mode="overwrite")
-    preview = store.sources[table].orderBy(key_column(table)).limit(PREVIEW_ROWS)
-    write_csv(preview, _preview_path(store, table))
+def _write_preview(copy: SourceTables, store: StudyStore, table: str) -> None:
+    write_csv(copy[table].orderBy(key_column(table)).limit(PREVIEW_ROWS), _preview_path(store, table))
 
 
 def _preview_path(store: StudyStore, table: str) -> str:
@@ -48,10 +57,10 @@ def read_preview(store: StudyStore, table: str) -> DataFrame:
 
 def describe_load(store: StudyStore) -> DataFrame:
     """Rows, distinct keys, null cells and preview rows of each table, counted from the stored copy."""
-    rows, previews = [], []
+    rows, previews, copy = [], [], store.sources
     for table, schema in SOURCE_SCHEMAS.items():
         nulls = " + ".join(f"int({name} IS NULL)" for name in schema.names)
-        stored = store.sources[table].selectExpr(f"string({key_column(table)}) AS key", f"{nulls} AS nulls")
+        stored = copy[table].selectExpr(f"string({key_column(table)}) AS key", f"{nulls} AS nulls")
         rows.append(labelled(stored, table_name=table))
         preview_size = read_preview(store, table).selectExpr("count(*) AS n_preview_rows")
         previews.append(labelled(preview_size, table_name=table))

@@ -132,6 +132,18 @@ RESULT_SCHEMAS = {
         n_impossible_after=LONG,
         decision=TEXT,
     ),
+    "released_estimates": _columns(
+        data_version=TEXT,
+        estimate=TEXT,
+        n_cohort=LONG,
+        n_flagged=LONG,
+        n_events=LONG,
+        hr=DOUBLE,
+        hr_lci=DOUBLE,
+        hr_uci=DOUBLE,
+        ve_pct=DOUBLE,
+        decision=TEXT,
+    ),
     "study_invariants": _columns(check_name=TEXT, n_checked=LONG, n_violations=LONG),
     "dashboard_tables": _columns(panel=TEXT, label=TEXT, item=TEXT, shown=TEXT),
 }

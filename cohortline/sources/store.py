@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from cohortline.sources.scratch import new_folder
 from cohortline.sources.tables import SourceTables
 from cohortline.sources.versioned import VersionedTable
 
+_LOAD_RECORD = "load.json"
+_REPORTS = ("qc_report",)
+
 
 class StudyStore:
     """Parquet tables under `tables/`, CSV results under `results/`, loaded sources under `sources/`.
@@ -33,13 +38,38 @@ class StudyStore:
         """A path inside the study folder."""
         return files.join(self.folder, *names)
 
+    def has_sources(self) -> bool:
+        """Whether a load has been finished, and its tables are still whole."""
+        folder, record = self._loads()[-1]
+        copy = SourceTables(self.spark, folder)
+        return bool(record) and all(files.is_complete(self.spark, copy.path(table)) for table in record["origins"])
+
     @property
     def sources(self) -> SourceTables:
-        """The copy of the source tables that the load stage made."""
-        return SourceTables(self.spark, self.path("sources"))
+        """The copy of the source tables that the last finished load made."""
+        folder, record = self._loads()[-1]
+        if not record:
+            raise MissingOutputError(f"no source tables have been loaded into {self.folder}")
+        return SourceTables(self.spark, folder, origins=record["origins"])
+
+    @contextmanager
+    def replacing_sources(self, origins: Mapping[str, str]) -> Iterator[SourceTables]:
+        """The spare folder for sources. If the block ends without an error, it becomes the current one."""
+        (spare, _), (_, current) = self._loads()
+        yield SourceTables(self.spark, spare)
+        record = {"number": current.get("number", 0) + 1, "origins": dict(origins)}
+        files.write_record(self.spark, files.join(spare, _LOAD_RECORD), record)
+
+    def _loads(self) -> list[tuple[str, dict]]:
+        """The two folders that loads take turns in, with their records, the current one last."""
+        folders = (self.path("sources", name) for name in ("a", "b"))
+        loads = ((folder, files.read_record(self.spark, files.join(folder, _LOAD_RECORD))) for folder in folders)
+        return sorted(loads, key=lambda load: load[1].get("number", 0))
 
     def location(self, name: str) -> str:
-        """Where an output lies. Those with a declared result schema are CSV, all others Parquet."""
+        """Where an output lies. Those with a declared result schema are CSV, reports Markdown, others Parquet."""
+        if name in _REPORTS:
+            return self.path("results", f"{name}.md")
         return self.path("results", f"{name}.csv") if name in RESULT_SCHEMAS else self.path("tables", name)
 
     def has(self, name: str) -> bool:
@@ -50,6 +80,8 @@ class StudyStore:
         """Store `rows` in place of an earlier output of that name, and return them as stored."""
         if name in RESULT_SCHEMAS:
             write_csv(rows.selectExpr(*RESULT_SCHEMAS[name].names), self.location(name))
+        elif name in _REPORTS:
+            rows.write.mode("overwrite").text(self.location(name))
         else:
             rows.write.parquet(self.location(name), mode="overwrite", partitionBy=partition_by)
             self._written_schemas[name] = rows.schema
@@ -70,6 +102,8 @@ class StudyStore:
             raise MissingOutputError(f"{name} has not been written completely in {self.folder}")
         if name in RESULT_SCHEMAS:
             return read_csv(self.spark, self.location(name), RESULT_SCHEMAS[name])
+        if name in _REPORTS:
+            return self.spark.read.text(self.location(name))
         return self.spark.read.load(self.location(name), "parquet", self._written_schemas.get(name))
 
     def versioned(self, name: str) -> VersionedTable:

@@ -14,6 +14,7 @@ from cohortline.errors import SchemaMismatchError
 from cohortline.functions.reshape import stack
 from cohortline.session import run_together
 from cohortline.sources import files
+from cohortline.sources.schema_check import column_problems, folder_problems
 from cohortline.sources.schemas import ARRIVAL_COLUMN, INPUT_SCHEMAS, SERVICE_DATES, SOURCE_SCHEMAS, key_column
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -23,12 +24,14 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 class SourceTables:
     """A folder that holds each input table as `NAME.parquet`, a file or a folder of files.
 
-    `sources["enrollment"]` is that table as a DataFrame.
+    `sources["enrollment"]` is that table as a DataFrame. `origins` gives the fingerprints of tables that were
+    copied or derived from others, so that the copy and its original count as the same data.
     """
 
     spark: SparkSession
     folder: str
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
+    origins: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where `table` lies."""
@@ -61,14 +64,22 @@ class SourceTables:
 
     def fingerprint(self, table: str) -> str:
         """Text that stays the same while the table's files do. A swapped table never has the same twice."""
+        if table in self.origins:
+            return self.origins[table]
         return uuid.uuid4().hex if table in self.replacements else files.fingerprint(self.spark, self.path(table))
 
     def replacing(self, **tables: DataFrame) -> SourceTables:
         """The same sources with some tables swapped, for instance for their corrected versions."""
-        return replace(self, replacements={**self.replacements, **tables})
+        origins = {table: origin for table, origin in self.origins.items() if table not in tables}
+        return replace(self, replacements={**self.replacements, **tables}, origins=origins)
+
+    def deriving(self, table: str, rows: DataFrame, *inputs: str) -> SourceTables:
+        """Swap a table for `rows` that follow from it and from other `inputs`, given by their fingerprints."""
+        origin = " + ".join([self.fingerprint(table), *inputs])
+        return replace(self.replacing(**{table: rows}), origins={**self.origins, table: origin})
 
     def require_declared_schemas(self, tables: Iterable[str] = SOURCE_SCHEMAS) -> None:
-        """Raise an error that names every missing or wrongly typed column. Extra columns are allowed.
+        """Raise an error that names the columns that any file lacks or types wrongly. Extra ones are allowed.
 
         Reading under a declared schema would turn a missing column into nulls without a word.
         """
@@ -78,16 +89,13 @@ class SourceTables:
             raise SchemaMismatchError("; ".join(problems))
 
     def _schema_problems(self, table: str) -> list[str]:
+        path, declared = self.path(table), INPUT_SCHEMAS[table]
         if table in self.replacements:
-            delivered = self.replacements[table]
-        elif files.exists(self.spark, self.path(table)):
-            delivered = self.spark.read.parquet(self.path(table))
+            problems = column_problems(self.replacements[table], declared)
+        elif files.is_file(self.spark, path):
+            problems = column_problems(self.spark.read.parquet(path), declared)
+        elif files.exists(self.spark, path):
+            problems = folder_problems(self.spark, path, declared)
         else:
             return [f"{table} is missing from {self.folder}"]
-        found = dict(delivered.dtypes)
-        declared = {column.name: column.dataType.simpleString() for column in INPUT_SCHEMAS[table]}
-        return [
-            f"{table}.{name} should be {expected} but is {found.get(name, 'missing')}"
-            for name, expected in declared.items()
-            if found.get(name) != expected
-        ]
+        return [f"{table}.{problem}" for problem in problems]

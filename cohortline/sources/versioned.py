@@ -10,6 +10,7 @@ from cohortline.errors import MissingOutputError
 from cohortline.sources import files
 
 _PREFIX = "version-"
+_RECORD = "version.json"
 
 
 @dataclass(frozen=True)
@@ -25,24 +26,34 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any version was committed."""
-        return self._current() is not None
+        return self.current() is not None
+
+    def current(self) -> str | None:
+        """The folder of the newest committed version."""
+        newest_first = map(self._path, sorted(self._numbers(), reverse=True))
+        return next((path for path in newest_first if self._record(path)), None)
+
+    def basis(self) -> str | None:
+        """What the newest version was built from."""
+        return self._record(self.current())["basis"] if self.exists() else None
 
     def read(self) -> DataFrame:
         """The newest committed version."""
-        path = self._current()
+        path = self.current()
         if path is None:
             raise MissingOutputError(f"no version has been committed in {self.folder}")
-        return self.spark.read.parquet(path)
-
-    def read_or_start(self, first_version: DataFrame) -> DataFrame:
-        """The newest committed version; a new table starts as `first_version`."""
-        return self.read() if self.exists() else self.commit(first_version)
+        return self.spark.read.schema(self._record(path)["schema"]).parquet(files.join(path, "rows"))
 
-    def commit(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's content and return them as stored."""
+    def commit(self, rows: DataFrame, basis: str | None = None, **options: str) -> DataFrame:
+        """Make `rows` the table's content and return them as stored. `options` go to the Parquet writer."""
         path = self._path(max(self._numbers(), default=0) + 1)
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.options(**options).parquet(files.join(path, "rows"))
+        record = {"basis": basis, "schema": rows.schema.toNullable().toDDL()}
+        files.write_record(self.spark, files.join(path, _RECORD), record)
+        return self.read()
+
+    def _record(self, path: str) -> dict:
+        return files.read_record(self.spark, files.join(path, _RECORD))
 
     def _numbers(self) -> list[int]:
         names = files.names_in(self.spark, self.folder)
@@ -50,7 +61,3 @@ class VersionedTable:
 
     def _path(self, number: int) -> str:
         return files.join(self.folder, f"{_PREFIX}{number:06d}")
-
-    def _current(self) -> str | None:
-        newest_first = map(self._path, sorted(self._numbers(), reverse=True))
-        return next((path for path in newest_first if files.is_complete(self.spark, path)), None)

@@ -49,6 +49,15 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def write_parts(folder: Path, *parts: pa.Table) -> None:
+    """Make a table, such as one of `write_tables`, a folder of uncompressed files."""
+    if folder.is_file():
+        folder.unlink()
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, part in enumerate(parts):
+        pq.write_table(part, folder / f"part {number}.parquet", compression="none")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in settings}

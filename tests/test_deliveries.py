@@ -1,14 +1,19 @@
 """Taking in deliveries: parsing, merging, quarantining and refreshing."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
+from cohortline import Study, StudyConfig
 from cohortline.queries import deliveries
 from cohortline.queries.data_quality import contract_quarantine
+from cohortline.queries.study import ve_estimates
 from cohortline.sources.claim_extract import parse_claim_lines
 from cohortline.sources.rules import FEEDS
-from cohortline.sources.schemas import content_columns, key_column
-from tests.support import assert_same_rows, by_key, day, expected, rows_of, write_tables
+from cohortline.sources.schemas import DELIVERY_SCHEMAS, content_columns, key_column
+from tests import brute_force
+from tests.support import arrow_table, assert_same_rows, by_key, day, expected, rows_of, write_tables
 
 # Deliberately corrupted lines, made up for the test.
 LINES = {
@@ -85,7 +90,65 @@ def test_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, stor
         values = {name: after.get(member, {}).get(name) for name in change}
         assert change == {**values, "member_id": member, "change_kind": kind}
     assert deliveries.analysis_set_refresh(spark, data_dir, store.folder).isEmpty()
-    assert_same_rows(store.versioned("analysis_set").read(), rebuilt)
+    assert_same_rows(store.read("analysis_set"), rebuilt)
+
+
+@pytest.fixture(scope="module")
+def corrected_dir(awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables as plain SQL says that both deliveries leave them."""
+    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("corrected"), dirs_exist_ok=True)
+    for name, merge in [("medical_claims", "claims_upsert"), ("vaccine_registry", "registry_corrections_merge")]:
+        pq.write_table(arrow_table(name, expected(awkward_dir, merge).to_pylist()), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_a_refresh_with_a_new_lag_equals_a_rebuild_and_feeds_the_analysis(spark, awkward_dir, corrected_dir, store):
+    later = StudyConfig(onset_lag_days=28)
+    for config in (StudyConfig(), later):
+        deliveries.analysis_set_refresh(spark, awkward_dir, store.folder, config)
+    crude = by_key(ve_estimates(spark, awkward_dir, store.folder, later), "model")["crude"]
+    rebuilt = Study.over(spark, corrected_dir, later)
+    assert_same_rows(store.read("analysis_set"), rebuilt.analysis_set())
+    intervals = rebuilt.intervals().toArrow().to_pandas()
+    assert crude["hr"] == pytest.approx(brute_force.cox(intervals, [intervals.exposed]).hazard_ratio()["hr"])
+
+
+def test_corrections_reach_every_stage_and_both_versions_are_kept(spark, awkward_dir, corrected_dir, store, tmp_path):
+    result = deliveries.study_after_corrections(spark, awkward_dir, store.folder).toArrow()
+    rows, products = by_key(result, "data_version", "estimate"), ["HPV2", "HPV4", "HPV9"]
+    assert len(rows) == 10
+    for version, folder in [("before", awkward_dir), ("after", corrected_dir)]:
+        time = expected(folder, "scenario_intervals").to_pandas().query("scenario == 'as_recorded'")
+        known = brute_force.in_known_regions(time[time["product"] != "unknown"])
+        indicators = [known["product"] == product for product in products]
+        by_product = brute_force.cox(known, [*indicators, *brute_force.confounders(known)])
+        wanted = {
+            "crude": brute_force.cox(time, [time.exposed]).hazard_ratio(),
+            "adjusted": brute_force.adjusted_cox(time).hazard_ratio(),
+            **{product: by_product.hazard_ratio(term) for term, product in enumerate(products)},
+        }
+        sizes = [expected(folder, name).num_rows for name in ("cohort_build", "qc_flagged_records")]
+        for estimate, ratios in wanted.items():
+            row = rows[version, estimate]
+            assert {name: row[name] for name in ratios} == pytest.approx(ratios)
+            assert [row["n_cohort"], row["n_flagged"]] == sizes
+            assert row["decision"] == ("hold" if estimate in products else "release")
+
+    for name in DELIVERY_SCHEMAS:
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    assert_same_rows(deliveries.study_after_corrections(spark, str(tmp_path), store.folder), result)
+    stated = {"cohort": "cohort_build", "analysis_set": "outcome_analysis_set", "qc_summary": "registry_qc_report"}
+    for output, name in stated.items():
+        assert_same_rows(store.read(output), expected(corrected_dir, name))
+    shown = by_key(store.read("dashboard_tables"), "panel", "label", "item")["effectiveness", "crude", "hr"]["shown"]
+    assert shown == f"{rows['after', 'crude']['hr']:.2f}"
+    assert store.read("delivered_claims_quarantine").count() and store.read("registry_corrections_quarantine").count()
+
+
+@pytest.mark.parametrize("merge", [deliveries.claims_upsert, deliveries.registry_corrections_merge])
+def test_a_merge_starts_anew_when_its_source_table_is_another(spark, empty_dir, awkward_dir, store, merge):
+    assert merge(spark, empty_dir, store.folder).isEmpty()
+    assert_same_rows(merge(spark, awkward_dir, store.folder), expected(awkward_dir, merge.__name__))
 
 
 def test_a_later_delivery_can_take_back_what_an_earlier_one_gave(spark, tmp_path, store):
@@ -98,16 +161,17 @@ def test_a_later_delivery_can_take_back_what_an_earlier_one_gave(spark, tmp_path
     lines = [{"raw_line": f"claim,{member},2012-01-01,D06.9,,,"} for member in ("A", "someone else")]
     dose = {"registry_id": "dose", "change_type": "upsert", "dose_date": day("2010-06-01")}
     corrections = [{**dose, "member_id": member} for member in ("B", "someone else")]
+    folder = write_tables(tmp_path / "data", **tables)
 
     def refresh(n: int) -> list[tuple]:
-        folder = write_tables(
-            tmp_path / str(n), **tables, claim_extract_lines=lines[:n], registry_corrections=corrections[:n]
-        )
+        for name, delivered in [("claim_extract_lines", lines), ("registry_corrections", corrections)]:
+            pq.write_table(arrow_table(name, delivered[:n]), f"{folder}/{name}.parquet")
         changes = deliveries.analysis_set_refresh(spark, folder, store.folder)
         return rows_of(changes, "member_id", "event", "exposure_status")
 
-    assert refresh(1) == [("A", 1, "unvaccinated"), ("B", 0, "vaccinated")]
-    assert refresh(2) == [("A", 0, "unvaccinated"), ("B", 0, "unvaccinated")]
+    for superseded_or_withdrawn in (2, 0):
+        assert refresh(1) == [("A", 1, "unvaccinated"), ("B", 0, "vaccinated")]
+        assert refresh(superseded_or_withdrawn) == [("A", 0, "unvaccinated"), ("B", 0, "unvaccinated")]
 
 
 @pytest.mark.usefixtures("as_at_scale")

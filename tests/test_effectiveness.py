@@ -1,16 +1,21 @@
 """The model queries against brute-force fits of the rows that plain SQL derives."""
 
 import math
+import warnings
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from cohortline.errors import ConvergenceWarning
 from cohortline.models.bootstrap import resample_courses
 from cohortline.queries import effectiveness as queries
+from cohortline.queries.plain_sql import plain_sql
 from cohortline.queries.study import ve_estimates
+from cohortline.sources.schemas import INPUT_SCHEMAS, SERVICE_DATES
 from tests import brute_force
-from tests.support import by_key, expected
+from tests.support import by_key, day, expected, run_sql, write_tables
 
 ADJUSTED = "adjusted (age, region, screening)"
 COX_TERMS = ["exposed", "age_at_index", "region_northeast", "region_south", "region_west", "baseline_screen_n"]
@@ -93,6 +98,62 @@ def test_recovery_check_tells_a_held_target_from_a_missed_one(spark, awkward_dir
         assert (row.target_hr, row.z_score, row.recovered) == (target, close(z_score), recovered)
 
 
+def test_a_first_event_after_five_thousand_screens_leaves_the_estimate_finite(spark, sample_dir, tmp_path):
+    member = {"member_id": "heavily screened"}
+    added = {
+        "member_demographics": [{**member, "birth_year": 1980, "sex": "F", "region": "West"}],
+        "enrollment": [{**member, "enroll_start": day("2010-01-01"), "enroll_end": day("2015-01-01")}],
+        "medical_claims": [
+            *5000 * [{**member, "claim_date": day("2010-06-01"), "proc_code": "88175"}],
+            {**member, "claim_date": day("2011-01-02"), "dx_code": "D06.9"},
+        ],
+    }
+    rivals = frame(sample_dir, "outcome_analysis_set").query("time_days == 1").member_id.tolist()
+    for name in INPUT_SCHEMAS:
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        added[name] = [*added.get(name, []), *(row for row in rows if row.get("member_id") not in rivals)]
+    folder = write_tables(tmp_path, **added)
+    estimate = brute_force.adjusted_cox(frame(folder, "person_time_intervals"))
+    result = by_key(queries.cox_adjusted_model(spark, folder), "term")
+    assert 5000 * estimate.beta[-1] > 710
+    assert [result[term]["beta"] for term in COX_TERMS] == close(estimate.beta)
+
+
+def test_adjustment_for_comorbidity_proxies(spark, awkward_dir):
+    rows = frame(awkward_dir, "person_time_intervals").merge(frame(awkward_dir, "baseline_covariates"))
+    rows = brute_force.in_known_regions(rows)
+    estimate = brute_force.cox(rows, [rows.exposed, *brute_force.confounders(rows), rows.n_diagnoses, rows.n_drugs])
+    without = [*map(close, np.exp(brute_force.adjusted_cox(rows).beta)), None, None]
+    result = by_key(queries.ve_comorbidity_adjusted(spark, awkward_dir), "term")
+    assert len(result) == 8
+    for place, term in enumerate([*COX_TERMS, "n_diagnoses", "n_drugs"]):
+        row = result[term]
+        assert term == "exposed" or row.pop("ve_pct") is None
+        assert_hazard_ratio(row, estimate, place)
+        assert (row["n_events"], row["hr_without_proxies"]) == (rows.event.sum(), without[place])
+
+
+def test_each_data_cut_equals_the_study_rerun_on_the_rows_received_by_then(spark, data_dir):
+    with warnings.catch_warnings(action="ignore", category=ConvergenceWarning):
+        result = by_key(queries.study_data_cuts(spark, data_dir), "cut_date")
+    assert sorted(result) == [day(f"{year}-12-31") for year in range(2006, 2025)]
+    for year in (2006, 2010, 2016, 2023, 2024):
+        cut = day(f"{year}-12-31")
+        by_then = [("received_date", "<=", cut)]
+        arrived = {name: pq.read_table(f"{data_dir}/{name}.parquet", filters=by_then) for name in SERVICE_DATES}
+        cohort, intervals = (
+            run_sql(data_dir, plain_sql(name).replace("2023-12-31", f"{min(year, 2023)}-12-31"), **arrived).to_pandas()
+            for name in ("cohort_build", "person_time_intervals")
+        )
+        groups = [intervals[intervals.exposed == exposed] for exposed in (1, 0)]
+        totals = [*(rows.event.sum() for rows in groups), *((rows.stop_day - rows.start_day).sum() for rows in groups)]
+        assert list(result[cut].values())[1:6] == [len(cohort), *totals]
+        if not all(totals):
+            assert result[cut]["hr"] is None
+        elif year > 2010:
+            assert_hazard_ratio(result[cut], brute_force.adjusted_cox(intervals))
+
+
 def test_estimates_without_flagged_records(spark, awkward_dir):
     intervals = frame(awkward_dir, "scenario_intervals")
     result = by_key(queries.ve_excluding_flagged(spark, awkward_dir), "scenario", "model")

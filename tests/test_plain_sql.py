@@ -14,6 +14,8 @@ STATED_IN_SQL = [name for name in QUERIES if name in sql_names()]
 WITH_FIXED_ROWS = [
     "cohort_parameter_sweep",
     "covariate_balance",
+    "data_contract_report",
+    "exposure_error_rates",
     "onset_lag_sweep",
     "qc_refresh_history",
     "registry_qc_report",
@@ -24,8 +26,10 @@ WITH_SALTED_JOINS = [
     "baseline_covariates",
     "claims_outside_coverage",
     "claims_upsert",
+    "confounder_code_screen",
     "contract_quarantine",
     "duplicate_keys",
+    "exposure_index",
     "feed_release_gate",
     "mortality_consistency",
     "outcome_wide_rates",

@@ -7,14 +7,17 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortline import StudyConfig, StudyRun, StudyStore
 from cohortline.cli import main
 from cohortline.errors import InvariantError, MissingOutputError
-from cohortline.plans.steps import STAGES, STEPS, WAVES, WRITERS, dashboard
+from cohortline.plans import steps
+from cohortline.plans.steps import STAGES, STEPS, WRITERS, dashboard
+from cohortline.queries import study as queries
 from cohortline.sources.scratch import materialize
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, by_key, expected, rows_of, write_tables
+from tests.support import arrow_table, assert_same_rows, by_key, day, expected, rows_of, write_parts, write_tables
 
 FIRST_STAGES = ["cohort", "exposure", "outcome"]
 
@@ -32,6 +35,22 @@ def run(spark, awkward_dir, finished, tmp_path) -> StudyRun:
     return StudyRun.over(spark, awkward_dir, shutil.copytree(finished, tmp_path / "study"))
 
 
+def report_text(store: StudyStore) -> str:
+    return "".join(part.read_text("utf-8") for part in sorted(Path(store.location("qc_report")).glob("part-*")))
+
+
+def progress(store: StudyStore) -> dict[str, str]:
+    return {record.stem: record.read_text() for record in Path(store.path("progress")).glob("*.json")}
+
+
+def recomputed(store: StudyStore, earlier: dict[str, str]) -> set[str]:
+    return {step for step, record in progress(store).items() if record != earlier.get(step)}
+
+
+def damage(store: StudyStore, name: str, column: str, value: int) -> None:
+    store.write(name, materialize(store.read(name).withColumn(column, F.lit(value)), "damaged"))
+
+
 def test_a_finished_study_has_nothing_to_resume(run):
     assert run.run(resume=True) == []
 
@@ -43,10 +62,9 @@ def test_a_second_run_replaces_every_output_by_the_same_rows(run):
         assert_same_rows(run.store.read(output), rows)
 
 
-def test_every_step_runs_in_a_wave_after_those_it_reads():
-    wave_of = {name: number for number, wave in enumerate(WAVES) for name in wave}
-    assert list(wave_of) == [step.name for step in STEPS]
-    assert all(wave_of[earlier] < wave_of[step.name] for step in STEPS for earlier in step.after)
+def test_every_step_runs_after_those_it_reads():
+    names = [step.name for step in STEPS]
+    assert all(names.index(earlier) < names.index(step.name) for step in STEPS for earlier in step.after)
 
 
 def test_a_half_written_output_is_not_taken_as_finished(run, awkward_dir):
@@ -87,12 +105,11 @@ def test_a_funnel_that_misses_the_cohort_is_not_written_and_stops_the_run(run):
     assert not run.store.has("attrition") and not run.store.has("exposure")
 
 
-def test_violations_in_the_stored_tables_are_named(run):
-    for name, change in [("cohort", "17 AS age_at_index"), ("analysis_set", "0 AS time_days")]:
-        damaged = run.store.read(name).selectExpr(f"* EXCEPT ({change.split()[-1]})", change)
-        run.store.write(name, materialize(damaged, "damaged"))
+def test_violations_in_the_stored_tables_are_named_and_not_repaired(spark, run):
+    damage(run.store, "cohort", "age_at_index", 17)
+    damage(run.store, "analysis_set", "time_days", 0)
     with pytest.raises(InvariantError) as failure:
-        run.run(["verify"])
+        queries.study_invariants(spark, run.study.sources.folder, run.store.folder, StudyConfig(min_age=16))
     named = {finding.split()[0] for finding in str(failure.value).split("; ")}
     assert named == {"cohort_adult", "time_positive", "interval_order"}
 
@@ -118,20 +135,64 @@ def test_dashboard_shows_the_result_files_as_text(run, awkward_dir):
     assert {row[:3]: row[3] for row in rows_of(run.store.read("dashboard_tables"))} == wanted
 
 
-def test_a_missing_result_file_leaves_out_its_panel(spark, run, tmp_path):
+def test_a_missing_result_file_leaves_out_its_panel_and_nothing_is_rebuilt(spark, empty_dir, run, tmp_path):
     Path(run.store.location("ve_estimates"), "_SUCCESS").unlink()
-    assert set(rows_of(dashboard(run.store), "panel")) == {("attrition",), ("outcome",), ("incidence",), ("qc",)}
+    earlier = progress(run.store)
+    panels = queries.dashboard_tables(spark, empty_dir, run.store.folder, StudyConfig(gap_days=1))
+    assert set(rows_of(panels, "panel")) == {("attrition",), ("outcome",), ("incidence",), ("qc",)}
+    assert recomputed(run.store, earlier) == {"dashboard"}
     assert dashboard(StudyStore(spark, tmp_path / "nothing")).isEmpty()
 
 
 def test_quality_report_text(run):
-    text = Path(run.store.path("results", "qc_report.md")).read_text(encoding="utf-8")
+    text = report_text(run.store)
     flagged = by_key(run.store.read("qc_summary"), "section", "item")["totals", "records_flagged"]
     assert "**ANOMALY DETECTED**" in text
     assert f"| {flagged['n']:,} | {flagged['pct']:.2f}% |" in text
     assert "| FJÖRD second line |" in text
 
 
+def test_the_quality_report_lists_every_feed_in_order(spark, tmp_path, store):
+    doses = [{"source": f"feed <{n:03d}|"} for n in [*range(150), 77]]
+    queries.registry_qc_report(spark, write_tables(tmp_path / "data", vaccine_registry=doses), store.folder)
+    rows = [rf"| feed \<{n:03d}\| | {1 + (n == 77)} |" for n in sorted(range(150), key=lambda n: n != 77)]
+    assert "\n".join(["| source | records |", "| --- | --- |", *rows, "", "## What to do"]) in report_text(store)
+
+
+def test_the_whole_study_twice_in_one_folder_and_then_single_stages(spark, awkward_dir, store):
+    first = queries.study_run_all(spark, awkward_dir, store.folder).toArrow()
+    earlier = progress(store)
+    assert_same_rows(queries.study_run_all(spark, awkward_dir, store.folder), first)
+    assert recomputed(store, earlier) == {step.name for step in STEPS}
+    earlier = progress(store)
+    for query in (queries.dashboard_tables, queries.study_invariants, queries.followup_windows):
+        query(spark, awkward_dir, store.folder)
+    assert recomputed(store, earlier) == {"dashboard", "invariants", "followup"}
+
+
+def test_a_failed_guard_or_stage_holds_back_everything_after_it(run, monkeypatch):
+    earlier, later_stages = progress(run.store), ["verify", "analysis", "qc", "dashboard"]
+    monkeypatch.setattr(steps, "split_at_onset", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(OSError, match="disk full"):
+        run.run(later_stages)
+    assert recomputed(run.store, earlier) == {"invariants", "estimates"}
+    earlier = progress(run.store)
+    damage(run.store, "cohort", "age_at_index", 17)
+    with pytest.raises(InvariantError, match="cohort_adult"):
+        run.run(later_stages)
+    assert recomputed(run.store, earlier) == {"invariants"}
+
+
+def test_a_part_file_overwritten_at_the_same_size_is_noticed(spark, tmp_path, store):
+    folder = write_tables(tmp_path, enrollment=[{"enroll_start": day("2010-01-01"), "enroll_end": day("2015-01-01")}])
+    members, sizes = tmp_path / "member_demographics.parquet", set()
+    for sex, n_members in [("F", 1), ("M", 0)]:
+        write_parts(members, arrow_table("member_demographics", [{"member_id": "M1", "birth_year": 1980, "sex": sex}]))
+        sizes.add(next(members.iterdir()).stat().st_size)
+        assert by_key(queries.cohort_attrition(spark, folder, store.folder), "step")[6]["n_remaining"] == n_members
+    assert len(sizes) == 1
+
+
 def test_command_line_runs_a_stage_with_other_settings(awkward_dir, run, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps(StudyConfig().to_dict()))

@@ -12,11 +12,12 @@ from pyspark.errors import SparkRuntimeException
 from cohortline import StudyRun
 from cohortline.errors import SchemaMismatchError, StudyError
 from cohortline.functions.reshape import small_table
+from cohortline.queries.study import source_tables_load
 from cohortline.sources import scratch
 from cohortline.sources.csv_files import read_csv, write_csv
 from cohortline.sources.loading import read_preview
 from cohortline.sources.schemas import SOURCE_SCHEMAS, key_column
-from tests.support import rows_of, write_tables
+from tests.support import arrow_table, day, rows_of, write_parts, write_tables
 
 
 def test_csv_gives_back_every_short_text_of_troublesome_characters(spark, tmp_path):
@@ -48,14 +49,48 @@ def test_a_faulty_delivery_is_refused_with_all_its_faults_before_anything_is_wri
     assert not Path(store.folder).exists()
 
 
+DEATHS = arrow_table("mortality", [{"death_date": day("2020-01-01"), "source": "NDI"}])
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A study folder with deaths from three files. One has an extra column, one a value that looks like a marker."""
+    folder = tmp_path_factory.mktemp("loaded")
+    unusual = arrow_table("mortality", [{"death_date": day("9876-05-04")}])
+    delivery = write_tables(folder / "delivery")
+    write_parts(folder / "delivery" / "mortality.parquet", DEATHS, DEATHS.append_column("extra", [[1]]), unusual)
+    return StudyRun.over(spark, delivery, folder / "study").load().store
+
+
+@pytest.mark.parametrize(
+    ("faulty", "found"),
+    [(DEATHS.drop_columns("death_date"), "missing"), (DEATHS.set_column(1, "death_date", [["x"]]), "string")],
+)
+def test_a_fault_in_any_one_file_is_refused_and_the_earlier_load_stays(spark, tmp_path, loaded, faulty, found):
+    before, folder = rows_of(loaded.sources["mortality"]), write_tables(tmp_path)
+    write_parts(tmp_path / "mortality.parquet", DEATHS, DEATHS, faulty, DEATHS)
+    with pytest.raises(SchemaMismatchError, match=f"mortality.death_date should be date but is {found}"):
+        source_tables_load(spark, folder, loaded.folder)
+    assert len(before) == 3 and rows_of(loaded.sources["mortality"]) == before
+
+
+def test_a_load_that_crashes_midway_replaces_no_table(spark, tmp_path, loaded):
+    folder = write_tables(tmp_path, provider=[{"specialty": "Oncology"}])
+    with open(tmp_path / "provider.parquet", "r+b") as damaged:
+        damaged.write(b"PAR1" + 40 * b"\xff")
+    with pytest.raises(Exception, match="provider.parquet"):
+        source_tables_load(spark, folder, loaded.folder)
+    assert loaded.has_sources() and loaded.sources["mortality"].count() == 3
+
+
 def test_a_failed_commit_leaves_the_old_version(spark, store):
     table = store.versioned("numbers")
-    first = table.read_or_start(spark.range(100))
+    first = table.commit(spark.range(100))
     with pytest.raises(SparkRuntimeException):
         table.commit(first.selectExpr("if(id = 99, raise_error('stopped midway'), -id) AS id"))
     assert rows_of(table.read()) == rows_of(spark.range(100))
     table.commit(table.read().where("id < 3"))
-    assert rows_of(table.read_or_start(first)) == [(0,), (1,), (2,)]
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
 def test_working_copies_go_to_the_folder_that_the_session_names(spark):
