@@ -105,7 +105,8 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
         .select(
             "key",
             F.size(words).cast("long").alias("n_words"),
-            F.col("mark").bitwiseAND(~_POSITION_BITS).alias("seed"),
+            # The row without a mark gets a seed that no fingerprint equals, since nulls would all meet in one task.
+            F.coalesce(F.col("mark").bitwiseAND(~_POSITION_BITS), F.xxhash64("key").bitwiseOR(1)).alias("seed"),
             position.alias("position"),
             context_start.alias("context_start"),
             F.slice(words, context_start + 1, 2 * window).alias("context"),
@@ -115,7 +116,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
     extended = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, F.size("window")))
     return (
         seeds.join(index, (F.col("seed") == F.col("fingerprint")) & (extended == F.col("window")), "left")
-        .withColumns({"start": start, "is_first": F.col("seed").isNull(), "found": F.col("window").isNotNull()})
+        .withColumns({"start": start, "is_first": start.isNull(), "found": F.col("window").isNotNull()})
         .where("is_first OR found")
     )
 
