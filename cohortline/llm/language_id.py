@@ -74,14 +74,13 @@ def train_language_code(docs: DataFrame, max_examples: int = 3000) -> LanguageCo
                 done += len(texts)
 
     supply_library(docs.sparkSession)
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
-    sizes = lookup(labelled.groupBy("lang").count(), "languages")
-    quota = max_examples / max(sizes.count(), 1)
+    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    labelled = labelled.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)) / _LOTS)
+    sizes = lookup(labelled.groupBy("lang").agg(F.approx_count_distinct("lot").alias("n_texts")), "languages")
     examples = (
-        labelled.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)) / _LOTS)
-        .join(sizes, "lang")
-        .select("lang", (F.col("lot") * F.col("count")).alias("lot"), "text")
-        .where(F.when(F.col("lot") < quota, _has_letter(F.col("text"))))
+        labelled.join(sizes, "lang")
+        .select("lang", (F.col("lot") * F.col("n_texts")).alias("lot"), "text")
+        .where(F.col("lot") < max_examples / max(sizes.count(), 1))
         .distinct()
         .mapInArrow(describe, "lang string, lot double, grams array<short>, features array<float>")
         .orderBy("lot", "lang")

@@ -67,6 +67,11 @@ def test_odd_documents(spark, code, small_batches):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_a_language_whose_rows_are_all_copies_is_learned(spark):
+    docs = labelled(spark, *3000 * [("ru", prose(1, 20, "ru"))], ("en", prose(1)))
+    assert train_language_code(docs, max_examples=4).languages == ("en", "ru")
+
+
 def test_one_language_or_none(spark):
     docs = corpus(spark, [(1, "word")])
     only, nothing = train_language_code(labelled(spark, ("de", "wort"))), train_language_code(labelled(spark))
