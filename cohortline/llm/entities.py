@@ -36,7 +36,7 @@ _EMAIL = r"(?<![\p{LC}\d._%+-])[\p{LC}\d._%+-]++@(?:[\p{LC}\d-]++\.){1,8}\p{LC}{
 _NUMBERS = {
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "social_security": r"\d{3}-\d\d-\d{4}",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "phone": r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11}",
 }

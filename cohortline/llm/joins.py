@@ -35,8 +35,11 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(unwanted, document_key(docs) == unwanted["key"], "left_anti")
 
 
-def edit_documents(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Rewrite texts by a table with one row of `edits` per `key`. An `n_chars` column follows the new text."""
+def edit_documents(docs: DataFrame, edits: DataFrame, log_as: str | None = None) -> DataFrame:
+    """Rewrite texts by a table with one row of `edits` per `key`. An `n_chars` column follows the new text.
+
+    With `log_as`, a column of that name lists each row's edits.
+    """
     planned = lookup(edits.select("key", "edits"), "edits")
     edited = planned["edits"].isNotNull()
     rows = docs.join(planned, document_key(docs) == planned["key"], "left")
@@ -44,4 +47,6 @@ def edit_documents(docs: DataFrame, edits: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(edited, length).otherwise(docs["n_chars"]))
+    if log_as:
+        rows = rows.withColumn(log_as, F.coalesce(planned["edits"], F.array()))
     return rows.drop(planned["key"], planned["edits"])

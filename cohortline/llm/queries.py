@@ -63,23 +63,21 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
-
     base = [rule.kind for rule in BASE_RULES]
     found = SecretLedger.open(spark, ledger_dir).scan(read_documents(spark, data_dir))
     return found.select(
         F.col("path").alias("doc_id"),
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in base),
-        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        F.sha2(_listed(of_kinds(*base)), 256).alias("base_sha256"),
+        _listed("findings").alias("spans"),
     )
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with look-alikes in place of its names, addresses and numbers."""
+    """Each document with look-alikes in place of its names, addresses and numbers, and where those stood."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
-    return pseudonymise(read_documents(spark, data_dir).select("doc_id", "text"), key.encode() if key else None)
+    docs = pseudonymise(read_documents(spark, data_dir), key.encode() if key else None, log_as="replaced")
+    return docs.select("doc_id", "text", _count("replaced").alias("n_replaced"), _listed("replaced").alias("spans"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +107,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good prose, by trees that learned from the labels of four in five."""
-    docs = read_documents(spark, data_dir)
-    scored = score_quality(docs, quality_model(docs, data_dir))
+    scored = score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir))
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
@@ -120,9 +117,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> Forest:
-    """The classifier that the folder's labels give for `docs`, with one id in five held out."""
-    return train_quality_model(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(0, 5)))
+def quality_model(spark: SparkSession, data_dir: str) -> Forest:
+    """The classifier that the folder's labelled documents give, with one id in five held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return train_quality_model(read_documents(spark, data_dir), labels)
 
 
 def with_token_digests(encoded: DataFrame) -> DataFrame:
@@ -143,3 +141,7 @@ def plain_sql(name: str) -> str:
 
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
+
+
+def _listed(spans: Column | str) -> Column:
+    return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")

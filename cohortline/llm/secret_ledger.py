@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortline.llm.joins import document_key, edit_documents, lookup
 from cohortline.llm.spans import find_matches
 from cohortline.sources import files
-from cohortline.sources.scratch import materialize, new_folder
+from cohortline.sources.scratch import materialize, temporary_path
 
 REDACTION = "[REDACTED]"
 
@@ -90,8 +90,8 @@ class SecretLedger:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str | None = None) -> SecretLedger:
-        """The ledger in `folder`, or a new one in the shared folder."""
-        return cls(spark, folder or new_folder(spark, "secret-ledger"))
+        """The ledger in `folder`, or a new one that lasts as long as the application."""
+        return cls(spark, folder or temporary_path(spark, "secret-ledger"))
 
     def entries(self) -> DataFrame:
         """One row per blob and run: `blob_id`, the versions of the `rules` that ran, and their `findings`."""

@@ -41,17 +41,20 @@ _ALPHABETS = (
 _GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ский|ская|ος|ου|ης|ας|ová|[oe]va?|sk[ia])$"
 
 
-def pseudonymise(docs: DataFrame, key: bytes | None = None, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
+def pseudonymise(
+    docs: DataFrame, key: bytes | None = None, given_names: GivenNames = GIVEN_NAMES, log_as: str | None = None
+) -> DataFrame:
     """All rows of `docs`, with each mention of personal data replaced. Other texts, null ones too, stay as they are.
 
     A replacement has the kind, script, capitals and punctuation of its mention, and a name keeps its gender.
-    See `find_entities` for what is found, and `assign_surrogates` for the `key`.
+    See `find_entities` for what is found, and `assign_surrogates` for the `key`. With `log_as`, a column of that
+    name lists each mention's `start` and `end` in the old text, its `replacement` and its `kind`.
     """
     mentions = materialize(find_entities(docs, given_names), "mentions")
     surrogates = lookup(assign_surrogates(mentions, key, given_names), "surrogates")
-    edit = F.struct("start", "end", _written_like(F.col("value"), F.col("surrogate")).alias("replacement"))
+    edit = F.struct("start", "end", _written_like(F.col("value"), F.col("surrogate")).alias("replacement"), "kind")
     edits = mentions.join(surrogates, ["kind", "entity"]).select("key", edit.alias("edit"))
-    return edit_documents(docs, edits.groupBy("key").agg(F.sort_array(F.collect_set("edit")).alias("edits")))
+    return edit_documents(docs, edits.groupBy("key").agg(F.sort_array(F.collect_set("edit")).alias("edits")), log_as)
 
 
 def assign_surrogates(

@@ -13,7 +13,7 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
 CLASHING = """key edits words marks mark seed window start end kind entity value path blob_id rules findings lot count
-    score predicted found row word fingerprint first root label statistics token_ids decoded n_hit host verdict""".split()
+    score predicted found row word fingerprint first root label statistics token_ids decoded n_hit host""".split()
 
 SYLLABLES = {
     "en": "th er ing an wh sh ly ed ou the".split(),

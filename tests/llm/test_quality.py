@@ -49,7 +49,8 @@ def test_the_forest_learns_an_interaction_and_its_arrays_equal_a_plain_descent()
     def leaf(tree, row, node=0):
         if node >= 7:
             return forest.leaves[tree, node - 7]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
     margins = np.array([forest.prior + sum(leaf(tree, row) for tree in range(30)) for row in rows[:50]])
     assert forest.probabilities(rows[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))

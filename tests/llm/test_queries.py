@@ -64,7 +64,9 @@ def test_secret_findings(per_document, docs):
 
 def test_pseudonymised_documents(per_document, docs):
     personal = r"\w\S*@\w[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+"
-    pairs = list(zip(docs.text, per_document(queries.pseudonymised_documents).text))
+    result = per_document(queries.pseudonymised_documents)
+    pairs = list(zip(docs.text, result.text))
+    assert list(result.n_replaced > 0) == list(result.spans != "") == [old != new for old, new in pairs]
     survives = [mention in new for old, new in pairs for mention in re.findall(personal, old)]
     assert survives and not any(survives)
     assert all(old == new for old, new in pairs if not re.search(rf"{personal}|\d{{13}}", old))

@@ -47,7 +47,8 @@ def test_random_and_odd_texts(spark, ledger, either_join):
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     def scan(book, versions):
-        return spans_of(book.scan(spark.createDataFrame(versions, ["file", "commit", "text"]), F.struct("file", "commit")))
+        table = spark.createDataFrame(versions, ["file", "commit", "text"])
+        return spans_of(book.scan(table, F.struct("file", "commit")))
 
     ledger = replace(ledger, rules=BASE_RULES)
     history = [("a", 1, HEX), ("b", 1, HEX), ("a", 2, "cleaned 1234")]

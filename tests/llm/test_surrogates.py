@@ -49,7 +49,8 @@ def test_what_is_an_entity_and_what_is_not(spark):
 
 def test_formats_and_coreference_survive(spark):
     texts = ["+1 (790) 555-2115", "790.555.2115", "4111-1111-1111-1111", "4111111111111111", "378282246310005"]
-    texts += ["Jo.Doe7@corp.example.org", "JO.DOE7@CORP.EXAMPLE.ORG", "al@corp.example.org", "10.0.255.7", "078-05-1120"]
+    texts += ["Jo.Doe7@corp.example.org", "JO.DOE7@CORP.EXAMPLE.ORG", "al@corp.example.org"]
+    texts += ["10.0.255.7", "078-05-1120"]
     new = rewritten(spark, *texts)
     phone, dotted, spaced, card, short_card, email, shouted, colleague, address, _ = new
     assert not set(new) & set(texts) and list(map(shape_of, new)) == list(map(shape_of, texts))
