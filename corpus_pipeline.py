@@ -20,8 +20,8 @@ from cohortline.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any labelled document, all stay."""
-    return drop_low_quality(docs, quality_model(docs, sf_dir))
+    """Drop what a classifier of the folder's labelled documents rejects. If none is labelled, all stay."""
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
