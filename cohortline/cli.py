@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from cohortline.config import StudyConfig
 from cohortline.errors import StudyError
+from cohortline.plans.deliveries import with_deliveries
 from cohortline.plans.runner import StudyRun
 from cohortline.plans.steps import STAGES
 from cohortline.queries import catalog
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
     run.add_argument("--resume", action="store_true", help="keep what is finished and still up to date")
     run.add_argument("--no-load", action="store_true", help="read the input tables where they are")
+    run.add_argument("--with-deliveries", action="store_true", help="merge in the later deliveries first")
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--study", help="folder for what the query stores")
@@ -57,8 +59,11 @@ def _settings(arguments: argparse.Namespace) -> StudyConfig:
 
 def _run_stages(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
     run = StudyRun.over(spark, arguments.data, arguments.study, config)
+    delivered = run.study.sources
     if not arguments.no_load:
         run = run.load(resume=arguments.resume or bool(arguments.stage))
+    if arguments.with_deliveries:
+        run = with_deliveries(run, delivered)
     computed = run.run(arguments.stage or STAGES, arguments.resume)
     print(f"computed: {', '.join(computed) or 'nothing'}")
 

@@ -95,9 +95,13 @@ class StudyRun:
     def amend(self, output: str, work: Callable[[], None]) -> None:
         """Let `work` change a finished output. Its step stays up to date, and the steps after it no longer are."""
         name = WRITERS[output].name
-        self.compute(name, self._record(name)["basis"], work, reusable=False)
+        self.compute(name, self._record(name)["basis"], work, reusable=False, amended=True)
 
-    def compute(self, name: str, basis: dict[str, Any], work: Callable[[], None], reusable: bool) -> bool:
+    def is_amended(self) -> bool:
+        """Whether any output holds more than the source tables and settings give."""
+        return any(self._record(step.name).get("amended") for step in STEPS)
+
+    def compute(self, name: str, basis: dict[str, Any], work: Callable[[], None], reusable: bool, **notes: Any) -> bool:
         """Do `work` and record its `basis`, unless it is `reusable` and was finished on that basis before."""
         if reusable and self._record(name).get("basis") == json.loads(json.dumps(basis)):
             _log.info("%s is up to date", name)
@@ -106,7 +110,7 @@ class StudyRun:
         write_record = partial(files.write_record, self.store.spark, self._record_path(name))
         write_record({"state": "started"})
         work()
-        write_record({"state": "finished", "result_id": uuid.uuid4().hex, "basis": basis})
+        write_record({"state": "finished", "result_id": uuid.uuid4().hex, "basis": basis, **notes})
         return True
 
     def describe(self, outputs: Iterable[str]) -> DataFrame:

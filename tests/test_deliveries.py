@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortline import Study, StudyConfig
+from cohortline.cli import main
 from cohortline.queries import deliveries
 from cohortline.queries.data_quality import contract_quarantine
 from cohortline.queries.study import ve_estimates
@@ -114,6 +115,7 @@ def test_a_refresh_with_a_new_lag_equals_a_rebuild_and_feeds_the_analysis(spark,
 
 
 def test_corrections_reach_every_stage_and_both_versions_are_kept(spark, awkward_dir, corrected_dir, store, tmp_path):
+    deliveries.analysis_set_refresh(spark, awkward_dir, store.folder)
     result = deliveries.study_after_corrections(spark, awkward_dir, store.folder).toArrow()
     rows, products = by_key(result, "data_version", "estimate"), ["HPV2", "HPV4", "HPV9"]
     assert len(rows) == 10
@@ -145,6 +147,12 @@ def test_corrections_reach_every_stage_and_both_versions_are_kept(spark, awkward
     assert store.read("delivered_claims_quarantine").count() and store.read("registry_corrections_quarantine").count()
 
 
+def test_the_command_line_runs_a_stage_on_the_merged_tables(spark, awkward_dir, corrected_dir, store):
+    options = ["--data", awkward_dir, "--study", store.folder, "--no-load", "--with-deliveries", "--stage", "qc"]
+    assert main(["run", *options]) == 0
+    assert_same_rows(store.read("qc_summary"), expected(corrected_dir, "registry_qc_report"))
+
+
 @pytest.mark.parametrize("merge", [deliveries.claims_upsert, deliveries.registry_corrections_merge])
 def test_a_merge_starts_anew_when_its_source_table_is_another(spark, empty_dir, awkward_dir, store, merge):
     assert merge(spark, empty_dir, store.folder).isEmpty()
