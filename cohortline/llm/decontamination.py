@@ -116,7 +116,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
     extended = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, F.size("window")))
     return (
         seeds.join(index, (F.col("seed") == F.col("fingerprint")) & (extended == F.col("window")), "left")
-        .withColumns({"start": start, "is_first": start.isNull(), "found": F.col("window").isNotNull()})
+        .withColumns({"start": start, "is_first": F.col("position").isNull(), "found": F.col("window").isNotNull()})
         .where("is_first OR found")
     )
 
