@@ -79,7 +79,7 @@ class AppendTable(_BatchFolders):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch."""
         earlier = self._taken_in_by(batch_id)
-        self._write(stack([rows, self._read(earlier)]) if earlier else rows, batch_id)
+        self._write(rows.unionByName(self._read(earlier).drop("batch")) if earlier else rows, batch_id)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table now or `before` a batch; with `near`, only a part that holds all rows of its keys."""
