@@ -9,6 +9,7 @@ collisions. Only built-in functions run, and the corpus is read once.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,17 +33,23 @@ class Winnowing:
     def marks(self, words: Column) -> Column:
         """The mark that each run of `span` words selects, without repeats."""
         gram = min(self.span, max(2, (self.span + 1) // 2))
-        width = self.span - gram + 1
+        hashes = _sliding(F.transform(words, lambda word: F.xxhash64(F.lit(self.span), word)), gram, F.xxhash64)
+        marks = F.transform(hashes, lambda value, at: value.bitwiseAND(~_POSITION_BITS).bitwiseOR(at.cast("long")))
+        minima = F.array_distinct(_sliding(marks, self.span - gram + 1, F.least))
+        return F.when(F.size(words) >= self.span, minima).otherwise(F.array())
 
-        def mark(at: Column) -> Column:
-            return F.xxhash64(F.lit(self.span), F.slice(words, at + 1, gram)).bitwiseAND(~_POSITION_BITS) + at
 
-        def minima(marks: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.size(marks) - width + 1)
-            return F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(marks, start, width))))
+def _sliding(values: Column, length: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for each run of `length` values, combined from those of its two halves, which may overlap."""
+    if length == 1:
+        return values
+    shift = length // 2
 
-        every_gram = F.transform(F.sequence(F.lit(0), F.size(words) - gram), mark)
-        return F.when(F.size(words) >= self.span, bind(every_gram, minima)).otherwise(F.array())
+    def pair_up(halves: Column) -> Column:
+        n_runs = F.size(halves) - shift
+        return F.zip_with(F.slice(halves, 1, n_runs), F.slice(halves, shift + 1, n_runs), lambda a, b: combine(a, b))
+
+    return bind(_sliding(values, length - shift, combine), pair_up)
 
 
 def words_of(text: Column) -> Column:
