@@ -98,13 +98,13 @@ def test_recovery_check_tells_a_held_target_from_a_missed_one(spark, awkward_dir
         assert (row.target_hr, row.z_score, row.recovered) == (target, close(z_score), recovered)
 
 
-def test_a_first_event_after_five_thousand_screens_leaves_the_estimate_finite(spark, sample_dir, tmp_path):
+def test_a_first_event_after_six_thousand_screens_leaves_the_estimate_finite(spark, sample_dir, tmp_path):
     member = {"member_id": "heavily screened"}
     added = {
         "member_demographics": [{**member, "birth_year": 1980, "sex": "F", "region": "West"}],
         "enrollment": [{**member, "enroll_start": day("2010-01-01"), "enroll_end": day("2015-01-01")}],
         "medical_claims": [
-            *5000 * [{**member, "claim_date": day("2010-06-01"), "proc_code": "88175"}],
+            *6000 * [{**member, "claim_date": day("2010-06-01"), "proc_code": "88175"}],
             {**member, "claim_date": day("2011-01-02"), "dx_code": "D06.9"},
         ],
     }
@@ -115,7 +115,7 @@ def test_a_first_event_after_five_thousand_screens_leaves_the_estimate_finite(sp
     folder = write_tables(tmp_path, **added)
     estimate = brute_force.adjusted_cox(frame(folder, "person_time_intervals"))
     result = by_key(queries.cox_adjusted_model(spark, folder), "term")
-    assert 5000 * estimate.beta[-1] > 710
+    assert 6000 * estimate.beta[-1] > 710
     assert [result[term]["beta"] for term in COX_TERMS] == close(estimate.beta)
 
 

@@ -14,7 +14,6 @@ STATED_IN_SQL = [name for name in QUERIES if name in sql_names()]
 WITH_FIXED_ROWS = [
     "cohort_parameter_sweep",
     "covariate_balance",
-    "data_contract_report",
     "exposure_error_rates",
     "onset_lag_sweep",
     "qc_refresh_history",
@@ -49,6 +48,11 @@ def test_a_report_keeps_its_rows_when_the_tables_are_empty(spark, empty_dir, nam
     assert_same_rows(QUERIES[name](spark, empty_dir), expected(empty_dir, name))
 
 
+def test_every_rule_is_reported_when_the_tables_are_empty(spark, empty_dir, awkward_dir):
+    rules = rows_of(expected(awkward_dir, "data_contract_report"), "table_name", "rule", "column_name")
+    assert rows_of(QUERIES["data_contract_report"](spark, empty_dir)) == [(*rule, 0, 0) for rule in rules]
+
+
 @pytest.mark.parametrize("name", WITH_SALTED_JOINS)
 def test_salting_changes_no_result(spark, awkward_dir, as_at_scale, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected(awkward_dir, name))
