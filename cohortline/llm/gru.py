@@ -10,7 +10,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -80,96 +80,121 @@ class Network:
         """The natural log probability of each whole document. Its state is carried from window to window."""
         each = np.zeros(len(symbols), self.flat.dtype)
         places = _whole_document_lanes(lengths)
-        state = np.zeros((places.shape[1], self.shape.hidden), self.flat.dtype)
-        steps = self.shape.window * _MAX_LANES // places.shape[1]
-        for at, inputs in _windows(symbols, places, steps):
-            states, _ = self._read(inputs, state)
+        state, driven = np.zeros((places.shape[1], self.shape.hidden), self.flat.dtype), self._driven()
+        for at, inputs in _windows(symbols, places, self.shape.window * _MAX_LANES // places.shape[1]):
+            states = self._read(inputs, state, driven)
             state = states[-1]
             rows, targets = self._by_class(at, symbols)
-            each[at.ravel()[rows]] = self._predict(states.reshape(at.size, -1).take(rows, 0), targets)[0]
+            ordered = states.reshape(at.size, -1).take(rows, 0)
+            each[at.take(rows)] = sum(starmap(_log_softmax, self._scores(ordered, targets)))
         return np.add.reduceat(each, offsets_of(lengths)[:-1], dtype=np.float64)
 
     def gradient(
         self, symbols: np.ndarray, at: np.ndarray, inputs: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's negative log likelihood, and the state that the window ends in."""
-        slope = Network(self.shape, np.zeros_like(self.flat))
-        states, trace = self._read(inputs, state)
+        slope, trace = Network(self.shape, np.zeros_like(self.flat)), []
+        states = self._read(inputs, state, self._driven(), trace)
         rows, targets = self._by_class(at, symbols)
-        errors = np.zeros_like(states).reshape(at.size, -1)
-        errors[rows] = self._output_errors(states.reshape(at.size, -1).take(rows, 0), targets, slope)
-        self._propagate(inputs, errors.reshape(states.shape), trace, slope)
+        errors = self._output_errors(states.reshape(at.size, -1).take(rows, 0), targets, slope)
+        places = np.full(at.size, len(rows))
+        places[rows] = np.arange(len(rows))
+        self._propagate(inputs, errors, places.reshape(at.shape), trace, slope)
         return slope.flat, states[-1]
 
-    def _read(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """The state after each step, and what backpropagation needs to know about that step."""
-        driven = self.embeddings @ self.input_weights + self.gate_bias
-        states, trace = np.empty((len(inputs), *state.shape), state.dtype), []
-        for step, read in enumerate(inputs):
-            before = state.copy()
-            before[read == END] = 0
-            gates, recalled = driven.take(read, 1), before @ self.state_weights
-            gates[:2] = 0.5 + 0.5 * np.tanh(0.5 * (gates[:2] + recalled[:2]))
-            update, reset, candidate = gates
-            np.tanh(candidate + reset * recalled[2], out=candidate)
-            kept = update * (before - candidate)
-            state = np.add(candidate, kept, out=states[step])
-            trace.append((before, update, reset, candidate, recalled[2], kept))
-        return states, trace
+    def _driven(self) -> np.ndarray:
+        """What each symbol adds to each gate."""
+        return self.embeddings @ self.input_weights + self.gate_bias
+
+    def _read(self, inputs: np.ndarray, state: np.ndarray, driven: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """The state after each step. A `trace` receives what backpropagation needs to know about that step."""
+        states = np.empty((len(inputs), *state.shape), state.dtype)
+        for read, begins, after in zip(inputs, (inputs == END).any(1).tolist(), states):
+            if begins:
+                state = state.copy()
+                state[read == END] = 0
+            gates, recalled = driven.take(read, 1), state @ self.state_weights
+            switches, candidate, admitted = gates[:2], gates[2], recalled[2]
+            switches += recalled[:2]
+            _squash(switches)
+            admitted *= gates[1]
+            candidate += admitted
+            kept = state - np.tanh(candidate, out=candidate)
+            kept *= gates[0]
+            if trace is not None:
+                trace.append((state, gates, admitted, kept))
+            state = np.add(candidate, kept, out=after)
+        return states
 
     def _by_class(self, at: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The filled cells of a window and their symbols, sorted so that each class is one block."""
         rows = np.flatnonzero(at.ravel() >= 0)
-        targets = symbols[at.ravel()[rows]]
+        targets = symbols.take(at.take(rows))
         order = np.argsort(targets, kind="stable")
-        return rows[order], targets[order]
+        return rows.take(order), targets.take(order)
 
     def _blocks(self, targets: np.ndarray) -> Iterator[tuple[int, slice]]:
         bounds = np.searchsorted(targets, np.arange(self.shape.classes + 1) * self.shape.class_size).tolist()
         return ((group, slice(start, end)) for group, (start, end) in enumerate(pairwise(bounds)) if start < end)
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The targets' log probabilities, and the distributions over classes and over each target's classmates."""
-        classes = self.class_weights @ states.T + self.class_bias
-        members = np.empty((self.shape.class_size, len(states)), states.dtype)
+    def _scores(self, states: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The scores of all classes, then of each target's classmates, with a column per state.
+
+        Each comes with the flat places of the targets in it, and is lowered so that no score is positive.
+        """
+        groups, members = np.divmod(targets, self.shape.class_size)
+        columns, across = np.arange(len(states)), np.ones((self.shape.hidden + 1, len(states)), states.dtype)
+        across[:-1] = states.T
+        scores = np.hstack([self.class_weights, self.class_bias]) @ across
+        scores -= scores.max(0)
+        yield scores, groups * np.intp(len(states)) + columns
+        weights = np.dstack([self.member_weights, self.member_bias])
+        scores = np.empty((self.shape.class_size, len(states)), states.dtype)
         for group, block in self._blocks(targets):
-            np.add(self.member_weights[group] @ states[block].T, self.member_bias[group], out=members[:, block])
-        group, member = np.divmod(targets, self.shape.class_size)
-        return _softmax(classes, group) + _softmax(members, member), classes, members
+            np.matmul(weights[group], across[:, block], out=scores[:, block])
+        scores -= scores.max(0)
+        yield scores, members * np.intp(len(states)) + columns
 
     def _output_errors(self, states: np.ndarray, targets: np.ndarray, slope: Network) -> np.ndarray:
-        _, classes, members = self._predict(states, targets)
-        group, member = np.divmod(targets, self.shape.class_size)
-        classes[group, np.arange(len(states))] -= 1
-        members[member, np.arange(len(states))] -= 1
+        """The gradient at each state, and a last row of zeros for idle lanes."""
+        errors = np.zeros((len(states) + 1, self.shape.hidden), states.dtype)
+        surprises = starmap(_softmax_errors, self._scores(states, targets))
+        classes = next(surprises)
         slope.class_weights[:], slope.class_bias[:, 0] = classes @ states, classes.sum(1)
-        errors = classes.T @ self.class_weights
-        for group, block in self._blocks(targets):
-            slope.member_weights[group] = members[:, block] @ states[block]
-            slope.member_bias[group, :, 0] = members[:, block].sum(1)
+        np.dot(classes.T, self.class_weights, out=errors[:-1])
+        members, blocks = next(surprises), dict(self._blocks(targets))
+        slope.member_bias[list(blocks), :, 0] = np.add.reduceat(members, [rows.start for rows in blocks.values()], 1).T
+        for group, block in blocks.items():
+            np.matmul(members[:, block], states[block], out=slope.member_weights[group])
             errors[block] += members[:, block].T @ self.member_weights[group]
         return errors
 
-    def _propagate(self, inputs: np.ndarray, errors: np.ndarray, trace: list, slope: Network) -> None:
-        """Carry the errors back through the window's steps, and no further."""
-        backward = np.ascontiguousarray(self.state_weights.swapaxes(1, 2))
-        at_gates, carried = np.empty((3, *errors.shape), errors.dtype), 0
-        for step, (before, update, reset, candidate, recalled, kept) in reversed(list(enumerate(trace))):
-            error, gates = errors[step] + carried, at_gates[:, step]
-            renewed = error * (1 - update)
-            at_candidate = renewed * (1 - candidate * candidate)
-            np.multiply(renewed, kept, out=gates[0])
-            np.multiply(at_candidate, reset, out=gates[2])
-            np.multiply(gates[2] * recalled, 1 - reset, out=gates[1])
+    def _propagate(
+        self, inputs: np.ndarray, errors: np.ndarray, places: np.ndarray, trace: list, slope: Network
+    ) -> None:
+        """Carry the errors back through the window's steps, and no further. `places` gives each step's rows."""
+        to_state, to_embedding = (weights.swapaxes(1, 2).copy() for weights in (self.state_weights, self.input_weights))
+        with_one = np.pad(self.embeddings, ((0, 0), (0, 1)), constant_values=1)
+        at_embeddings, of_inputs, carried = np.empty((*inputs.shape, self.shape.embedding), errors.dtype), 0, 0
+        for step in reversed(range(len(inputs))):
+            before, gates, admitted, kept = trace.pop()
+            error = errors.take(places[step], 0) + carried
+            carried = error * gates[0]
+            error -= carried
+            at_candidate = error * (1 - np.square(gates[2]))
+            # From here on, `gates` holds the gradients at the gates.
+            np.multiply(error, kept, out=gates[0])
+            np.multiply(at_candidate, gates[1], out=gates[2])
+            np.multiply(at_candidate - gates[2], admitted, out=gates[1])
             slope.state_weights += before.T @ gates
-            carried = error - renewed + (gates @ backward).sum(0)
+            for through_gate in gates @ to_state:
+                carried += through_gate
             carried[inputs[step] == END] = 0
             gates[2] = at_candidate
-        read, at_gates = inputs.ravel().astype(np.intp), at_gates.reshape(3, inputs.size, -1)
-        slope.input_weights[:] = self.embeddings.take(read, 0).T @ at_gates
-        slope.gate_bias[:] = np.ones((1, len(read)), errors.dtype) @ at_gates
-        at_embeddings = (at_gates @ np.ascontiguousarray(self.input_weights.swapaxes(1, 2))).sum(0)
-        cells = read[:, None] * self.shape.embedding + np.arange(self.shape.embedding)
+            of_inputs += with_one.take(inputs[step], 0).T @ gates
+            np.add.reduce(gates @ to_embedding, out=at_embeddings[step])
+        slope.input_weights[:], slope.gate_bias[:] = np.split(of_inputs, [-1], axis=1)
+        cells = np.arange(self.embeddings.size).reshape(self.embeddings.shape).take(inputs, 0)
         np.add.at(slope.embeddings.reshape(-1), cells.ravel(), at_embeddings.ravel())
 
 
@@ -199,20 +224,30 @@ class Trainer:
         self.network.flat -= rate * self.mean / (np.sqrt(self.variance) + 1e-5)
 
 
-def _softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn each column of `scores` into probabilities, in place, and return the log of the chosen one."""
-    scores -= scores.max(0)
-    picked = scores[chosen, np.arange(len(chosen))]
-    totals = np.exp(scores, out=scores).sum(0)
-    scores *= 1 / totals
-    return picked - np.log(totals)
+def _squash(values: np.ndarray) -> None:
+    """The logistic function, in place and without overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return scores.take(chosen) - np.log(np.exp(scores, out=scores).sum(0))
+
+
+def _softmax_errors(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each column's probabilities less 1 at the chosen place, in place of the scores."""
+    scores *= 1 / np.exp(scores, out=scores).sum(0)
+    scores.ravel()[chosen] -= 1
+    return scores
 
 
 def _windows(symbols: np.ndarray, places: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places to predict in each window, and the symbols before them. The last END precedes the first symbol."""
     for start in range(0, len(places), steps):
         at = np.ascontiguousarray(places[start : start + steps])
-        yield at, symbols.take(at - 1, mode="wrap")
+        yield at, symbols.take(at - 1, mode="wrap").astype(np.intp)
 
 
 def _whole_document_lanes(lengths: np.ndarray) -> np.ndarray:

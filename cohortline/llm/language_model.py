@@ -44,12 +44,12 @@ class Lexicon:
         """So many symbols stand for one word each. The others are shared."""
         return self.shape.symbols - _shared_symbols(self.shape)
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count, which is 0 if it is not listed."""
-        rank = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
-        own = (rank >= 0) & (rank < self.own_symbols)
-        symbols = np.where(own, rank, self.own_symbols + _ending_groups(words, self.shape))
-        return symbols.astype(np.min_scalar_type(self.shape.symbols)), np.where(rank >= 0, self.counts[rank], 0)
+    def look_up(self, words: pa.Array, among: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's symbol, and its rank, which is -1 unless it is `among` so many of the most frequent."""
+        ranks = pc.index_in(words, value_set=self.words[:among]).fill_null(-1).to_numpy()
+        own = (ranks >= 0) & (ranks < self.own_symbols)
+        symbols = np.where(own, ranks, self.own_symbols + _ending_groups(words, self.shape))
+        return symbols.astype(np.min_scalar_type(self.shape.symbols)), ranks
 
 
 @dataclass(frozen=True)
@@ -145,21 +145,21 @@ def _ending_groups(words: pa.Array, shape: Shape) -> np.ndarray:
     """A hash of each word's last two bytes, which tell most about its language, inflection and punctuation."""
     content, offsets = raw_bytes(words)
     padded, ends, lengths = np.concatenate([np.zeros(2, np.uint8), content]), offsets[1:], np.diff(offsets)
-    ending = padded[ends + 1] * (lengths > 0) + 256 * padded[ends].astype(np.int64) * (lengths > 1)
-    return (ending * 0x9E3779B1 >> 16) % _shared_symbols(shape)
+    ending = padded[1:].take(ends) * (lengths > 0) + np.uint16(256) * (padded.take(ends) * (lengths > 1))
+    return ((np.arange(1 << 16) * 0x9E3779B1 >> 16) % _shared_symbols(shape)).astype(np.int32).take(ending)
 
 
 def _count_tokens(docs: DataFrame, shape: Shape) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"], _SLICE_BYTES):
-                words, _ = split_words(texts)
+                words = split_words(texts)[0].dictionary_encode()
                 tokens = pa.concat_arrays([words.dictionary, pa.array([_END_TOKEN], words.dictionary.type)])
                 counts = np.append(np.bincount(words.indices.to_numpy()), len(texts))
                 yield pa.record_batch({"word": tokens, "ending": _ending_groups(tokens, shape), "count": counts})
 
     supply_library(docs.sparkSession)
-    partial = docs.select("text").mapInArrow(count, "word string, ending long, count long")
+    partial = docs.select("text").mapInArrow(count, "word string, ending int, count long")
     return materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")), "token-counts")
 
 
@@ -199,25 +199,24 @@ def _with_ends(symbols: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 def _symbols_of(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     words, row = split_words(texts)
-    symbols, _ = lexicon.look_up(words.dictionary)
-    return _with_ends(symbols[words.indices.to_numpy()], np.bincount(row, minlength=len(texts)))
+    symbols, _ = lexicon.look_up(words, among=lexicon.own_symbols)
+    return _with_ends(symbols, np.bincount(row, minlength=len(texts)))
 
 
 def _tally(texts: pa.Array, lexicon: Lexicon, log_mass: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
     """The texts' symbols, and for each text the sums that the listed counts give and the words that they lack."""
     words, row = split_words(texts)
-    codes = words.indices.to_numpy()
-    symbols, counts = lexicon.look_up(words.dictionary)
-    unlisted = np.flatnonzero((counts == 0)[codes])
+    symbols, ranks = lexicon.look_up(words, among=len(lexicon.words))
+    unlisted, log_counts = np.flatnonzero(ranks < 0), np.append(np.log10(lexicon.counts + 1), 0)
     n_words, n_unlisted = (np.bincount(rows, minlength=len(texts)) for rows in (row, row[unlisted]))
     sums = {
         "n_tokens": n_words + 1,
         "n_listed": n_words - n_unlisted + (lexicon.counts[END] > 0),
-        "of_counts": np.bincount(row, np.log10(counts + 1)[codes], len(texts)) + np.log10(lexicon.counts[END] + 1),
-        "of_mass": np.bincount(row, log_mass[symbols][codes], len(texts)) + log_mass[END],
-        "unlisted": list_array(words.dictionary.take(codes[unlisted]), n_unlisted),
+        "of_counts": np.bincount(row, log_counts.take(ranks), len(texts)) + log_counts[END],
+        "of_mass": np.bincount(row, log_mass.take(symbols), len(texts)) + log_mass[END],
+        "unlisted": list_array(words.take(unlisted), n_unlisted),
     }
-    return _with_ends(symbols[codes], n_words), pa.record_batch(sums)
+    return _with_ends(symbols, n_words), pa.record_batch(sums)
 
 
 def _train_and_average(texts: DataFrame, lexicon: Broadcast[Lexicon], start: np.ndarray, rate: float) -> np.ndarray:

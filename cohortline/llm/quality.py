@@ -57,7 +57,8 @@ STATISTICS = (
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """The `STATISTICS` of some non-null texts, a row each. A share of nothing is 0."""
     lines, line_rows = non_empty_parts(pc.split_pattern(texts, "\n"))
-    repeated_lines, _ = _repetition(lines.indices.to_numpy().astype(np.uint64), line_rows, len(texts))
+    line_codes = lines.dictionary_encode().indices.to_numpy().astype(np.uint64)
+    repeated_lines, _ = _repetition(line_codes, line_rows, len(texts))
     found = {**_byte_statistics(texts), **_word_statistics(texts), "repeated_lines": repeated_lines}
     return np.column_stack([found[name] for name in STATISTICS]).astype(np.float32)
 
@@ -137,6 +138,7 @@ def _byte_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     words, rows = split_words(texts)
+    words = words.dictionary_encode()
     codes, n_words = words.indices.to_numpy().astype(np.intp), np.bincount(rows, minlength=len(texts))
     spelling, offsets = raw_bytes(words.dictionary)
     lengths = np.diff(offsets)

@@ -86,16 +86,16 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space, with A to Z lower-cased, and the row that each comes from."""
     return non_empty_parts(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
 
 
-def non_empty_parts(lists: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+def non_empty_parts(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The non-empty strings of some lists, and the row that each comes from."""
     parts = lists.flatten()
     filled = pc.greater(pc.binary_length(parts), 0)
-    return parts.filter(filled).dictionary_encode(), pc.list_parent_indices(lists).filter(filled).to_numpy()
+    return parts.filter(filled), pc.list_parent_indices(lists).filter(filled).to_numpy()
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
