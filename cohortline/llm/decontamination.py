@@ -66,7 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     """For every row of `docs`, what it shares with a `benchmark` of `item_id` and `text`.
 
     A window is `window` consecutive words of an item, or the whole of a shorter item. A word of a document is
-    hit if it lies in an occurrence of a window. Items without words or without an id are ignored, repeated
+    hit if it lies in an occurrence of a window. An item without an id hits words but is not listed, repeated
     items count once, and against an empty benchmark nothing is hit. A null text has no words.
 
     Returns:
@@ -141,8 +141,7 @@ def _window_index(benchmark: DataFrame, window: int) -> DataFrame:
     marks = {span: Winnowing(span).marks(F.col("window"))[0].alias("mark") for span in spans}
     chosen = (F.when(length >= span, F.struct(F.lit(span).alias("span"), mark)) for span, mark in marks.items())
     return (
-        benchmark.where(F.col("item_id").isNotNull())
-        .select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words"))
+        benchmark.select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words"))
         .select("item_id", F.explode(F.transform(starts, lambda start: F.slice(words, start, window))).alias("window"))
         .where(length > 0)
         .groupBy("window")

@@ -74,6 +74,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count and learn from every token of `docs`. A repeated row counts each time; a null text is one end token.
 
+    Counts are exact. The network also depends a little on how the rows are partitioned. Without any row, it
+    finds all symbols equally likely.
+
     Args:
         stages: How often the tasks' copies are averaged. Each stage reads as much as all earlier ones together.
         rate: Adam's step size in the first stage. It falls from stage to stage.

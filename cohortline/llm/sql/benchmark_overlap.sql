@@ -4,7 +4,7 @@ WITH worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents
-          UNION ALL SELECT 'item', item_id, text FROM benchmark WHERE item_id IS NOT NULL)
+          UNION ALL SELECT 'item', item_id, text FROM benchmark)
 ), texts AS MATERIALIZED (
     SELECT side, id, text_no, len(words) AS n_words, words FROM worded
 ), runs AS (

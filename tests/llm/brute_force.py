@@ -33,8 +33,8 @@ def contamination(texts: Iterable[str | None], items: Iterable[tuple], window: i
     windows: dict[tuple[str, ...], set[str]] = {}
     for item_id, text in items:
         words = words_of(text)
-        for start in range(max(len(words) - window + 1, 1) if words and item_id is not None else 0):
-            windows.setdefault(words[start : start + window], set()).add(str(item_id))
+        for start in range(max(len(words) - window + 1, 1) if words else 0):
+            windows.setdefault(words[start : start + window], set()).update([] if item_id is None else [str(item_id)])
     lengths, results = {len(words) for words in windows}, []
     for words in map(words_of, texts):
         hit, met = set(), set()
