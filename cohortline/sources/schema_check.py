@@ -32,25 +32,25 @@ def column_problems(rows: DataFrame, declared: StructType) -> list[str]:
 
 def folder_problems(spark: SparkSession, folder: str, declared: StructType) -> list[str]:
     """The `column_problems` of the first faulty files in a folder."""
-    paths = sorted(spark.read.schema(declared).parquet(folder).inputFiles())
-    if not paths:
+    uris = sorted(spark.read.schema(declared).parquet(folder).inputFiles())
+    if not uris:
         return [f"{declared.names[0]} is missing, as there is no file"]
-    return _type_problems(spark, folder, paths, declared) or _absences(spark, folder, declared)
 
+    def type_problems(paths: Sequence[str], parts: Sequence[str]) -> list[str]:
+        """Merging the schemas at `paths` fails if two of the `parts` disagree. These are then halved."""
+        try:
+            return column_problems(_read(spark, folder, paths), declared)
+        except (PySparkException, Py4JJavaError) as error:
+            if len(parts) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+        first, second = parts[: len(parts) // 2], parts[len(parts) // 2 :]
+        return type_problems(first, first) or type_problems(second, second)
 
-def _read(spark: SparkSession, folder: str, uris: Sequence[str]) -> DataFrame:
-    return spark.read.options(basePath=folder, mergeSchema=True).parquet(*map(unquote, uris))
+    return type_problems([folder], list(map(unquote, uris))) or _absences(spark, folder, declared)
 
 
-def _type_problems(spark: SparkSession, folder: str, uris: Sequence[str], declared: StructType) -> list[str]:
-    """Merging the files' schemas fails if two disagree. They are then halved until the culprit is named."""
-    try:
-        return column_problems(_read(spark, folder, uris), declared)
-    except (PySparkException, Py4JJavaError) as error:
-        if len(uris) == 1 or "CANNOT_MERGE" not in str(error):
-            raise
-    first, second = uris[: len(uris) // 2], uris[len(uris) // 2 :]
-    return _type_problems(spark, folder, first, declared) or _type_problems(spark, folder, second, declared)
+def _read(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    return spark.read.options(basePath=folder, mergeSchema=True).parquet(*paths)
 
 
 def _absences(spark: SparkSession, folder: str, declared: StructType) -> list[str]:
@@ -63,6 +63,6 @@ def _absences(spark: SparkSession, folder: str, declared: StructType) -> list[st
     has_marker = " OR ".join(f"{name} = {marker}" for name, marker in markers.items())
     suspects = spark.read.schema(StructType(marked)).parquet(folder).where(has_marker).select("_metadata.file_path")
     for (uri,) in suspects.distinct().toLocalIterator():
-        if problems := column_problems(_read(spark, folder, [uri]), declared):
+        if problems := column_problems(_read(spark, folder, [unquote(uri)]), declared):
             return [f"{problem} in {uri}" for problem in problems]
     return []
