@@ -6,7 +6,7 @@ import pytest
 
 from cohortline.queries import catalog
 from cohortline.queries.plain_sql import sql_names
-from tests.support import assert_same_rows, expected, plan_of
+from tests.support import assert_same_rows, expected, plan_of, rows_of
 
 QUERIES = catalog()
 STATED_IN_SQL = [name for name in QUERIES if name in sql_names()]

@@ -48,6 +48,14 @@ def death(when):
     return "mortality", {"death_date": on(when)}
 
 
+def changed(record, **values):
+    return record[0], record[1] | values
+
+
+def received(record, when):
+    return changed(record, received_date=on(when))
+
+
 @pytest.fixture
 def result(spark, tmp_path):
     """Runs a query on members given as lists of records, and returns its sorted rows with rounded numbers."""
@@ -236,3 +244,202 @@ def test_a_feed_is_held_only_above_one_percent(result):
         ("at", 100, 1, 100, 1, 1, "release"),
         ("over", 99, 1, 99, 1, 1, "hold"),
     ]
+
+
+def test_a_data_cut_sees_rows_received_on_its_day_and_a_late_one_can_exclude_a_member(result):
+    rows = result(
+        "study_data_cuts",
+        ill_before=[*woman(), received(outcome(-5), "2013-01-01")],
+        dosed=[*woman(), received(dose(0), "2012-12-31"), received(outcome(400), "2012-12-31")],
+    )
+    assert [(cut.year, *figures[:6]) for cut, *figures in rows[4:8]] == [
+        (2010, 0, 0, 0, 0, 0, None),
+        (2011, 2, 0, 0, 0, 728, None),
+        (2012, 2, 1, 0, 400, 730, None),
+        (2013, 1, 1, 0, 400, 0, None),
+    ]
+
+
+def test_the_rough_count_of_covered_days_adds_every_span_as_it_is(result):
+    spans = [*2 * [span(0, 10)], span(5, 2), span(7, 7), span(0, None)]
+    assert result("feasibility_member_flags", a=[*woman(100), *spans, fill(None, HPV4_FILL)]) == [
+        ("a", "F", "West", 43, 482, False, True)
+    ]
+
+
+def test_age_windows_are_clipped_and_shown_even_when_empty(result):
+    assert result(
+        "member_age_windows",
+        a=[*woman(), death(-365)],
+        b=woman(birth_year=1979),
+        c=woman(birth_year=2005)[:1],
+        implausible=woman(birth_year=1899),
+    ) == [
+        ("a", day("2006-09-04"), day("2006-12-31"), True, on(-365), on(-365), False),
+        ("b", day("2006-09-04"), day("2005-12-31"), False, on(-365), on(1000), True),
+        ("c", day("2016-01-01"), day("2023-12-31"), True, None, None, False),
+    ]
+
+
+def test_a_split_envelope_is_bridged_up_to_45_days(result):
+    assert result("enrollment_span_split", a=[span(0, 5), span(200, 225)], b=[span(0, 226), span(300, 299)]) == [
+        ("a", 1, on(0), on(90), 45, True),
+        ("a", 2, on(135), on(225), 45, True),
+        ("b", 1, on(0), on(90), 46, False),
+        ("b", 2, on(136), on(226), 46, False),
+    ]
+
+
+def test_a_missing_dose_number_is_a_mismatch(result):
+    doses = [*2 * [dose(0, number=1)], dose(60, number=2), dose(60), dose(None, number=3)]
+    assert result("dose_order_check", a=doses) == [("a", on(0), 1, None, 2, False), ("a", on(60), 2, 60, 2, True)]
+
+
+def test_an_event_on_new_years_day_falls_in_the_new_year_and_age_band(result):
+    assert result("incidence_by_age_and_year", a=[*woman(birth_year=1985), dose(86), outcome(365)]) == [
+        (2011, "18_26", 0, 1, 100, 0, 0),
+        (2011, "18_26", 1, 1, 264, 0, 0),
+        (2012, "27_45", 1, 1, 1, 1, 365_250),
+    ]
+
+
+def test_a_lag_that_reaches_the_event_makes_it_unexposed(result):
+    assert result("onset_lag_sweep", a=[*woman(), dose(10), outcome(38)], prevalent=[*woman(100), dose(0)]) == [
+        (0, 1, 128, 0, 10, None),
+        (14, 1, 114, 0, 24, None),
+        *((lag, 0, 100, 1, 38, 0) for lag in (28, 180, 365)),
+    ]
+
+
+def test_the_fifteenth_day_after_a_fill_is_outside_the_short_risk_window(result):
+    ill = [*woman(100), fill(-10, "A"), fill(0, "A"), claim(15, dx="R68.7")]
+    assert result("acute_risk_window_rates", ill=ill, well=woman(100)) == [
+        ("A", 14, 1, 14, 0, 101, 1, 0),
+        ("A", 28, 1, 15, 1, 100, 0, None),
+    ]
+
+
+def test_each_diagnosis_has_its_own_washout_and_the_onset_day_is_unexposed(result):
+    assert result(
+        "outcome_wide_rates",
+        on_onset=[*woman(100), dose(6), claim(20, dx="X")],
+        on_last_day=[*woman(100), dose(0), claim(100, dx="X")],
+        at_entry=[*woman(100), claim(0, dx="X"), claim(5, dx="X")],
+        afterwards=[*woman(100), claim(101, dx="X"), claim(101, dx="Y")],
+    ) == [("X", 3, 1, 100, 1, 120, 1.2)]
+
+
+def test_both_market_bounds_are_allowed_and_only_claims_support_a_dose(result):
+    rows = result(
+        "registry_reconciliation",
+        a=[dose("2017-02-28"), dose("2017-03-01"), claim(None, HPV4)],
+        b=[dose("2015-03-02", 165), dose("2015-03-01", 165), dose(None), dose(0, 999), fill(0, HPV4_FILL)],
+    )
+    assert [row[-5:] for row in rows] == [
+        ("HPV4", False, False, False, None),
+        ("HPV4", True, False, True, "availability"),
+        ("HPV9", False, True, True, "cross-source"),
+        ("HPV9", True, True, True, "availability+cross-source"),
+        ("HPV4", None, True, True, None),
+        (None, None, True, True, None),
+    ]
+
+
+def test_a_flagged_dose_takes_the_earlier_claim_and_then_the_smaller_code(result):
+    rows = result(
+        "registry_reclassified",
+        a=[dose(10, 165), claim(5, HPV2), claim(15, HPV4)],
+        b=[dose(10, None), claim(900, HPV2), claim(900, HPV4)],
+        c=[dose(10), claim(10, HPV2), claim(500, HPV4)],
+        d=[dose(None, None), claim(0, HPV4)],
+    )
+    assert [row[3:] for row in rows] == [
+        ("HPV9", True, "HPV2", "HPV2", True),
+        (None, True, "HPV4", "HPV4", True),
+        ("HPV4", False, "HPV2", "HPV4", False),
+        (None, True, None, None, False),
+    ]
+
+
+def test_exposure_is_affected_only_if_no_sound_record_is_as_early(result):
+    assert result(
+        "analysis_set_qc_flags",
+        a=[*woman(), dose(10, 165), dose(None, 165), claim(11, HPV4)],
+        b=[*woman(), dose(10, 165), claim(10, HPV4)],
+        c=woman(),
+    ) == [
+        ("a", "vaccinated", 0, 1000, 2, True, on(11), True),
+        ("b", "vaccinated", 0, 1000, 1, True, on(10), False),
+        ("c", "unvaccinated", 0, 1000, 0, False, None, False),
+    ]
+
+
+def test_a_flag_lasts_from_the_quarter_of_the_dose_to_that_of_its_claim(result):
+    rows = result("qc_refresh_history", a=[received(dose(0), "2012-03-31"), received(claim(0, HPV4), "2012-04-01")])
+    assert rows[23:27] == [
+        (day("2011-12-31"), 0, 0, 0, 0, 0, 0),
+        (day("2012-03-31"), 1, 0, 1, 1, 1, 0),
+        (day("2012-06-30"), 1, 0, 0, 0, 0, 1),
+        (day("2012-09-30"), 1, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_a_gap_of_one_day_is_outside_coverage(result):
+    services = [claim(-1), claim(0), claim(11), claim(20), claim(None), fill(23, "A")]
+    rows = result("claims_outside_coverage", a=[span(0, 10), *2 * [span(12, 20)], *services], b=[span(5, 4), claim(5)])
+    assert [row[2:] for row in rows] == [
+        ("a", on(-1), "before_first", 1),
+        ("a", on(11), "in_gap", 1),
+        ("b", on(5), "no_coverage", None),
+        ("a", on(23), "after_last", 3),
+    ]
+
+
+def test_only_services_after_the_day_of_the_earliest_death_contradict_it(result):
+    services = [claim(5), *2 * [claim(6)], fill(None, "A"), dose(9)]
+    assert result(
+        "mortality_consistency", a=[death(5), death(5), death(9), span(0, 1), span(5, 5), *services], b=[death(0)]
+    ) == [("a", on(5), 2, True, 2, 0, 1), ("b", on(0), 1, False, 0, 0, 0)]
+
+
+def test_re_sends_conflicts_and_orphans(result):
+    resent = [changed(received(claim(0), when), claim_id="resent") for when in (1, 2)]
+    reused = [changed(claim(0, dx=dx), claim_id="reused") for dx in (None, "")]
+    members = {"a": [woman()[0], *resent, *reused, claim(0, provider="")], "A": [claim(None)]}
+    assert [row[1:] for row in result("duplicate_keys", **members)] == [("resent", 2, 1, False), ("reused", 2, 2, True)]
+    assert [row[2:] for row in result("orphan_references", **members)] == [("A", 1), ("", 1)]
+    assert dict(row[1:] for row in result("contract_quarantine", **members)) == dict(
+        accepted=1, repeat=1, key_conflict=2, foreign_key=1, not_null=1
+    )
+    assert [row[1:] for row in result("data_contract_report", **members) if row[-1]] == [
+        ("foreign_key", "member_id", 6, 1),
+        ("foreign_key", "provider_id", 6, 1),
+        ("not_null", "claim_date", 6, 1),
+        ("primary_key", "claim_id", 6, 2),
+    ]
+
+
+def test_balance_uses_sample_variances_and_exposure_at_entry(result):
+    rows = result(
+        "covariate_balance",
+        a=[*woman(), dose(0)],
+        b=[*woman(birth_year=1978), dose(-9)],
+        c=[*woman(birth_year=1976), dose(1)],
+        d=woman(birth_year=1972),
+    )
+    assert (rows[0], rows[-1]) == (("age_at_index", 2, 2, 32, 37, -2.2361), ("region_west", 2, 2, 1, 1, None))
+
+
+def test_other_gaps_and_baselines_move_the_index_date(result):
+    rows = result("cohort_parameter_sweep", a=[woman()[0], span(-365, -200), span(-170, 365)])
+    assert rows[:3] == [(1, 180, 1, 1, 355, 1), (1, 365, 1, 1, 170, 1), (1, 730, 0, 0, 0, 0)]
+    assert rows[3:6] == [(30, 180, 1, 1, 550, 1), (30, 365, 1, 1, 365, 1), (30, 730, 1, 1, 0, 1)]
+
+
+def test_lines_are_numbered_by_member_date_and_family_with_undated_ones_last(result):
+    assert result("claims_union_renumber", a=[claim(None), fill(0, "A"), claim(0, "1")], B=[claim(9)]) == [
+        (1, "MC00000001", "B", on(9), "medical", "K2", None),
+        (2, "MC00000002", "a", on(0), "medical", "K1", "1"),
+        (3, "MC00000003", "a", on(0), "pharmacy", "K0", "A"),
+        (4, "MC00000004", "a", None, "medical", "K0", None),
+    ]
