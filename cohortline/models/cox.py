@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.models.newton import Evaluation, Fit, maximise_together
 from cohortline.models.partial_likelihood import at_risk, partial_likelihood
 from cohortline.models.terms import array_literal
+from cohortline.session import run_together
 from cohortline.sources.scratch import materialize
 
 # Sums of scores are kept as a mantissa and a log scale that is a multiple of this, so that none leaves the
@@ -70,12 +71,18 @@ def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequenc
     """
     terms = list(covariates)
     cells = materialize(_count_cells(intervals, covariates, models), "cox-cells")
-    unweighted = _sum_by_day(cells, terms, dict.fromkeys(range(len(models)), np.zeros(len(terms) + 1)))
+    at_zero = dict.fromkeys(range(len(models)), np.zeros(len(terms) + 1))
+    unweighted, largest = run_together(
+        cells.sparkSession,
+        lambda: _sum_by_day(cells, terms, at_zero, scaled=False),
+        cells.selectExpr("1D", *(f"coalesce(max(abs(`{term}`)), 0)" for term in terms)).first,
+    )
     problems = [_Problem(unweighted[model]) for model in range(len(models))]
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
         predictors = {model: problems[model].centred(beta) for model, beta in trials.items() if beta.any()}
-        sums = unweighted | (_sum_by_day(cells, terms, predictors) if predictors else {})
+        scaled = any(np.abs(beta) @ largest > _SCALE_STEP for beta in predictors.values())
+        sums = unweighted | (_sum_by_day(cells, terms, predictors, scaled) if predictors else {})
         return {model: problems[model].evaluate(beta, sums[model]) for model, beta in trials.items()}
 
     fits = maximise_together(evaluate, terms, len(models))
@@ -101,27 +108,35 @@ def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Se
     )
 
 
-def _sum_by_day(cells: DataFrame, terms: Sequence[str], predictors: Mapping[int, np.ndarray]) -> dict[int, _DailySums]:
-    """One pass over the cells. A predictor holds a model's intercept and coefficients."""
+def _sum_by_day(
+    cells: DataFrame, terms: Sequence[str], predictors: Mapping[int, np.ndarray], scaled: bool
+) -> dict[int, _DailySums]:
+    """One pass over the cells. A predictor holds a model's intercept and coefficients.
+
+    Unless `scaled`, all log scales are 0, which spares a shuffle where no score can be out of range.
+    """
     z = ["1", *(f"`{term}`" for term in terms)]
     upper = np.triu_indices(len(z))
     by_model = ", ".join(f"{model}, {array_literal(beta)}" for model, beta in predictors.items())
     log_score = " + ".join(f"beta[{i}] * {value}" for i, value in enumerate(z))
     moments = ", ".join(f"sum(score * {z[i]} * {z[j]})" for i, j in zip(*upper))
     rescaled = ", ".join(f"sum(factor * moments[{place}])" for place in range(len(upper[0])))
-    table = (
+    sums = (
         cells.selectExpr("*", f"map({by_model})[model] AS beta")
         .where("beta IS NOT NULL")
         .selectExpr("*", f"{log_score} AS log_score")
-        .selectExpr("*", f"{_SCALE_STEP} * rint(log_score / {_SCALE_STEP}) AS log_scale")
+        .withColumn("log_scale", _SCALE_STEP * F.rint(F.col("log_score") / _SCALE_STEP) if scaled else F.lit(0.0))
         .selectExpr("*", "n * exp(log_score - log_scale) AS score")
         .groupBy("model", "day", "is_event", "log_scale")
         .agg(F.expr(f"array({moments}) AS moments"))
-        .selectExpr("*", "exp(log_scale - max(log_scale) OVER (PARTITION BY model, day, is_event)) AS factor")
-        .groupBy("model", "day", "is_event")
-        .agg(F.expr(f"array({rescaled}) AS moments"), F.expr("max(log_scale) AS log_scale"))
-        .toArrow()
     )
+    if scaled:
+        sums = (
+            sums.selectExpr("*", "exp(log_scale - max(log_scale) OVER (PARTITION BY model, day, is_event)) AS factor")
+            .groupBy("model", "day", "is_event")
+            .agg(F.expr(f"array({rescaled}) AS moments"), F.expr("max(log_scale) AS log_scale"))
+        )
+    table = sums.toArrow()
     models, days, is_event, scales = (table[name].to_numpy() for name in ("model", "day", "is_event", "log_scale"))
     packed = table["moments"].combine_chunks().flatten().to_numpy().reshape(len(days), len(upper[0]))
     matrices = np.empty((len(days), len(z), len(z)))
