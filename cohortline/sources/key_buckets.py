@@ -25,7 +25,7 @@ _BUCKETS = 1 << 18
 
 
 def bucket_of(keys: Sequence[str]) -> str:
-    """SQL for the bucket of a row's keys, whatever their types. There are few enough to list them on the driver."""
+    """SQL for the bucket of a row's keys, whatever their types. There are few enough buckets to list them."""
     return f"pmod(hash({', '.join(f'string(`{key}`)' for key in keys)}), {_BUCKETS})"
 
 
