@@ -3,7 +3,8 @@
 Both sides hash their word k-grams and keep the smallest hash of every sliding window. Equal stretches keep
 equal hashes, so joining these fingerprints finds every shared span of a window's length while looking up less
 than a third of the k-grams. Each hit is then extended over the words around it, which also rules out
-collisions. Only built-in functions run, and the corpus is read once.
+collisions. Only built-in functions run, and the corpus is read once. A Bloom filter of bounded size keeps
+nearly all of it out of the joins, also where the benchmark is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 
 # A mark packs a k-gram's fingerprint above its position, so the smallest mark is the leftmost smallest hash.
 _POSITION_BITS = (1 << 31) - 1
+_CELL_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     starts = F.filter(hits, lambda word, at: ~F.get(hits, at - 1).eqNullSafe(word - 1))
     lasts = F.filter(hits, lambda word, at: ~F.get(hits, at + 1).eqNullSafe(word + 1))
     spans = F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
-    covered = F.when(F.col("found"), F.sequence("start", F.col("start") + F.size("window") - 1))
+    covered = F.when(F.col("found"), F.sequence("start", F.col("start") + F.col("length") - 1))
     return (
         _occurrences(docs, benchmark, window)
         .groupBy("key", "n_words")
@@ -97,35 +99,83 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """A `found` row for each occurrence of a window, and one `is_first` row for each row of `docs`."""
-    index = lookup(_window_index(benchmark, window), "benchmark-windows")
-    spans = sorted(span for (span,) in index.select("span").distinct().collect())
-    words = F.col("words")
+    """A `found` row for each occurrence of a window, and one `is_first` row for each row of `docs`.
+
+    Thousands of windows may share the fingerprint of a stock phrase. So a hit is extended only once for each
+    of their few shapes, and the words that it then covers are looked up. No join finds more than one partner.
+    """
+    windows = lookup(_window_index(benchmark, window), "benchmark-windows")
+    shapes = windows.groupBy("fingerprint").agg(F.collect_set(F.struct("offset", "length")).alias("shapes"))
+    shapes = lookup(shapes, "benchmark-fingerprints")
+    spans = sorted(span for (span,) in windows.select("span").distinct().collect())
+    start = F.col("position") - F.col("offset")
+    covered = F.array_join(F.slice("context", start - F.col("context_start") + 1, F.col("length")), " ")
+    return (
+        _seeds(docs, _sieve(shapes), spans, window)
+        .join(shapes, "fingerprint", "left")
+        .select("*", F.inline_outer("shapes"))
+        .where(F.col("is_first") | start.between(0, F.col("n_words") - F.col("length")))
+        .select(
+            "key",
+            "n_words",
+            "is_first",
+            "length",
+            start.alias("start"),
+            F.when(F.col("is_first"), F.concat(F.lit(" "), "fingerprint")).otherwise(covered).alias("window"),
+        )
+        .join(windows.select("window", "item_ids"), "window", "left")
+        .withColumn("found", F.col("item_ids").isNotNull())
+        .where("is_first OR found")
+    )
+
+
+def _seeds(docs: DataFrame, sieve: DataFrame, spans: list[int], window: int) -> DataFrame:
+    """The documents' marks that pass the `sieve`, each with the words around it, after one `is_first` row each."""
+    words, fingerprint = F.col("words"), F.col("fingerprint")
     marks = F.concat(F.array(F.lit(None).cast("long")), *(Winnowing(span).marks(words) for span in spans))
     position = F.col("mark").bitwiseAND(_POSITION_BITS).cast("int")
     context_start = F.greatest(position - window, F.lit(0))
-    seeds = (
+    # The row without a mark gets a value that no fingerprint equals, since nulls would all meet in one task.
+    unmatched = F.xxhash64("key").bitwiseOR(1)
+    return (
         docs.select(document_key(docs).alias("key"), words_of(docs["text"]).alias("words"))
         .select("key", "words", marks.alias("marks"))
         # An inner explode would make Spark filter on the marks first, and so compute them twice.
         .select("key", "words", F.explode_outer("marks").alias("mark"))
+        .withColumn("fingerprint", F.coalesce(F.col("mark").bitwiseAND(~_POSITION_BITS), unmatched))
+        .join(sieve, _cell(fingerprint) == F.col("cell"), "left")
+        .where(F.col("mark").isNull() | (_bits(fingerprint).bitwiseAND(F.bitwise_not("bits")) == 0))
         .select(
             "key",
+            "fingerprint",
             F.size(words).cast("long").alias("n_words"),
-            # The row without a mark gets a seed that no fingerprint equals, since nulls would all meet in one task.
-            F.coalesce(F.col("mark").bitwiseAND(~_POSITION_BITS), F.xxhash64("key").bitwiseOR(1)).alias("seed"),
+            position.isNull().alias("is_first"),
             position.alias("position"),
             context_start.alias("context_start"),
-            F.slice(words, context_start + 1, 2 * window).alias("context"),
+            F.when(position.isNotNull(), F.slice(words, context_start + 1, 2 * window)).alias("context"),
         )
     )
-    start = F.col("position") - F.col("offset")
-    extended = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, F.size("window")))
-    return (
-        seeds.join(index, (F.col("seed") == F.col("fingerprint")) & (extended == F.col("window")), "left")
-        .withColumns({"start": start, "is_first": F.col("position").isNull(), "found": F.col("window").isNotNull()})
-        .where("is_first OR found")
-    )
+
+
+def _sieve(fingerprints: DataFrame) -> DataFrame:
+    """A blocked Bloom filter as a table: every fingerprint sets two `bits` of one `cell`.
+
+    It has at most 2 ** 20 rows of two numbers, so it is broadcast however large the benchmark is. It never
+    stops a true hit, and up to three million fingerprints it stops about 99 of 100 other marks.
+    """
+    fingerprint = F.col("fingerprint")
+    cells = fingerprints.groupBy(_cell(fingerprint).alias("cell"))
+    return F.broadcast(cells.agg(F.bit_or(_bits(fingerprint)).alias("bits")))
+
+
+def _cell(fingerprint: Column) -> Column:
+    return F.shiftrightunsigned(fingerprint, 64 - _CELL_BITS)
+
+
+def _bits(fingerprint: Column) -> Column:
+    places = (F.shiftright(fingerprint, 64 - _CELL_BITS - below).bitwiseAND(63).cast("int") for below in (6, 12))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return first.bitwiseOR(second)
 
 
 def _window_index(benchmark: DataFrame, window: int) -> DataFrame:
@@ -148,7 +198,8 @@ def _window_index(benchmark: DataFrame, window: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         .select("window", "item_ids", F.coalesce(*chosen).alias("chosen"))
         .select(
-            "window",
+            F.array_join("window", " ").alias("window"),
+            length.alias("length"),
             "item_ids",
             "chosen.span",
             F.col("chosen.mark").bitwiseAND(~_POSITION_BITS).alias("fingerprint"),

@@ -9,14 +9,20 @@ from cohortline.llm.joins import BROADCAST_BYTES_SETTING
 from tests.support import plan_of, session_settings
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Runs a test as for small side tables, and again as if none were small enough to broadcast."""
-    never = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, never if request.param == "shuffled" else {}):
+@pytest.fixture
+def shuffled_joins(spark: SparkSession) -> Iterator[None]:
+    """Runs a test as if no side table were small enough to broadcast."""
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request: pytest.FixtureRequest) -> None:
+    """Runs a test as for small side tables, and again with `shuffled_joins`."""
+    if request.param == "shuffled":
+        request.getfixturevalue("shuffled_joins")
+
+
 @pytest.fixture
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Spreads a few rows over many tasks and Arrow batches."""

@@ -54,6 +54,31 @@ def test_odd_documents_and_items(spark, either_join):
     assert_as_brute_force(spark, documents, [*items, (6, "İstanbul École"), (7, "école")])
 
 
+def test_a_text_that_ends_inside_a_window_is_hit_only_by_the_shorter_item(spark):
+    texts = [prose(seed, 10).split() for seed in range(20)]
+    items = [(10 * n + size, " ".join(words[:size])) for n, words in enumerate(texts) for size in (9, 10)]
+    assert_as_brute_force(spark, [(n, " ".join(["so", *words[:9]])) for n, words in enumerate(texts)], items)
+
+
+def test_a_stock_phrase_of_many_items_and_documents(spark, either_join):
+    phrase = "which of the following statements is most likely true"
+    items = [(n, f"{phrase} of case{n} today") for n in range(400)]
+    documents = [(n, f"quiz {n}: {phrase} {'of' if n % 50 == 0 else 'in'} case{n} today") for n in range(300)]
+    assert_as_brute_force(spark, documents, items)
+
+
+def test_clean_text_stays_out_of_the_shuffle_with_a_large_benchmark(spark, shuffled_joins):
+    def random_words(seed):
+        draw = random.Random(seed)
+        return " ".join(f"w{draw.getrandbits(30)}" for _ in range(1000))
+
+    docs = corpus(spark, [(n, random_words(n)) for n in range(100)])
+    found = find_contamination(docs, items_of(spark, [(1, " ".join(random_words(7).split()[:20]))]))
+    assert [(row.doc_id, row.n_hit) for row in found.collect() if row.n_hit] == [(7, 20)]
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(found))
+    assert 100 < max(map(float, shuffled)) < 200
+
+
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [], [(1, ITEM)])
     assert_as_brute_force(spark, [(1, ITEM), (2, None)], [])
