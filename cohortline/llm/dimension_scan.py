@@ -25,9 +25,16 @@ class Vectors:
     original: np.ndarray
     blocks: list[np.ndarray]
 
-    def __getitem__(self, rows: slice) -> Vectors:
+    def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
         return Vectors(self.ids[rows], self.original[rows], [block[rows] for block in self.blocks])
 
+    def first_copies(self, n_copies: int) -> Vectors:
+        """Every distinct vector, under its `n_copies` smallest ids."""
+        spelled = np.ascontiguousarray(self.original).view(f"V{self.original.itemsize * self.original.shape[1]}")
+        _, group = np.unique(spelled.ravel(), return_inverse=True)
+        order = np.lexsort((self.ids, group))
+        return self[np.sort(order[_ranks(group[order]) < n_copies])]
+
 
 @dataclass(frozen=True)
 class DimensionScan:
@@ -51,6 +58,8 @@ class DimensionScan:
 
     def nearest(self, queries: Vectors, radii: np.ndarray, listed: Vectors, k: int) -> list[np.ndarray]:
         """Query ids, ids and exact distances of each query's `k` nearest within its radius, other than its own id."""
+        # Copies tie, so no test abandons them. But ties go to the smaller id, and only one id is the query's own.
+        listed = listed.first_copies(k + 1)
         parts = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(radii), _QUERIES_AT_ONCE))
         found = [self._nearest(queries[part], radii[part].copy(), listed, k) for part in parts]
         return [np.concatenate(column) for column in zip(*found)]
@@ -78,11 +87,16 @@ class DimensionScan:
             exact = np.sqrt(np.square(queries.original[asked] - candidates.original[found]).sum(1))
             query, ids, distances = np.r_[query, asked], np.r_[ids, candidates.ids[found]], np.r_[distances, exact]
             order = np.lexsort((ids, distances, query))
-            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            rank = _ranks(query[order])
             radii[query[order[rank == k - 1]]] = distances[order[rank == k - 1]]
             query, ids, distances = (column[order[rank < k]] for column in (query, ids, distances))
         return queries.ids[query], ids, distances
 
 
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """For sorted group numbers, each one's place in its group."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

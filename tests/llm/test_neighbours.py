@@ -43,6 +43,16 @@ def test_the_tests_abandon_far_candidates_early_and_keep_near_ones():
     assert list(zip(ids, distances)) == true
 
 
+def test_copies_that_cannot_win_a_tie_are_not_scanned():
+    vectors, scan = clustered(900, spread=2), DimensionScan.random(64)
+    vectors[::3] = vectors[0]
+    listed = scan.lay_out(np.arange(900), vectors)
+    assert sorted(listed[::-1].first_copies(11).ids) == [n for n in range(900) if n % 3 or n <= 30]
+    for query in (0, 1, 30, 897):
+        _, ids, distances = scan.nearest(listed[query : query + 1], np.array([math.inf]), listed[::-1], 10)
+        assert list(zip(ids, distances)) == brute_force.nearest(listed.ids, vectors, query)
+
+
 @pytest.mark.parametrize("spread", [0, 2])
 def test_recall_against_brute_force_with_exact_scores(spark, spread):
     vectors = clustered(6000, spread)
