@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.joins import document_key, lookup, without_documents
+from cohortline.llm.sieve import sift
 from cohortline.llm.spans import bind
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 # A mark packs a k-gram's fingerprint above its position, so the smallest mark is the leftmost smallest hash.
 _POSITION_BITS = (1 << 31) - 1
-_CELL_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
     start = F.col("position") - F.col("offset")
     covered = F.array_join(F.slice("context", start - F.col("context_start") + 1, F.col("length")), " ")
     return (
-        _seeds(docs, _sieve(shapes), spans, window)
+        _seeds(docs, shapes.select("fingerprint"), spans, window)
         .join(shapes, "fingerprint", "left")
         .select("*", F.inline_outer("shapes"))
         .where(F.col("is_first") | start.between(0, F.col("n_words") - F.col("length")))
@@ -129,53 +129,29 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFram
     )
 
 
-def _seeds(docs: DataFrame, sieve: DataFrame, spans: list[int], window: int) -> DataFrame:
-    """The documents' marks that pass the `sieve`, each with the words around it, after one `is_first` row each."""
-    words, fingerprint = F.col("words"), F.col("fingerprint")
+def _seeds(docs: DataFrame, fingerprints: DataFrame, spans: list[int], window: int) -> DataFrame:
+    """Per document, an `is_first` row and the marks that may be among the `fingerprints`, with the words around."""
+    words = F.col("words")
     marks = F.concat(F.array(F.lit(None).cast("long")), *(Winnowing(span).marks(words) for span in spans))
     position = F.col("mark").bitwiseAND(_POSITION_BITS).cast("int")
     context_start = F.greatest(position - window, F.lit(0))
     # The row without a mark gets a value that no fingerprint equals, since nulls would all meet in one task.
     unmatched = F.xxhash64("key").bitwiseOR(1)
-    return (
+    marked = (
         docs.select(document_key(docs).alias("key"), words_of(docs["text"]).alias("words"))
         .select("key", "words", marks.alias("marks"))
         # An inner explode would make Spark filter on the marks first, and so compute them twice.
         .select("key", "words", F.explode_outer("marks").alias("mark"))
-        .withColumn("fingerprint", F.coalesce(F.col("mark").bitwiseAND(~_POSITION_BITS), unmatched))
-        .join(sieve, _cell(fingerprint) == F.col("cell"), "left")
-        .where(F.col("mark").isNull() | (_bits(fingerprint).bitwiseAND(F.bitwise_not("bits")) == 0))
-        .select(
-            "key",
-            "fingerprint",
-            F.size(words).cast("long").alias("n_words"),
-            position.isNull().alias("is_first"),
-            position.alias("position"),
-            context_start.alias("context_start"),
-            F.when(position.isNotNull(), F.slice(words, context_start + 1, 2 * window)).alias("context"),
-        )
     )
-
-
-def _sieve(fingerprints: DataFrame) -> DataFrame:
-    """A blocked Bloom filter as a table: every fingerprint sets two `bits` of one `cell`.
-
-    It has at most 2 ** 20 rows of two numbers, so it is broadcast however large the benchmark is. It never
-    stops a true hit, and up to three million fingerprints it stops about 99 of 100 other marks.
-    """
-    fingerprint = F.col("fingerprint")
-    cells = fingerprints.groupBy(_cell(fingerprint).alias("cell"))
-    return F.broadcast(cells.agg(F.bit_or(_bits(fingerprint)).alias("bits")))
-
-
-def _cell(fingerprint: Column) -> Column:
-    return F.shiftrightunsigned(fingerprint, 64 - _CELL_BITS)
-
-
-def _bits(fingerprint: Column) -> Column:
-    places = (F.shiftright(fingerprint, 64 - _CELL_BITS - below).bitwiseAND(63).cast("int") for below in (6, 12))
-    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return first.bitwiseOR(second)
+    return sift(marked, F.col("mark"), fingerprints).select(
+        "key",
+        F.coalesce(F.col("mark").bitwiseAND(~_POSITION_BITS), unmatched).alias("fingerprint"),
+        F.size(words).cast("long").alias("n_words"),
+        position.isNull().alias("is_first"),
+        position.alias("position"),
+        context_start.alias("context_start"),
+        F.when(position.isNotNull(), F.slice(words, context_start + 1, 2 * window)).alias("context"),
+    )
 
 
 def _window_index(benchmark: DataFrame, window: int) -> DataFrame:

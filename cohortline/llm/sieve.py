@@ -1,0 +1,34 @@
+"""Keeping rows that cannot find a partner out of a shuffle join, with built-in functions only.
+
+The sieve is a blocked Bloom filter in the form of a table: each wanted hash sets two bits of one cell. It has at
+most 2 ** 20 rows of two numbers, so it is broadcast however many hashes are wanted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_CELL_BITS = 20
+
+
+def sift(rows: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
+    """All `rows` whose `digest` is null or is in the only column of `wanted`, and a few others.
+
+    Digests are longs whose upper 32 bits are a hash. Against three million of them, about 1 in 100 other rows
+    passes, and against many more the sieve fills up and lets all pass. So an exact join has to follow.
+    """
+    cells = wanted.groupBy(_cell(wanted[0]).alias("sieve_cell")).agg(F.bit_or(_bits(wanted[0])).alias("sieve_bits"))
+    cell, bits = cells["sieve_cell"], cells["sieve_bits"]
+    passes = digest.isNull() | (_bits(digest).bitwiseAND(F.bitwise_not(bits)) == 0)
+    return rows.join(F.broadcast(cells), _cell(digest) == cell, "left").where(passes).drop(cell, bits)
+
+
+def _cell(digest: Column) -> Column:
+    return F.shiftrightunsigned(digest, 64 - _CELL_BITS)
+
+
+def _bits(digest: Column) -> Column:
+    places = (F.shiftright(digest, 64 - _CELL_BITS - below).bitwiseAND(63).cast("int") for below in (6, 12))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return first.bitwiseOR(second)
