@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.joins import document_key, edit_documents, lookup
+from cohortline.llm.sieve import sift
 from cohortline.llm.spans import find_matches
 from cohortline.sources import files
 from cohortline.sources.scratch import materialize, temporary_path
@@ -111,7 +112,7 @@ class SecretLedger:
         text = F.coalesce(versions["text"], F.lit(""))
         addressed = versions.select(path, F.unhex(F.sha2(text, 256)), text).toDF("path", "blob_id", "text")
         manifest = materialize(addressed.drop("text"), "blob-manifest")
-        self._scan_unseen(addressed, manifest)
+        self._scan_unseen(addressed.drop("path"), manifest)
         found = lookup(self._current_findings(), "secret-findings")
         return manifest.join(found, "blob_id", "left").select(
             "path", F.lower(F.hex("blob_id")).alias("blob_id"), F.coalesce("findings", F.array()).alias("findings")
@@ -132,15 +133,18 @@ class SecretLedger:
     def _versions(self) -> Column:
         return F.array(*(F.lit(rule.version) for rule in self.rules))
 
-    def _scan_unseen(self, addressed: DataFrame, manifest: DataFrame) -> None:
-        """One path stands in for each blob. Joining on it as well spreads a blob's copies over all tasks."""
-        stand_in = F.xxhash64("path")
-        seen = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+    def _scan_unseen(self, texts: DataFrame, manifest: DataFrame) -> None:
+        """Scan each unseen blob once. Every task drops its own copies before the shuffle, so no blob is a hot key.
+
+        After the first run most texts are known, and these are sifted out before the shuffle too.
+        """
+        earlier = self.entries()
+        seen = earlier.groupBy("blob_id").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         unseen = materialize(
-            manifest.groupBy("blob_id")
-            .agg(F.min(stand_in).alias("stand_in"))
+            manifest.select("blob_id")
+            .distinct()
             .join(seen, "blob_id", "left")
-            .select("blob_id", "stand_in", F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules"))
+            .select("blob_id", F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules"))
             .where(F.size("rules") > 0),
             "unseen-blobs",
         )
@@ -150,7 +154,9 @@ class SecretLedger:
             F.when(F.array_contains("rules", rule.version), rule.findings(F.col("text"))).otherwise(F.array())
             for rule in self.rules
         )
-        due = addressed.withColumn("stand_in", stand_in).join(unseen, ["blob_id", "stand_in"])
+        if earlier.inputFiles():
+            texts = sift(texts, F.xxhash64("blob_id"), unseen.select(F.xxhash64("blob_id")))
+        due = texts.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
         entries = due.select("blob_id", "rules", F.concat(*by_rule).alias("findings"))
         entries.write.parquet(files.join(self.folder, f"run-{uuid.uuid4().hex}"))
 

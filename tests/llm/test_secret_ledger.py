@@ -65,6 +65,21 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert scanned_pairs(ledger) == 3 * 3 + 3
 
 
+def test_a_file_that_never_changed_is_scanned_once_for_all_its_versions(spark, ledger, either_join):
+    versions = spark.createDataFrame([("a", HEX)] * 50 + [(None, None)] * 50, "file string, text string")
+    assert spans_of(ledger.scan(versions, "file")) == {("a", ("hex", 0, 24)): 50, (None,): 50}
+    assert scanned_pairs(ledger) == 2 * len(ledger.rules)
+
+
+def test_a_later_run_sifts_out_the_known_texts(spark, ledger, shuffled_joins, written_plans):
+    known = [(n, f"text {n}") for n in range(100)]
+    ledger.scan(corpus(spark, known))
+    assert "sieve" not in "".join(written_plans)
+    found = ledger.scan(corpus(spark, [*known, (100, HEX)]))
+    assert "sieve" in "".join(written_plans)
+    assert spans_of(found) == bag([*((n,) for n in range(100)), (100, ("hex", 0, 24))])
+
+
 def test_an_uncommitted_run_counts_for_nothing(spark, ledger, tmp_path):
     docs = corpus(spark, [(1, HEX)])
     ledger.scan(docs)
