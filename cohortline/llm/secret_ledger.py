@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.joins import document_key, edit_documents, lookup
-from cohortline.llm.sieve import sift
+from cohortline.llm.sieve import separate
 from cohortline.llm.spans import find_matches
 from cohortline.sources import files
 from cohortline.sources.scratch import materialize, temporary_path
@@ -134,30 +134,18 @@ class SecretLedger:
         return F.array(*(F.lit(rule.version) for rule in self.rules))
 
     def _scan_unseen(self, texts: DataFrame, manifest: DataFrame) -> None:
-        """Scan each unseen blob once. Every task drops its own copies before the shuffle, so no blob is a hot key.
-
-        After the first run most texts are known, and these are sifted out before the shuffle too.
-        """
-        earlier = self.entries()
-        seen = earlier.groupBy("blob_id").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        unseen = materialize(
-            manifest.select("blob_id")
-            .distinct()
-            .join(seen, "blob_id", "left")
-            .select("blob_id", F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules"))
-            .where(F.size("rules") > 0),
-            "unseen-blobs",
-        )
-        if unseen.isEmpty():
+        """Scan each blob once, by the rule versions that have not seen it."""
+        seen = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        lacking = F.array_except(self._versions, F.coalesce("seen", F.array()))
+        blobs = manifest.groupBy("blob_id").agg(F.count("*").alias("n_paths")).join(seen, "blob_id", "left")
+        blobs = materialize(blobs.select("blob_id", "n_paths", lacking.alias("rules")), "blobs")
+        if blobs.where(F.size("rules") > 0).isEmpty():
             return
         by_rule = (
             F.when(F.array_contains("rules", rule.version), rule.findings(F.col("text"))).otherwise(F.array())
             for rule in self.rules
         )
-        if earlier.inputFiles():
-            texts = sift(texts, F.xxhash64("blob_id"), unseen.select(F.xxhash64("blob_id")))
-        due = texts.dropDuplicates(["blob_id"]).join(unseen, "blob_id")
-        entries = due.select("blob_id", "rules", F.concat(*by_rule).alias("findings"))
+        entries = _texts_due(texts, blobs).select("blob_id", "rules", F.concat(*by_rule).alias("findings"))
         entries.write.parquet(files.join(self.folder, f"run-{uuid.uuid4().hex}"))
 
     def _current_findings(self) -> DataFrame:
@@ -177,3 +165,18 @@ class SecretLedger:
             .groupBy("blob_id")
             .agg(F.transform(in_order, named).alias("findings"))
         )
+
+
+def _texts_due(texts: DataFrame, blobs: DataFrame) -> DataFrame:
+    """One row of `texts` for each of the `blobs` that lacks some `rules`, with those rules.
+
+    Most blobs have one path and lack the same rules: all in a first run, none in a later one, and the new one
+    after a rule has changed. Their texts stay where they are read. Only what may be an exception is shuffled, and
+    every task drops its own copies first, so no blob is a hot key.
+    """
+    usual = blobs.groupBy("rules").count().orderBy(F.desc("count"), "rules").first()["rules"]
+    usual_rules, is_due, digest = F.lit(usual).cast("array<string>"), F.size("rules") > 0, F.xxhash64("blob_id")
+    exceptions = blobs.where((F.col("rules") != usual_rules) | (is_due & (F.col("n_paths") > 1)))
+    doubtful, ordinary = separate(texts, digest, exceptions.select(digest))
+    due = doubtful.dropDuplicates(["blob_id"]).join(blobs.where(is_due).drop("n_paths"), "blob_id")
+    return due.unionByName(ordinary.withColumn("rules", usual_rules)) if usual else due

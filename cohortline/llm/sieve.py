@@ -18,10 +18,16 @@ def sift(rows: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
     Digests are longs whose upper 32 bits are a hash. Against three million of them, about 1 in 100 other rows
     passes, and against many more the sieve fills up and lets all pass. So an exact join has to follow.
     """
+    return separate(rows, digest, wanted)[0]
+
+
+def separate(rows: DataFrame, digest: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `sift` lets pass, and all the others, which are certainly not wanted."""
     cells = wanted.groupBy(_cell(wanted[0]).alias("sieve_cell")).agg(F.bit_or(_bits(wanted[0])).alias("sieve_bits"))
     cell, bits = cells["sieve_cell"], cells["sieve_bits"]
     passes = digest.isNull() | (_bits(digest).bitwiseAND(F.bitwise_not(bits)) == 0)
-    return rows.join(F.broadcast(cells), _cell(digest) == cell, "left").where(passes).drop(cell, bits)
+    probed = rows.join(F.broadcast(cells), _cell(digest) == cell, "left")
+    return probed.where(passes).drop(cell, bits), probed.where(~passes.eqNullSafe(True)).drop(cell, bits)
 
 
 def _cell(digest: Column) -> Column:

@@ -7,7 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from cohortline.llm import secret_ledger, sieve
 from cohortline.llm.secret_ledger import BASE_RULES, Rule, SecretLedger
+from cohortline.llm.sieve import separate
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_kept, bag, corpus, odd_documents
 from tests.support import plan_of
@@ -71,13 +73,30 @@ def test_a_file_that_never_changed_is_scanned_once_for_all_its_versions(spark, l
     assert scanned_pairs(ledger) == 2 * len(ledger.rules)
 
 
-def test_a_later_run_sifts_out_the_known_texts(spark, ledger, shuffled_joins, written_plans):
-    known = [(n, f"text {n}") for n in range(100)]
+def test_only_copies_and_texts_that_lack_unusual_rules_are_shuffled(spark, ledger, shuffled_joins, monkeypatch):
+    def recording(*arguments):
+        doubtful, ordinary = separate(*arguments)
+        shuffled.append(sorted(row.text for row in doubtful.collect()))
+        return doubtful, ordinary
+
+    shuffled, known = [], [(n, f"text {min(n, 98)}") for n in range(100)]
+    monkeypatch.setattr(secret_ledger, "separate", recording)
+    grown, wanted = corpus(spark, [*known, (100, HEX)]), bag([*((n,) for n in range(100)), (100, ("hex", 0, 24))])
+    extended = replace(ledger, rules=(*ledger.rules, Rule("pin", r"PIN \d{4}")))
     ledger.scan(corpus(spark, known))
-    assert "sieve" not in "".join(written_plans)
-    found = ledger.scan(corpus(spark, [*known, (100, HEX)]))
-    assert "sieve" in "".join(written_plans)
-    assert spans_of(found) == bag([*((n,) for n in range(100)), (100, ("hex", 0, 24))])
+    assert spans_of(ledger.scan(grown)) == spans_of(extended.scan(grown)) == wanted
+    assert shuffled == [["text 98"] * 2, [HEX], ["text 98"] * 2]
+    assert scanned_pairs(ledger) == 100 * len(extended.rules)
+
+
+def test_a_full_sieve_changes_no_finding_and_repeats_no_scan(spark, ledger, monkeypatch):
+    monkeypatch.setattr(sieve, "_CELL_BITS", 1)
+    documents = [(n, f"{n % 250:03} {HEX}") for n in range(300)]
+    for some in (documents[:200], documents):
+        assert spans_of(ledger.scan(corpus(spark, some + some[:40]))) == bag(
+            (n, ("hex", 4, 28)) for n, _ in some + some[:40]
+        )
+    assert scanned_pairs(ledger) == 250 * len(ledger.rules)
 
 
 def test_an_uncommitted_run_counts_for_nothing(spark, ledger, tmp_path):

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cohortline.llm.sieve import sift
+from cohortline.llm.sieve import separate, sift
 
 
 def test_three_million_hashes_all_pass_and_about_one_other_in_a_hundred(spark):
@@ -13,3 +13,11 @@ def test_three_million_hashes_all_pass_and_about_one_other_in_a_hundred(spark):
 def test_only_rows_without_a_digest_pass_an_empty_sieve(spark):
     rows = spark.createDataFrame([(None,), (None,), (0,), (-1,)], "digest long")
     assert sift(rows, F.col("digest"), spark.range(0)).collect() == [(None,), (None,)]
+
+
+def test_every_row_lands_on_exactly_one_side(spark):
+    digest = F.when(F.col("id") > 0, F.xxhash64("id"))
+    sides = separate(spark.range(1000), digest, spark.range(900, 500_000).select(digest))
+    passed, others = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(passed + others) == list(range(1000))
+    assert {0, *range(900, 1000)} <= set(passed) and len(passed) < 110
