@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.boosting import Forest
 from cohortline.llm.bpe import Tokenizer, encode_documents
+from cohortline.llm.conversations import repair_conversations
 from cohortline.llm.decontamination import find_contamination
+from cohortline.llm.hard_negatives import mine_hard_negatives
+from cohortline.llm.inner_products import build_norm_index, top_products
 from cohortline.llm.language_id import identify_languages, train_language_code
 from cohortline.llm.language_model import score_documents, train_language_model
 from cohortline.llm.neighbours import build_index, search
@@ -117,6 +120,22 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
 
 
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly the five largest inner products with all embeddings for every fiftieth one, in steps of 1/256."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_products(build_norm_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that give it a legal order of roles, and the turns after them."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five best of the same label, the five of others that come closest."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> Forest:
     """The classifier that the folder's labelled documents give, with one id in five held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
@@ -135,7 +154,7 @@ def with_token_digests(encoded: DataFrame) -> DataFrame:
 
 
 def plain_sql(name: str) -> str:
-    """The result of `benchmark_overlap` or `url_verdicts` in plain DuckDB SQL, as a second opinion."""
+    """The result of a query that has a file in `sql/`, in plain DuckDB SQL, as a second opinion."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 

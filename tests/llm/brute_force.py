@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import base64
+import hashlib
+import heapq
 import math
 import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -112,3 +115,96 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_id: int, k: int = 10) ->
     distances = np.sqrt(np.square(vectors.astype(np.float64) - vectors[ids == query_id]).sum(1))
     order = [at for at in np.lexsort((ids, distances))[: k + 1] if ids[at] != query_id]
     return [(int(ids[at]), float(distances[at])) for at in order[:k]]
+
+
+def integer_vectors(rows: Iterable[tuple]) -> dict[int, tuple]:
+    """From rows of id, vector and any further values, the usable ones by id, in steps of 1/256."""
+    usable = [
+        (vec_id, vector, *rest)
+        for vec_id, vector, *rest in rows
+        if None not in (vec_id, vector, *rest) and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    return {
+        vec_id: ([as_long(math.floor(256 * x)) for x in vector], *rest)
+        for vec_id, vector, *rest in sorted(usable, reverse=True)
+    }
+
+
+def as_long(number: int) -> int:
+    return min(max(number, -(2**63)), 2**63 - 1)
+
+
+def by_inner_product(vectors: dict[int, tuple], query_id: int) -> list[tuple[int, int]]:
+    own = vectors[query_id][0]
+    scores = [
+        (vec_id, as_long(sum(a * b for a, b in zip(own, other))))
+        for vec_id, (other, *_) in vectors.items()
+        if vec_id != query_id and len(other) == len(own)
+    ]
+    return sorted(scores, key=lambda pair: (-pair[1], pair[0]))
+
+
+def top_products(rows: Iterable[tuple], every: int, k: int = 5) -> list[tuple]:
+    vectors = integer_vectors(rows)
+    return [
+        (query_id, rank, *pair)
+        for query_id in sorted(vectors)
+        if query_id % every == 0
+        for rank, pair in enumerate(by_inner_product(vectors, query_id)[:k], 1)
+    ]
+
+
+def hard_negatives(rows: Iterable[tuple], every: int) -> list[tuple]:
+    vectors, triples = integer_vectors(rows), []
+    for anchor in (vec_id for vec_id in vectors if vec_id % every == 0):
+        ranked, label = by_inner_product(vectors, anchor), vectors[anchor][1]
+        for positive, high in [pair for pair in ranked if vectors[pair[0]][1] == label][:5]:
+            others = (pair for pair in ranked if vectors[pair[0]][1] != label)
+            inside = [(n, score) for n, score in others if 80 * high <= 100 * score <= 100 * high]
+            triples += [(anchor, positive, rank, n, high, score) for rank, (n, score) in enumerate(inside[:5], 1)]
+    return sorted(triples)
+
+
+def cheapest_edits(roles: Sequence[str], faults: Sequence[str | None]) -> tuple[int, str, tuple]:
+    """The cost, spelling and result of the best edits, by a search in order of cost and spelling.
+
+    The result lists each turn's role and the place of its row, None if inserted.
+    """
+    waiting, seen = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, at, initials, result = heapq.heappop(waiting)
+        if (at, initials[-1:]) in seen or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        seen.add((at, initials[-1:]))
+        if at == len(roles) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, result
+        steps = [(3, "I", role, None) for role in ("user", "assistant")]
+        if at < len(roles):
+            heapq.heappush(waiting, (cost + 4, f"{audit}D", at + 1, initials, result))
+            if faults[at] in (None, "truncated"):
+                extra = 3 * (faults[at] == "truncated")
+                steps += [(extra, "K", roles[at], at), (extra + 3, "R", "user", at), (extra + 3, "R", "assistant", at)]
+        for price, edit, role, place in steps:
+            reached = at + (edit != "I"), initials + (role[:1] or "?"), (*result, (role, place))
+            heapq.heappush(waiting, (cost + price, audit + edit, *reached))
+
+
+def repaired_conversation(rows: Iterable[tuple[int | None, str, str]]) -> dict:
+    """The counts, edits, repaired turns and digest of one conversation's rows of turn, role and text."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row))
+    numbers, roles, faults = {row[0] for row in rows} - {None}, [row[1] for row in rows], []
+    for at, (_, role, text) in enumerate(rows):
+        filled, is_repeat = text.strip(" \t\n\x0b\x0c\r"), (role, text) in (row[1:] for row in rows[:at])
+        tests = {"blank": not filled, "duplicate": is_repeat, "truncated": not filled.endswith(tuple(".!?"))}
+        faults.append(next((fault for fault, applies in tests.items() if applies), None))
+    cost, audit, result = cheapest_edits(roles, faults)
+    turns = [(role, "" if place is None else rows[place][2]) for role, place in result]
+    return {
+        "gaps": as_long(max(numbers) - min(numbers) + 1 - len(numbers)) if numbers else 0,
+        **{fault: faults.count(fault) for fault in ("blank", "duplicate", "truncated")},
+        "illegal": sum(a[:1] + b[:1] not in ("su", "ua", "au") for a, b in pairwise(roles)),
+        "cost": cost,
+        "audit": audit,
+        "repaired_sha256": hashlib.sha256("\n".join(map(":".join, turns)).encode()).hexdigest(),
+        "turns": turns,
+    }

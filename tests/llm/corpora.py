@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -57,6 +58,24 @@ def corpus(spark: SparkSession, documents: Sequence[Document], **columns: Sequen
     return spark.createDataFrame(pa.table(table | columns))
 
 
+def odd_vectors() -> list[tuple[int | None, list | None]]:
+    """Unusable, zero, empty, huge and repeated vectors, ties, reused ids and several numbers of components."""
+    unusable = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
+    plane = [[0.0, 0.0], [-0.0, 0.001], [1.0, 0.0], [1.0, 0.0], [0.875, 2.0], [-1.0, -0.001], [0.8125, -3.0]]
+    huge = [[2.0**20, 1.0], [2.0**20, 1.5], [2.0**40, -1.0], [2.0**100, 2.0**100], [-(2.0**100), 0.5]]
+    others = [[], [], [], [], [1.0], [1.0, 2.0, 3.0], [3.0, 2.0, 1.0], [0.5] * 3000, [0.5] * 3000, [0.4375] * 3000]
+    return [*enumerate([*unusable, *plane, *huge, *others], -8), (None, [1.0, 0.0]), (-2, [1.0, 0.0]), (0, [9.0, 9.0])]
+
+
+def embeddings(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """Rows of id, vector and perhaps label, with extra columns whose names clash."""
+    fields = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.string()}
+    table = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
+    for name in ("vector", "dimensions", "length", "bucket", "query_id", "score", "rank", "positives", "smallest"):
+        table = table.append_column(name, table["vec_id"])
+    return spark.createDataFrame(table)
+
+
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     """Rows, whatever their order."""
     return Counter(map(tuple, rows.select(*columns or "*").collect() if isinstance(rows, DataFrame) else rows))

@@ -38,10 +38,10 @@ def per_document(spark, sample_dir, docs):
     return run
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.url_verdicts])
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.url_verdicts, queries.largest_inner_products])
 def test_plain_sql(spark, sample_dir, query):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
+        for table in ("documents", "benchmark", "pages", "embeddings"):
             connection.from_arrow(pq.read_table(f"{sample_dir}/{table}.parquet")).create(table)
         assert_same_rows(query(spark, sample_dir), connection.sql(queries.plain_sql(query.__name__)).to_arrow_table())
 
@@ -105,3 +105,24 @@ def test_nearest_neighbours(spark, sample_dir):
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     found = set(found.drop("rank").collect())
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
+def records(sample_dir, table, *columns):
+    return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{table}.parquet").select(columns).to_pylist()]
+
+
+def test_largest_inner_products(spark, sample_dir):
+    wanted = brute_force.top_products(records(sample_dir, "embeddings", "vec_id", "embedding"), every=50)
+    assert sorted(queries.largest_inner_products(spark, sample_dir).collect()) == wanted
+
+
+def test_hard_negatives(spark, sample_dir):
+    wanted = brute_force.hard_negatives(records(sample_dir, "embeddings", "vec_id", "embedding", "label"), every=100)
+    assert wanted and sorted(queries.hard_negatives(spark, sample_dir).collect()) == wanted
+
+
+def test_repaired_conversations(spark, sample_dir):
+    rows = records(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    found = {row.conv_id: row.turns for row in queries.repaired_conversations(spark, sample_dir).collect()}
+    own = {conv_id: [row[1:] for row in rows if row[0] == conv_id] for conv_id, *_ in rows}
+    assert found == {conv_id: brute_force.repaired_conversation(turns)["turns"] for conv_id, turns in own.items()}
