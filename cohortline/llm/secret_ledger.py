@@ -68,9 +68,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
-# Published formats: PEM private keys, JSON web tokens, tokens with an issuer's prefix, passwords in URLs.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_LABEL}"
+_KEY_CUT_SHORT = r"(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+|\\++[nr/]|[A-Za-z0-9+/=\s])++"
+_ASSIGNMENT = r"""(?i)(?=[apst])(?:password|passwd|secret|token|api_?key)\\?["']? *+[:=] *+"""
+_PLAIN = r"[A-Za-z0-9+/_.=-]"
+_QUOTED = rf"""(?!"{_PLAIN}*+"|'{_PLAIN}*+')(\\?["'])(?!\Q{REDACTION}\E\1)((?:(?!\1)(?:\\.|[^\r\n]))++)(?=\1)"""
+
+# Assigned values that go on where the base rule stops, and published formats: PEM private keys with their headers
+# and escapes, JSON web tokens, tokens with an issuer's prefix, passwords in URLs.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("quoted_value", _ASSIGNMENT + _QUOTED, 2, 6),
+    Rule("bare_value", rf"""{_ASSIGNMENT}({_PLAIN}++[!@#$%^*~?]++[A-Za-z0-9][^\s"']*+)""", 1, 6),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_KEY_CUT_SHORT})"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("prefixed_token", r"(?=[gxs])(?:gh[opsur]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]++)(?=@)", 1),

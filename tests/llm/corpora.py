@@ -25,6 +25,20 @@ SYLLABLES = {
     "es": "ción ñ rr ado que ez ll os ía mente".split(),
 }
 
+_KEY_LINES = ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", "bWFkZQ=="]
+_WHOLE_KEY = [*_KEY_LINES, "-----END RSA PRIVATE KEY-----"]
+
+# Secrets that go on beyond letters and digits, and what has to be left of each.
+AWKWARD_SECRETS = {
+    "\n".join(_WHOLE_KEY) + " stays": "[REDACTED] stays",
+    '{"key": "' + "\\n".join(_WHOLE_KEY) + '\\n"}': '{"key": "[REDACTED]\\n"}',
+    '"' + "\\r\\n".join(_KEY_LINES) + '" stays': '"[REDACTED]" stays',
+    'password = "madeup2!@#Xq9zzTail" stays': 'password = "[REDACTED]" stays',
+    "secret: 'a \\' \"b\" c', stays": "secret: '[REDACTED]', stays",
+    '{\\"token\\": \\"made up\\"}': '{\\"token\\": \\"[REDACTED]\\"}',
+    "passwd=m!@#Xq9,Tail stays": "passwd=[REDACTED] stays",
+}
+
 
 def prose(seed: int, n_words: int = 120, lang: str = "en") -> str:
     draw = random.Random(seed)

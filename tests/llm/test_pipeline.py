@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from cohortline.sources.scratch import materialize
 from tests.llm.brute_force import library_encoding
-from tests.llm.corpora import assert_other_columns_kept, bag, corpus, odd_documents, prose
+from tests.llm.corpora import AWKWARD_SECRETS, assert_other_columns_kept, bag, corpus, odd_documents, prose
 
 ITEM = prose(7000, 15)
 
@@ -27,6 +27,9 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     junk = [(n, prose(n).replace(" ", " | ")) for n in range(100, 150)]
     planted = [(200, prose(3)), (201, prose(4).capitalize()), (202, f"{prose(202)} {ITEM}")]
     documents = [*clean, *junk, *planted, (203, f"{prose(203)} password: madeupword")]
+    for n, (secret, left) in enumerate(AWKWARD_SECRETS.items(), 300):
+        documents.append((n, f"{prose(n)} {secret}"))
+        clean.append((n, f"{prose(n)} {left}"))
     folder = write_tables(spark, tmp_path, documents, {n: int(n < 100) for n in range(150)})
     assert texts_of(corpus_pipeline.run(spark, folder)) == bag([*clean, (203, f"{prose(203)} password: [REDACTED]")])
 

@@ -11,7 +11,7 @@ from cohortline.llm import secret_ledger, sieve
 from cohortline.llm.secret_ledger import BASE_RULES, Rule, SecretLedger
 from cohortline.llm.sieve import separate
 from tests.llm import brute_force
-from tests.llm.corpora import assert_other_columns_kept, bag, corpus, odd_documents
+from tests.llm.corpora import AWKWARD_SECRETS, assert_other_columns_kept, bag, corpus, odd_documents
 from tests.support import plan_of
 
 HEX = "0123456789abcdef01234567"
@@ -110,6 +110,9 @@ def test_an_uncommitted_run_counts_for_nothing(spark, ledger, tmp_path):
 def test_redaction_removes_every_kind_and_nothing_else(spark, ledger, either_join):
     pem = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     cases = {
+        **AWKWARD_SECRETS,
+        pem.replace("==", "-=\n" * 100_000): "[REDACTED]",
+        f"token='{'! ' * 100_000}'": "token='[REDACTED]'",
         f'😀 token = "x{HEX}y{HEX}" é {ACCESS}.': '😀 token = "[REDACTED]" é [REDACTED].',
         f"{pem}, ghp_{'madeup' * 6}": "[REDACTED], [REDACTED]",
         "db://me:made-up@host eyJtYWRlIHVw.eyJtYWRlIHVw.bWFkZSB1cA": "db://me:[REDACTED]@host [REDACTED]",
