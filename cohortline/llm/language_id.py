@@ -25,7 +25,8 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _BYTES_AT_ONCE = 1 << 20
 _TEXTS_AT_ONCE = 64
-_TRAINING_STEPS = 300
+_MIN_STEPS = 300
+_EXAMPLES_PER_STEP = 10
 _LOTS = 1 << 40
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -154,12 +155,12 @@ def _thinned(examples: pa.Table, random: np.random.Generator) -> np.ndarray:
 
 
 def _fit(examples: pa.Table) -> LanguageCode:
-    """Logistic regressions for all bits at once, by AdaGrad on small random batches."""
+    """Logistic regressions for all bits at once, by AdaGrad on random batches whose number follows the sample."""
     languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
     code = codewords(len(languages))
     weights = np.zeros((_FEATURES, code.shape[1]), np.float32)
     squares, random = np.full_like(weights, 1e-5), np.random.default_rng(0)
-    for _ in range(_TRAINING_STEPS if code.size else 0):
+    for _ in range(max(_MIN_STEPS, len(labels) // _EXAMPLES_PER_STEP) if code.size else 0):
         chosen = random.integers(len(labels), size=_TEXTS_AT_ONCE)
         features, wanted = _thinned(examples.take(chosen), random), code[labels[chosen]]
         slope = features.T @ ((np.tanh(features @ weights / 2) - wanted) / (2 * len(chosen)))

@@ -4,8 +4,9 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and one
 network predicts symbols: a frequent word has its own, and all other words share one by their ending. Within a
 shared symbol a word's probability follows its corpus count plus one, so every word, seen or not, has one.
 
-Training is one pass over all documents, in a few stages. In a stage every task trains a copy on its own rows,
-and Spark averages the copies (McDonald, Hall and Mann, 2010).
+Training is one pass over all documents, in a few stages. In a stage a copy of the network learns from each shard,
+and Spark averages the copies (McDonald, Hall and Mann, 2010). A hash of the document decides its stage, its shard
+and its place there, so the model depends on the documents alone and not on files, partitions or cluster.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.gru import END, Network, Shape, Trainer
 from cohortline.llm.tasks import list_array, offsets_of, raw_bytes, share, slices, split_words, supply_library
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import materialize, temporary_path
 
 _END_TOKEN = ""
-_MAX_LISTED_BYTES = 48
+_BYTES_PER_PLACE = 48
+_COPIES_PER_BUNDLE = 256
+# Networks are averaged as whole multiples of this, since a sum of integers does not depend on its order.
+_UNIT = 2.0**-48
 _SLICE_BYTES = 4 * 1024 * 1024
 
 
@@ -70,18 +73,23 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, shape: Shape = Shape(), stages: int = 4, rate: float = 0.02, listed_words: int = 250_000
+    docs: DataFrame,
+    shape: Shape = Shape(),
+    stages: int = 4,
+    rate: float = 0.02,
+    listed_words: int = 250_000,
+    shard_tokens: int = 500_000,
 ) -> LanguageModel:
     """Count and learn from every token of `docs`. A repeated row counts each time; a null text is one end token.
 
-    Counts are exact. The network also depends a little on how the rows are partitioned. Without any row, it
-    finds all symbols equally likely.
+    Counts are exact. Without any row, the network finds all symbols equally likely.
 
     Args:
-        stages: How often the tasks' copies are averaged. Each stage reads as much as all earlier ones together.
+        stages: How often the shards' copies are averaged. Each stage reads as much as all earlier ones together.
         rate: Adam's step size in the first stage. It falls from stage to stage.
-        listed_words: At most so many words, of at most 48 bytes, are broadcast with their counts. The counts of
-            all others are joined in, so beyond the network's alphabet this changes only the cost.
+        listed_words: The places in the list of words that is broadcast; a word takes one for each 48 bytes. The
+            counts of all others are joined in, so beyond the network's alphabet this changes only the cost.
+        shard_tokens: About so many tokens train one copy.
     """
     spark = docs.sparkSession
     counts = _count_tokens(docs, shape)
@@ -90,10 +98,11 @@ def train_language_model(
     mass = _symbol_mass(lexicon, groups)
     shared = share(spark, lexicon)
     parameters = Network.untrained(shape, mass).flat
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << (stages - 1)))
-    for stage, (first, end) in enumerate(pairwise([0, *(1 << power for power in range(stages))])):
-        texts = docs.where(lot.between(first, end - 1)).select("text")
-        parameters = _train_and_average(texts, shared, parameters, rate / (stage + 1))
+    lessons = _store_symbols(docs, shared, stages)
+    for stage, n_tokens in sorted(lessons.groupBy("stage").agg(F.sum("n_tokens")).collect()):
+        shard = F.pmod(F.shiftright("lot", stages), F.lit(math.ceil(n_tokens / shard_tokens)))
+        shards = lessons.where(F.col("stage") == stage).withColumn("shard", shard)
+        parameters = _train_and_average(shards, n_tokens, Network(shape, parameters), rate / (stage + 1))
     return LanguageModel(shared, parameters, counts, mass, sum(g[1] for g in groups), sum(g[2] for g in groups))
 
 
@@ -167,14 +176,14 @@ def _count_tokens(docs: DataFrame, shape: Shape) -> DataFrame:
 
 
 def _frequent_words(counts: DataFrame, shape: Shape, at_most: int) -> Lexicon:
-    """The cut is read from a histogram of the counts, which has a few hundred bars at any size."""
-    short = counts.where(F.octet_length("word").between(1, _MAX_LISTED_BYTES))
-    bar = F.floor(8 * F.log2("count"))
+    """Those with the most tokens per place. The cut is read from a histogram of a few hundred bars at any size."""
+    spelled, places = counts.where(F.col("word") != _END_TOKEN), F.ceil(F.octet_length("word") / _BYTES_PER_PLACE)
+    bar = F.floor(8 * F.log2(F.col("count") / places))
     lowest, listed = math.inf, 0
-    for level, n_words in sorted(short.groupBy(bar).count().collect(), reverse=True):
-        listed += n_words
+    for level, n_places in sorted(spelled.groupBy(bar).agg(F.sum(places)).collect(), reverse=True):
+        listed += n_places
         lowest = level if listed <= at_most else lowest
-    chosen = short.where(bar >= lowest).union(counts.where(F.col("word") == _END_TOKEN)).toArrow()
+    chosen = spelled.where(bar >= lowest).union(counts.where(F.col("word") == _END_TOKEN)).toArrow()
     is_end = pc.equal(chosen["word"], _END_TOKEN)
     words = chosen.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
     return Lexicon(
@@ -200,10 +209,13 @@ def _with_ends(symbols: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.insert(symbols, offsets_of(n_words)[1:], END)
 
 
-def _symbols_of(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+def _symbols_of(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
+    """Each text's symbols, packed as bytes."""
     words, row = split_words(texts)
-    symbols, _ = lexicon.look_up(words, among=lexicon.own_symbols)
-    return _with_ends(symbols, np.bincount(row, minlength=len(texts)))
+    n_words = np.bincount(row, minlength=len(texts))
+    symbols = _with_ends(lexicon.look_up(words, among=lexicon.own_symbols)[0], n_words)
+    offsets = (offsets_of(n_words + 1) * symbols.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(symbols)])
 
 
 def _tally(texts: pa.Array, lexicon: Lexicon, log_mass: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -222,19 +234,44 @@ def _tally(texts: pa.Array, lexicon: Lexicon, log_mass: np.ndarray) -> tuple[np.
     return _with_ends(symbols, n_words), pa.record_batch(sums)
 
 
-def _train_and_average(texts: DataFrame, lexicon: Broadcast[Lexicon], start: np.ndarray, rate: float) -> np.ndarray:
-    """The mean of the tasks' networks, weighted by the tokens that each has read."""
+def _store_symbols(docs: DataFrame, lexicon: Broadcast[Lexicon], stages: int) -> DataFrame:
+    """The documents' `symbols` by `stage`, with a random `lot`. Repeated rows come in bundles with their own lots."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, n_tokens = Trainer(Network(lexicon.value.shape, start.copy()), rate), 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols = np.concatenate([_symbols_of(part, lexicon.value) for part in slices(batch["text"], _SLICE_BYTES)])
-            trainer.learn(symbols)
-            n_tokens += len(symbols)
-        if n_tokens:
-            place, weight = np.arange(len(start)), np.full(len(start), n_tokens)
-            yield pa.record_batch({"place": place, "value": trainer.network.flat, "weight": weight})
-
-    copies = texts.mapInArrow(train, "place long, value float, weight long")
-    mean = copies.groupBy("place").agg(F.expr("float(sum(double(value) * weight) / sum(weight)) AS value")).toArrow()
-    return mean.sort_by("place")["value"].to_numpy() if mean.num_rows else start
+            parts = [_symbols_of(part, lexicon.value) for part in slices(batch["text"], _SLICE_BYTES)]
+            yield pa.record_batch({"id_hash": batch["id_hash"], "symbols": pa.concat_arrays(parts)})
+
+    width = np.min_scalar_type(lexicon.value.shape.symbols).itemsize
+    lessons = (
+        docs.select(F.xxhash64("doc_id").alias("id_hash"), "text")
+        .mapInArrow(encode, "id_hash long, symbols binary")
+        .groupBy("id_hash", "symbols")
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_PER_BUNDLE}L)) AS first")
+        .selectExpr("*", f"least(count - first, {_COPIES_PER_BUNDLE}) AS copies")
+        .selectExpr("symbols", "copies", "xxhash64(id_hash, symbols, first) AS lot")
+        .selectExpr("*", f"copies * octet_length(symbols) DIV {width} AS n_tokens")
+        .selectExpr("*", f"length(bin(2 * pmod(lot, {1 << (stages - 1)}) + 1)) - 1 AS stage")
+    )
+    path = temporary_path(docs.sparkSession, "training-symbols")
+    lessons.write.parquet(path, partitionBy="stage")
+    return docs.sparkSession.read.schema(lessons.schema).parquet(path)
+
+
+def _train_and_average(shards: DataFrame, n_tokens: int, start: Network, rate: float) -> np.ndarray:
+    """The mean of the shards' networks, weighted by each one's share of the `n_tokens`."""
+    shape, parameters = start.shape, start.flat
+
+    def train(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in ("lot", "symbols")])
+        packed = shard["symbols"].take(np.repeat(np.arange(len(shard)), shard["copies"])).combine_chunks()
+        symbols = raw_bytes(packed)[0].view(np.min_scalar_type(shape.symbols))
+        trainer = Trainer(Network(shape, parameters.copy()), rate)
+        trainer.learn(symbols)
+        units = np.rint(trainer.network.flat.astype(np.float64) * (len(symbols) / n_tokens / _UNIT))
+        return pa.table({"place": np.arange(len(units)), "units": units.astype(np.int64)})
+
+    copies = shards.select("shard", "lot", "symbols", "copies").groupBy("shard")
+    sums = copies.applyInArrow(train, "place long, units long").groupBy("place").agg(F.sum("units")).toArrow()
+    return (sums.sort_by("place")[1].to_numpy() * _UNIT).astype(np.float32)
