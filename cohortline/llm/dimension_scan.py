@@ -50,10 +50,11 @@ class DimensionScan:
         rotation, triangle = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))
         return cls(rotation * np.sign(np.diag(triangle)))
 
-    def lay_out(self, ids: np.ndarray, vectors: np.ndarray) -> Vectors:
-        """Rotate some vectors and cut them into blocks."""
+    def lay_out(self, ids: np.ndarray, vectors: np.ndarray, rotated: np.ndarray | None = None) -> Vectors:
+        """Rotate some vectors, unless they were `rotated` before, and cut them into blocks."""
         original = vectors.astype(np.float64)
-        blocks = np.hsplit(original @ self.rotation, range(self.block_width, len(self.rotation), self.block_width))
+        rotated = original @ self.rotation if rotated is None else rotated
+        blocks = np.hsplit(rotated, range(self.block_width, len(self.rotation), self.block_width))
         return Vectors(ids, original, [np.ascontiguousarray(block) for block in blocks])
 
     def nearest(self, queries: Vectors, radii: np.ndarray, listed: Vectors, k: int) -> list[np.ndarray]:

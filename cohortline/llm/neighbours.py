@@ -1,24 +1,27 @@
 """Approximate nearest neighbours by Euclidean distance: inverted lists, each read by an adaptive dimension scan.
 
-Every vector is filed under its nearest centroid. A query first scans its own list, which gives it a radius, and
-takes that radius to the other lists that it probes, where it lets the scan abandon candidates early. Long lists
-are cut into shards and crowds of queries into tiles, so a task's share is bounded however skewed the data is.
+Every vector is filed under its nearest centroid, rotated once, and stored by list. A query first scans its own
+list, which gives it a radius, and takes that radius to the other lists that it probes, where it lets the scan
+abandon candidates early. Lists are scanned where they are stored, a tile at a time, so no vector is shuffled by
+a search and a task's share is bounded however skewed the data is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.functions.reshape import small_table, stack
 from cohortline.llm.dimension_scan import DimensionScan
 from cohortline.llm.tasks import list_array, matrix_of, share
+from cohortline.llm.vectors import BLOCK_BYTES, Leaders, Scan, best_matches, runs, usable_vectors
 from cohortline.sources.scratch import materialize
 
 _MIN_LIST_ROWS = 256
@@ -26,12 +29,12 @@ _SAMPLED_ROWS_PER_LIST = 16
 _CLUSTERING_STEPS = 8
 _TRIAL_QUERIES = 256
 _ROWS_AT_ONCE = 1024
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """Every usable vector as `vec_id`, `vector` and `list`, with each list's centroid and size.
+class InvertedLists:
+    """The vectors of one length as `vec_id`, `vector`, `rotated` and `list`, with each list's centroid and size.
 
     `trials` are a few of the vectors, on which `probes_for_recall` measures.
     """
@@ -48,31 +51,39 @@ class VectorIndex:
         return len(self.scan.rotation)
 
 
-def build_index(embeddings: DataFrame, max_sample: int = 32_768) -> VectorIndex:
-    """Index all rows of `vec_id` and `embedding`, with centroids fitted on at most `max_sample` of them.
+def build_index(embeddings: DataFrame, max_sample: int = 32_768) -> dict[int, InvertedLists]:
+    """Index all rows of `vec_id` and `embedding`, each length apart, with centroids fitted on at most `max_sample`.
 
-    A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite number, or
-    is not of the most common length. Of several vectors with one id, the smallest in array order is used.
+    A row takes no part if its id is null, or if its vector is null, zero or holds a null or non-finite number.
+    Of several vectors with one id, the smallest in array order is used.
     """
-    lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
-    dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors, lot = _one_per_id(embeddings, dimensions), F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1)))
+    lengths = embeddings.groupBy(F.size("embedding").alias("dimensions")).count().where("dimensions > 0").collect()
+    return {length: _file_vectors(_usable(embeddings, length), length, n, max_sample) for length, n in lengths}
+
+
+def _file_vectors(vectors: DataFrame, dimensions: int, n_rows: int, max_sample: int) -> InvertedLists:
+    lot, scan = F.pmod(F.xxhash64("vec_id"), F.lit(n_rows)), DimensionScan.random(dimensions)
     sample = vectors.where(lot < max_sample).orderBy(lot, "vec_id").limit(max_sample).toArrow()
     n_lists = min(math.isqrt(n_rows), n_rows // _MIN_LIST_ROWS, sample.num_rows // _SAMPLED_ROWS_PER_LIST)
     # The trial vectors are kept out of the fit, or the lists would suit them better than any other query.
     fitted = _cluster(matrix_of(sample["vector"], dimensions)[min(_TRIAL_QUERIES, sample.num_rows // 2) :], n_lists)
-    centroids = share(embeddings.sparkSession, fitted)
+    centroids = share(vectors.sparkSession, fitted)
 
     @F.arrow_udf("int")
     def home(lists: pa.Array) -> pa.Array:
         return pa.array(_nearest_centroids(matrix_of(lists, dimensions), centroids.value), pa.int32())
 
-    entries = materialize(vectors.withColumn("list", home("vector")), "vector-index")
-    sizes = _rows_per_list(entries, len(fitted))
-    return VectorIndex(entries, centroids, sizes, DimensionScan.random(dimensions), sample[:_TRIAL_QUERIES])
+    @F.arrow_udf("array<double>")
+    def rotated(lists: pa.Array) -> pa.Array:
+        return list_array((matrix_of(lists, dimensions) @ scan.rotation).ravel(), np.full(len(lists), dimensions))
 
+    filed = vectors.withColumn("list", home("vector"))
+    by_list = filed.hint("rebalance", "list").sortWithinPartitions("list", "vec_id")
+    entries = materialize(by_list.withColumn("rotated", rotated("vector")), "vector-index")
+    return InvertedLists(entries, centroids, _rows_per_list(entries, len(fitted)), scan, sample[:_TRIAL_QUERIES])
 
-def probes_for_recall(index: VectorIndex, k: int, recall: float) -> int:
+
+def probes_for_recall(index: InvertedLists, k: int, recall: float) -> int:
     """The fewest lists to probe that hold `recall` of the trial queries' true neighbours.
 
     Those are found by brute force, in one pass over the whole index.
@@ -97,80 +108,88 @@ def probes_for_recall(index: VectorIndex, k: int, recall: float) -> int:
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int = 10, recall: float = 0.98, tile_rows: int = 4096
+    index: Mapping[int, InvertedLists],
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = 0.98,
+    tile_rows: int = 4096,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's `k` nearest found, as `query_id`, `rank` from 1, `vec_id` and the exact distance, `score`.
 
-    Queries are rows of `vec_id` and `embedding`, under the rules of `build_index`. A query never finds its own
-    id. Ties go to the smaller id, and if there are fewer than `k` candidates, all are returned.
+    Queries are rows of `vec_id` and `embedding`, under the rules of `build_index`. A query's candidates are the
+    vectors of its length, except that of its own id. Ties go to the smaller id, and if there are fewer than `k`
+    candidates, all are returned.
 
     Args:
         recall: The share of true neighbours to aim for, which decides how many lists are probed.
-        tile_rows: A task holds about so many queries and so many candidates at a time.
+        tile_rows: A task holds at most so many candidates at a time.
+        block_bytes: The size of the blocks of queries that are broadcast.
     """
-    n_probes, centroids, sizes = probes_for_recall(index, k, recall), index.centroids, index.sizes
-    dimensions = index.dimensions
 
-    @F.arrow_udf("array<int>")
+    def of_one_length(lists: InvertedLists) -> DataFrame:
+        def scanned(probes: DataFrame, at_home: bool) -> DataFrame:
+            scan = _list_scan(lists, k, tile_rows, at_home)
+            found = best_matches(lists.entries, probes, scan, _FOUND, k, block_bytes)
+            return found.withColumn("score", F.abs("score"))
+
+        asked = _with_probes(lists, _usable(queries, lists.dimensions), k, probes_for_recall(lists, k, recall))
+        near = scanned(asked.withColumn("radius", F.lit(math.inf)), at_home=True)
+        radii = near.where(F.col("rank") == k).select("query_id", F.col("score").alias("radius"))
+        farther = scanned(asked.join(radii, "query_id", "left").fillna({"radius": math.inf}), at_home=False)
+        return near.union(farther).drop("rank")
+
+    found = stack([small_table(queries.sparkSession, [], _FOUND), *map(of_one_length, index.values())])
+    return _top(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _with_probes(index: InvertedLists, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
+    """Add each query's `home` list, and the `reach` of its probes: the remoteness of the last list to scan."""
+    centroids, sizes, dimensions = index.centroids, index.sizes, index.dimensions
+
+    @F.arrow_udf("home long, reach double")
     def probed(lists: pa.Array) -> pa.Array:
-        parts = []
-        for vectors in _in_parts(matrix_of(lists, dimensions)):
-            order = _lists_by_nearness(vectors, centroids.value)
+        parts, largest = [], np.square(centroids.value).sum(1).max()
+        for vectors in _in_parts(matrix_of(lists, dimensions).astype(np.float64)):
+            remoteness = _remoteness(vectors, centroids.value)
+            order = np.argsort(remoteness, axis=1, kind="stable")
             wanted = (np.arange(len(sizes)) < n_probes) | (sizes[order].cumsum(1) - sizes[order] <= k)
-            parts.append(list_array(order[wanted].astype(np.int32), wanted.sum(1)))
+            reach = np.take_along_axis(remoteness, order, 1).max(1, initial=-np.inf, where=wanted)
+            rounding = 1e-12 * (largest + np.square(vectors).sum(1))
+            parts.append(pa.StructArray.from_arrays([order[:, 0], reach + rounding], ["home", "reach"]))
         return pa.concat_arrays(parts)
 
-    asked = _one_per_id(queries, dimensions).toDF("query_id", "vector")
-    asked = materialize(asked.withColumn("lists", probed("vector")), "vector-queries")
-    at_home = asked.select("query_id", "vector", F.lit(math.inf).alias("radius"), F.col("lists")[0].alias("list"))
-    near = materialize(_top(_scan_lists(index, at_home, k, tile_rows), k), "home-neighbours")
-    radii = near.where(F.col("rank") == k).select("query_id", "score")
-    abroad = asked.join(radii, "query_id", "left").select(
-        "query_id",
-        "vector",
-        F.coalesce("score", F.lit(math.inf)).alias("radius"),
-        F.explode(F.slice("lists", 2, len(sizes))).alias("list"),
-    )
-    found = _top(near.drop("rank").union(_scan_lists(index, abroad, k, tile_rows)), k)
-    return found.select("query_id", "rank", "vec_id", "score")
-
-
-def _scan_lists(index: VectorIndex, probes: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """At most `k` neighbours for each probe and shard of its list."""
-    scan, dimensions = index.scan, index.dimensions
-
-    def scan_tile(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        if not asked.num_rows or not listed.num_rows:
-            return _FOUND.empty_table()
-        listed = listed.sort_by("vec_id")
-        queries = scan.lay_out(asked["query_id"].to_numpy(), matrix_of(asked["vector"], dimensions))
-        candidates = scan.lay_out(listed["vec_id"].to_numpy(), matrix_of(listed["vector"], dimensions))
-        return pa.table(scan.nearest(queries, asked["radius"].to_numpy(), candidates, k), _FOUND)
-
-    def parts(rows_per_list: np.ndarray) -> Column:
-        listed = ",".join(map(str, np.ceil(rows_per_list / tile_rows).astype(int)))
-        return F.expr(f"array({listed})[list]")
-
-    def deal(rows: DataFrame, key: str, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        dealt = rows.where(n_other > 0).withColumn(own, F.pmod(F.hash(key), n_own))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-
-    n_shards, n_tiles = parts(index.sizes), parts(_rows_per_list(probes, len(index.sizes)))
-    asking = deal(probes, "query_id", "tile", n_tiles, "shard", n_shards).groupBy("list", "shard", "tile")
-    stored = deal(index.entries, "vec_id", "shard", n_shards, "tile", n_tiles).groupBy("list", "shard", "tile")
-    return asking.cogroup(stored).applyInArrow(scan_tile, "query_id long, vec_id long, score double")
-
-
-def _usable(embeddings: DataFrame) -> DataFrame:
-    vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    rows = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
-
-
-def _one_per_id(embeddings: DataFrame, dimensions: int) -> DataFrame:
-    fitting = _usable(embeddings).where(F.size("vector") == dimensions)
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = queries.withColumnRenamed("vec_id", "query_id").withColumn("probes", probed("vector"))
+    return materialize(asked.select("*", "probes.*").drop("probes"), "probing-queries")
+
+
+def _list_scan(index: InvertedLists, k: int, tile_rows: int, at_home: bool) -> Scan:
+    """A task's scan of its lists, for the queries at home there or for the others. Scores are negated distances."""
+    scan, centroids, dimensions = index.scan, index.centroids, index.dimensions
+
+    def scan_lists(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+        block, leaders = block.sort_by("query_id"), Leaders(len(block), k, lowest=-math.inf)
+        queries = scan.lay_out(block["query_id"].to_numpy(), matrix_of(block["vector"], dimensions))
+        home, reach, radius = (block[name].to_numpy() for name in ("home", "reach", "radius"))
+        for rows in runs(batches, "list", tile_rows):
+            number = rows["list"][0].as_py()
+            probing = home == number
+            if not at_home:
+                probing = ~probing & (_remoteness(queries.original, centroids.value[[number]])[:, 0] <= reach)
+            if probing.any():
+                stored = (matrix_of(rows[name], dimensions) for name in ("vector", "rotated"))
+                listed, radii = scan.lay_out(rows["vec_id"].to_numpy(), *stored), np.minimum(radius, -leaders.floors)
+                query_ids, ids, distances = scan.nearest(queries[probing], radii[probing], listed, k)
+                leaders.offer(np.searchsorted(queries.ids, query_ids), ids, -distances)
+        query, ids, scores = leaders.entries()
+        return {"query_id": queries.ids[query], "vec_id": ids, "score": scores}
+
+    return scan_lists
+
+
+def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
+    not_zero = embeddings.where(F.exists("embedding", lambda value: value != 0))
+    return usable_vectors(not_zero).where(F.col("dimensions") == dimensions)
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -29,7 +30,7 @@ def neighbours_of(spark, vectors, **options):
     for query_id, rank, vec_id, score in sorted(search(index, rows.where("vec_id % 50 = 0"), **options).collect()):
         found.setdefault(query_id, []).append((vec_id, score))
         assert rank == len(found[query_id])
-    return index, found
+    return index[64], found
 
 
 def test_the_tests_abandon_far_candidates_early_and_keep_near_ones():
@@ -83,3 +84,19 @@ def test_no_rows_one_row_and_no_queries(spark):
     nothing, one = table_of(spark, [], []), table_of(spark, [0], [[1.0]])
     for indexed, asked in ((nothing, nothing), (nothing, one), (one, one), (one, nothing)):
         assert search(build_index(indexed), asked).count() == 0
+
+
+def test_every_length_is_searched_among_its_own(spark):
+    table = table_of(spark, range(6), [[1, 0], [1, 0, 0], [4, 4], [1, 2, 0], [1, 1], [7]])
+    found = search(build_index(table), table.where("vec_id IN (0, 1, 5)"))
+    assert sorted(found.collect()) == [(0, 1, 4, 1.0), (0, 2, 2, 5.0), (1, 1, 3, 2.0)]
+
+
+def test_several_blocks_and_tiles_find_the_same_and_shuffle_no_stored_vector(spark, written_plans):
+    vectors = clustered(3000, spread=2)
+    _, found = neighbours_of(spark, vectors, tile_rows=50, block_bytes=25_000)
+    true = {query: brute_force.nearest(np.arange(3000), vectors, query) for query in range(0, 3000, 50)}
+    assert np.mean([pair in found[query] for query in true for pair in true[query]]) >= 0.95
+    scans = [plan for plan in written_plans if "MapInArrow" in plan]
+    shuffled = [columns for plan in scans for columns in re.findall(r"\) Exchange\n(.*)", plan)]
+    assert len(shuffled) == len(scans) >= 4 and not re.search("vector|rotated", "".join(shuffled))
