@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,27 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.codes import translate
 from cohortline.functions.reshape import stack
-from cohortline.llm.entities import COUNTRY_CODE, GIVEN_NAMES, GivenNames, find_entities, luhn_remainder
+from cohortline.llm.entities import (
+    COUNTRY_CODE,
+    GIVEN_NAMES,
+    GivenNames,
+    account_remainder,
+    agreed_gender,
+    find_entities,
+    luhn_remainder,
+)
 from cohortline.llm.joins import edit_documents, lookup
 from cohortline.llm.spans import bind
 from cohortline.sources.scratch import materialize
 
 _DRAWS_AT_ONCE = 4
 _TRIES_IN_FORMAT = 3
+# A word is one entity whether it serves as a given name or as a surname.
+_FAMILY = "if(kind = 'given_name', 'surname', kind) AS family"
 
 # A character is replaced from the alphabet of the first class that it falls in: digits, then the vowels and
-# consonants of each script. Anything else is punctuation and stays.
+# consonants of some scripts, and characters common in Chinese and Korean names. A letter of any other script is
+# replaced by one of its neighbours in Unicode. Anything else is punctuation and stays.
 _ALPHABETS = (
     (r"\d", "0123456789"),
     ("[aeiou]", "aeiou"),
@@ -34,26 +46,47 @@ _ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрст"),
     ("[αεηιουωάέήίόύώ]", "αεηιο"),
     (r"\p{IsGreek}", "βγδκλμνπρτφχ"),
-    (r"\p{L}", "bcdfghklmnprstvz"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկհմնպսվտր"),
+    (r"\p{IsLatin}", "bcdfghklmnprstvz"),
+    (r"\p{IsHan}", "王李张刘陈杨赵黄周吴林高文华金江云安方元"),
+    (r"\p{IsHangul}", "김이박최정강조윤장임한서진민수현지영"),
 )
 
+# The last letter that marks the gender of a given name which has to be made up.
+_GIVEN_ENDINGS = {
+    ("Latin", "female"): "a",
+    ("Latin", "male"): "o",
+    ("Cyrillic", "female"): "а",
+    ("Cyrillic", "male"): "н",
+    ("Greek", "female"): "α",
+    ("Greek", "male"): "ς",
+    ("Armenian", "female"): "ե",
+    ("Armenian", "male"): "ն",
+}
+
 # Endings that mark the gender of Russian, Greek, Polish and Czech surnames, and of their transliterations.
 _GENDERED_ENDING = "(?<=..)(?:[ое]ва?|ина?|ский|ская|ος|ου|ης|ας|ová|[oe]va?|sk[ia])$"
 
 
 def pseudonymise(
-    docs: DataFrame, key: bytes | None = None, given_names: GivenNames = GIVEN_NAMES, log_as: str | None = None
+    docs: DataFrame,
+    key: bytes | None = None,
+    given_names: GivenNames = GIVEN_NAMES,
+    log_as: str | None = None,
+    name_table: DataFrame | None = None,
 ) -> DataFrame:
     """All rows of `docs`, with each mention of personal data replaced. Other texts, null ones too, stay as they are.
 
     A replacement has the kind, script, capitals and punctuation of its mention, and a name keeps its gender.
-    See `find_entities` for what is found, and `assign_surrogates` for the `key`. With `log_as`, a column of that
-    name lists each mention's `start` and `end` in the old text, its `replacement` and its `kind`.
+    See `find_entities` for what is found and for `name_table`, and `assign_surrogates` for the `key`. With `log_as`,
+    a column of that name lists each mention's `start` and `end` in the old text, its `replacement` and its `kind`.
     """
-    mentions = materialize(find_entities(docs, given_names), "mentions")
-    surrogates = lookup(assign_surrogates(mentions, key, given_names), "surrogates")
+    mentions = materialize(find_entities(docs, given_names, name_table), "mentions")
+    assigned = assign_surrogates(mentions, key, given_names)
+    surrogates = lookup(assigned.selectExpr(_FAMILY, "entity", "surrogate"), "surrogates")
     edit = F.struct("start", "end", _written_like(F.col("value"), F.col("surrogate")).alias("replacement"), "kind")
-    edits = mentions.join(surrogates, ["kind", "entity"]).select("key", edit.alias("edit"))
+    edits = mentions.selectExpr("*", _FAMILY).join(surrogates, ["family", "entity"]).select("key", edit.alias("edit"))
     return edit_documents(docs, edits.groupBy("key").agg(F.sort_array(F.collect_set("edit")).alias("edits")), log_as)
 
 
@@ -62,28 +95,35 @@ def assign_surrogates(
 ) -> DataFrame:
     """A `surrogate` for each distinct `kind` and `entity`. No two are equal, and none equals its entity.
 
-    Given names trade places within their list. Every other surrogate is also none of the real entities; where
-    two entities draw the same, the smaller keeps it. An entity whose format has run out of free values gets a
-    longer one.
+    Listed given names trade places within their list. Every other surrogate is also none of the real entities;
+    where two entities draw the same, the smaller keeps it. An entity whose format has run out of free values gets
+    a longer one. An unlisted given name whose rows agree on a `gender` draws a free name from the list of its
+    script and gender, and failing that a made-up one with an ending of that gender. A word that is both a given
+    name and a surname gets one row, of its more frequent kind.
 
     Args:
         key: The secret that surrogates are drawn with. Under one key, an entity gets the same surrogate in any
             corpus, unless it collides there. Without a key, one is derived from all the entities: the same
             input gives the same output, and only someone who can guess all of them can repeat the draws.
     """
-    real = materialize(entities.select("kind", "entity").distinct(), "entities")
+    gendered = entities if "gender" in entities.columns else entities.selectExpr("*", "string(NULL) AS gender")
+    usual_kind = F.expr("if(2 * count_if(kind = 'given_name') > count(*), 'given_name', family) AS kind")
+    real = gendered.selectExpr("*", _FAMILY).groupBy("family", "entity").agg(usual_kind, agreed_gender())
+    real = materialize(real.select("kind", "entity", "gender"), "entities")
     key = _derived_key(real) if key is None else key
     partners = _rotated(given_names, key)
-    assigned = [real.where("kind = 'given_name'").withColumn("surrogate", translate("entity", partners))]
-    waiting = real.where("kind != 'given_name'")
+    is_given = F.col("kind") == "given_name"
+    is_listed = is_given & F.col("entity").isin(list(partners))
+    assigned = [real.where(is_listed).withColumn("surrogate", translate("entity", partners))]
+    waiting = real.where(~is_listed)
     for attempt in count():
         taken = stack([real.select(F.col("entity").alias("surrogate")), *(a.select("surrogate") for a in assigned)])
         won = (
-            _draws(waiting, key, attempt)
+            _draws(waiting, key, attempt, given_names)
+            .where(is_given | ~F.col("surrogate").isin(list(partners)))
             .join(taken, "surrogate", "left_anti")
             .groupBy("surrogate")
             .agg(F.min(F.struct("draw", "kind", "entity")).alias("winner"))
-            .where(~F.col("surrogate").isin(list(partners)))
             .groupBy("winner.kind", "winner.entity")
             .agg(F.min_by("surrogate", "winner.draw").alias("surrogate"))
         )
@@ -91,7 +131,7 @@ def assign_surrogates(
         assigned.append(outcome.where("surrogate IS NOT NULL"))
         waiting = outcome.where("surrogate IS NULL").drop("surrogate")
         if waiting.isEmpty():
-            return stack(assigned)
+            return stack(assigned).drop("gender")
 
 
 def _derived_key(real: DataFrame) -> bytes:
@@ -119,12 +159,13 @@ def keyed_digest(key: bytes, *parts: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
 
-def _draws(waiting: DataFrame, key: bytes, attempt: int) -> DataFrame:
+def _draws(waiting: DataFrame, key: bytes, attempt: int, given_names: GivenNames) -> DataFrame:
     """Several candidates for each entity, numbered in the order of preference."""
     kind, entity = F.col("kind"), F.col("entity")
     extra = max(0, attempt + 1 - _TRIES_IN_FORMAT)
     kept = F.when(kind == "email", "@.*").when(kind == "surname", _GENDERED_ENDING).otherwise("$")
-    padding = F.when(kind.isin("email", "surname"), "an" * extra).otherwise("0" * extra)
+    filler = F.when(kind == "email", "an").when(kind.endswith("name"), F.left(entity, F.lit(2))).otherwise("0")
+    padding = F.repeat(filler, extra)
     stem, ending = F.col("stem"), F.col("ending")
     # A domain is drawn from itself alone, so that colleagues keep a common one.
     domain = F.concat(
@@ -132,10 +173,21 @@ def _draws(waiting: DataFrame, key: bytes, attempt: int) -> DataFrame:
         F.substring_index(ending, ".", -1),
     )
 
+    def given_name(drawn: Column, digest: Column) -> Column:
+        ending = _by_script_and_gender(_GIVEN_ENDINGS)
+        made_up = F.coalesce(F.overlay(drawn, ending, F.length(stem)), drawn)
+        pool = F.split(_by_script_and_gender({of: ",".join(pool).lower() for of, pool in given_names.items()}), ",")
+        return made_up if attempt else F.coalesce(F.get(pool, _between(digest, "name", 0, F.size(pool) - 1)), made_up)
+
     def candidate(digest: Column) -> Column:
-        drawn = _scrambled(stem, digest)
+        return bind(_scrambled(stem, digest), lambda drawn: in_format(drawn, digest))
+
+    def in_format(drawn: Column, digest: Column) -> Column:
         return (
-            F.when(kind == "ip_address", _ip_address(entity, digest, any_width=extra > 0))
+            F.when(kind == "given_name", given_name(drawn, digest))
+            .when(kind == "bank_account", _with_check_digits(F.left(entity, F.lit(2)), F.substr(drawn, F.lit(5))))
+            .when((kind == "ip_address") & entity.contains(":"), _long_ip_address(entity, digest, any_width=extra > 0))
+            .when(kind == "ip_address", _ip_address(entity, digest, any_width=extra > 0))
             .when(kind == "card", _with_check_digit(F.concat(F.left(entity, F.lit(1)), F.substr(drawn, F.lit(3)))))
             .when(kind == "social_security", F.overlay(drawn, _between(digest, "area", 1, 5).cast("string"), 1))
             .when(kind == "phone", F.overlay(drawn, _first_phone_digit(entity, digest), 1))
@@ -161,13 +213,32 @@ def _between(digest: Column, place: Column | str, low: Column | int, high: Colum
 def _scrambled(value: Column, digest: Column) -> Column:
     def replace(character: Column, at: Column, drawn: Column) -> Column:
         fitting = (F.when(character.rlike(members), letters) for members, letters in _ALPHABETS)
-        alphabet = F.coalesce(*fitting, character)
+        alphabet = F.coalesce(*fitting, F.when(character.rlike(r"[\p{Ll}\p{Lo}]"), _letters_near(character)), character)
         return bind(alphabet, lambda letters: F.substr(letters, _between(drawn, at, 1, F.length(letters)), F.lit(1)))
 
     characters = F.array_remove(F.split(value, ""), "")
     return bind(digest, lambda drawn: F.array_join(F.transform(characters, lambda c, at: replace(c, at, drawn)), ""))
 
 
+def _letters_near(character: Column) -> Column:
+    """The small or caseless letters in the same row of 16 code points. No Unicode block begins within a row."""
+    row = F.transform(F.lit(list(range(16))), lambda n: F.lpad(F.hex(F.ascii(character).bitwiseAND(-16) + n), 8, "0"))
+    return F.regexp_replace(F.decode(F.unhex(F.array_join(row, "")), "UTF-32"), r"[^\p{Ll}\p{Lo}]", "")
+
+
+def _by_script_and_gender(choices: Mapping[tuple[str, str], str]) -> Column:
+    fitting = (
+        F.when((F.col("gender") == gender) & F.col("entity").rlike(rf"^\p{{Is{script}}}"), choice)
+        for (script, gender), choice in choices.items()
+    )
+    return F.coalesce(*fitting, F.lit(None))
+
+
+def _with_check_digits(country: Column, account: Column) -> Column:
+    check = 98 - account_remainder(F.concat(country, F.lit("00"), account))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _with_check_digit(digits: Column) -> Column:
     return bind(digits, lambda body: F.concat(body, F.pmod(-luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10))))
 
@@ -185,6 +256,16 @@ def _ip_address(entity: Column, digest: Column, any_width: bool) -> Column:
     return F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
 
 
+def _long_ip_address(entity: Column, digest: Column, any_width: bool) -> Column:
+    """The first group stays, since it tells whether an IPv6 address is global, private or local."""
+
+    def digit(old: Column, at: Column) -> Column:
+        return F.when((at < 4) | (old == ":"), old).otherwise(F.substr(digest, at, F.lit(1)))
+
+    layout = F.concat(F.left(entity, F.lit(4)), F.lit(":0000" * 7)) if any_width else entity
+    return F.array_join(F.transform(F.split(layout, ""), digit), "")
+
+
 def _written_like(value: Column, surrogate: Column) -> Column:
     """The surrogate with the punctuation of a number, or the capitals of a word."""
 
@@ -193,11 +274,12 @@ def _written_like(value: Column, surrogate: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     country = F.when(F.col("kind") == "phone", F.regexp_extract(value, COUNTRY_CODE, 0)).otherwise("")
-    punctuation = F.split(F.substr(value, F.length(country) + 1), r"\d")
+    punctuation = F.split(F.substr(value, F.length(country) + 1), r"[A-Z\d]")
     characters = F.split(surrogate, "")
     number = F.array_join(F.zip_with(punctuation, characters, lambda mark, digit: F.concat_ws("", mark, digit)), "")
     return (
         F.when(F.col("kind").isin("phone", "card", "social_security"), F.concat(country, number))
+        .when(F.col("kind") == "bank_account", F.upper(number))
         .when(value == F.upper(value), F.upper(surrogate))
         .when(value == F.lower(value), surrogate)
         .otherwise(F.array_join(F.transform(characters, cased), ""))

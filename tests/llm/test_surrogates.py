@@ -2,8 +2,11 @@
 
 import hmac
 import ipaddress
+import random
 import re
 import string
+import unicodedata
+from itertools import islice, product, takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +122,77 @@ def test_an_empty_table(spark):
 def test_no_python_runs(spark, written_plans):
     result = pseudonymise(corpus(spark, [(1, "Mr Miller")]))
     assert written_plans and not re.search("Python|Arrow|NestedLoop", "".join([*written_plans, plan_of(result)]))
+
+
+def scripts_of(text):
+    return {unicodedata.name(character).split()[0] for character in text if character.isalpha()}
+
+
+def test_whole_names_go_in_their_own_script_and_gender(spark):
+    female, male = ("|".join(GIVEN_NAMES["Latin", gender]) for gender in ("female", "male"))
+    cases = {
+        "Mrs. Aisha Khan met Mr. Kevin Brown.": rf"Mrs\. ({female}) (\w{{4}}) met Mr\. ({male}) (\w{{5}})\.",
+        "John Fitzgerald Kennedy spoke. Kennedy left.": rf"({male}) (\w+) (\w+) spoke\. \3 left\.",
+        "Mr. Արամ Պետրոսյան": rf"Mr\. ({'|'.join(GIVEN_NAMES['Armenian', 'male'])}) (\w{{9}})",
+        "Dr. Will Smith said. Will you go? Ask Will a lot.": r"Dr\. (\w+) (\w+) said\. Will you go\? Ask \1 a lot\.",
+        "JOHN SMITH AND THE REST": rf"({male.upper()}) ([A-Z]{{5}}) AND THE REST",
+        "Maria van der Berg": rf"({female}) van der (\w{{4}})",
+        "John  Smith, John\n Smith\n\nRegards": rf"({male})  (\w+), \1\n \2\n\nRegards",
+        "Dr. 王小明: 我是王小明吗": r"Dr\. (\w{3}): 我是\1吗",
+        "Dr. أحمد منصور, Dr. გიორგი": r"Dr\. (\w{4}) (\w{5}), Dr\. (\w{6})",
+    }
+    for (old, pattern), new in zip(cases.items(), rewritten(spark, *cases)):
+        match = re.fullmatch(pattern, new)
+        assert match and scripts_of(new) == scripts_of(old), new
+        assert not set(match.groups()) & set(re.findall(r"\w+", old))
+
+
+def test_long_addresses_and_bank_accounts_stay_valid(spark):
+    texts = ["2001:db8::8a2e:370:7334", "FE80::1", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432 BIC"]
+    address, local, spaced, packed, *clean = new = rewritten(spark, *texts, "GB83WEST12345698765432", "face::add")
+    assert ipaddress.ip_address(address).version == 6 and ipaddress.ip_address(local).is_link_local
+    assert not set(new) & set(texts) and clean == ["GB83WEST12345698765432", "face::add"]
+    account = spaced.replace(" ", "")
+    assert packed == f"{account} BIC" and shape_of(spaced) == shape_of(texts[2]) and account.startswith("GB")
+    assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
+def test_a_table_of_names_gives_more_people_than_the_lists_could_replace(spark):
+    names = [f"Zel{a}{b}" for a, b in product("bcdfghklmn", "eiuyrstwxz")]
+    table = spark.createDataFrame([(name, "female") for name in names], ["name", "gender"])
+    docs = corpus(spark, [(n, f"{name} Okafor") for n, name in enumerate(names)])
+    given, family = zip(*(row.text.split() for row in pseudonymise(docs, KEY, name_table=table).collect()))
+    assert len(set(given) - set(names)) == 100 and len(set(family) - {"Okafor"}) == 1
+    assert all(name in GIVEN_NAMES["Latin", "female"] or name.endswith("a") for name in given)
+
+
+def names_by_walking(words):
+    """The parts of names in a list of words, found one word at a time."""
+    parts, titles = set(), ("Mr.", "Frau")
+    for at, word in enumerate(words):
+        run = takewhile(lambda w: w in ("von", "K.") or (w[0].isupper() and w not in (*titles, "The")), words[at + 1 :])
+        following = [other.lower() for other in run if other not in ("von", "K.")][:7]
+        if word in titles:
+            parts.update(following)
+        elif word.lower() in ("anna", "иван") and set(following) - {word.lower()}:
+            parts.update([word.lower(), *following])
+    return parts
+
+
+def test_random_texts_against_a_walk_over_their_words(spark, either_join):
+    draw = random.Random(1)
+    vocabulary = "Mr. Frau Anna ANNA Иван Okafor OKAFOR Lindqvist Орлов O'Hara von K. The".split() + 4 * ["met", ","]
+    texts = [draw.choices([*vocabulary, "okafor"], k=draw.randint(1, 12)) for _ in range(500)]
+    pairs = set()
+    for words, new in zip(texts, rewritten(spark, *map(" ".join, texts))):
+        parts = names_by_walking(words)
+        changed = [(old.lower(), word.lower()) for old, word in zip(words, new.split(), strict=True) if old != word]
+        assert [old for old, _ in changed] == [w.lower() for w in words if w[0].isupper() and w.lower() in parts], words
+        pairs.update(changed)
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) == 6
+
+
+def test_a_directory_of_sixty_thousand_people(spark):
+    surnames = ["Q" + "".join(letters) for letters in islice(product("bcdfghklmnprstvz", repeat=4), 60_000)]
+    found = find_entities(corpus(spark, [(1, "; ".join(f"Mr. {name}, see {name}" for name in surnames))]))
+    assert bag(found, "value") == bag((name,) for name in 2 * surnames)
