@@ -21,7 +21,7 @@ class Estimate(NamedTuple):
         return dict(zip(("hr", "hr_lci", "hr_uci"), np.exp(self.beta[term] + np.array([0, -margin, margin]))))
 
 
-def _climb(derivatives: Callable, n_terms: int) -> Estimate:
+def climb(derivatives: Callable, n_terms: int) -> Estimate:
     beta = np.zeros(n_terms)
     value, score, information = derivatives(beta)
     for _ in range(100):
@@ -65,7 +65,7 @@ def cox(rows: pd.DataFrame, columns: list[pd.Series]) -> Estimate:
         return value, score, information
 
     with np.errstate(all="ignore"):
-        return _climb(derivatives, x.shape[1])
+        return climb(derivatives, x.shape[1])
 
 
 def adjusted_cox(rows: pd.DataFrame) -> Estimate:
@@ -73,6 +73,56 @@ def adjusted_cox(rows: pd.DataFrame) -> Estimate:
     return cox(rows, [rows.exposed, *confounders(rows)])
 
 
+def _efron_day(x: np.ndarray, weight: np.ndarray, tied: np.ndarray, beta: np.ndarray) -> tuple:
+    """One day's log-likelihood, score and information, from each row's covariates, weight at risk and event."""
+    x, weight, tied = x[weight > 0], weight[weight > 0], tied[weight > 0]
+    x = x - x[np.argmax(x @ beta)] * beta.any()
+    value, score, information = x[tied].sum(axis=0) @ beta, x[tied].sum(axis=0), 0
+    for gone in range(tied.sum()):
+        share = weight * np.exp(x @ beta) * np.where(tied, 1 - gone / tied.sum(), 1)
+        mean = share @ x / share.sum()
+        value, score = value - np.log(share.sum()), score - mean
+        information += (x - mean).T * share @ (x - mean) / share.sum()
+    return value, score, information
+
+
+def subdistribution_weights(rows: pd.DataFrame) -> dict[int, np.ndarray]:
+    """For each event day, every row's weight in the risk set. `ending` tells how a row ends."""
+    start, stop, ending = (rows[name].to_numpy() for name in ("start_day", "stop_day", "ending"))
+    uncensored = [1.0]
+    for today in range(stop.max()):
+        followed = (ending != "exposed") & (stop >= today)
+        uncensored.append(uncensored[-1] * (1 - ((ending == "censored") & (stop == today)).sum() / followed.sum()))
+    return {
+        today: ((start < today) & (today <= stop))
+        + ((ending == "death") & (stop < today)) * uncensored[today] / np.take(uncensored, stop)
+        for today in np.unique(stop[ending == "outcome"])
+    }
+
+
+def fine_gray(rows: pd.DataFrame, columns: list[pd.Series]) -> Estimate:
+    x, weights = np.column_stack(columns).astype(float), subdistribution_weights(rows)
+    event_day = np.where(rows.event == 1, rows.stop_day, -1)
+
+    def derivatives(beta: np.ndarray):
+        return tuple(map(sum, zip(*(_efron_day(x, own, event_day == today, beta) for today, own in weights.items()))))
+
+    with np.errstate(all="ignore"):
+        return climb(derivatives, x.shape[1])
+
+
+def drift_statistic(rows: pd.DataFrame, columns: list[pd.Series], beta: np.ndarray, tested: list[int]) -> float:
+    """The score test of the model that also has the tested columns times the day, with those spelled out."""
+    x, extended = np.column_stack(columns).astype(float), np.append(beta, np.zeros(len(tested)))
+    start, stop, event = (rows[name].to_numpy() for name in ("start_day", "stop_day", "event"))
+    days = (
+        _efron_day(np.hstack([x, x[:, tested] * t]), (start < t) & (t <= stop), (stop == t) & (event == 1), extended)
+        for t in np.unique(stop[event == 1])
+    )
+    _, score, information = map(sum, zip(*days))
+    return score @ np.linalg.solve(information, score)
+
+
 def weighted_cox(rows: pd.DataFrame) -> Estimate:
     """Breslow's weighted partial likelihood in `exposed`, with the sandwich variance."""
     x, w, stop, event = (rows[name].to_numpy(float) for name in ("exposed", "weight", "stop_day", "event"))
@@ -89,7 +139,7 @@ def weighted_cox(rows: pd.DataFrame) -> Estimate:
             information += w[case] * mean * (1 - mean)
         return value, np.array([w @ residuals]), np.array([[information]]), residuals
 
-    fit = _climb(lambda beta: terms(beta)[:3], 1)
+    fit = climb(lambda beta: terms(beta)[:3], 1)
     return fit._replace(covariance=fit.covariance**2 * np.sum((w * terms(fit.beta)[3]) ** 2))
 
 
@@ -99,7 +149,7 @@ def logistic(x: np.ndarray, y: np.ndarray) -> Estimate:
         return y @ (x @ beta) - np.logaddexp(0, x @ beta).sum(), (y - p) @ x, x.T * (p * (1 - p)) @ x
 
     with np.errstate(all="ignore"):
-        return _climb(derivatives, x.shape[1])
+        return climb(derivatives, x.shape[1])
 
 
 def poisson(x: np.ndarray, y: np.ndarray, time: np.ndarray) -> Estimate:
@@ -108,4 +158,4 @@ def poisson(x: np.ndarray, y: np.ndarray, time: np.ndarray) -> Estimate:
         return y @ (x @ beta) - mean.sum(), (y - mean) @ x, x.T * mean @ x
 
     with np.errstate(all="ignore"):
-        return _climb(derivatives, x.shape[1])
+        return climb(derivatives, x.shape[1])

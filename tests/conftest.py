@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import StudyStore, open_session
 from cohortline.operators.skew import HOT_KEY_ROWS_SETTING
+from cohortline.queries import catalog
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, session_settings, write_tables
+from tests.members import write_members
+from tests.support import arrow_table, rows_of, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +59,17 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda name, *records: spark.createDataFrame(arrow_table(name, records))
 
 
+@pytest.fixture
+def result(spark: SparkSession, tmp_path) -> Callable[..., list[tuple]]:
+    """Runs a query on members given as lists of records, and returns its sorted rows with rounded numbers."""
+
+    def run(name: str, providers=(), **members) -> list[tuple]:
+        rows = rows_of(catalog()[name](spark, write_members(tmp_path, providers, **members)))
+        return [tuple(round(value, 4) if isinstance(value, float) else value for value in row) for row in rows]
+
+    return run
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> StudyStore:
     return StudyStore(spark, str(tmp_path / "study"))
