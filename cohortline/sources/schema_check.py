@@ -1,23 +1,20 @@
-"""Comparing every file of a Parquet table with its declared schema. Executors read the footers."""
+"""Comparing every file of a Parquet table with its declared schema. Only footers are read, and by executors."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# What a column reads as in a file that lacks it. These are too rare for real data to hold in many files.
-_MARKERS = {
-    "string": "'(column absent)'",
-    "int": "-2147483641",
-    "bigint": "-9223372036854775801L",
-    "date": "DATE '9876-05-04'",
-    "timestamp": "TIMESTAMP '9876-05-04 03:02:01'",
-}
+from cohortline.functions.reshape import small_table
+from cohortline.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 
 def column_problems(rows: DataFrame, declared: StructType) -> list[str]:
@@ -31,38 +28,31 @@ def column_problems(rows: DataFrame, declared: StructType) -> list[str]:
 
 
 def folder_problems(spark: SparkSession, folder: str, declared: StructType) -> list[str]:
-    """The `column_problems` of the first faulty files in a folder."""
-    uris = sorted(spark.read.schema(declared).parquet(folder).inputFiles())
+    """The `column_problems` of the first faulty file in a folder.
+
+    A merged schema would hide a column that only some files lack. So the files are grouped by the layout in their
+    footers, and Spark is asked for its own reading of one file of each layout.
+    """
+    uris = spark.read.schema(declared).parquet(folder).inputFiles()
     if not uris:
         return [f"{declared.names[0]} is missing, as there is no file"]
+    listed = small_table(spark, ({"uri": uri} for uri in uris), "uri string")
+    examples = listed.mapInArrow(_with_layouts, "uri string, layout string").groupBy("layout").agg(F.min("uri"))
+    for uri in sorted(uri for _, uri in examples.collect()):
+        if problems := column_problems(spark.read.option("basePath", folder).parquet(unquote(uri)), declared):
+            return [f"{problem} in {uri}" for problem in problems]
+    return []
 
-    def type_problems(paths: Sequence[str], parts: Sequence[str]) -> list[str]:
-        """Merging the schemas at `paths` fails if two of the `parts` disagree. These are then halved."""
-        try:
-            return column_problems(_read(spark, folder, paths), declared)
-        except (PySparkException, Py4JJavaError) as error:
-            if len(parts) == 1 or "CANNOT_MERGE" not in str(error):
-                raise
-        first, second = parts[: len(parts) // 2], parts[len(parts) // 2 :]
-        return type_problems(first, first) or type_problems(second, second)
-
-    return type_problems([folder], list(map(unquote, uris))) or _absences(spark, folder, declared)
-
-
-def _read(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
-    return spark.read.options(basePath=folder, mergeSchema=True).parquet(*paths)
 
+def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("layout", pa.array(map(_layout, batch["uri"].to_pylist()), pa.string()))
 
-def _absences(spark: SparkSession, folder: str, declared: StructType) -> list[str]:
-    """A merged schema hides a column that only some files lack, so each column is given a marker as its default.
 
-    The search for markers is pushed down, and passes over whole files on the strength of their footers.
-    """
-    markers = {column.name: _MARKERS[column.dataType.simpleString()] for column in declared}
-    marked = [StructField(c.name, c.dataType, metadata={"EXISTS_DEFAULT": markers[c.name]}) for c in declared]
-    has_marker = " OR ".join(f"{name} = {marker}" for name, marker in markers.items())
-    suspects = spark.read.schema(StructType(marked)).parquet(folder).where(has_marker).select("_metadata.file_path")
-    for (uri,) in suspects.distinct().toLocalIterator():
-        if problems := column_problems(_read(spark, folder, [unquote(uri)]), declared):
-            return [f"{problem} in {uri}" for problem in problems]
-    return []
+def _layout(uri: str) -> str:
+    """A file's columns and types. One that only Spark can open counts as a layout of its own."""
+    try:
+        columns = pq.read_metadata(uri).schema
+    except (OSError, pa.ArrowException):
+        return uri
+    return ", ".join(f"{column.path} {column.physical_type} {column.logical_type}" for column in columns)

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cohortline import StudyRun
+from cohortline import SourceTables, StudyRun
 from cohortline.errors import SchemaMismatchError, StudyError
 from cohortline.functions.reshape import small_table
 from cohortline.queries.study import source_tables_load
-from cohortline.sources import scratch
+from cohortline.sources import schema_check, scratch
 from cohortline.sources.csv_files import read_csv, write_csv
 from cohortline.sources.loading import read_preview
 from cohortline.sources.schemas import SOURCE_SCHEMAS, key_column
@@ -54,7 +54,7 @@ DEATHS = arrow_table("mortality", [{"death_date": day("2020-01-01"), "source": "
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
-    """A study folder with deaths from three files. One has an extra column, one a value that looks like a marker."""
+    """A study folder with deaths from three files. One has an extra column, and one a date far in the future."""
     folder = tmp_path_factory.mktemp("loaded")
     unusual = arrow_table("mortality", [{"death_date": day("9876-05-04")}])
     delivery = write_tables(folder / "delivery")
@@ -74,6 +74,19 @@ def test_a_fault_in_any_one_file_is_refused_and_the_earlier_load_stays(spark, tm
     assert len(before) == 3 and rows_of(loaded.sources["mortality"]) == before
 
 
+def test_the_schema_check_reads_nothing_but_footers(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    write_parts(tmp_path / "mortality.parquet", *[arrow_table("mortality", [{"source": " "}, {"source": "z"}])] * 3)
+    for part in (tmp_path / "mortality.parquet").iterdir():
+        # The data pages are deliberately destroyed for the test.
+        content = part.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        part.write_bytes(b"PAR1".ljust(len(content) - footer, b"\xff") + content[-footer:])
+    SourceTables(spark, folder).require_declared_schemas(["mortality"])
+    layouts = {schema_check._layout(uri) for uri in SourceTables(spark, folder)["mortality"].inputFiles()}
+    assert len(layouts) == 1 and schema_check._layout("unknown://host/part") == "unknown://host/part"
+
+
 def test_a_load_that_crashes_midway_replaces_no_table(spark, tmp_path, loaded):
     folder = write_tables(tmp_path, provider=[{"specialty": "Oncology"}])
     with open(tmp_path / "provider.parquet", "r+b") as damaged:
