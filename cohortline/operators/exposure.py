@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cohortline.config import Product
 from cohortline.functions.codes import is_vaccine, product_of
 from cohortline.functions.reshape import stack
-from cohortline.operators.skew import salted_join
 
 # The sources of evidence, the most trusted first.
 EVIDENCE_SOURCES = ("registry", "claims", "pharmacy")
@@ -79,7 +78,8 @@ def index_exposure(cohort: DataFrame, evidence: DataFrame, products: Sequence[Pr
     """Each cohort member's vaccination status and first dose, and what each source knows about them.
 
     A source's first code is that of its earliest row with a date and a code, the smallest on ties. Date and
-    code are packed into one number, which Spark can aggregate without sorting. The cohort is read twice.
+    code are packed into one number, which Spark can aggregate without sorting. Evidence is reduced to one row per
+    member before it meets the cohort, so it is read once and no member's rows can crowd a task.
     """
     cpt_codes = F.lit(sorted(product.proc_code for product in products))
 
@@ -89,8 +89,7 @@ def index_exposure(cohort: DataFrame, evidence: DataFrame, products: Sequence[Pr
     def code_of(packed: str) -> Column:
         return (F.pmod(F.col(packed) + _CODE_RANGE / 2, F.lit(_CODE_RANGE)) - _CODE_RANGE / 2).cast("long")
 
-    of_cohort = salted_join(evidence.drop("product"), cohort.select("member_id"), ["member_id"], "left_semi")
-    per_member = of_cohort.groupBy("member_id").agg(
+    per_member = evidence.groupBy("member_id").agg(
         F.expr("min(exposure_date) AS first_dose_date"),
         *(F.expr(f"count_if(src = '{src}') AS n_{src}") for src in EVIDENCE_SOURCES),
         earliest(F.col("cvx")).alias("first_cvx"),
