@@ -4,7 +4,8 @@ from cohortline.config import Product, StudyConfig
 from cohortline.plans.runner import StudyRun
 from cohortline.plans.study import Study
 from cohortline.session import open_session
+from cohortline.sources.named_tables import NamedStore
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 
-__all__ = ["Product", "SourceTables", "Study", "StudyConfig", "StudyRun", "StudyStore", "open_session"]
+__all__ = ["NamedStore", "Product", "SourceTables", "Study", "StudyConfig", "StudyRun", "StudyStore", "open_session"]

@@ -74,7 +74,9 @@ class StudyStore:
 
     def has(self, name: str) -> bool:
         """Whether the output was written completely."""
-        return files.is_complete(self.spark, self.location(name))
+        if name in RESULT_SCHEMAS or name in _REPORTS:
+            return files.is_complete(self.spark, self.location(name))
+        return self._has_table(name)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store `rows` in place of an earlier output of that name, and return them as stored."""
@@ -83,8 +85,7 @@ class StudyStore:
         elif name in _REPORTS:
             rows.write.mode("overwrite").text(self.location(name))
         else:
-            rows.write.parquet(self.location(name), mode="overwrite", partitionBy=partition_by)
-            self._written_schemas[name] = rows.schema
+            self._write_table(name, rows, partition_by)
         return self.read(name)
 
     def write_summaries(self, **summaries: DataFrame) -> None:
@@ -104,8 +105,18 @@ class StudyStore:
             return read_csv(self.spark, self.location(name), RESULT_SCHEMAS[name])
         if name in _REPORTS:
             return self.spark.read.text(self.location(name))
-        return self.spark.read.load(self.location(name), "parquet", self._written_schemas.get(name))
+        return self._read_table(name)
 
     def versioned(self, name: str) -> VersionedTable:
         """A table of the study that is changed by merges."""
         return VersionedTable(self.spark, self.path("maintained", name))
+
+    def _write_table(self, name: str, rows: DataFrame, partition_by: str | None) -> None:
+        rows.write.parquet(self.location(name), mode="overwrite", partitionBy=partition_by)
+        self._written_schemas[name] = rows.schema
+
+    def _has_table(self, name: str) -> bool:
+        return files.is_complete(self.spark, self.location(name))
+
+    def _read_table(self, name: str) -> DataFrame:
+        return self.spark.read.load(self.location(name), "parquet", self._written_schemas.get(name))
