@@ -41,7 +41,7 @@ class CoxFit:
 
 
 @dataclass(frozen=True)
-class _DailySums:
+class DailySums:
     """One model's sums of score * z z' with z = (1, covariates), by day: `moments` times exp(`log_scales`).
 
     The first index is 0 for the censored less those who enter, and 1 for the events.
@@ -69,28 +69,39 @@ def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequenc
     after `start_day` through `stop_day`. Intervals are first counted per day and covariate pattern. Each
     Newton step is then one aggregation of those counts, which returns at most two rows per model and day.
     """
-    terms = list(covariates)
-    cells = materialize(_count_cells(intervals, covariates, models), "cox-cells")
-    at_zero = dict.fromkeys(range(len(models)), np.zeros(len(terms) + 1))
-    unweighted, largest = run_together(
-        cells.sparkSession,
-        lambda: _sum_by_day(cells, terms, at_zero, scaled=False),
-        cells.selectExpr("1D", *(f"coalesce(max(abs(`{term}`)), 0)" for term in terms)).first,
-    )
-    problems = [_Problem(unweighted[model]) for model in range(len(models))]
+    cells = DailyCells(intervals, covariates, models)
+    problems = [CoxProblem(cells.unweighted[model]) for model in range(len(models))]
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
-        predictors = {model: problems[model].centred(beta) for model, beta in trials.items() if beta.any()}
-        scaled = any(np.abs(beta) @ largest > _SCALE_STEP for beta in predictors.values())
-        sums = unweighted | (_sum_by_day(cells, terms, predictors, scaled) if predictors else {})
+        sums = cells.sums({model: problems[model].centred(beta) for model, beta in trials.items()})
         return {model: problems[model].evaluate(beta, sums[model]) for model, beta in trials.items()}
 
-    fits = maximise_together(evaluate, terms, len(models))
+    fits = maximise_together(evaluate, cells.terms, len(models))
     for name, fit in zip(models, fits):
         fit.report_if_unconverged(f"Cox model '{name}'")
     return {name: problem.describe(fit) for name, problem, fit in zip(models, problems, fits)}
 
 
+class DailyCells:
+    """The intervals of some models, counted per day and covariate pattern and stored once for all passes."""
+
+    def __init__(self, intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> None:
+        self.terms = list(covariates)
+        self._cells = materialize(_count_cells(intervals, covariates, models), "cox-cells")
+        at_zero = dict.fromkeys(range(len(models)), np.zeros(len(self.terms) + 1))
+        self.unweighted, self._largest = run_together(
+            intervals.sparkSession,
+            lambda: _sum_by_day(self._cells, self.terms, at_zero, scaled=False),
+            self._cells.selectExpr("1D", *(f"coalesce(max(abs(`{term}`)), 0)" for term in self.terms)).first,
+        )
+
+    def sums(self, predictors: Mapping[int, np.ndarray]) -> dict[int, DailySums]:
+        """Every model's sums by its number, in one pass. Those without a predictor are unweighted."""
+        moved = {model: predictor for model, predictor in predictors.items() if predictor.any()}
+        scaled = any(np.abs(predictor) @ self._largest > _SCALE_STEP for predictor in moved.values())
+        return self.unweighted | (_sum_by_day(self._cells, self.terms, moved, scaled) if moved else {})
+
+
 def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> DataFrame:
     """Per day and covariate pattern: the events, and apart from them the censored less those who enter."""
     return (
@@ -110,7 +121,7 @@ def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Se
 
 def _sum_by_day(
     cells: DataFrame, terms: Sequence[str], predictors: Mapping[int, np.ndarray], scaled: bool
-) -> dict[int, _DailySums]:
+) -> dict[int, DailySums]:
     """One pass over the cells. A predictor holds a model's intercept and coefficients.
 
     Unless `scaled`, all log scales are 0, which spares a shuffle where no score can be out of range.
@@ -142,20 +153,20 @@ def _sum_by_day(
     matrices = np.empty((len(days), len(z), len(z)))
     matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = packed
 
-    def daily_sums(model: int) -> _DailySums:
+    def daily_sums(model: int) -> DailySums:
         own = models == model
         sums = np.zeros((2, days[own].max(initial=0) + 1, len(z), len(z)))
         log_scales, filled = np.full(sums.shape[:2], -np.inf), (is_event[own].astype(int), days[own])
         sums[filled], log_scales[filled] = matrices[own], scales[own]
-        return _DailySums(sums, log_scales)
+        return DailySums(sums, log_scales)
 
     return {model: daily_sums(model) for model in predictors}
 
 
-class _Problem:
+class CoxProblem:
     """What stays the same about one model from step to step, taken from its unweighted sums."""
 
-    def __init__(self, unweighted: _DailySums) -> None:
+    def __init__(self, unweighted: DailySums) -> None:
         events, net_exits = unweighted.moments[1], unweighted.moments.sum(axis=0)
         self.event_days = np.flatnonzero(events[:, 0, 0])
         self.n_events = events[self.event_days, 0, 0]
@@ -170,11 +181,9 @@ class _Problem:
         """The predictor under which typical covariates score 1, so that most sums need no scaling."""
         return np.concatenate([[-beta @ self.centre], beta])
 
-    def evaluate(self, beta: np.ndarray, sums: _DailySums) -> Evaluation:
-        risk, scales = (by_day[self.event_days] for by_day in sums.at_risk())
-        # Events with a vanishing share of the risk keep a trace of it, from which their mean can still be taken.
-        factors = np.exp(sums.log_scales[1, self.event_days] - scales) + 1e-200
-        events = sums.moments[1, self.event_days] * factors[:, None, None]
+    def evaluate(self, beta: np.ndarray, sums: DailySums) -> Evaluation:
+        """The partial likelihood, from the sums under the `centred` predictor."""
+        risk, events, scales = self._on_event_days(sums)
         with np.errstate(all="ignore"):
             self.log_risk_totals = np.log(risk[:, 0, 0]) + scales
         # A lone event that holds all of its day's risk was certain, and would add nothing but rounding errors.
@@ -183,7 +192,20 @@ class _Problem:
         result = partial_likelihood(beta, covariates, n_events, risk[used], events[used])
         return result._replace(log_likelihood=result.log_likelihood - n_events @ (scales[used] + beta @ self.centre))
 
+    def evaluate_by_day(self, beta: np.ndarray, sums: DailySums) -> list[Evaluation]:
+        """Each event day's own part of the score and the information."""
+        risk, events, _ = self._on_event_days(sums)
+        by_day = zip(self.event_covariates, self.n_events[:, None], risk[:, None], events[:, None])
+        return [partial_likelihood(beta, *day) for day in by_day]
+
+    def _on_event_days(self, sums: DailySums) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        risk, scales = (by_day[self.event_days] for by_day in sums.at_risk())
+        # Events with a vanishing share of the risk keep a trace of it, from which their mean can still be taken.
+        factors = np.exp(sums.log_scales[1, self.event_days] - scales) + 1e-200
+        return risk, sums.moments[1, self.event_days] * factors[:, None, None], scales
+
     def describe(self, fit: Fit) -> CoxFit:
+        """The fit with its totals, and the baseline hazard of the last evaluation."""
         with np.errstate(all="ignore"):
             at_centre = np.logaddexp.accumulate(np.log(self.n_events) - self.log_risk_totals)
         return CoxFit(

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from cohortline.functions.measures import DAYS_PER_YEAR, Z_95, years
 from cohortline.functions.reshape import each_of
 
+# An outcome on the day of death counts as the outcome.
+LEAVES_BY_DEATH = "event = 0 AND death_date = exit_date"
+
 
 def _up_to(by: Sequence[str], offset: int = 0) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("time_days").rowsBetween(Window.unboundedPreceding, offset)
@@ -84,7 +87,7 @@ def competing_risks(members: DataFrame, by: Sequence[str] = ("exposure_status",)
     Censoring the dead, as Kaplan-Meier does, pretends that they could still have the outcome.
     `members` must carry `death_date`. An outcome on the day of death counts as the outcome.
     """
-    table = life_table(members, by, n_outcomes="event = 1", n_deaths="event = 0 AND death_date = exit_date")
+    table = life_table(members, by, n_outcomes="event = 1", n_deaths=LEAVES_BY_DEATH)
     event_free = F.product(F.expr("1 - (n_outcomes + n_deaths) / n_at_risk")).over(_up_to(by, -1))
     return (
         table.withColumn("pct_per_member", 100 * F.coalesce(event_free, F.lit(1.0)) / F.col("n_at_risk"))
