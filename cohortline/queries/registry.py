@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
-from cohortline.operators import doses, registry_quality
+from cohortline.models.change_points import steady_segments
+from cohortline.operators import doses, linkage, registry_quality
 from cohortline.operators.faults import DEFAULT_MISCODING, Miscoding
 from cohortline.operators.reconciliation import flagged_records
 from cohortline.operators.scenarios import with_quality_flags
@@ -54,6 +55,22 @@ def feed_miscoding_patterns(spark: SparkSession, data_dir: str, config: StudyCon
     return registry_quality.miscoding_patterns(Study.over(spark, data_dir, config).reclassified_registry())
 
 
+def feed_change_points(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each feed's dose dates, cut where its share of flagged records changes: the limits of a miscoded batch."""
+    reconciled = Study.over(spark, data_dir, config).reconciled_registry()
+    return steady_segments(reconciled, by=["source"], day="dose_date", flag="flagged")
+
+
+def dose_linkage(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Registry doses and vaccine claims linked one to one, with those that disagree or are left over."""
+    return linkage.link_doses(Study.over(spark, data_dir, config).evidence())
+
+
+def linked_product_agreement(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How often the registry records each claimed product as itself, as another one, or not at all."""
+    return linkage.product_agreement(dose_linkage(spark, data_dir, config))
+
+
 def registry_capture_rate(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The share of billed doses that the registry also shows within a week, per year and product."""
     return doses.capture_rates(Study.over(spark, data_dir, config).evidence(), config.products)
