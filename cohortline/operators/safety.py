@@ -1,6 +1,6 @@
 """Screening every drug and every diagnosis at once, without pairing each member with each code.
 
-Both screens work from the rows that exist and get the rest by subtracting from the cohort's totals.
+The screens work from the rows that exist and get the rest by subtracting from the totals.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def risk_window_rates(
     """Per drug and window length, the acute event rate just after a fill against all other observed time.
 
     Members are observed from their index date to their first event. A risk day lies 1 to `window_days`
-    days after a fill. Each window ends at the member's next fill of the drug, so no day counts twice.
+    days after a fill.
     """
     members = with_history(cohort.select("member_id", "index_date", "followup_end"), claim_events(claims, event_codes))
     observed = materialize(
@@ -32,10 +32,85 @@ def risk_window_rates(
         "observed-time",
     )
     all_days, all_events = observed.selectExpr("coalesce(sum(time_days), 0)", "coalesce(sum(event), 0)").first()
+    return (
+        _risk_windows(observed.drop("time_days"), fills, windows)
+        .groupBy("member_id", "ndc", "window_days")
+        .agg(
+            F.expr("sum(datediff(risk_through, risk_after)) AS days"),
+            F.expr("sum(if(risk_through = exit_date, event, 0)) AS events"),
+        )
+        .groupBy("ndc", "window_days")
+        .agg(
+            F.expr("count(*) AS n_members"),
+            F.expr("sum(days) AS risk_days"),
+            F.expr("sum(events) AS risk_events"),
+            F.expr(f"{all_days}L - sum(days) AS other_days"),
+            F.expr(f"{all_events}L - sum(events) AS other_events"),
+        )
+        .withColumn("rate_ratio", rate_ratio("risk_events", "risk_days", "other_events", "other_days"))
+    )
+
+
+def case_time(
+    cohort: DataFrame, claims: DataFrame, fills: DataFrame, event_codes: Sequence[str], windows: Sequence[int]
+) -> DataFrame:
+    """Per case, drug and window length: `risk_days`, `control_days`, `risk_events` and `control_events`.
+
+    Members are observed through all of their follow-up, and every day of it with a claim of `event_codes` is one
+    event. A case has an event and both kinds of day. Events are listed per short stretch of the calendar, so a
+    window finds its own by an equi-join, and never meets all the events of a catch-all account.
+    """
+    events = materialize(
+        claims.where(F.col("dx_code").isin(*event_codes))
+        .select("member_id", "claim_date")
+        .distinct()
+        .join(cohort.selectExpr("member_id", "index_date", "followup_end AS exit_date"), "member_id")
+        .where("claim_date > index_date AND claim_date <= exit_date"),
+        "acute-events",
+    )
+    members = events.groupBy("member_id", "index_date", "exit_date").agg(F.expr("count(*) AS n_events"))
+
+    def stretch_of(day: str) -> str:
+        return f"floor(unix_date({day}) / {max(windows)})"
+
+    within_reach = (
+        events.selectExpr("*", f"{stretch_of('claim_date')} AS own")
+        .selectExpr("member_id", "claim_date", "explode(array(own - 1, own)) AS stretch")
+        .groupBy("member_id", "stretch")
+        .agg(F.expr("collect_list(claim_date) AS event_days"))
+    )
+    inside = "size(filter(event_days, day -> day > risk_after AND day <= risk_through))"
+    return (
+        _risk_windows(members, fills, windows)
+        .withColumn("stretch", F.expr(stretch_of("fill_date")))
+        .join(within_reach, ["member_id", "stretch"], "left")
+        .groupBy("ndc", "window_days", *members.columns)
+        .agg(
+            F.expr("sum(datediff(risk_through, risk_after)) AS risk_days"),
+            F.expr(f"sum(greatest({inside}, 0)) AS risk_events"),
+        )
+        .selectExpr(
+            "member_id",
+            "ndc",
+            "window_days",
+            "risk_days",
+            "datediff(exit_date, index_date) - risk_days AS control_days",
+            "risk_events",
+            "n_events - risk_events AS control_events",
+        )
+        .where("control_days > 0")
+    )
+
+
+def _risk_windows(observed: DataFrame, fills: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Per fill day and `window_days`, the observed days after `risk_after` through `risk_through`.
+
+    Each window ends at the member's next fill of the drug, so no day counts twice.
+    """
     reaches_observed_time = F.expr(f"fill_date < exit_date AND date_add(fill_date, {max(windows)}) > index_date")
     fill_days = salted_join(
         fills.where("ndc IS NOT NULL").select("member_id", "ndc", "fill_date"),
-        observed.drop("time_days"),
+        observed,
         ["member_id"],
         matching=reaches_observed_time,
     ).distinct()
@@ -49,20 +124,6 @@ def risk_window_rates(
             "least(date_add(fill_date, window_days), next_fill, exit_date) AS risk_through",
         )
         .where("risk_through > risk_after")
-        .groupBy("member_id", "ndc", "window_days")
-        .agg(
-            F.expr("sum(datediff(risk_through, risk_after)) AS days"),
-            F.expr("sum(if(risk_through = exit_date, event, 0)) AS events"),
-        )
-        .groupBy("ndc", "window_days")
-        .agg(
-            F.expr("count(*) AS n_members"),
-            F.expr("sum(days) AS risk_days"),
-            F.expr("sum(events) AS risk_events"),
-            F.expr(f"{all_days}L - sum(days) AS other_days"),
-            F.expr(f"{all_events}L - sum(events) AS other_events"),
-        )
-        .withColumn("rate_ratio", rate_ratio("risk_events", "risk_days", "other_events", "other_days"))
     )
 
 

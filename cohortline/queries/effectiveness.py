@@ -11,12 +11,15 @@ from cohortline.functions.codes import translate
 from cohortline.functions.reshape import labelled
 from cohortline.models import bias, effectiveness, propensity, stored_cox
 from cohortline.models.bootstrap import bootstrap_crude
-from cohortline.models.terms import HAS_KNOWN_REGION, coefficient_table
+from cohortline.models.diagnostics import diagnose
+from cohortline.models.fine_gray import FineGrayFit, fit_fine_gray, standardised_incidence
+from cohortline.models.terms import HAS_KNOWN_REGION, coefficient_table, hazard_ratio_columns
 from cohortline.operators.covariates import baseline_history, standardized_differences
 from cohortline.operators.exposure_errors import error_rates
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS
 from cohortline.operators.person_time import INTERVAL_COLUMNS, incidence_by_year_and_age, split_at_doses, split_at_onset
 from cohortline.operators.scenarios import SCENARIOS
+from cohortline.operators.survival import LEAVES_BY_DEATH
 from cohortline.plans.study import Study
 from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
@@ -49,6 +52,48 @@ def cox_risk_scores(
     return stored_cox.predict_risks(store, members, horizon_days)
 
 
+def cox_model_diagnostics(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Test whether each term of the adjusted model, and all together, drift over follow-up; store the residuals."""
+    intervals = Study.over(spark, data_dir, config).intervals().where(HAS_KNOWN_REGION)
+    diagnostics = diagnose(intervals, effectiveness.ADJUSTED_TERMS)
+    StudyStore(spark, study_dir).write_summaries(schoenfeld_residuals=diagnostics.residual_table(spark))
+    return diagnostics.drift_tests(spark)
+
+
+def competing_risk_regression(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each adjusted term's effect on the outcome's cumulative incidence, with death as a competing event."""
+    model = _fit_with_competing_deaths(Study.over(spark, data_dir, config).followed_members().where(HAS_KNOWN_REGION))
+    return (
+        coefficient_table(spark, model.fit)
+        .withColumns(hazard_ratio_columns())
+        .selectExpr(
+            "term",
+            *(f"{name} AS s{name}" for name in _HR),
+            f"{model.n_events}L AS n_outcomes",
+            f"{model.n_competing}L AS n_deaths",
+        )
+    )
+
+
+def adjusted_cumulative_incidence(
+    spark: SparkSession,
+    data_dir: str,
+    config: StudyConfig = DEFAULT_CONFIG,
+    horizons: Sequence[int] = (365, 1096, FIVE_YEARS, 3652),
+) -> DataFrame:
+    """The cohort's incidence had nobody and had everybody been vaccinated at entry, allowing for deaths."""
+    members = Study.over(spark, data_dir, config).followed_members().where(HAS_KNOWN_REGION)
+    members = materialize(members.select(*ANALYSIS_COLUMNS, "death_date"), "analysis-set")
+    return standardised_incidence(members, _fit_with_competing_deaths(members), effectiveness.ADJUSTED_TERMS, horizons)
+
+
+def _fit_with_competing_deaths(members: DataFrame) -> FineGrayFit:
+    dies = f"stop_day = time_days AND {LEAVES_BY_DEATH}"
+    return fit_fine_gray(split_at_onset(members), effectiveness.ADJUSTED_TERMS, dies)
+
+
 def ve_recovery_check(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, target_hr: float = 0.45
 ) -> DataFrame:

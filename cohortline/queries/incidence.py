@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
+from cohortline.models import multistate
+from cohortline.models.case_series import fit_case_series
 from cohortline.operators import person_time, safety, survival
 from cohortline.operators.outcomes import summarise_outcomes
 from cohortline.operators.scenarios import SCENARIOS, time_by_product
@@ -60,6 +62,19 @@ def competing_risk_incidence(spark: SparkSession, data_dir: str, config: StudyCo
     return survival.competing_risks(Study.over(spark, data_dir, config).followed_members())
 
 
+def multistate_curves(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The chance of being unexposed, exposed, diagnosed or dead over follow-up: curves free of immortal time."""
+    return multistate.state_curves(multistate.exposure_stays(Study.over(spark, data_dir, config).intervals()))
+
+
+def multistate_mean_days(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, horizon_days: int = THREE_YEARS
+) -> DataFrame:
+    """Per region, how many days of the first three years pass unexposed, exposed, after the outcome and dead."""
+    stays = multistate.exposure_stays(Study.over(spark, data_dir, config).intervals())
+    return multistate.mean_days_in_states(stays, horizon_days, by=["region"])
+
+
 def landmark_incidence(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +105,20 @@ def acute_risk_window_rates(
     return safety.risk_window_rates(study.cohort(), claims, fills, event_codes, windows)
 
 
+def self_controlled_case_series(
+    spark: SparkSession,
+    data_dir: str,
+    config: StudyConfig = DEFAULT_CONFIG,
+    event_codes: Sequence[str] = ("R68.7",),
+    windows: Sequence[int] = (14, 28),
+) -> DataFrame:
+    """For every drug, the rate ratio of an acute event after a fill, with each case as their own control."""
+    study = Study.over(spark, data_dir, config)
+    claims, fills = study.sources["medical_claims"], study.sources["pharmacy_claims"]
+    cases = safety.case_time(study.cohort(), claims, fills, event_codes, windows)
+    return fit_case_series(cases, by=["ndc", "window_days"])
+
+
 def outcome_wide_rates(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The exposed and unexposed rate of every diagnosis, to screen for safety signals and confounding."""
     study = Study.over(spark, data_dir, config)
