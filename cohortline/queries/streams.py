@@ -18,6 +18,7 @@ from cohortline.sources import files
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 from cohortline.streaming import landing, monitors
+from cohortline.streaming.alarms import DEFAULT_ALARM, RateAlarm, feed_alarms
 from cohortline.streaming.feeds import Feeds
 
 
@@ -41,6 +42,15 @@ def stream_registry_plausibility(spark: SparkSession, data_dir: str, study_dir:
     return monitors.plausibility_alerts(Feeds(spark, data_dir), availability, folder).catch_up()
 
 
+def stream_feed_alarms(
+    spark: SparkSession, data_dir: str, study_dir: str | None = None, alarm: RateAlarm = DEFAULT_ALARM
+) -> DataFrame:
+    """Per feed and arrival day, the evidence so far that too many of its doses are impossible, and the alarms."""
+    availability = SourceTables(spark, data_dir).lookup("product_availability")
+    folder = _job_folder(spark, data_dir, study_dir, "feed_alarms", alarm=alarm)
+    return feed_alarms(Feeds(spark, data_dir), availability, folder, alarm).catch_up()
+
+
 def stream_registry_reconciliation(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from cohortline.streaming.job import StandingJob
 from cohortline.streaming.sinks import KeyedTable
 
 
-def _keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StandingJob:
+def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StandingJob:
     """Upsert the rows of a streaming aggregate into a stored table whenever they change."""
     spark = aggregate.sparkSession
     table = KeyedTable(spark, files.join(folder, "table"), aggregate.schema.toNullable().toDDL(), keys)
@@ -54,7 +54,7 @@ def reconciliation_status(feeds: Feeds, products: Sequence[Product], folder: str
         .where("n_records > 0")
         .selectExpr("*", "n_claims = 0 AS cross_discordant")
     )
-    return _keep_current(status, ["member_id", "product"], folder)
+    return keep_current(status, ["member_id", "product"], folder)
 
 
 def monthly_doses(feeds: Feeds, products: Sequence[Product], folder: str, late_after_days: int = 90) -> StandingJob:
@@ -72,7 +72,7 @@ def monthly_doses(feeds: Feeds, products: Sequence[Product], folder: str, late_a
             F.count_if(F.datediff("received_date", "dose_date") > late_after_days).alias("n_late"),
         )
     )
-    return _keep_current(counts, ["month_start", "source", "product"], folder)
+    return keep_current(counts, ["month_start", "source", "product"], folder)
 
 
 def first_exposures(feeds: Feeds, products: Sequence[Product], folder: str) -> StandingJob:
@@ -80,4 +80,4 @@ def first_exposures(feeds: Feeds, products: Sequence[Product], folder: str) -> S
     evidence = exposure.dose_evidence(
         feeds["vaccine_registry"], feeds["medical_claims"], feeds["pharmacy_claims"], products
     )
-    return _keep_current(exposure.first_doses(evidence), ["member_id"], folder)
+    return keep_current(exposure.first_doses(evidence), ["member_id"], folder)
