@@ -37,10 +37,15 @@ class Study:
         """The study of the tables in `data_dir`."""
         return cls(SourceTables(spark, data_dir), config)
 
+    def members_with_deaths(self) -> DataFrame:
+        """Every member's demographics with the date of their death."""
+        deaths = cohort.death_dates(self.sources["mortality"])
+        return self.sources["member_demographics"].join(deaths, "member_id", "left")
+
     def members(self) -> DataFrame:
         """Every member's demographics with the dates of their death and of their first outcome."""
         first_outcomes = cohort.first_outcome_dates(self.sources["medical_claims"], self.config.outcome_codes)
-        return self._members_with_deaths().join(first_outcomes, "member_id", "left")
+        return self.members_with_deaths().join(first_outcomes, "member_id", "left")
 
     def index_periods(self) -> DataFrame:
         """The day on which each enrolled member could enter the study, if any, and its period."""
@@ -112,7 +117,7 @@ class Study:
         events = claim_events(sources["medical_claims"], *codes, arrival).unionByName(
             dose_events(sources["vaccine_registry"], sources["pharmacy_claims"], config.products, arrival)
         )
-        indexed = self._members_with_deaths().join(self.index_periods(), "member_id")
+        indexed = self.members_with_deaths().join(self.index_periods(), "member_id")
         members = (
             cohort.with_criteria(with_history_by_year(indexed, events, years), config)
             .where(cohort.ELIGIBLE)
@@ -142,13 +147,9 @@ class Study:
         """The same study with some source tables swapped."""
         return Study(self.sources.replacing(**tables), self.config)
 
-    def _members_with_deaths(self) -> DataFrame:
-        deaths = cohort.death_dates(self.sources["mortality"])
-        return self.sources["member_demographics"].join(deaths, "member_id", "left")
-
     def _eligible_given(self, events: DataFrame) -> DataFrame:
         """The cohort with its history. The same events decide the washout, so claims are scanned once."""
-        indexed = self._members_with_deaths().join(self.index_periods(), "member_id")
+        indexed = self.members_with_deaths().join(self.index_periods(), "member_id")
         return cohort.with_criteria(with_history(indexed, events), self.config).where(cohort.ELIGIBLE)
 
     def _cohort_with_history(self, screening_codes: Sequence[str]) -> DataFrame:

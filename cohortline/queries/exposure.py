@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators import doses
+from cohortline.operators.enrollment import continuous_periods
 from cohortline.operators.exposure import count_by_exposure
+from cohortline.operators.uptake import uptake_by_year
 from cohortline.plans.study import Study
 from cohortline.sources.tables import SourceTables
 
@@ -26,6 +28,14 @@ def doses_over_time(spark: SparkSession, data_dir: str, config: StudyConfig = DE
     return doses.count_by_year(SourceTables(spark, data_dir)["vaccine_registry"], config.products)
 
 
+def vaccination_uptake(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Uptake among all insured members by year, sex and birth year, and how much of it the registry alone shows."""
+    study = Study.over(spark, data_dir, config)
+    periods = continuous_periods(study.sources["enrollment"], config.gap_days)
+    years = range(config.study_start.year, config.study_end.year + 1)
+    return uptake_by_year(study.members_with_deaths(), periods, study.evidence(), years, by=["sex", "birth_year"])
+
+
 def dose_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's dose days in order, marked where the recorded dose number disagrees."""
     return doses.check_dose_numbers(SourceTables(spark, data_dir)["vaccine_registry"])
