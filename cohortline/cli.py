@@ -1,4 +1,4 @@
-"""The command line: run a study's stages into a folder, or run a single query."""
+"""The command line: run a study's stages into a folder, take in a delivery, or run a query or SQL."""
 
 from __future__ import annotations
 
@@ -10,25 +10,32 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import StudyConfig
 from cohortline.errors import StudyError
-from cohortline.plans.deliveries import with_deliveries
+from cohortline.plans.deliveries import apply_delivery, study_totals, with_deliveries
 from cohortline.plans.runner import StudyRun
 from cohortline.plans.steps import STAGES
+from cohortline.plans.study import Study
 from cohortline.queries import catalog
 from cohortline.session import open_session
+from cohortline.sources.named_tables import DEFAULT_NAMESPACE, NamedStore
+from cohortline.sources.store import StudyStore
+from cohortline.sources.tables import SourceTables
 
 SHOWN_ROWS = 50
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    session.add_argument("--namespace", help="keep the study as named tables in this namespace")
+    session.set_defaults(config=None, set=[])
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--data", required=True, help="folder with the input tables as NAME.parquet")
     shared.add_argument("--config", type=Path, help="JSON file with study settings")
     shared.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one study setting")
-    shared.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
 
     parser = argparse.ArgumentParser(prog="cohortline", description="Cohort studies on health claims.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -41,7 +48,15 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--study", help="folder for what the query stores")
-    query.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
+    deliver = commands.add_parser("deliver", parents=[session], help="take one delivery into a stored study")
+    deliver.add_argument("delivery", help="folder with claim_extract_lines, registry_corrections or both")
+    deliver.add_argument("--study", required=True, help="folder of the study, which keeps its settings")
+    deliver.add_argument("--data", help="folder with the input tables, if the study was run with --no-load")
+    sql = commands.add_parser("sql", parents=[session], help="run SQL on a study's named tables")
+    sql.add_argument("statement")
+    sql.add_argument("--study", required=True, help="folder of a study that was run with --namespace")
+    for command in (query, sql):
+        command.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")
     commands.add_parser("list", help="list the queries")
     return parser
 
@@ -57,8 +72,14 @@ def _settings(arguments: argparse.Namespace) -> StudyConfig:
     return StudyConfig.from_dict(settings)
 
 
+def _store(spark: SparkSession, arguments: argparse.Namespace) -> StudyStore:
+    if arguments.namespace:
+        return NamedStore(spark, arguments.study, arguments.namespace)
+    return StudyStore(spark, arguments.study)
+
+
 def _run_stages(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
-    run = StudyRun.over(spark, arguments.data, arguments.study, config)
+    run = StudyRun(Study.over(spark, arguments.data, config), _store(spark, arguments))
     delivered = run.study.sources
     if not arguments.no_load:
         run = run.load(resume=arguments.resume or bool(arguments.stage))
@@ -68,11 +89,30 @@ def _run_stages(spark: SparkSession, arguments: argparse.Namespace, config: Stud
     print(f"computed: {', '.join(computed) or 'nothing'}")
 
 
+def _deliver(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
+    store = _store(spark, arguments)
+    sources = SourceTables(spark, arguments.data) if arguments.data else store.sources
+    run = apply_delivery(StudyRun(Study(sources, config), store).as_stored(), SourceTables(spark, arguments.delivery))
+    print(json.dumps(study_totals(run)))
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
+    store = NamedStore(spark, arguments.study, arguments.namespace or DEFAULT_NAMESPACE)
+    if not store.attach():
+        raise StudyError(f"{store.folder} holds no named tables")
+    _hand_over(store.sql(arguments.statement), arguments)
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
     query = catalog()[arguments.name]
     options = {"study_dir": arguments.study} | ({"config": config} if arguments.config or arguments.set else {})
+    options["namespace"] = arguments.namespace or DEFAULT_NAMESPACE
     accepted = inspect.signature(query).parameters
     result = query(spark, arguments.data, **{name: value for name, value in options.items() if name in accepted})
+    _hand_over(result, arguments)
+
+
+def _hand_over(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -93,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"invalid settings: {error}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortline").setLevel(logging.INFO)
-    command = _run_stages if arguments.command == "run" else _run_query
+    command = {"run": _run_stages, "deliver": _deliver, "sql": _run_sql, "query": _run_query}[arguments.command]
     try:
         command(SparkSession.getActiveSession() or open_session(arguments.master), arguments, config)
     except StudyError as error:

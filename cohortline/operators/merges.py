@@ -22,8 +22,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def winning_lines(delivered: DataFrame) -> DataFrame:
-    """The last delivered line of each claim."""
-    return latest_per_key(delivered.select("line_id", *CLAIM_COLUMNS), ["claim_id"], ["line_id"]).drop("line_id")
+    """The last delivered line of each claim, with its `line_id`."""
+    return latest_per_key(delivered.select(*CLAIM_COLUMNS, "line_id"), ["claim_id"], ["line_id"])
 
 
 def upsert_claims(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -61,9 +61,10 @@ def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Row order plays no part and null equals null, so equal tables give no rows.
     """
+    columns = [f"`{name}`" for name in before.columns]
     return (
-        stack([labelled(before, _later=False), labelled(after.select(*before.columns), _later=True)])
-        .groupBy(*before.columns)
+        stack([labelled(before, _later=False), labelled(after.select(columns), _later=True)])
+        .groupBy(columns)
         .agg(F.expr("count_if(NOT _later) AS n_before"), F.expr("count_if(_later) AS n_after"))
         .where("n_before <> n_after")
     )
@@ -82,9 +83,3 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
             "new.*",
         )
     )
-
-
-def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The table after the changes that `changed_rows` found."""
-    written = changes.where("change_kind <> 'removed'").drop("change_kind")
-    return table.join(changes, key, "left_anti").unionByName(written)

@@ -1,41 +1,63 @@
 """Jobs that take later deliveries into a study folder. Each is safe to stop and to run again.
 
-The two delivery tables only grow: a new delivery is appended to those before it, and its rows win.
+Deliveries may come one by one or piled up in one table, in any order and more than once: a claim's line with the
+highest `line_id` wins, and a registry record's correction that was issued last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import stack
+from cohortline.errors import StudyError
+from cohortline.functions.reshape import small_table, stack
 from cohortline.operators import merges
-from cohortline.operators.skew import hot_keys, salted_join
+from cohortline.operators.person_time import UNEXPOSED_DAYS
+from cohortline.operators.skew import salted_join
 from cohortline.plans.maintained import REMOVED, MaintainedTable
+from cohortline.plans.revision import revise_members, study_of_members
 from cohortline.plans.runner import StudyRun
-from cohortline.plans.steps import write_analysis_set
+from cohortline.plans.steps import MEMBER_STAGES, WRITERS, require_funnel_end
 from cohortline.plans.study import Study
 from cohortline.session import run_together
+from cohortline.sources import files
 from cohortline.sources.claim_extract import accepted_lines, parse_claim_lines, quarantined_lines
-from cohortline.sources.schemas import CLAIM_COLUMNS, DELIVERY_SCHEMAS, REGISTRY_COLUMNS
+from cohortline.sources.schemas import CLAIM_COLUMNS, DELIVERY_SCHEMAS, REGISTRY_COLUMNS, content_columns, key_column
 from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 
+# The tables that deliveries change, and what decides between two changes of one record.
+_PRECEDENCE = {"medical_claims": ("line_id",), "vaccine_registry": ("issued_at", "correction_id")}
+
 
 def ingest_claim_extract(lines: DataFrame, store: StudyStore) -> DataFrame:
-    """Parse a delivery once, store its claims and its quarantine, and return every line with its status."""
+    """Parse a delivery once, store its claims, add to the quarantine, and return every line with its status."""
     parsed = materialize(parse_claim_lines(lines), "claim-extract")
     run_together(
         store.spark,
         lambda: store.write("delivered_claims", accepted_lines(parsed)),
-        lambda: store.write("delivered_claims_quarantine", quarantined_lines(parsed)),
+        lambda: _set_aside(store, "delivered_claims_quarantine", quarantined_lines(parsed), "line_id"),
     )
     return parsed.drop("raw_line")
 
 
+def _set_aside(store: StudyStore, name: str, rows: DataFrame, key: str) -> None:
+    """Add rows to a quarantine, in place of earlier ones with their `key`. A stop midway loses none."""
+    safe = store.versioned(name)
+    if safe.exists() or store.has(name):
+        earlier = safe.read() if safe.exists() else store.read(name)
+        rows = safe.commit(rows.unionByName(earlier.join(rows.select(key).distinct(), key, "left_anti")))
+    store.write(name, rows)
+
+
+def _maintained(store: StudyStore, table: str) -> MaintainedTable:
+    return MaintainedTable(store.versioned(table), key_column(table), _PRECEDENCE[table])
+
+
 def delivered_lines(sources: SourceTables) -> DataFrame:
     """The good lines of the CSV deliveries as typed claims, superseded ones included."""
     return accepted_lines(parse_claim_lines(sources["claim_extract_lines"]))
@@ -49,7 +71,7 @@ def corrected_registry(sources: SourceTables) -> DataFrame:
 
 def merge_claims(sources: SourceTables, lines: DataFrame, store: StudyStore) -> DataFrame:
     """Merge the good `lines` of a delivery into the maintained claims, which start as the source table."""
-    table, kept = MaintainedTable(store.versioned("medical_claims"), "claim_id"), {"origin": F.lit("kept")}
+    table, kept = _maintained(store, "medical_claims"), {"origin": F.lit("kept")}
     original = sources["medical_claims"].select(CLAIM_COLUMNS).withColumns(kept)
     _, winners = run_together(
         store.spark,
@@ -57,88 +79,147 @@ def merge_claims(sources: SourceTables, lines: DataFrame, store: StudyStore) ->
         lambda: materialize(merges.winning_lines(lines), "delivered-claims"),
     )
     table.replace(merges.with_origin(winners, table.read(near=winners)).withColumn(REMOVED, F.lit(False)), kept)
-    return table.read()
+    return table.read().drop("line_id")
 
 
 def merge_registry(sources: SourceTables, corrections: DataFrame, store: StudyStore) -> DataFrame:
     """Merge `corrections` into the maintained registry, and quarantine those of an unknown kind."""
-    table = MaintainedTable(store.versioned("vaccine_registry"), "registry_id")
-    original = sources["vaccine_registry"].select(REGISTRY_COLUMNS)
+    table = _maintained(store, "vaccine_registry")
+    original, unknown = sources["vaccine_registry"].select(REGISTRY_COLUMNS), merges.unknown_corrections(corrections)
     run_together(
         store.spark,
         lambda: table.start_from(original, sources.fingerprint("vaccine_registry")),
-        lambda: store.write("registry_corrections_quarantine", merges.unknown_corrections(corrections)),
+        lambda: _set_aside(store, "registry_corrections_quarantine", unknown, "correction_id"),
     )
     in_force = merges.corrections_in_force(corrections)
-    table.replace(in_force.selectExpr(*REGISTRY_COLUMNS, "correction_id", f"change_type = 'delete' AS {REMOVED}"))
-    return table.read()
+    table.replace(in_force.selectExpr("* EXCEPT (change_type)", f"change_type = 'delete' AS {REMOVED}"))
+    return table.read().drop("issued_at")
 
 
 def with_deliveries(run: StudyRun, deliveries: SourceTables) -> StudyRun:
     """Merge both deliveries into the study folder, and return the run whose stages read the merged tables."""
     deliveries.require_declared_schemas(DELIVERY_SCHEMAS)
     sources, store = run.study.sources, run.store
-    ingest_claim_extract(deliveries["claim_extract_lines"], store)
-    claims, registry = run_together(
-        store.spark,
-        lambda: merge_claims(sources, store.read("delivered_claims"), store).select(CLAIM_COLUMNS),
-        lambda: merge_registry(sources, deliveries["registry_corrections"], store).select(REGISTRY_COLUMNS),
-    )
-    sources = sources.deriving("medical_claims", claims, deliveries.fingerprint("claim_extract_lines"))
-    sources = sources.deriving("vaccine_registry", registry, deliveries.fingerprint("registry_corrections"))
-    return StudyRun(Study(sources, run.study.config), store)
+
+    def take_in_claims() -> None:
+        ingest_claim_extract(deliveries["claim_extract_lines"], store)
+        merge_claims(sources, store.read("delivered_claims"), store)
+
+    corrections = deliveries["registry_corrections"]
+    run_together(store.spark, take_in_claims, lambda: merge_registry(sources, corrections, store))
+    return as_delivered(run)
+
+
+def as_delivered(run: StudyRun) -> StudyRun:
+    """The run whose stages read the source tables as all deliveries so far have left them."""
+    sources = run.study.sources
+
+    def merged(table: str) -> tuple | None:
+        stored, columns = _maintained(run.store, table), content_columns(table)
+        if stored.base.basis() == sources.fingerprint(table) and (state := stored.state(columns)):
+            return table, stored.read().select(columns), state
+        return None
+
+    for changed in filter(None, run_together(sources.spark, *(partial(merged, table) for table in _PRECEDENCE))):
+        sources = sources.deriving(*changed)
+    return StudyRun(Study(sources, run.study.config), run.store)
+
+
+def apply_delivery(run: StudyRun, delivery: SourceTables) -> StudyRun:
+    """Take one delivery into a stored study and bring the study up to date. Returns the run on the merged tables.
+
+    `run` reads the original source tables, and `delivery` holds either or both of the delivery tables. The tables
+    from the cohort to the analysis set are redone for the members whom the delivery concerns, or for all if they
+    were out of date before it. The quality checks follow, and so does every later stage that the study has. A
+    delivery that changes no record recomputes nothing.
+    """
+    delivery, store = _completed(delivery), run.store
+    before = as_delivered(run)
+    after = with_deliveries(run, delivery)
+    if before.is_current(MEMBER_STAGES) and not after.is_current(MEMBER_STAGES) and not run.amendments():
+        lines, corrections = store.read("delivered_claims"), delivery["registry_corrections"]
+        members = _concerned_members(before.study, lines, corrections)
+        revise_members(after, members, study_of_members(after.study, members, run.study))
+    begun = (step.stage for output, step in WRITERS.items() if files.exists(store.spark, store.location(output)))
+    after.run([*MEMBER_STAGES, "qc", *begun], resume=not run.amendments())
+    require_funnel_end(*run_together(store.spark, partial(_funnel_end, store), store.read("cohort").count))
+    return after
+
+
+def study_totals(run: StudyRun) -> dict[str, int]:
+    """The size of a study's sources and stored tables, and its person-time: the figures to log after a delivery."""
+    sources, store = run.study.sources, run.store
+    exposed_days = f"sum(time_days - {UNEXPOSED_DAYS}) AS exposed_days"
+    parts = [
+        sources["medical_claims"].selectExpr("count(*) AS n_claims"),
+        sources["vaccine_registry"].selectExpr("count(*) AS n_registry"),
+        store.read("qc_flagged_members").selectExpr("count(*) AS n_flagged"),
+        store.read("cohort").selectExpr("count(*) AS n_cohort"),
+        store.read("attrition").selectExpr("max_by(n_remaining, step) AS n_funnel_end"),
+        store.read("exposure").selectExpr("count_if(exposure_status = 'vaccinated') AS n_vaccinated"),
+        store.read("followup").selectExpr("count_if(exposure_timing = 'incident') AS n_incident"),
+        store.read("analysis_set").selectExpr("sum(event) AS events", "sum(time_days) AS person_days", exposed_days),
+    ]
+    rows = run_together(store.spark, *(part.first for part in parts))
+    return {name: value or 0 for row in rows for name, value in row.asDict().items()}
 
 
 def refresh_analysis_set(run: StudyRun) -> DataFrame:
-    """Bring the stored analysis set in line with both deliveries, and return the rows that changed.
+    """Bring the stored study in line with the two delivery tables, and return the analysis rows that changed.
 
-    One that stems from other settings or source files is first built anew. A member's row depends only on that
-    member's records, so the study is then redone just for those who gain or lose a record that it uses, or whom
-    an earlier refresh changed. The outcome equals a full rebuild, and is what the analysis stage reads.
+    Unlike `apply_delivery`, this keeps no merged copy of the sources, so the two tables have to hold all deliveries
+    that are to count. A study that stems from other settings or source files is first built anew. It is then
+    redone just for the members who gain or lose a record that it uses, or whom an earlier refresh concerned. All
+    tables from the cohort to the analysis set then equal a full rebuild, and are what the later stages read.
     """
-    store, refreshed = run.store, run.store.versioned("refreshed_members")
-    earlier = [refreshed.read()] if refreshed.exists() else []
-    before, (affected, revised) = run_together(
+    study, store, refreshed = run.study, run.store, run.store.versioned("refreshed_members")
+    delivered = " + ".join(map(study.sources.fingerprint, DELIVERY_SCHEMAS))
+    run.run(MEMBER_STAGES, resume=True)
+    if run.amendments().get("analysis_set") == delivered:
+        nothing = store.read("analysis_set").limit(0)
+        return merges.changed_rows(nothing, nothing, "member_id")
+
+    claims, lines = run_together(
         store.spark,
-        lambda: run.build("analysis_set", resume=True),
-        lambda: _study_of_affected_members(run.study, earlier),
+        lambda: materialize(study.relevant_claims("claim_id"), "study-claims"),
+        lambda: materialize(delivered_lines(study.sources), "delivered-lines"),
     )
-    changes = merges.changed_rows(before.join(affected, "member_id", "left_semi"), revised.analysis_set(), "member_id")
-    changes = materialize(changes, "analysis-set-changes")
-    if not changes.isEmpty():
-        refreshed.commit(stack([changes.select("member_id"), *earlier]).distinct())
-        after = materialize(merges.apply_changes(before, changes, "member_id"), "analysis-set")
-        run.amend("analysis_set", lambda: write_analysis_set(after, store))
-    return changes
-
-
-def _study_of_affected_members(study: Study, also: Sequence[DataFrame]) -> tuple[DataFrame, Study]:
-    """The members whom the deliveries concern, and the study of their records after the deliveries."""
-    sources, used_by_study = study.sources, study.uses_claim()
-    claims = materialize(study.relevant_claims("claim_id"), "study-claims")
-    registry = sources["vaccine_registry"]
-    lines = materialize(delivered_lines(sources), "delivered-lines")
-    winners = merges.winning_lines(lines)
-    in_force = merges.corrections_in_force(sources["registry_corrections"])
-    doses = registry.select("registry_id", "member_id")
-    touched = [
-        salted_join(claims.select("claim_id", "member_id"), winners.select("claim_id"), ["claim_id"], "left_semi"),
-        lines.where(used_by_study),
-        salted_join(doses, in_force.select("registry_id"), ["registry_id"], "left_semi"),
-        sources["registry_corrections"],
-        *also,
-    ]
-    affected = materialize(stack(rows.select("member_id") for rows in touched).distinct(), "affected-members")
-
-    def of_affected(rows: DataFrame, original: DataFrame) -> DataFrame:
-        return salted_join(rows, affected, ["member_id"], "left_semi", hot=hot_keys(original, "member_id"))
-
-    new_claims = merges.upsert_claims(claims, winners).where(used_by_study)
-    new_registry = merges.apply_corrections(registry, in_force)
-    revised = study.replacing(
-        member_demographics=sources["member_demographics"].join(affected, "member_id", "left_semi"),
-        enrollment=of_affected(sources["enrollment"], sources["enrollment"]),
-        medical_claims=of_affected(new_claims.select("member_id", "claim_date", "dx_code", "proc_code"), claims),
-        vaccine_registry=of_affected(new_registry.select("member_id", "dose_date"), registry),
+    study, earlier = study.replacing(medical_claims=claims), [refreshed.read()] if refreshed.exists() else []
+    members = refreshed.commit(_concerned_members(study, lines, study.sources["registry_corrections"], earlier))
+    corrected = study.replacing(
+        medical_claims=merges.upsert_claims(claims, merges.winning_lines(lines)),
+        vaccine_registry=corrected_registry(study.sources),
     )
-    return affected, revised
+
+    def their_rows() -> DataFrame:
+        return store.read("analysis_set").join(members, "member_id", "left_semi")
+
+    before = materialize(their_rows(), "analysis-set")
+    revise_members(run, members, study_of_members(corrected, members, study), delivered)
+    return materialize(merges.changed_rows(before, their_rows(), "member_id"), "analysis-set-changes")
+
+
+def _concerned_members(
+    study: Study, lines: DataFrame, corrections: DataFrame, also: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """At least the members who gain a record that `study` uses from these changes, or who lose one to them."""
+    touched = [lines.where(study.uses_claim()), corrections, *also]
+    for key, stored, changes in [
+        ("claim_id", study.relevant_claims("claim_id"), lines),
+        ("registry_id", study.sources["vaccine_registry"], corrections),
+    ]:
+        touched.append(salted_join(stored.select(key, "member_id"), changes.select(key).distinct(), [key], "left_semi"))
+    return materialize(stack(rows.select("member_id") for rows in touched).distinct(), "concerned-members")
+
+
+def _completed(delivery: SourceTables) -> SourceTables:
+    """The delivery with an empty table in place of the one that it may lack."""
+    present = {table for table in DELIVERY_SCHEMAS if files.exists(delivery.spark, delivery.path(table))}
+    lacking = DELIVERY_SCHEMAS.keys() - present - delivery.replacements.keys()
+    if len(lacking) == len(DELIVERY_SCHEMAS):
+        raise StudyError(f"{delivery.folder} holds neither {' nor '.join(DELIVERY_SCHEMAS)}")
+    return delivery.replacing(**{t: small_table(delivery.spark, [], DELIVERY_SCHEMAS[t].toDDL()) for t in lacking})
+
+
+def _funnel_end(store: StudyStore) -> int:
+    return store.read("attrition").selectExpr("max_by(n_remaining, step)").first()[0]

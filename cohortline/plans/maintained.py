@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.reshape import stack
+from cohortline.functions.reshape import labelled, stack
+from cohortline.operators.digests import DigestTree
+from cohortline.operators.merges import latest_per_key
 from cohortline.operators.skew import salted_join
 from cohortline.sources import files
 from cohortline.sources.key_buckets import BUCKET, WRITE_OPTIONS, clustered, touched_by
@@ -22,10 +24,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MaintainedTable:
-    """The source's rows, written once, and beside them the rows that have replaced some of their keys since."""
+    """The source's rows, written once, and beside them the rows that have replaced some of their keys since.
+
+    Of all changes ever given for a key, the greatest in the columns `order` is in force, whenever it came.
+    Deletions are kept as changes too, so that an older change cannot bring a record back.
+    """
 
     base: VersionedTable
     key: str
+    order: Sequence[str]
 
     def start_from(self, rows: DataFrame, fingerprint: str) -> None:
         """Begin anew with `rows`, unless the table already stems from the source with this `fingerprint`."""
@@ -35,16 +42,24 @@ class MaintainedTable:
             self.base.commit(clustered(rows, [self.key]), fingerprint, **WRITE_OPTIONS)
 
     def replace(self, rows: DataFrame, on_earlier: Mapping[str, Column] | None = None) -> None:
-        """Put each of `rows` in place of all rows of its key, or delete these if it is `removed`.
+        """Put each of `rows` that wins in place of all rows of its key, or delete these if it is `removed`.
 
         `on_earlier` sets columns of the rows that earlier calls have put in.
         """
         changes = self._changes()
         if changes.exists():
-            earlier = changes.read().join(rows.select(self.key), self.key, "left_anti")
-            rows = stack([rows, earlier.withColumns(dict(on_earlier or {}))])
+            earlier = changes.read().withColumns(dict(on_earlier or {}))
+            both = stack([labelled(rows, _is_new=True), labelled(earlier, _is_new=False)])
+            rows = latest_per_key(both, [self.key], [*self.order, "_is_new"]).drop("_is_new")
         changes.commit(rows)
 
+    def state(self, columns: Sequence[str]) -> str | None:
+        """A digest of the changes in force in these columns, however they were delivered. None without any."""
+        if not self._changes().exists():
+            return None
+        n_changes, digest = DigestTree.of(self._changes().read().select(*columns, REMOVED), depth=1).root()
+        return f"{n_changes} changes, digest {digest}" if n_changes else None
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, or only a part of it that holds all rows with the keys of `near`."""
         wanted = F.lit(True) if near is None else touched_by(near, [self.key])

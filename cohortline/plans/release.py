@@ -37,7 +37,7 @@ def _estimates_of(version: str, run: StudyRun, max_impossible_pct: float, resume
 
     def estimate() -> None:
         narrow = StudyRun(run.study.narrowed(), run.store)
-        narrow.run([stage for stage in STAGES if stage != "dashboard"], resume and not run.is_amended())
+        narrow.run([stage for stage in STAGES if stage != "dashboard"], resume and not run.amendments())
         run.store.write(output, labelled(_decided_estimates(narrow, max_impossible_pct), data_version=version))
 
     basis = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import Any
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.reshape import labelled, stack
-from cohortline.plans.steps import STAGES, STEPS, WRITERS, Step
+from cohortline.plans.steps import MEMBER_STAGES, STAGES, STEPS, WRITERS, Step
 from cohortline.plans.study import Study
 from cohortline.sources import files
 from cohortline.sources.loading import load_sources
@@ -92,18 +92,29 @@ class StudyRun:
         self._run_steps(steps, reusable=steps if resume else steps[:-1])
         return self.store.read(output)
 
-    def amend(self, output: str, work: Callable[[], None]) -> None:
-        """Let `work` change a finished output. Its step stays up to date, and the steps after it no longer are."""
-        name = WRITERS[output].name
-        self.compute(name, self._record(name)["basis"], work, reusable=False, amended=True)
+    def is_current(self, stages: Sequence[str]) -> bool:
+        """Whether all outputs of the given stages are whole, and recorded under these sources and settings."""
+        fingerprint = cache(self.study.sources.fingerprint)
+        return all(self._is_current(step, fingerprint) for step in STEPS if step.stage in stages)
 
-    def is_amended(self) -> bool:
-        """Whether any output holds more than the source tables and settings give."""
-        return any(self._record(step.name).get("amended") for step in STEPS)
+    def update(self, works: Mapping[str, Callable[[], None]], amendment: str | None = None) -> None:
+        """Bring the named steps up to date by other work than their own. The steps after them no longer are.
+
+        `amendment` names what the work took into account beyond this run's source tables. So that no study mixes
+        the two, all amended steps are computed again as soon as one of the members' tables has to be.
+        """
+        fingerprint = cache(self.study.sources.fingerprint)
+        for step in STEPS:
+            if step.name in works:
+                self.compute(step.name, self._basis(step, fingerprint), works[step.name], False, amended=amendment)
+
+    def amendments(self) -> dict[str, str]:
+        """The steps whose outputs hold more than the source tables and settings give, each with its `amendment`."""
+        return {step.name: amended for step in STEPS if (amended := self._record(step.name).get("amended"))}
 
     def compute(self, name: str, basis: dict[str, Any], work: Callable[[], None], reusable: bool, **notes: Any) -> bool:
         """Do `work` and record its `basis`, unless it is `reusable` and was finished on that basis before."""
-        if reusable and self._record(name).get("basis") == json.loads(json.dumps(basis)):
+        if reusable and self._rests_on(name, basis):
             _log.info("%s is up to date", name)
             return False
         _log.info("computing %s", name)
@@ -126,24 +137,36 @@ class StudyRun:
 
     def _run_steps(self, steps: Sequence[Step], reusable: Sequence[Step]) -> list[Step]:
         """Run steps in order. If several read the claims, the first of them to run makes an extract for all."""
-        sharing = [step for step in steps if "medical_claims" in step.tables]
         narrowed, fingerprint = cache(self.study.narrowed), cache(self.study.sources.fingerprint)
-        settings = self.study.config.to_dict()
+        amended, of_members = self.amendments(), (step for step in steps if step.stage in MEMBER_STAGES)
+        if amended and not all(step in reusable and self._is_current(step, fingerprint) for step in of_members):
+            steps = [step for step in STEPS if step in steps or step.name in amended]
+            reusable = [step for step in reusable if step.name not in amended]
+        sharing = [step for step in steps if "medical_claims" in step.tables]
 
         def work(step: Step) -> None:
             step.run(narrowed() if step in sharing and len(sharing) > 1 else self.study, self.store)
 
         def run_step(step: Step) -> bool:
-            basis = {
-                "settings": {name: settings[name] for name in step.settings},
-                "tables": [fingerprint(table) for table in step.tables],
-                "after": {name: self._record(name).get("result_id") for name in step.after},
-            }
             whole = step in reusable and all(self.store.has(output) for output in step.outputs)
-            return self.compute(step.name, basis, partial(work, step), whole)
+            return self.compute(step.name, self._basis(step, fingerprint), partial(work, step), whole)
 
         return [step for step in steps if run_step(step)]
 
+    def _basis(self, step: Step, fingerprint: Callable[[str], str]) -> dict[str, Any]:
+        settings = self.study.config.to_dict()
+        return {
+            "settings": {name: settings[name] for name in step.settings},
+            "tables": [fingerprint(table) for table in step.tables],
+            "after": {name: self._record(name).get("result_id") for name in step.after},
+        }
+
+    def _is_current(self, step: Step, fingerprint: Callable[[str], str]) -> bool:
+        return self._rests_on(step.name, self._basis(step, fingerprint)) and all(map(self.store.has, step.outputs))
+
+    def _rests_on(self, name: str, basis: dict[str, Any]) -> bool:
+        return self._record(name).get("basis") == json.loads(json.dumps(basis))
+
     def _record(self, name: str) -> dict[str, Any]:
         return files.read_record(self.store.spark, self._record_path(name))
 

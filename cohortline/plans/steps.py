@@ -49,7 +49,12 @@ class Step:
 
 def store_cohort(study: Study, store: StudyStore) -> None:
     """Write every member's eligibility, and the cohort that follows from it."""
-    store.write("cohort", select_cohort(store.write("eligibility", study.eligibility())))
+    write_cohort(study.eligibility(), store)
+
+
+def write_cohort(eligibility: DataFrame, store: StudyStore) -> None:
+    """Store the members' eligibility, together with the cohort."""
+    store.write("cohort", select_cohort(store.write("eligibility", eligibility)))
 
 
 def store_attrition(study: Study, store: StudyStore) -> None:
@@ -57,12 +62,17 @@ def store_attrition(study: Study, store: StudyStore) -> None:
     steps, cohort_size = run_together(
         store.spark, attrition(store.read("eligibility"), study.config).collect, store.read("cohort").count
     )
-    if steps[-1].n_remaining != cohort_size:
-        raise InvariantError(f"the funnel ends at {steps[-1].n_remaining} members but the cohort has {cohort_size}")
+    require_funnel_end(steps[-1].n_remaining, cohort_size)
     funnel = small_table(store.spark, (step.asDict() for step in steps), RESULT_SCHEMAS["attrition_table"].toDDL())
     store.write_summaries(attrition=funnel, attrition_table=funnel)
 
 
+def require_funnel_end(n_remaining: int, cohort_size: int) -> None:
+    """Fail unless the funnel's last step leaves as many members as the cohort has."""
+    if n_remaining != cohort_size:
+        raise InvariantError(f"the funnel ends at {n_remaining} members but the cohort has {cohort_size}")
+
+
 def store_exposure(study: Study, store: StudyStore) -> None:
     """Write the exposure of the stored cohort's members."""
     store.write("exposure", exposure.index_exposure(store.read("cohort"), study.evidence(), study.config.products))
@@ -71,20 +81,29 @@ def store_exposure(study: Study, store: StudyStore) -> None:
 def store_followup(study: Study, store: StudyStore) -> None:
     """Write the follow-up windows, and the member counts by status and timing."""
     windows = exposure.followup_windows(store.read("cohort"), store.read("exposure"), study.config.onset_lag_days)
+    write_followup(windows, store)
+
+
+def write_followup(windows: DataFrame, store: StudyStore) -> None:
+    """Store follow-up windows, together with their summary."""
     store.write_summaries(exposure_summary=exposure.count_by_exposure(store.write("followup", windows)))
 
 
 def store_analysis_set(study: Study, store: StudyStore) -> None:
     """Write the analysis set and its summary."""
-    covariates = store.read("cohort").select("member_id", "age_at_index", "region")
+    write_analysis_set(analysis_rows(study, store.read("cohort"), store.read("followup")), store)
+
+
+def analysis_rows(study: Study, cohort: DataFrame, followup: DataFrame) -> DataFrame:
+    """The analysis set of a cohort with its follow-up windows."""
+    covariates = cohort.select("member_id", "age_at_index", "region")
     events = claim_events(study.sources["medical_claims"], study.config.outcome_codes, study.config.screening_codes)
-    members = with_time_to_event(with_history(store.read("followup").join(covariates, "member_id"), events))
-    write_analysis_set(members, store)
+    return with_time_to_event(with_history(followup.join(covariates, "member_id"), events)).select(*ANALYSIS_COLUMNS)
 
 
 def write_analysis_set(members: DataFrame, store: StudyStore) -> None:
-    """Store followed members as the analysis set, together with its summary."""
-    stored = store.write("analysis_set", members.selectExpr(*ANALYSIS_COLUMNS))
+    """Store the analysis set, together with its summary."""
+    stored = store.write("analysis_set", members)
     store.write_summaries(outcome_summary=summarise_outcomes(stored))
 
 
@@ -206,4 +225,6 @@ STEPS = (
 )
 
 STAGES = tuple(dict.fromkeys(step.stage for step in STEPS))
+# The stages that write one row per member, computed from that member's records alone.
+MEMBER_STAGES = ("cohort", "exposure", "outcome")
 WRITERS = {output: step for step in STEPS for output in step.outputs}

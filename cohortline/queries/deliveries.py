@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators.claim_families import combine_and_number
+from cohortline.operators.digests import differing_rows
 from cohortline.operators.merges import count_differences
 from cohortline.plans import deliveries
 from cohortline.plans.release import correct_study
 from cohortline.plans.runner import StudyRun
 from cohortline.sources import files
-from cohortline.sources.schemas import REGISTRY_COLUMNS
+from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 
@@ -48,6 +49,12 @@ def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_differences(before, deliveries.corrected_registry(sources))
 
 
+def claims_snapshot_diff(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+    """The rows in which the stored claims, once merged, differ from the source; most others are never shuffled."""
+    before = SourceTables(spark, data_dir)["medical_claims"].select(CLAIM_COLUMNS)
+    return differing_rows(before, claims_upsert(spark, data_dir, study_dir))
+
+
 def analysis_set_refresh(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:

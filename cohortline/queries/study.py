@@ -11,8 +11,10 @@ from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.reshape import labelled, stack
 from cohortline.operators.person_time import split_at_onset, time_totals
 from cohortline.plans.runner import StudyRun
-from cohortline.plans.steps import WRITERS
-from cohortline.sources.loading import describe_load
+from cohortline.plans.steps import MEMBER_STAGES, WRITERS
+from cohortline.plans.study import Study
+from cohortline.sources.loading import audit_load, describe_load
+from cohortline.sources.named_tables import DEFAULT_NAMESPACE, NamedStore
 from cohortline.sources.scratch import materialize
 
 MAIN_OUTPUTS = (
@@ -29,12 +31,32 @@ MAIN_OUTPUTS = (
     "doses_over_time",
 )
 
+MEMBER_TRACE = """
+SELECT member_id, cohort.index_date, cohort.followup_end, exposure.exposure_status, exposure.exposure_start_date,
+       followup.exposure_onset_date, analysis_set.event, analysis_set.time_days
+FROM cohort
+LEFT JOIN exposure USING (member_id)
+LEFT JOIN followup USING (member_id)
+LEFT JOIN analysis_set USING (member_id)
+"""
+
 
 def source_tables_load(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """Copy the eight source tables into the study folder, with previews, and count what was stored."""
     return describe_load(StudyRun.over(spark, data_dir, study_dir).load().store)
 
 
+def source_copy_audit(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
+    """Compare the study's copy of each source table with the table as it is now, whatever their files and order.
+
+    The copy is the version before and the input folder the one after. A folder without a copy is loaded first.
+    """
+    run = StudyRun.over(spark, data_dir, study_dir)
+    if not run.store.has_sources():
+        run.load()
+    return audit_load(run.study.sources, run.store)
+
+
 def cohort_build(
     spark: SparkSession, data_dir: str, study_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -113,6 +135,22 @@ def study_run_all(
     return run.describe(MAIN_OUTPUTS)
 
 
+def study_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    namespace: str = DEFAULT_NAMESPACE,
+) -> DataFrame:
+    """Store the study as named tables that SQL can join without a shuffle, and trace each member through them.
+
+    Afterwards `cohort`, `attrition`, `exposure`, `followup` and `analysis_set` are tables of `namespace`.
+    """
+    store = NamedStore(spark, study_dir, namespace)
+    StudyRun(Study.over(spark, data_dir, config), store).run(MEMBER_STAGES)
+    return store.sql(MEMBER_TRACE)
+
+
 def study_restart(
     spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, later_lag_days: int = 28
 ) -> DataFrame:

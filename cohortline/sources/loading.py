@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.errors import StudyError
-from cohortline.functions.reshape import labelled, stack
+from cohortline.functions.reshape import labelled, small_table, stack
+from cohortline.operators.digests import compare_tables
 from cohortline.session import run_together
 from cohortline.sources import files
 from cohortline.sources.csv_files import read_csv, write_csv
@@ -77,3 +78,12 @@ def describe_load(store: StudyStore) -> DataFrame:
             F.sum("n_preview_rows").alias("n_preview_rows"),
         )
     )
+
+
+def audit_load(delivery: SourceTables, store: StudyStore) -> DataFrame:
+    """Per table, the rows and digest of the stored copy and of `delivery`, and the rows lost and gained since."""
+    copy = store.sources
+    compared = run_together(store.spark, *(partial(compare_tables, copy[t], delivery[t]) for t in SOURCE_SCHEMAS))
+    rows = ({"table_name": table, **figures} for table, figures in zip(SOURCE_SCHEMAS, compared))
+    counts = "n_before long, n_after long, n_lost long, n_gained long"
+    return small_table(store.spark, rows, f"table_name string, {counts}, digest_before string, digest_after string")

@@ -19,6 +19,9 @@ N_STORED = 60_000
     ("name", "most"),
     [
         ("outcome_analysis_set", 1),
+        ("competing_risk_regression", 1),
+        ("cox_model_diagnostics", 1),
+        ("dose_linkage", 1),
         ("product_person_time", 1),
         ("ve_excluding_flagged", 1),
         ("misclassification_bias_analysis", 1),

@@ -5,8 +5,11 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from cohortline import Study, StudyConfig
+from cohortline import NamedStore, SourceTables, Study, StudyConfig, StudyRun
 from cohortline.cli import main
+from cohortline.errors import InvariantError, StudyError
+from cohortline.plans import steps
+from cohortline.plans.deliveries import apply_delivery, delivered_lines, merge_claims, merge_registry
 from cohortline.queries import deliveries
 from cohortline.queries.data_quality import contract_quarantine
 from cohortline.queries.study import ve_estimates
@@ -42,6 +45,17 @@ LINES = {
     'c,m,2020-02-29,"' + 'x"",' * 100_000 + '",,,': "ok",
 }
 
+MEMBER_OUTPUTS = {
+    "eligibility": "eligibility_flags",
+    "cohort": "cohort_build",
+    "attrition": "cohort_attrition",
+    "exposure": "exposure_index",
+    "followup": "followup_windows",
+    "exposure_summary": "exposure_summary",
+    "analysis_set": "outcome_analysis_set",
+    "outcome_summary": "outcome_summary",
+}
+
 
 def test_every_line_gets_its_status(table):
     parsed = parse_claim_lines(table("claim_extract_lines", *({"raw_line": line} for line in LINES)))
@@ -76,6 +90,18 @@ def test_applying_corrections_twice_equals_applying_them_once(spark, awkward_dir
     assert set(rows_of(store.read("registry_corrections_quarantine"), "change_type")) == {(None,), ("UPSERT",)}
 
 
+def assert_whole_after_all_deliveries(store, data_dir: str, **others: str) -> None:
+    """Every table from the eligibility to the analysis set is what plain SQL makes of the merged sources."""
+    merged = {
+        "medical_claims": expected(data_dir, "claims_upsert"),
+        "vaccine_registry": expected(data_dir, "registry_corrections_merge"),
+    }
+    merged = {name: arrow_table(name, rows.to_pylist()) for name, rows in merged.items()}
+    for output, name in (MEMBER_OUTPUTS | others).items():
+        wanted = expected(data_dir, name, **merged)
+        assert_same_rows(store.read(output).select(wanted.column_names), wanted)
+
+
 def test_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, store):
     rebuilt = expected(
         data_dir,
@@ -91,7 +117,7 @@ def test_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, data_dir, stor
         values = {name: after.get(member, {}).get(name) for name in change}
         assert change == {**values, "member_id": member, "change_kind": kind}
     assert deliveries.analysis_set_refresh(spark, data_dir, store.folder).isEmpty()
-    assert_same_rows(store.read("analysis_set"), rebuilt)
+    assert_whole_after_all_deliveries(store, data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +140,75 @@ def test_a_refresh_with_a_new_lag_equals_a_rebuild_and_feeds_the_analysis(spark,
     assert crude["hr"] == pytest.approx(brute_force.cox(intervals, [intervals.exposed]).hazard_ratio()["hr"])
 
 
+def test_a_stage_that_is_redone_after_a_refresh_leaves_no_mixed_study(spark, awkward_dir, store):
+    deliveries.analysis_set_refresh(spark, awkward_dir, store.folder)
+    assert StudyRun.over(spark, awkward_dir, store.folder).run(["outcome"]) == ["cohort", "exposure", "outcome"]
+    for output in ("cohort", "exposure", "analysis_set"):
+        assert_same_rows(store.read(output), expected(awkward_dir, MEMBER_OUTPUTS[output]))
+
+
+def part_of(tables: SourceTables, lines: str, corrections: str) -> SourceTables:
+    conditions = {"claim_extract_lines": lines, "registry_corrections": corrections}
+    return tables.replacing(**{name: tables[name].where(condition) for name, condition in conditions.items()})
+
+
+def newer_and_older(tables: SourceTables) -> list[SourceTables]:
+    return [part_of(tables, f"line_id {sign} 150", f"day(issued_at) {sign} 2") for sign in (">=", "<")]
+
+
+def test_an_older_change_that_comes_later_loses_even_against_a_delete(spark, awkward_dir, store):
+    sources = SourceTables(spark, awkward_dir)
+    for part in [*newer_and_older(sources), part_of(sources, "line_id % 3 = 0", "correction_id % 3 = 0")]:
+        claims = merge_claims(sources, delivered_lines(part), store)
+        registry = merge_registry(sources, part["registry_corrections"], store)
+    assert_same_rows(claims.drop("origin"), expected(awkward_dir, "claims_upsert").drop_columns("origin"))
+    assert_same_rows(registry, expected(awkward_dir, "registry_corrections_merge"))
+    unknown = sources["registry_corrections"].where("change_type IS NULL OR change_type = 'UPSERT'")
+    assert_same_rows(store.read("registry_corrections_quarantine"), unknown)
+
+
+def test_separate_deliveries_redo_only_their_members_and_a_repeat_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    run = StudyRun(Study.over(spark, awkward_dir), NamedStore(spark, str(tmp_path), "delivered", buckets=2))
+    run.run(steps.MEMBER_STAGES)
+    sizes, eligibility = [], Study.eligibility
+
+    def counting(study):
+        sizes.append(study.sources["member_demographics"].count())
+        return eligibility(study)
+
+    monkeypatch.setattr(Study, "eligibility", counting)
+    newer, older = newer_and_older(run.study.sources)
+    for delivery in (newer, older, newer):
+        apply_delivery(run, delivery)
+    assert len(sizes) == 2 and max(sizes) < run.store.read("eligibility").count() / 2
+    assert_whole_after_all_deliveries(run.store, awkward_dir, qc_flagged_members="qc_flagged_records")
+    statuses = rows_of(expected(awkward_dir, "claim_extract_ingest"), "line_id", "status")
+    bad = [(line, status) for line, status in statuses if status not in ("ok", "blank", "header")]
+    assert rows_of(run.store.read("delivered_claims_quarantine"), "line_id", "status") == bad
+
+    run.store.write("cohort", spark.createDataFrame(run.store.read("cohort").toArrow()[1:]))
+    with pytest.raises(InvariantError, match="the funnel ends at"):
+        apply_delivery(run, newer)
+
+
+def test_a_delivery_that_crashed_is_made_good_by_the_next(spark, awkward_dir, store, tmp_path, monkeypatch, capsys):
+    def deliver(table: str) -> int:
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path / table)
+        return main(["deliver", str(tmp_path / table), "--study", store.folder, "--data", awkward_dir])
+
+    def crash(*_):
+        raise StudyError("stopped midway")
+
+    StudyRun.over(spark, awkward_dir, store.folder).run(steps.MEMBER_STAGES)
+    with monkeypatch.context() as patch:
+        patch.setattr(steps, "write_followup", crash)
+        assert deliver("claim_extract_lines") == 1
+    assert deliver("mortality") == 1 and "holds neither" in capsys.readouterr().err
+    assert deliver("registry_corrections") == 0
+    assert_whole_after_all_deliveries(store, awkward_dir)
+
+
 def test_corrections_reach_every_stage_and_both_versions_are_kept(spark, awkward_dir, corrected_dir, store, tmp_path):
     deliveries.analysis_set_refresh(spark, awkward_dir, store.folder)
     result = deliveries.study_after_corrections(spark, awkward_dir, store.folder).toArrow()

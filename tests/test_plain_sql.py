@@ -33,6 +33,7 @@ WITH_SALTED_JOINS = [
     "mortality_consistency",
     "outcome_wide_rates",
     "registry_reclassified",
+    "self_controlled_case_series",
 ]
 
 
@@ -48,6 +49,24 @@ def test_a_report_keeps_its_rows_when_the_tables_are_empty(spark, empty_dir, nam
     assert_same_rows(QUERIES[name](spark, empty_dir), expected(empty_dir, name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "claims_snapshot_diff",
+        "feed_change_points",
+        "linked_product_agreement",
+        "multistate_curves",
+        "multistate_mean_days",
+        "self_controlled_case_series",
+        "stream_feed_alarms",
+        "study_named_tables",
+        "vaccination_uptake",
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
+
+
 def test_every_rule_is_reported_when_the_tables_are_empty(spark, empty_dir, awkward_dir):
     rules = rows_of(expected(awkward_dir, "data_contract_report"), "table_name", "rule", "column_name")
     assert rows_of(QUERIES["data_contract_report"](spark, empty_dir)) == [(*rule, 0, 0) for rule in rules]
