@@ -1,3 +1,7 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -78,3 +82,25 @@ def test_one_language_or_none(spark):
     assert identify_languages(docs, only).collect() == [(1, "de", 1.0, None, False)]
     assert identify_languages(docs, nothing).collect() == [(1, "und", 0.0, None, True)]
     assert identify_languages(corpus(spark, []), only).count() == 0
+
+
+def by_definition(code: LanguageCode, text: str) -> tuple[str, float]:
+    """The best language and its share, one gram and one bit at a time."""
+    letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = ((letters + b"  ")[at : at + width] for at in range(len(letters) - 1) for width in (2, 3, 4))
+    counts = Counter(int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 18 for gram in grams)
+    margins = sum(math.sqrt(n / counts.total()) * code.weights[feature].astype(float) for feature, n in counts.items())
+    closeness = {}
+    for language, bits, trust in zip(code.languages, code.codewords, code.trust):
+        loss = sum(weight * math.log(1 + math.exp(-bit * margin)) for bit, weight, margin in zip(bits, trust, margins))
+        closeness[language] = math.exp(-len(bits) * loss)
+    best = max(closeness, key=closeness.get)
+    return best, closeness[best] / sum(closeness.values())
+
+
+def test_predictions_equal_the_definition_on_short_and_mixed_texts(spark, code):
+    texts = [f"{prose(n, n, a)} 12, {prose(n, 2, b).upper()}" for a in SYLLABLES for n, b in enumerate(SYLLABLES)]
+    found = sorted(identify_languages(corpus(spark, list(enumerate(texts))), code).collect())
+    for row, text in zip(found, texts, strict=True):
+        language, share = by_definition(code, text)
+        assert row.lang_pred == language and row.score == pytest.approx(share, rel=1e-4)

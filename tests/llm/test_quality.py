@@ -77,3 +77,28 @@ def test_no_labels_one_class_and_no_documents(spark):
     assert bag(score_quality(docs, untrained, threshold=0.5)) == bag([(1, 0.5, 1), (2, 0.5, 1)])
     assert drop_low_quality(docs, train_quality_model(docs, labels_of(spark, [(1, 0), (2, 0)]))).count() == 0
     assert score_quality(corpus(spark, []), untrained).count() == 0
+
+
+def test_boosting_equals_trying_every_split_of_every_node():
+    """With few distinct values, the histograms have an edge between any two of them."""
+    random = np.random.default_rng(4)
+    rows = random.integers(0, 12, (1500, 4)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + random.normal(0, 20, 1500) > 6 * rows[:, 2]).astype(float)
+
+    def grow(inside: np.ndarray, depth: int) -> np.ndarray:
+        def fit(*sides: np.ndarray) -> float:
+            return sum(slope[side].sum() ** 2 / (curvature[side].sum() + 1) for side in sides)
+
+        splits = [(inside & (column <= value), inside & (column > value)) for column in rows.T for value in range(12)]
+        allowed = [split for split in splits if depth and min(curvature[side].sum() for side in split) >= 0.1]
+        best = max([(inside,), *allowed], key=lambda sides: fit(*sides))
+        if len(best) == 1:
+            return inside * -0.3 * slope[inside].sum() / (curvature[inside].sum() + 1)
+        return sum(grow(side, depth - 1) for side in best)
+
+    margins = np.full(1500, np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
+    for _ in range(6):
+        chance = 1 / (1 + np.exp(-margins))
+        slope, curvature = chance - labels, chance * (1 - chance)
+        margins += grow(np.ones(1500, bool), 3)
+    assert fit_forest(rows, labels, 6, 3, 0.3).probabilities(rows) == pytest.approx(1 / (1 + np.exp(-margins)))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from urllib.parse import urlsplit
 
 import duckdb
 import numpy as np
@@ -126,3 +127,23 @@ def test_repaired_conversations(spark, sample_dir):
     found = {row.conv_id: row.turns for row in queries.repaired_conversations(spark, sample_dir).collect()}
     own = {conv_id: [row[1:] for row in rows if row[0] == conv_id] for conv_id, *_ in rows}
     assert found == {conv_id: brute_force.repaired_conversation(turns)["turns"] for conv_id, turns in own.items()}
+
+
+def test_benchmark_overlap(per_document, docs, sample_dir):
+    found = brute_force.contamination(docs.text, records(sample_dir, "benchmark", "item_id", "text"))
+    wanted = [[n_words, len(hit), len(items), sha256(",".join(items)), bool(hit)] for n_words, hit, items in found]
+    assert any(row[-1] for row in wanted) and per_document(queries.benchmark_overlap).to_numpy().tolist() == wanted
+
+
+def test_url_verdicts(spark, sample_dir):
+    def judge(page_id, url):
+        _, host, path, _, _ = urlsplit(url)
+        fitting = [
+            (domain + prefix, verdict)
+            for domain, prefix, verdict in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return page_id, host.lower(), path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+
+    wanted = sorted(judge(*page) for page in records(sample_dir, "pages", "page_id", "url"))
+    assert sorted(queries.url_verdicts(spark, sample_dir).collect()) == wanted
