@@ -51,10 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     deliver = commands.add_parser("deliver", parents=[session], help="take one delivery into a stored study")
     deliver.add_argument("delivery", help="folder with claim_extract_lines, registry_corrections or both")
     deliver.add_argument("--study", required=True, help="folder of the study, which keeps its settings")
-    deliver.add_argument("--data", help="folder with the input tables, if the study was run with --no-load")
     sql = commands.add_parser("sql", parents=[session], help="run SQL on a study's named tables")
     sql.add_argument("statement")
     sql.add_argument("--study", required=True, help="folder of a study that was run with --namespace")
+    for command in (deliver, sql):
+        command.add_argument("--data", help="folder with the input tables, if the study was run with --no-load")
     for command in (query, sql):
         command.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")
     commands.add_parser("list", help="list the queries")
@@ -78,6 +79,10 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> StudyStore:
     return StudyStore(spark, arguments.study)
 
 
+def _sources(store: StudyStore, arguments: argparse.Namespace) -> SourceTables:
+    return SourceTables(store.spark, arguments.data) if arguments.data else store.sources
+
+
 def _run_stages(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
     run = StudyRun(Study.over(spark, arguments.data, config), _store(spark, arguments))
     delivered = run.study.sources
@@ -91,15 +96,16 @@ def _run_stages(spark: SparkSession, arguments: argparse.Namespace, config: Stud
 
 def _deliver(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
     store = _store(spark, arguments)
-    sources = SourceTables(spark, arguments.data) if arguments.data else store.sources
-    run = apply_delivery(StudyRun(Study(sources, config), store).as_stored(), SourceTables(spark, arguments.delivery))
-    print(json.dumps(study_totals(run)))
+    run = StudyRun(Study(_sources(store, arguments), config), store).as_stored()
+    print(json.dumps(study_totals(apply_delivery(run, SourceTables(spark, arguments.delivery)))))
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace, config: StudyConfig) -> None:
     store = NamedStore(spark, arguments.study, arguments.namespace or DEFAULT_NAMESPACE)
     if not store.attach():
         raise StudyError(f"{store.folder} holds no named tables")
+    if arguments.data or store.has_sources():
+        store.attach_sources(_sources(store, arguments))
     _hand_over(store.sql(arguments.statement), arguments)
 
 

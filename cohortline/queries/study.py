@@ -34,10 +34,10 @@ MAIN_OUTPUTS = (
 MEMBER_TRACE = """
 SELECT member_id, cohort.index_date, cohort.followup_end, exposure.exposure_status, exposure.exposure_start_date,
        followup.exposure_onset_date, analysis_set.event, analysis_set.time_days
-FROM cohort
-LEFT JOIN exposure USING (member_id)
-LEFT JOIN followup USING (member_id)
-LEFT JOIN analysis_set USING (member_id)
+FROM `{namespace}`.cohort
+LEFT JOIN `{namespace}`.exposure USING (member_id)
+LEFT JOIN `{namespace}`.followup USING (member_id)
+LEFT JOIN `{namespace}`.analysis_set USING (member_id)
 """
 
 
@@ -148,7 +148,7 @@ def study_named_tables(
     """
     store = NamedStore(spark, study_dir, namespace)
     StudyRun(Study.over(spark, data_dir, config), store).run(MEMBER_STAGES)
-    return store.sql(MEMBER_TRACE)
+    return spark.sql(MEMBER_TRACE.format(namespace=store.namespace))
 
 
 def study_restart(

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.errors import StudyError
 from cohortline.session import shuffle_partitions
 from cohortline.sources import files
+from cohortline.sources.schemas import SOURCE_SCHEMAS
 from cohortline.sources.store import StudyStore
+from cohortline.sources.tables import SourceTables
 
 DEFAULT_NAMESPACE = "study"
 
 _KEY = "member_id"
-# A table option that tells the tables of a study from others in its namespace.
+# A table property that tells the tables of a study from others in its namespace.
 _OWNER = "cohortline.study"
 # What a catalog has to know about a table. It lies among the table's files, and is replaced together with them.
 _DEFINITION = "_definition.json"
@@ -61,8 +63,17 @@ class NamedStore(StudyStore):
             self._enter(name)
         return names
 
+    def attach_sources(self, sources: SourceTables) -> None:
+        """Name the files of the source tables too. They become views, so that no statement can write to them."""
+        for name, schema in SOURCE_SCHEMAS.items():
+            self._free(name)
+            if files.exists(self.spark, sources.path(name)):
+                path = files.qualified(self.spark, sources.path(name)).replace("`", "``")
+                rows = f"SELECT {', '.join(schema.names)} FROM parquet.`{path}`"
+                self.spark.sql(f"CREATE VIEW {self.table_name(name)} TBLPROPERTIES ('{_OWNER}' = 'true') AS {rows}")
+
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL in which the study's tables need no prefix. The session's current namespace stays as it was."""
+        """Run SQL in which the study's tables need no prefix, unless a temporary view has the same name."""
         current = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.namespace)
         try:
@@ -104,9 +115,10 @@ class NamedStore(StudyStore):
         """Take the name from an earlier table of a study. One that somebody else made is never replaced."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
         if known := self._description(name):
-            if known["type"] != "EXTERNAL" or _OWNER not in known.get("storage_properties", {}):
+            marks = known.get("storage_properties", {}) | known.get("table_properties", {})
+            if known["type"] not in ("EXTERNAL", "VIEW") or _OWNER not in marks:
                 raise StudyError(f"{self.namespace}.{name} exists and is not a study's table; use another namespace")
-            self.spark.sql(f"DROP TABLE {self.table_name(name)}")
+            self.spark.sql(f"DROP {'VIEW' if known['type'] == 'VIEW' else 'TABLE'} {self.table_name(name)}")
 
     def _description(self, name: str) -> dict[str, Any]:
         if not self.spark.catalog.tableExists(self.table_name(name)):

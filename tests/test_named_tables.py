@@ -4,14 +4,16 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from cohortline import NamedStore, Study, StudyConfig, StudyRun, StudyStore
+from cohortline import NamedStore, SourceTables, Study, StudyConfig, StudyRun, StudyStore
 from cohortline.cli import main
 from cohortline.errors import StudyError
 from cohortline.plans.steps import MEMBER_STAGES
+from cohortline.queries.plain_sql import plain_sql
 from cohortline.queries.study import MEMBER_TRACE, study_named_tables
 from tests.members import dose, on, outcome, woman, write_members
-from tests.support import assert_same_rows, expected, plan_of, rows_of, session_settings
+from tests.support import assert_same_rows, expected, plan_of, rows_of, run_sql, session_settings
 
 DEFINED_BY = {
     "cohort": "cohort_build",
@@ -43,7 +45,7 @@ def test_member_tables_join_and_group_without_a_shuffle(spark, awkward_dir, fold
         spark.sql("DROP NAMESPACE shared CASCADE")
         assert store.attach() == sorted([*DEFINED_BY, "eligibility"])
     with session_settings(spark, NO_BROADCASTS):
-        traced = store.sql(MEMBER_TRACE)
+        traced = store.sql(MEMBER_TRACE.replace("`{namespace}`.", ""))
         plan = plan_of(traced.groupBy("member_id").count())
         assert len(re.findall(r"\) SortMergeJoin", plan)) == 3 and "Exchange" not in plan
         assert_same_rows(traced, expected(awkward_dir, "study_named_tables"))
@@ -61,6 +63,17 @@ def test_a_later_session_resumes_the_study_and_queries_it(spark, awkward_dir, fo
     assert main(["sql", statement, "--study", folder, "--namespace", "unknown"]) == 1
 
 
+def test_the_sources_can_be_joined_by_name_but_not_changed(spark, awkward_dir, empty_dir, folder):
+    store = NamedStore(spark, folder, "shared")
+    for data_dir in (empty_dir, awkward_dir):
+        store.attach_sources(SourceTables(spark, data_dir))
+    statement = "SELECT region, count(*) AS n FROM cohort JOIN medical_claims USING (member_id) GROUP BY region"
+    wanted = run_sql(awkward_dir, f"WITH cohort AS ({plain_sql('cohort_build')}) {statement}")
+    assert_same_rows(store.sql(statement), wanted)
+    with pytest.raises(AnalysisException):
+        store.sql("INSERT INTO mortality SELECT * FROM mortality")
+
+
 def test_a_second_run_replaces_its_own_tables_and_no_others(spark, awkward_dir, folder, tmp_path):
     data_dir = write_members(tmp_path, A=[*woman(), dose(100), outcome(300)], B=woman(0))
     study_named_tables(spark, data_dir, namespace="other")
