@@ -4,11 +4,15 @@ A row's hash picks its leaf in a tree, and a node's digest is the number of the
 second hash of them. Sums ignore order and partitioning but not repeats. They also add and subtract, so a parent
 is the sum of its children, and the tree of a changed table follows from the old tree and the changes alone.
 
+This pays while there are fewer differences than leaves. Where they are many but lie close together, as in a
+restated month or a miscoded batch, the leaf can be picked by the columns that they share instead.
+
 The hashes guard against accidents, which they miss about once in 2 ** 63 leaves, and not against a forger.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -34,19 +38,21 @@ class DigestTree:
 
     leaves: DataFrame
     depth: int
+    by: tuple[str, ...]
     dtypes: tuple[tuple[str, str], ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, depth: int = 4) -> DigestTree:
+    def of(cls, rows: DataFrame, depth: int = 4, by: Sequence[str] = ()) -> DigestTree:
         """The tree of a table, from one scan in which each task hands on at most 16 ** `depth` short rows.
 
-        Choose a depth with many more leaves than differences are expected.
+        Rows that agree in the columns `by` share a leaf. By default these are all columns.
         """
         if not 1 <= depth <= MAX_DEPTH:
             raise ValueError(f"the depth has to lie between 1 and {MAX_DEPTH}")
         parts = (F.expr(f"shiftright(digest, {_PART_BITS * n}) & {2**_PART_BITS - 1}") for n in range(3))
-        hashed = rows.select(_leaf(rows, depth).alias("node"), _row_hash(rows, "digest").alias("digest"))
-        return cls(_summed(hashed.select("node", F.lit(1), *parts).toDF("node", *_SUMS)), depth, tuple(rows.dtypes))
+        hashed = rows.select(_leaf(rows, depth, by).alias("node"), _hash(rows, "digest").alias("digest"))
+        leaves = _summed(hashed.select("node", F.lit(1), *parts).toDF("node", *_SUMS))
+        return cls(leaves, depth, tuple(by), tuple(rows.dtypes))
 
     def stored(self) -> DigestTree:
         """The same tree, computed once, so that later comparisons need not read its table."""
@@ -63,7 +69,7 @@ class DigestTree:
 
     def __add__(self, other: DigestTree) -> DigestTree:
         """The tree of the rows of both tables."""
-        if (self.depth, self.dtypes) != (other.depth, other.dtypes):
+        if (self.depth, self.by, self.dtypes) != (other.depth, other.by, other.dtypes):
             raise ValueError("only trees of one depth over the same columns and types can be combined")
         return replace(self, leaves=_summed(self.leaves.union(other.leaves)))
 
@@ -74,18 +80,16 @@ class DigestTree:
     def rows_below(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that fall into a non-empty leaf of this tree, picked out where they are read."""
         leaves = F.broadcast(self.leaves.select("node"))
-        return rows.join(leaves, _leaf(rows, self.depth) == leaves["node"], "left_semi")
+        return rows.join(leaves, _leaf(rows, self.depth, self.by) == leaves["node"], "left_semi")
 
 
-def differing_rows(
-    before: DataFrame, after: DataFrame, trees: tuple[DigestTree, DigestTree] | None = None, depth: int = 4
-) -> DataFrame:
+def differing_rows(before: DataFrame, after: DataFrame, trees: Sequence[DigestTree] = ()) -> DataFrame:
     """What `count_differences` gives, from the rows in unequal leaves alone. The tables need the same column types.
 
-    Each table is scanned for its tree, unless `trees` are given, and once more only if the trees differ.
+    Each table is scanned for its tree, unless both `trees` are given, and once more only if the trees differ.
     """
     after = after.select([f"`{name}`" for name in before.columns])
-    old, new = trees or (DigestTree.of(rows, depth) for rows in (before, after))
+    old, new = trees or map(DigestTree.of, (before, after))
     unequal = (new - old).stored()
     if unequal.leaves.isEmpty():
         return count_differences(before.limit(0), after.limit(0))
@@ -104,17 +108,17 @@ def compare_tables(before: DataFrame, after: DataFrame) -> dict[str, int | str]:
     return dict(zip(names, (*old, *new, lost, gained)))
 
 
-def _row_hash(rows: DataFrame, purpose: str) -> Column:
+def _hash(rows: DataFrame, purpose: str, columns: Sequence[str] = ()) -> Column:
     """Spark's hash skips nulls, so their places are hashed too, and nested values also as JSON."""
     values = [F.lit(purpose)]
-    for field in rows.schema:
-        column = rows[f"`{field.name}`"]
-        values += [column, column.isNull() if isinstance(field.dataType, AtomicType) else F.to_json(F.array(column))]
+    for name in columns or rows.columns:
+        column, is_nested = rows[f"`{name}`"], not isinstance(rows.schema[name].dataType, AtomicType)
+        values += [column, F.to_json(F.array(column)) if is_nested else column.isNull()]
     return F.xxhash64(*values)
 
 
-def _leaf(rows: DataFrame, depth: int) -> Column:
-    return F.shiftrightunsigned(_row_hash(rows, "leaf"), 64 - _BITS_PER_LEVEL * depth)
+def _leaf(rows: DataFrame, depth: int, by: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(_hash(rows, "leaf", by), 64 - _BITS_PER_LEVEL * depth)
 
 
 def _summed(nodes: DataFrame) -> DataFrame:

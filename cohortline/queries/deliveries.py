@@ -50,7 +50,7 @@ def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_snapshot_diff(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
-    """The rows in which the stored claims, once merged, differ from the source; most others are never shuffled."""
+    """The rows in which the stored claims, once merged, differ from the source, found through their digests."""
     before = SourceTables(spark, data_dir)["medical_claims"].select(CLAIM_COLUMNS)
     return differing_rows(before, claims_upsert(spark, data_dir, study_dir))
 

@@ -19,8 +19,8 @@ def numbers(spark, first: int, end: int):
     return spark.range(first, end).selectExpr("if(id % 3 = 0, 0, id) AS node", "string(nullif(id % 3, 0)) AS `a.b`")
 
 
-def assert_equals_except_all(before, after, **options):
-    found = differing_rows(before, after, **options).collect()
+def assert_equals_except_all(before, after, depth=4):
+    found = differing_rows(before, after, [DigestTree.of(rows, depth) for rows in (before, after)]).collect()
     for kept, taken, sign in [(before, after, 1), (after, before, -1)]:
         surplus = +Counter({repr(row[:-2]): sign * (row.n_before - row.n_after) for row in found})
         assert surplus == Counter(repr(tuple(row)) for row in kept.exceptAll(taken).collect())
@@ -48,6 +48,14 @@ def test_only_rows_of_unequal_leaves_reach_a_shuffle(spark, as_at_scale):
     assert re.findall(r"\bExchange|\w+Join", tree) == ["Exchange", "BroadcastHashJoin", "BroadcastHashJoin"]
 
 
+def test_many_differences_on_one_day_keep_to_that_days_leaf(spark):
+    before = spark.range(100_000).selectExpr("id", "id % 20 AS day")
+    after = before.where("day <> 7 OR id % 3 = 0")
+    old, new = (DigestTree.of(rows, depth=3, by=["day"]) for rows in (before, after))
+    assert rows_of((new - old).rows_below(before).groupBy("day").count()) == [(7, 5000)]
+    assert differing_rows(before, after, (old, new)).count() == before.count() - after.count()
+
+
 def test_equal_tables_are_not_read_again(spark):
     rows = numbers(spark, 0, 1000)
     found = differing_rows(rows, rows.repartition(7).select("`a.b`", "node"))
