@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
-from cohortline.operators.skew import salted_join
+from cohortline.operators.skew import HotKeys, salted_join
 from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
 
 _KNOWN_CHANGE = "coalesce(change_type IN ('upsert', 'delete'), false)"
@@ -32,9 +32,10 @@ def upsert_claims(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.union(winners.select(kept.columns))
 
 
-def with_origin(winners: DataFrame, stored: DataFrame) -> DataFrame:
+def with_origin(winners: DataFrame, stored: DataFrame, hot: HotKeys) -> DataFrame:
     """Add whether each delivered claim is 'updated' or 'inserted'. `winners` is read twice."""
-    known = salted_join(stored.select("claim_id"), winners.select("claim_id"), ["claim_id"], "left_semi").distinct()
+    ids = (rows.select("claim_id") for rows in (stored, winners))
+    known = salted_join(*ids, ["claim_id"], "left_semi", hot=hot).distinct()
     return winners.join(known.selectExpr("*", "'updated' AS origin"), "claim_id", "left").fillna({"origin": "inserted"})
 
 

@@ -40,17 +40,17 @@ def ingest_claim_extract(lines: DataFrame, store: StudyStore) -> DataFrame:
     run_together(
         store.spark,
         lambda: store.write("delivered_claims", accepted_lines(parsed)),
-        lambda: _set_aside(store, "delivered_claims_quarantine", quarantined_lines(parsed), "line_id"),
+        lambda: _set_aside(store, "delivered_claims_quarantine", quarantined_lines(parsed), parsed.select("line_id")),
     )
     return parsed.drop("raw_line")
 
 
-def _set_aside(store: StudyStore, name: str, rows: DataFrame, key: str) -> None:
-    """Add rows to a quarantine, in place of earlier ones with their `key`. A stop midway loses none."""
+def _set_aside(store: StudyStore, name: str, rows: DataFrame, delivered: DataFrame) -> None:
+    """Add rows to a quarantine, in place of earlier ones whose ids were `delivered` again. A stop loses none."""
     safe = store.versioned(name)
     if safe.exists() or store.has(name):
         earlier = safe.read() if safe.exists() else store.read(name)
-        rows = safe.commit(rows.unionByName(earlier.join(rows.select(key).distinct(), key, "left_anti")))
+        rows = safe.commit(rows.unionByName(earlier.join(delivered.distinct(), delivered.columns, "left_anti")))
     store.write(name, rows)
 
 
@@ -78,7 +78,8 @@ def merge_claims(sources: SourceTables, lines: DataFrame, store: StudyStore) ->
         lambda: table.start_from(original, sources.fingerprint("medical_claims")),
         lambda: materialize(merges.winning_lines(lines), "delivered-claims"),
     )
-    table.replace(merges.with_origin(winners, table.read(near=winners)).withColumn(REMOVED, F.lit(False)), kept)
+    arrived = merges.with_origin(winners, table.read(near=winners), table.hot_keys())
+    table.replace(arrived.withColumn(REMOVED, F.lit(False)), kept)
     return table.read().drop("line_id")
 
 
@@ -89,7 +90,7 @@ def merge_registry(sources: SourceTables, corrections: DataFrame, store: StudySt
     run_together(
         store.spark,
         lambda: table.start_from(original, sources.fingerprint("vaccine_registry")),
-        lambda: _set_aside(store, "registry_corrections_quarantine", unknown, "correction_id"),
+        lambda: _set_aside(store, "registry_corrections_quarantine", unknown, corrections.select("correction_id")),
     )
     in_force = merges.corrections_in_force(corrections)
     table.replace(in_force.selectExpr("* EXCEPT (change_type)", f"change_type = 'delete' AS {REMOVED}"))
@@ -99,7 +100,7 @@ def merge_registry(sources: SourceTables, corrections: DataFrame, store: StudySt
 def with_deliveries(run: StudyRun, deliveries: SourceTables) -> StudyRun:
     """Merge both deliveries into the study folder, and return the run whose stages read the merged tables."""
     deliveries.require_declared_schemas(DELIVERY_SCHEMAS)
-    sources, store = run.study.sources, run.store
+    sources, store = run.study.sources.pinned(_PRECEDENCE), run.store
 
     def take_in_claims() -> None:
         ingest_claim_extract(deliveries["claim_extract_lines"], store)
@@ -107,12 +108,12 @@ def with_deliveries(run: StudyRun, deliveries: SourceTables) -> StudyRun:
 
     corrections = deliveries["registry_corrections"]
     run_together(store.spark, take_in_claims, lambda: merge_registry(sources, corrections, store))
-    return as_delivered(run)
+    return as_delivered(StudyRun(Study(sources, run.study.config), store))
 
 
 def as_delivered(run: StudyRun) -> StudyRun:
     """The run whose stages read the source tables as all deliveries so far have left them."""
-    sources = run.study.sources
+    sources = run.study.sources.pinned(_PRECEDENCE)
 
     def merged(table: str) -> tuple | None:
         stored, columns = _maintained(run.store, table), content_columns(table)
@@ -135,13 +136,14 @@ def apply_delivery(run: StudyRun, delivery: SourceTables) -> StudyRun:
     """
     delivery, store = _completed(delivery), run.store
     before = as_delivered(run)
-    after = with_deliveries(run, delivery)
+    after = working = with_deliveries(run, delivery)
     if before.is_current(MEMBER_STAGES) and not after.is_current(MEMBER_STAGES) and not run.amendments():
-        lines, corrections = store.read("delivered_claims"), delivery["registry_corrections"]
-        members = _concerned_members(before.study, lines, corrections)
-        revise_members(after, members, study_of_members(after.study, members, run.study))
+        old, new = run_together(store.spark, partial(_with_claim_extract, before.study), after.study.narrowed)
+        members = _concerned_members(old, store.read("delivered_claims"), delivery["registry_corrections"])
+        working = StudyRun(new, store)
+        revise_members(working, members, study_of_members(new, members, old))
     begun = (step.stage for output, step in WRITERS.items() if files.exists(store.spark, store.location(output)))
-    after.run([*MEMBER_STAGES, "qc", *begun], resume=not run.amendments())
+    working.run([*MEMBER_STAGES, "qc", *begun], resume=not run.amendments())
     require_funnel_end(*run_together(store.spark, partial(_funnel_end, store), store.read("cohort").count))
     return after
 
@@ -179,15 +181,12 @@ def refresh_analysis_set(run: StudyRun) -> DataFrame:
         nothing = store.read("analysis_set").limit(0)
         return merges.changed_rows(nothing, nothing, "member_id")
 
-    claims, lines = run_together(
-        store.spark,
-        lambda: materialize(study.relevant_claims("claim_id"), "study-claims"),
-        lambda: materialize(delivered_lines(study.sources), "delivered-lines"),
-    )
-    study, earlier = study.replacing(medical_claims=claims), [refreshed.read()] if refreshed.exists() else []
+    parse = partial(materialize, delivered_lines(study.sources), "delivered-lines")
+    study, lines = run_together(store.spark, partial(_with_claim_extract, study), parse)
+    earlier = [refreshed.read()] if refreshed.exists() else []
     members = refreshed.commit(_concerned_members(study, lines, study.sources["registry_corrections"], earlier))
     corrected = study.replacing(
-        medical_claims=merges.upsert_claims(claims, merges.winning_lines(lines)),
+        medical_claims=merges.upsert_claims(study.sources["medical_claims"], merges.winning_lines(lines)),
         vaccine_registry=corrected_registry(study.sources),
     )
 
@@ -199,6 +198,11 @@ def refresh_analysis_set(run: StudyRun) -> DataFrame:
     return materialize(merges.changed_rows(before, their_rows(), "member_id"), "analysis-set-changes")
 
 
+def _with_claim_extract(study: Study) -> Study:
+    """The study on a stored extract of the claims that it uses, with their ids."""
+    return study.replacing(medical_claims=materialize(study.relevant_claims("claim_id"), "study-claims"))
+
+
 def _concerned_members(
     study: Study, lines: DataFrame, corrections: DataFrame, also: Sequence[DataFrame] = ()
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.reshape import labelled, stack
 from cohortline.operators.digests import DigestTree
 from cohortline.operators.merges import latest_per_key
-from cohortline.operators.skew import salted_join
+from cohortline.operators.skew import HotKeys, hot_keys, salted_join
 from cohortline.sources import files
 from cohortline.sources.key_buckets import BUCKET, WRITE_OPTIONS, clustered, touched_by
 from cohortline.sources.versioned import VersionedTable
@@ -67,8 +67,16 @@ class MaintainedTable:
         if not changes.exists():
             return base
         changed = changes.read()
-        kept = salted_join(base, changed.select(self.key), [self.key], "left_anti")
+        kept = salted_join(base, changed.select(self.key), [self.key], "left_anti", hot=self.hot_keys())
         return stack([kept, changed.where(~F.col(REMOVED)).drop(REMOVED)])
 
+    def hot_keys(self) -> HotKeys:
+        """The hot keys of the source's rows. These never change, so they are sampled once and noted beside them."""
+        spark, path = self.base.spark, files.join(self.base.current(), "hot_keys.json")
+        if not (record := files.read_record(spark, path)):
+            record = {"salts": list(hot_keys(self.base.read(), self.key).items())}
+            files.write_record(spark, path, record)
+        return dict(record["salts"])
+
     def _changes(self) -> VersionedTable:
         return VersionedTable(self.base.spark, files.join(self.base.current(), "changes"))

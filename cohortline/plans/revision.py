@@ -19,7 +19,7 @@ from cohortline.sources.scratch import materialize
 def study_of_members(study: Study, members: DataFrame, original: Study) -> Study:
     """`study` on a stored extract of the records of some distinct `members`.
 
-    Its hot members are looked up in the `original`, whose tables are plain scans.
+    Its hot members are looked up in the `original`, whose tables are cheaper to read.
     """
     sources = study.sources
 

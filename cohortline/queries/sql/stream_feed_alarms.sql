@@ -10,7 +10,8 @@ walk (source, step, score) AS (
     SELECT DISTINCT source, 0::BIGINT, 0::DOUBLE FROM days
     UNION ALL
     SELECT d.source, d.step,
-           greatest(0, if(score >= ln(1000), 0, score) + n_impossible * ln(3) + (n_records - n_impossible) * ln(97 / 99))
+           greatest(0, if(score >= ln(1000), 0, score)
+                       + n_impossible * ln(3) + (n_records - n_impossible) * ln(97 / 99))
     FROM walk w JOIN days d ON d.source IS NOT DISTINCT FROM w.source AND d.step = w.step + 1
 )
 SELECT d.* EXCLUDE (step), score, score >= ln(1000) AS alarm

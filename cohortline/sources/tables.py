@@ -68,6 +68,10 @@ class SourceTables:
             return self.origins[table]
         return uuid.uuid4().hex if table in self.replacements else files.fingerprint(self.spark, self.path(table))
 
+    def pinned(self, tables: Iterable[str]) -> SourceTables:
+        """The same sources with the fingerprints of some tables taken once, for work that compares them often."""
+        return replace(self, origins={**self.origins, **{table: self.fingerprint(table) for table in tables}})
+
     def replacing(self, **tables: DataFrame) -> SourceTables:
         """The same sources with some tables swapped, for instance for their corrected versions."""
         origins = {table: origin for table, origin in self.origins.items() if table not in tables}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
@@ -21,6 +22,8 @@ from cohortline.sources.schemas import INPUT_SCHEMAS, key_column
 
 Record = Mapping[str, Any]
 
+_STDOUT_LOCK = threading.Lock()
+
 _DEFAULTS = {
     "member_id": "M1",
     "received_date": date(2024, 6, 1),
@@ -74,7 +77,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 

@@ -1,5 +1,6 @@
 """How often the largest table is read, and how much of a stored table a small batch reads and rewrites."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cohortline import StudyRun
+from cohortline.plans.deliveries import apply_delivery
 from cohortline.plans.maintained import MaintainedTable
 from cohortline.queries import catalog
 from cohortline.streaming.sinks import AppendTable, KeyedTable
@@ -33,7 +36,23 @@ N_STORED = 60_000
         ("study_run_all", 3),
     ],
 )
-def test_scans_of_the_claims(spark, awkward_dir, monkeypatch, name, most):
+def test_scans_of_the_claims(spark, awkward_dir, plans, name, most):
+    catalog()[name](spark, awkward_dir).collect()
+    assert 1 <= "".join(plans).count("medical_claims.parquet]") <= most
+
+
+def test_a_later_delivery_looks_up_its_own_claims_and_scans_the_others_twice(spark, awkward_dir, store, plans):
+    run = StudyRun.over(spark, awkward_dir, store.folder)
+    sources = run.study.sources
+    apply_delivery(run, sources.replacing(claim_extract_lines=sources["claim_extract_lines"].where("line_id < 250")))
+    plans.clear()
+    apply_delivery(run, sources)
+    assert len(re.findall(r"medical_claims(?:\.parquet|/version-\d+/rows)\]", "".join(plans))) == 3
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Collects the plan of everything that is computed."""
     plans = []
 
     def record(kind: type, action: str) -> None:
@@ -50,8 +69,7 @@ def test_scans_of_the_claims(spark, awkward_dir, monkeypatch, name, most):
     for action in ("parquet", "csv", "text"):
         record(DataFrameWriter, action)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        catalog()[name](spark, awkward_dir).collect()
-    assert 1 <= "".join(plans).count("medical_claims.parquet]") <= most
+        yield plans
 
 
 def bytes_below(folder: str) -> int:
