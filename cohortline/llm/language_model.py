@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.gru import END, Network, Shape, Trainer
-from cohortline.llm.tasks import list_array, offsets_of, raw_bytes, share, slices, split_words, supply_library
+from cohortline.llm.tasks import batches_of, list_array, offsets_of, raw_bytes, share, split_words, supply_library
 from cohortline.sources.scratch import materialize, temporary_path
 
 _END_TOKEN = ""
@@ -31,7 +31,11 @@ _BYTES_PER_PLACE = 48
 _COPIES_PER_BUNDLE = 256
 # Networks are averaged as whole multiples of this, since a sum of integers does not depend on its order.
 _UNIT = 2.0**-48
-_SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES = 3 * 1024 * 1024
+# Documents are scored side by side, so many have to be at hand to fill the lanes beside a long one.
+_TOKENS_SCORED_AT_ONCE = 5_000_000
+# A document's own figures take about the memory of so many tokens.
+_TOKENS_PER_TALLY = 20
 
 
 @dataclass(frozen=True)
@@ -118,20 +122,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parameters, log_mass = trained.value
         network = Network(lexicon.value.shape, parameters)
-        for batch in batches:
-            parts = slices(batch["text"], _SLICE_BYTES)
-            symbols, tallies = zip(*(_tally(part, lexicon.value, log_mass) for part in parts))
+        for held in _gathered(_tally(batch, lexicon.value, log_mass) for batch in batches):
+            symbols, tallies = zip(*held)
             rows = pa.concat_batches(tallies)
             likelihood = network.log_likelihoods(np.concatenate(symbols), rows["n_tokens"].to_numpy()) / math.log(10)
-            yield rows.append_column("of_symbols", pa.array(likelihood)).append_column("doc_id", batch["doc_id"])
+            yield rows.append_column("of_symbols", pa.array(likelihood))
 
     schema = (
-        "n_tokens long, n_listed long, of_counts double, of_mass double, unlisted array<string>, of_symbols double, "
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+        "n_tokens long, n_listed long, of_counts double, of_mass double, unlisted array<string>, "
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, of_symbols double"
     )
     # The row numbers are fixed by storing them, before anything is joined on them.
     scored = docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = materialize(scored, "scored-documents")
+    with batches_of(docs.sparkSession, _BATCH_BYTES):
+        scored = materialize(scored, "scored-documents")
     rare = (
         scored.select("row", F.explode("unlisted").alias("word"))
         .join(model.counts, "word")
@@ -164,15 +168,15 @@ def _ending_groups(words: pa.Array, shape: Shape) -> np.ndarray:
 def _count_tokens(docs: DataFrame, shape: Shape) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch["text"], _SLICE_BYTES):
-                words = split_words(texts)[0].dictionary_encode()
-                tokens = pa.concat_arrays([words.dictionary, pa.array([_END_TOKEN], words.dictionary.type)])
-                counts = np.append(np.bincount(words.indices.to_numpy()), len(texts))
-                yield pa.record_batch({"word": tokens, "ending": _ending_groups(tokens, shape), "count": counts})
+            words = split_words(batch["text"].fill_null(""))[0].dictionary_encode()
+            tokens = pa.concat_arrays([words.dictionary, pa.array([_END_TOKEN], words.dictionary.type)])
+            counts = np.append(np.bincount(words.indices.to_numpy()), len(batch))
+            yield pa.record_batch({"word": tokens, "ending": _ending_groups(tokens, shape), "count": counts})
 
     supply_library(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "word string, ending int, count long")
-    return materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")), "token-counts")
+    with batches_of(docs.sparkSession, _BATCH_BYTES):
+        return materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")), "token-counts")
 
 
 def _frequent_words(counts: DataFrame, shape: Shape, at_most: int) -> Lexicon:
@@ -218,8 +222,9 @@ def _symbols_of(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(symbols)])
 
 
-def _tally(texts: pa.Array, lexicon: Lexicon, log_mass: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+def _tally(docs: pa.RecordBatch, lexicon: Lexicon, log_mass: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
     """The texts' symbols, and for each text the sums that the listed counts give and the words that they lack."""
+    texts = docs["text"].fill_null("")
     words, row = split_words(texts)
     symbols, ranks = lexicon.look_up(words, among=len(lexicon.words))
     unlisted, log_counts = np.flatnonzero(ranks < 0), np.append(np.log10(lexicon.counts + 1), 0)
@@ -230,17 +235,30 @@ def _tally(texts: pa.Array, lexicon: Lexicon, log_mass: np.ndarray) -> tuple[np.
         "of_counts": np.bincount(row, log_counts.take(ranks), len(texts)) + log_counts[END],
         "of_mass": np.bincount(row, log_mass.take(symbols), len(texts)) + log_mass[END],
         "unlisted": list_array(words.take(unlisted), n_unlisted),
+        "doc_id": docs["doc_id"],
     }
     return _with_ends(symbols, n_words), pa.record_batch(sums)
 
 
+def _gathered(tallied: Iterator[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[list]:
+    held, n_tokens = [], 0
+    for symbols, tally in tallied:
+        held.append((symbols, tally))
+        n_tokens += len(symbols) + _TOKENS_PER_TALLY * len(tally)
+        if n_tokens >= _TOKENS_SCORED_AT_ONCE:
+            yield held
+            held, n_tokens = [], 0
+    if held:
+        yield held
+
+
 def _store_symbols(docs: DataFrame, lexicon: Broadcast[Lexicon], stages: int) -> DataFrame:
     """The documents' `symbols` by `stage`, with a random `lot`. Repeated rows come in bundles with their own lots."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_symbols_of(part, lexicon.value) for part in slices(batch["text"], _SLICE_BYTES)]
-            yield pa.record_batch({"id_hash": batch["id_hash"], "symbols": pa.concat_arrays(parts)})
+            symbols = _symbols_of(batch["text"].fill_null(""), lexicon.value)
+            yield pa.record_batch({"id_hash": batch["id_hash"], "symbols": symbols})
 
     width = np.min_scalar_type(lexicon.value.shape.symbols).itemsize
     lessons = (
@@ -255,7 +273,8 @@ def _store_symbols(docs: DataFrame, lexicon: Broadcast[Lexicon], stages: int) ->
         .selectExpr("*", f"length(bin(2 * pmod(lot, {1 << (stages - 1)}) + 1)) - 1 AS stage")
     )
     path = temporary_path(docs.sparkSession, "training-symbols")
-    lessons.write.parquet(path, partitionBy="stage")
+    with batches_of(docs.sparkSession, _BATCH_BYTES):
+        lessons.write.parquet(path, partitionBy="stage")
     return docs.sparkSession.read.schema(lessons.schema).parquet(path)
 
 

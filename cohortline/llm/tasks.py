@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -23,6 +24,7 @@ T = TypeVar("T")
 
 _SLICE_BYTES = 2 * 1024 * 1024
 _SLICE_ROWS = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 _SUPPLY_LOCK = threading.Lock()
@@ -50,6 +52,17 @@ def share(spark: SparkSession, model: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(model)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Have the jobs inside hand their rows to Python in batches of about this size, whose buffers can be reused."""
+    earlier = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, earlier)
+
+
 def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES, max_rows: int = _SLICE_ROWS) -> Iterator[pa.Array]:
     """All texts in order, a few megabytes at a time and with nulls as empty. A longer text comes alone."""
     texts = texts.fill_null("")
