@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.reshape import labelled, small_table
-from cohortline.models.cox import CoxProblem, DailyCells
+from cohortline.models.cox import CoxProblem, DailyCells, DailySums
 from cohortline.models.newton import Fit, maximise
 from cohortline.models.partial_likelihood import at_risk
 
@@ -86,10 +86,10 @@ class Diagnostics:
 
 def diagnose(intervals: DataFrame, covariates: Mapping[str, str]) -> Diagnostics:
     """Fit one model as `fit_cox` does, and take its score and information apart by event day."""
-    cells = DailyCells(labelled(intervals, model="tested"), covariates, ["tested"])
+    cells = DailyCells(labelled(intervals.drop("model"), model="tested"), covariates, ["tested"])
     problem, n_terms = CoxProblem(cells.unweighted[0]), len(covariates)
 
-    def sums_at(beta: np.ndarray):
+    def sums_at(beta: np.ndarray) -> DailySums:
         return cells.sums({0: problem.centred(beta)})[0]
 
     fit = maximise(lambda beta: problem.evaluate(beta, sums_at(beta)), cells.terms)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import aggregate_rows
 from cohortline.models.cox import CoxFit, CoxProblem, DailyCells, DailySums
@@ -38,8 +39,8 @@ def fit_fine_gray(intervals: DataFrame, covariates: Mapping[str, str], competes:
         covariates: Each term's SQL expression. The dead keep the values of their last interval.
         competes: An SQL condition for an interval that ends in the competing event.
     """
-    roles = intervals.selectExpr("*", f"explode(if({competes}, array('followed', 'dead'), array('followed'))) AS model")
-    rows = roles.selectExpr("* EXCEPT (start_day)", "if(model = 'dead', 0, start_day) AS start_day")
+    roles = F.expr(f"explode(if({competes}, array('followed', 'dead'), array('followed')))")
+    rows = intervals.withColumn("model", roles).withColumn("start_day", F.expr("if(model = 'dead', 0, start_day)"))
     cells = DailyCells(rows, covariates, ["followed", "dead"])
     problem = CoxProblem(cells.unweighted[_FOLLOWED])
     exits, deaths = (cells.unweighted[role].moments[:, :, 0, 0] for role in (_FOLLOWED, _DEAD))

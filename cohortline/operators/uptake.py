@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.measures import percent
@@ -28,7 +28,7 @@ def uptake_by_year(
         F.expr("year(min(if(src = 'registry', exposure_date, NULL))) AS registry_year"),
     )
 
-    def members_with(condition: str, name: str):
+    def members_with(condition: str, name: str) -> Column:
         return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
 
     return (

@@ -110,6 +110,8 @@ class NamedStore(StudyStore):
             clauses.append(f"CLUSTERED BY ({_KEY}) SORTED BY ({_KEY}) INTO {definition['buckets']} BUCKETS")
         clauses.append(f"OPTIONS ('{_OWNER}' = 'true') LOCATION :location")
         self.spark.sql(" ".join(clauses), {"location": self.location(name)})
+        if definition["partition_by"]:
+            self.spark.catalog.recoverPartitions(self.table_name(name))
 
     def _free(self, name: str) -> None:
         """Take the name from an earlier table of a study. One that somebody else made is never replaced."""

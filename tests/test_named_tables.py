@@ -100,3 +100,9 @@ def test_files_that_were_written_without_buckets_do_not_pass_as_the_table(spark,
     store.write("cohort", rows)
     StudyStore(spark, store.folder).write("cohort", rows)
     assert not store.has("cohort") and store.attach() == []
+
+
+def test_a_partitioned_table_comes_back_with_its_partitions(spark, tmp_path):
+    store, rows = NamedStore(spark, str(tmp_path), "parted"), spark.range(4).selectExpr("id member_id", "id % 2 half")
+    store.write("halves", rows, partition_by="half")
+    assert store.attach() == ["halves"] and rows_of(spark.table("parted.halves")) == rows_of(rows)
