@@ -21,6 +21,7 @@ END = 0
 
 _MAX_LANES = 256
 _MIN_UPDATES = 48
+_SAFE_SCORE = 70
 
 
 @dataclass(frozen=True)
@@ -78,16 +79,16 @@ class Network:
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document. Its state is carried from window to window."""
-        each = np.zeros(len(symbols), self.flat.dtype)
-        places = _whole_document_lanes(lengths)
-        state, driven = np.zeros((places.shape[1], self.shape.hidden), self.flat.dtype), self._driven()
-        for at, inputs in _windows(symbols, places, self.shape.window * _MAX_LANES // places.shape[1]):
-            states = self._read(inputs, state, driven)
+        totals, lanes = np.zeros(len(lengths)), _whole_document_lanes(lengths)
+        state, driven = np.zeros((len(lanes), self.shape.hidden), self.flat.dtype), self._driven()
+        for at, documents in _lane_windows(lanes, lengths, self.shape.window * _MAX_LANES // len(lanes)):
+            states = self._read(_symbols_before(symbols, at), state, driven)
             state = states[-1]
             rows, targets = self._by_class(at, symbols)
             ordered = states.reshape(at.size, -1).take(rows, 0)
-            each[at.take(rows)] = sum(starmap(_log_softmax, self._scores(ordered, targets)))
-        return np.add.reduceat(each, offsets_of(lengths)[:-1], dtype=np.float64)
+            each = sum(starmap(_log_softmax, self._scores(ordered, targets)))
+            np.add.at(totals, documents.take(rows), each.astype(np.float64))
+        return totals
 
     def gradient(
         self, symbols: np.ndarray, at: np.ndarray, inputs: np.ndarray, state: np.ndarray
@@ -140,20 +141,19 @@ class Network:
     def _scores(self, states: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The scores of all classes, then of each target's classmates, with a column per state.
 
-        Each comes with the flat places of the targets in it, and is lowered so that no score is positive.
+        Each comes with the flat places of the targets in it. Since states lie between -1 and 1, the weights tell
+        whether a score could leave the range of `exp`, and only then are scores lowered by their largest.
         """
         groups, members = np.divmod(targets, self.shape.class_size)
-        columns, across = np.arange(len(states)), np.ones((self.shape.hidden + 1, len(states)), states.dtype)
-        across[:-1] = states.T
-        scores = np.hstack([self.class_weights, self.class_bias]) @ across
-        scores -= scores.max(0)
-        yield scores, groups * np.intp(len(states)) + columns
-        weights = np.dstack([self.member_weights, self.member_bias])
+        columns = np.arange(len(states))
+        scores = self.class_weights @ states.T
+        scores += self.class_bias
+        yield _in_range(scores, self.class_weights, self.class_bias), groups * np.intp(len(states)) + columns
         scores = np.empty((self.shape.class_size, len(states)), states.dtype)
         for group, block in self._blocks(targets):
-            np.matmul(weights[group], across[:, block], out=scores[:, block])
-        scores -= scores.max(0)
-        yield scores, members * np.intp(len(states)) + columns
+            np.matmul(self.member_weights[group], states[block].T, out=scores[:, block])
+        scores += self.member_bias[:, :, 0].T.repeat(np.bincount(groups, minlength=self.shape.classes), axis=1)
+        yield _in_range(scores, self.member_weights, self.member_bias), members * np.intp(len(states)) + columns
 
     def _output_errors(self, states: np.ndarray, targets: np.ndarray, slope: Network) -> np.ndarray:
         """The gradient at each state, and a last row of zeros for idle lanes."""
@@ -232,6 +232,12 @@ def _squash(values: np.ndarray) -> None:
     values += 0.5
 
 
+def _in_range(scores: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    if (np.abs(weights) @ np.ones((weights.shape[-1], 1), weights.dtype) + np.abs(bias)).max() > _SAFE_SCORE:
+        scores -= scores.max(0)
+    return scores
+
+
 def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return scores.take(chosen) - np.log(np.exp(scores, out=scores).sum(0))
 
@@ -244,22 +250,35 @@ def _softmax_errors(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 def _windows(symbols: np.ndarray, places: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places to predict in each window, and the symbols before them. The last END precedes the first symbol."""
+    """The places to predict in each window, and the symbols before them."""
     for start in range(0, len(places), steps):
         at = np.ascontiguousarray(places[start : start + steps])
-        yield at, symbols.take(at - 1, mode="wrap").astype(np.intp)
+        yield at, _symbols_before(symbols, at)
+
+
+def _symbols_before(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The last END precedes the first symbol."""
+    return symbols.take(at - 1, mode="wrap").astype(np.intp)
 
 
-def _whole_document_lanes(lengths: np.ndarray) -> np.ndarray:
-    """The symbols' places by step and lane, -1 where a lane is idle. The longest documents are dealt out first."""
-    offsets = offsets_of(lengths)
-    loads = [(0, lane) for lane in range(min(math.ceil(offsets[-1] / lengths.max()), _MAX_LANES))]
-    dealt = []
+def _whole_document_lanes(lengths: np.ndarray) -> list[list[int]]:
+    """The documents of each lane. The longest are dealt out first, each to the lane with the least so far."""
+    loads = [(0, lane) for lane in range(min(math.ceil(lengths.sum() / lengths.max()), _MAX_LANES))]
+    lanes = [[] for _ in loads]
     for document in np.argsort(-lengths, kind="stable").tolist():
-        step, lane = loads[0]
-        dealt.append((document, step, lane))
-        heapq.heapreplace(loads, (step + int(lengths[document]), lane))
-    places = np.full((len(loads), max(loads)[0]), -1, np.int32)
-    for document, step, lane in dealt:
-        places[lane, step : step + lengths[document]] = np.arange(offsets[document], offsets[document + 1])
-    return places.T
+        load, lane = loads[0]
+        lanes[lane].append(document)
+        heapq.heapreplace(loads, (load + int(lengths[document]), lane))
+    return lanes
+
+
+def _lane_windows(lanes: list[list[int]], lengths: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """By step and lane, the places to predict in each window, -1 where a lane is idle, and their documents."""
+    order = np.concatenate(lanes)
+    laid_out = offsets_of(lengths[order])
+    bounds = laid_out[offsets_of([len(lane) for lane in lanes])][:, None]
+    shifts, n_steps = offsets_of(lengths)[order] - laid_out[:-1], np.diff(bounds, axis=0).max()
+    for start in range(0, n_steps, steps):
+        reached = bounds[:-1] + np.arange(start, min(start + steps, n_steps))
+        slots = np.searchsorted(laid_out[1:-1], reached, "right")
+        yield np.where(reached < bounds[1:], reached + shifts[slots], -1).T.copy(), order[slots].T.copy()
