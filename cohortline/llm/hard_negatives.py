@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.residues import ResidueMatrix, exact_products
-from cohortline.llm.tasks import matrix_of, offsets_of
+from cohortline.llm.tasks import matrix_of, offsets_of, places_in_runs
 from cohortline.llm.vectors import BLOCK_BYTES, Leaders, best_matches, quantised, saturated, tiles, usable_vectors
 from cohortline.sources.scratch import materialize
 
@@ -104,17 +104,24 @@ def _scan_for_negatives(
     block: pa.Table, batches: Iterator[pa.RecordBatch], k: int, window_pct: tuple[int, int]
 ) -> dict[str, np.ndarray]:
     """Each pair of anchor and positive is a search of its own. All of an anchor's share one row of scores."""
-    positive_ids, positive_scores = (part.to_numpy() for part in pc.list_flatten(block["positives"]).flatten())
+    positives = pc.list_flatten(block["positives"])
+    positive_ids, positive_scores = (pc.struct_field(positives, name).to_numpy() for name in ("vec_id", "score"))
     n_windows = pc.list_value_length(block["positives"]).to_numpy()
     first_window, leaders = offsets_of(n_windows), Leaders(len(positive_ids), k)
     exact = positive_scores.astype(object)
     low, high = saturated(-(-exact * window_pct[0] // 100)), saturated(exact * window_pct[1] // 100)
+    most = np.maximum.reduceat(high, first_window[:-1])
     for anchors, ids, scores, wanted in _scored_tiles(block, batches, same_label=False):
-        for place in range(n_windows[anchors].max()):
-            rows = np.flatnonzero(n_windows[anchors] > place)
-            windows, values = first_window[anchors[rows]] + place, scores[rows]
-            inside = wanted[rows] & (low[windows, None] <= values) & (values <= high[windows, None])
-            leaders.offer_matrix(windows, ids, values, inside)
+        row, place = places_in_runs(n_windows[anchors])
+        windows = first_window[anchors[row]] + place
+        # Few candidates reach even the least that any window of an anchor still takes, and only those go on.
+        least = np.minimum.reduceat(np.maximum(low[windows], leaders.floors[windows]), np.flatnonzero(place == 0))
+        cells = np.flatnonzero(wanted & (least[:, None] <= scores) & (scores <= most[anchors, None]))
+        row, column = np.divmod(cells, len(ids))
+        at, place = places_in_runs(n_windows[anchors[row]])
+        windows, values = first_window[anchors[row[at]]] + place, scores.take(cells[at])
+        inside = (low[windows] <= values) & (values <= high[windows])
+        leaders.offer(windows[inside], ids[column[at[inside]]], values[inside])
     window, ids, scores = leaders.entries()
     return {
         "anchor_id": np.repeat(block["query_id"].to_numpy(), n_windows)[window],

@@ -151,8 +151,10 @@ def _by_length(
     queries: IntegerVectors, asked: np.ndarray, n_rows: int, bucket: IntegerVectors, leaders: Leaders
 ) -> None:
     exact = _exact_type(queries.lengths[asked].max() * bucket.lengths[0])
-    scores = saturated(queries.vectors[asked].astype(exact) @ bucket.vectors[:n_rows].astype(exact).T)
-    leaders.offer_matrix(asked, bucket.ids[:n_rows], scores, queries.ids[asked, None] != bucket.ids[:n_rows])
+    products = queries.vectors[asked].astype(exact) @ bucket.vectors[:n_rows].astype(exact).T
+    hopeful = saturated(products.max(1)) >= leaders.floors[asked]
+    asked, ids = asked[hopeful], bucket.ids[:n_rows]
+    leaders.offer_matrix(asked, ids, saturated(products[hopeful]), queries.ids[asked, None] != ids)
 
 
 def _by_coordinates(

@@ -43,26 +43,42 @@ def primes_for(bound: float) -> Sequence[int]:
 def exact_products(left: ResidueMatrix, right: ResidueMatrix) -> np.ndarray:
     """The inner product of each row of `left` with each of `right`; beyond the range of a long, its nearest limit."""
     primes = primes_for(left.longest * right.longest)
-    congruent = [_float_product(left.modulo(prime), right.modulo(prime)) for prime in primes]
-    return saturated(_chinese_remainder(congruent, primes))
-
-
-def _float_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(left), len(right)))
-    for start in range(0, left.shape[1], _EXACT_COLUMNS):
+    congruent = [_product_modulo(left.modulo(prime), right.modulo(prime), prime) for prime in primes]
+    digits, span = _mixed_radix_digits(congruent, primes), math.prod(primes)
+    if span >= 2**24:
+        digits = [digit.astype(np.int64).astype(np.int64 if span < 2**63 else object) for digit in digits]
+    total = digits.pop()
+    while digits:
+        total *= primes[len(digits) - 1]
+        total += digits.pop()
+    return saturated(total)
+
+
+def _product_modulo(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
+    total = 0
+    for start in range(0, max(left.shape[1], 1), _EXACT_COLUMNS):
         columns = slice(start, start + _EXACT_COLUMNS)
-        total += left[:, columns] @ right[:, columns].T
+        product = left[:, columns] @ right[:, columns].T
+        total = _reduced(product + total if start else product, prime)
     return total
 
 
-def _chinese_remainder(congruent: list[np.ndarray], primes: Sequence[int]) -> np.ndarray:
-    """Garner's mixed-radix form, worked out in place. Digits nearest to zero give the sign without a comparison."""
+def _mixed_radix_digits(congruent: list[np.ndarray], primes: Sequence[int]) -> list[np.ndarray]:
+    """Garner's form of the Chinese remainder theorem, in place. Digits nearest to zero give the sign for free."""
     radices = [math.prod(primes[:n]) for n in range(len(primes))]
-    whole, total = np.int64 if math.prod(primes) < 2**63 else object, 0
-    for n, (digit, prime, radix) in enumerate(zip(congruent, primes, radices)):
-        for earlier, earlier_radix in zip(congruent[:n], radices):
-            digit -= earlier * (earlier_radix % prime)
-        digit *= pow(radix, -1, prime)
-        digit -= prime * np.rint(digit / prime)
-        total += digit.astype(np.int64).astype(whole, copy=False) * radix
-    return total
+    for n, (digit, prime) in enumerate(zip(congruent, primes)):
+        inverse = pow(radices[n], -1, prime)
+        digit *= inverse
+        for earlier, radix in zip(congruent[:n], radices):
+            digit -= earlier * (radix * inverse % prime)
+        _reduced(digit, prime)
+    return congruent
+
+
+def _reduced(values: np.ndarray, prime: int) -> np.ndarray:
+    """Take a multiple of `prime` off whole numbers in place: the nearest one, if they are below two million."""
+    multiples = values * (1 / prime)
+    np.rint(multiples, out=multiples)
+    multiples *= prime
+    values -= multiples
+    return values

@@ -141,7 +141,10 @@ class Leaders:
 
     def offer(self, searches: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Consider some candidates, each for one search. No pair may be offered twice."""
-        searches, ids, scores = map(np.concatenate, zip(self.entries(np.unique(searches)), (searches, ids, scores)))
+        floors, has_room = self.floors[searches], self.sizes[searches] < self.k
+        enters = has_room | (scores > floors) | ((scores == floors) & (ids < self.ids[searches, -1]))
+        entering = searches[enters], ids[enters], scores[enters]
+        searches, ids, scores = map(np.concatenate, zip(self.entries(np.unique(entering[0])), entering))
         order = np.lexsort((~ids, scores, ~searches))[::-1]
         searches = searches[order]
         place = np.arange(len(order)) - np.searchsorted(searches, searches)
@@ -153,12 +156,12 @@ class Leaders:
     def offer_matrix(self, searches: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
         """Consider the `allowed` cells of `scores`, which has a row per search and a column per id."""
         allowed = allowed & (scores >= self.floors[searches, None])
-        crowded = np.flatnonzero(np.count_nonzero(allowed, axis=1) > 4 * self.k)
+        crowded = np.flatnonzero(np.bincount(np.flatnonzero(allowed) // len(ids)) > 4 * self.k)
         if len(crowded):
             cells = np.ix_(crowded, np.argsort(ids))
             offered, values = allowed[cells], scores[cells]
             last = np.partition(np.where(offered, values, self.lowest), -self.k)[:, [-self.k]]
             tied = offered & (values == last)
             allowed[cells] = (offered & (values > last)) | (tied & (tied.cumsum(1) <= self.k))
-        row, column = np.nonzero(allowed)
+        row, column = np.divmod(np.flatnonzero(allowed), len(ids))
         self.offer(searches[row], ids[column], scores[row, column])
