@@ -1,7 +1,5 @@
 """Queries on a handful of members, with every expected value worked out by hand."""
 
-import pytest
-
 from tests.members import (
     HPV2,
     HPV4,
