@@ -1,6 +1,6 @@
 """Allowing and blocking URLs by sorted arrays of digests.
 
-Spark turns a table of rules into shards, each sorted by the XXH64 of its keys. Every executor keeps one copy of
+Tasks write a table of rules as shards, each sorted by the XXH64 of its keys. Every executor keeps one copy of
 the shards on disk, which its tasks map into memory, so a list of many millions of rules takes no heap and the
 URLs are never shuffled. A batch of keys is probed by binary search, and a hit counts only if the stored string
 is equal too.
@@ -9,8 +9,6 @@ is equal too.
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -23,69 +21,68 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cohortline.llm.spans import lower_ascii
-from cohortline.llm.tasks import supply_library
+from cohortline.llm.tasks import offsets_of, raw_bytes, supply_library
 from cohortline.sources import files
-from cohortline.sources.scratch import materialize, temporary_path
+from cohortline.sources.scratch import temporary_path
 
 ALLOW, BLOCK = "allow", "block"
 
 # The seed of Spark's xxhash64, which hashes the stored keys.
 _SEED = 42
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_ENTRY = pa.schema(
+    {"digest": pa.int64(), "key": pa.large_binary(), "path_lengths": pa.list_(pa.int32()), "verdict": pa.string()}
+)
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The names of the shard files by number. A key is a host, or a host followed by a path.
+    """The names of the shard files. A key is a host, or a host followed by a path.
 
-    The entry of a host lists the `path_lengths` of its rules, so only those prefixes of a path are probed.
+    The entry of a host lists the `path_lengths` of its rules in bytes, so only those prefixes of a path are probed.
     """
 
-    shards: dict[int, str]
+    shards: tuple[str, ...]
     n_shards: int
     most_labels: int
     digest_mask: int
 
-    def find(self, keys: Sequence[str], column: str) -> list:
-        """The `column` of each key's entry, or None where there is none."""
-        values = [None] * len(keys)
-        hashes = np.fromiter(map(xxh64_intdigest, map(str.encode, keys), repeat(_SEED)), np.uint64, len(keys))
-        digests, spelled = hashes.view(np.int64) & self.digest_mask, pa.array(keys, pa.string())
-        for shard in self.shards.keys() & set((digests % self.n_shards).tolist()):
-            entries = pa.ipc.open_file(pa.memory_map(SparkFiles.get(self.shards[shard]))).get_batch(0)
+    def find(self, keys: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Table]:
+        """The places of those keys that have an entry, and their entries."""
+        distinct = keys.dictionary_encode()
+        hashes = np.fromiter(map(xxh64_intdigest, distinct.dictionary.to_pylist(), repeat(_SEED)), np.uint64)
+        digests = (hashes.view(np.int64) & self.digest_mask)[distinct.indices.to_numpy()]
+        shard_of, places, found = digests % self.n_shards, [np.zeros(0, np.intp)], []
+        for name in self.shards:
+            entries = pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch()
             stored = entries["digest"].to_numpy()
-            asked = np.flatnonzero(digests % self.n_shards == shard)
+            asked = np.flatnonzero(shard_of == stored[0] % self.n_shards)
             at = np.searchsorted(stored, digests[asked])
             while len(asked):
                 hit = (at < len(stored)) & (stored.take(at, mode="clip") == digests[asked])
                 asked, at = asked[hit], at[hit]
-                equal = np.asarray(pc.equal(entries["key"].take(at), spelled.take(asked)))
-                for place, value in zip(asked[equal].tolist(), entries[column].take(at[equal]).to_pylist()):
-                    values[place] = value
+                equal = np.asarray(pc.equal(entries["key"].take(at), keys.take(asked)))
+                places.append(asked[equal])
+                found.append(entries.take(at[equal]))
                 asked, at = asked[~equal], at[~equal] + 1
-        return values
-
-    def longest_rules(self, hosts: Sequence[str], paths: Sequence[str]) -> list[tuple[str, str] | None]:
-        """For each URL, the longest rule that fits and its verdict. Of two equally long, the longer host wins."""
-        domains = {host: self._domains(host) for host in set(hosts)}
-        distinct = list({domain for found in domains.values() for domain in found})
-        path_lengths = dict(zip(distinct, self.find(distinct, "path_lengths")))
-        candidates = [
-            (row, domain + path[:length])
-            for row, (host, path) in enumerate(zip(hosts, paths))
-            for domain in domains[host]
-            for length in path_lengths[domain] or ()
-            if length <= len(path)
-        ]
-        best = [None] * len(hosts)
-        for (row, rule), verdict in zip(candidates, self.find([rule for _, rule in candidates], "verdict")):
-            if verdict and (best[row] is None or len(rule) > len(best[row][0])):
-                best[row] = rule, verdict
-        return best
-
-    def _domains(self, host: str) -> list[str]:
-        labels = host.rsplit(".", self.most_labels)[-self.most_labels :]
-        return [".".join(labels[start:]) for start in range(len(labels))]
+        return np.concatenate(places), pa.Table.from_batches(found, _ENTRY)
+
+    def longest_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.StructArray:
+        """For each URL, the longest `rule` that fits and its `verdict`. Of two equally long, the longer host wins."""
+        urls, domains = _domains(hosts, self.most_labels)
+        known, entries = self.find(domains)
+        listed, (content, offsets) = entries["path_lengths"].combine_chunks(), raw_bytes(paths)
+        domain, lengths = known[pc.list_parent_indices(listed).to_numpy()], listed.flatten().to_numpy()
+        fits = lengths <= np.diff(offsets)[urls[domain]]
+        domain, lengths = domain[fits], lengths[fits]
+        parts = domains.take(domain), _stretches(content, offsets[urls[domain]], lengths)
+        hits, entries = self.find(pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary())))
+
+        rules = entries["key"].cast(pa.string())
+        fitting = {"rule": rules, "verdict": entries["verdict"], "size": pc.utf8_length(rules), "domain": domain[hits]}
+        ranked = pa.table(fitting).drop_null().sort_by([("size", "descending"), ("domain", "ascending")])
+        best = ranked.take(pc.index_in(np.arange(len(hosts)), pa.array(urls[ranked["domain"].to_numpy()])))
+        return pa.StructArray.from_arrays([best[0].combine_chunks(), best[1].combine_chunks()], ["rule", "verdict"])
 
 
 def index_rules(rules: DataFrame, shard_keys: int = 250_000, digest_bits: int = 64) -> RuleIndex:
@@ -102,7 +99,9 @@ def index_rules(rules: DataFrame, shard_keys: int = 250_000, digest_bits: int =
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
         lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
-    keys = usable.selectExpr("stack(2, host, length(path), NULL, host || path, NULL, verdict) AS (key, size, verdict)")
+    keys = usable.selectExpr(
+        "stack(2, host, octet_length(path), NULL, host || path, NULL, verdict) AS (key, size, verdict)"
+    )
     entries = keys.groupBy("key").agg(F.collect_set("size").alias("path_lengths"), F.max("verdict").alias("verdict"))
     n_rules, most_labels = usable.agg(F.count("*"), F.max(F.size(F.split("host", r"\.")))).first()
     n_shards = max(math.ceil(2 * n_rules / shard_keys), 1)
@@ -112,14 +111,15 @@ def index_rules(rules: DataFrame, shard_keys: int = 250_000, digest_bits: int =
         entries.withColumn("digest", F.xxhash64("key").bitwiseAND(mask))
         .withColumn("shard", F.pmod("digest", F.lit(n_shards)))
         .groupBy("shard")
-        .applyInArrow(_pack, "shard long, content binary")
+        .applyInArrow(_pack, "content binary")
     )
-    shards = {}
-    for shard, content in materialize(packed.repartition(n_shards, "shard"), "url-shards").toLocalIterator():
-        path = files.qualified(spark, temporary_path(spark, "url-rules", ".arrow"))
-        files.write_bytes(spark, path, content)
-        spark.sparkContext.addFile(path)
-        shards[shard] = os.path.basename(path)
+    # Spark's text writer copies the bytes to any file system as they are. Its line end follows the stream's end mark.
+    folder = files.qualified(spark, temporary_path(spark, "url-rules"))
+    packed.selectExpr("string(content)").write.option("maxRecordsPerFile", 1).text(folder, compression="none")
+    parts = (name for name in files.names_in(spark, folder) if name.startswith("part-"))
+    shards = tuple(name for name in parts if files.size_in_bytes(spark, files.join(folder, name)))
+    for name in shards:
+        spark.sparkContext.addFile(files.join(folder, name))
     return RuleIndex(shards, n_shards, most_labels or 1, mask)
 
 
@@ -133,8 +133,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
 
     @F.arrow_udf("rule string, verdict string")
     def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = index.longest_rules(hosts.to_pylist(), paths.to_pylist())
-        return pa.array(found, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
+        return index.longest_rules(hosts, paths)
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     return (
@@ -145,8 +144,24 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
 
 
 def _pack(entries: pa.Table) -> pa.Table:
-    """A shard as an uncompressed Arrow file, whose columns can be used where they lie."""
-    ordered, content = entries.drop_columns("shard").sort_by("digest").combine_chunks(), pa.BufferOutputStream()
-    with pa.ipc.new_file(content, ordered.schema) as writer:
-        writer.write_table(ordered)
-    return pa.table({"shard": entries["shard"][:1], "content": [content.getvalue().to_pybytes()]})
+    """A shard as an uncompressed Arrow stream of one batch, whose columns can be used where they lie."""
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, _ENTRY) as writer:
+        writer.write_table(entries.select(_ENTRY.names).cast(_ENTRY).sort_by("digest").combine_chunks())
+    return pa.table({"content": [content.getvalue().to_pybytes()]})
+
+
+def _domains(hosts: pa.Array, most_labels: int) -> tuple[np.ndarray, pa.LargeBinaryArray]:
+    """The domains of up to so many labels that each host lies in, longer before shorter, each with its row."""
+    content, offsets = raw_bytes(hosts)
+    dots = np.flatnonzero(content == ord("."))
+    rows = np.concatenate([np.arange(len(hosts)), np.searchsorted(offsets, dots, "right") - 1])
+    starts, ends = np.concatenate([offsets[:-1], dots + 1]), offsets[rows + 1]
+    short = np.searchsorted(dots, ends) - np.searchsorted(dots, starts) < most_labels
+    return rows[short], _stretches(content, starts[short], (ends - starts)[short])
+
+
+def _stretches(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
+    offsets = offsets_of(lengths)
+    gathered = content[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(gathered)])

@@ -1,6 +1,8 @@
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from cohortline.llm.queries import URL_RULES
@@ -69,3 +71,21 @@ def test_odd_rules(spark):
 def test_empty_tables(spark):
     assert bag(judged(spark, [], [(1, "http://a.org/")])) == bag([(1, "a.org", "/", None, "allow")])
     assert judged(spark, list(URL_RULES), []).count() == 0
+
+
+def test_a_prefix_may_end_inside_a_letter_and_length_counts_letters(spark):
+    rules = [("org", "/éé", "allow"), ("ab.org", "/", "block"), ("org", "/x", "block")]
+    result = judged(spark, rules, [(1, "http://ab.org/ééé"), (2, "http://c.org/ééé"), (3, "http://.org./é")])
+    wanted = [(1, "ab.org/", "block"), (2, "org/éé", "allow"), (3, None, "allow")]
+    assert bag(result, "page_id", "rule", "verdict") == bag(wanted)
+
+
+def test_tasks_write_sorted_shards_that_are_mapped_without_a_copy(spark):
+    rules = spark.range(50_000).selectExpr("concat(id, '.org') AS host", "'/a' AS path", "'block' AS verdict")
+    index, allocated = index_rules(rules, shard_keys=5000), pa.total_allocated_bytes()
+    assert len(index.shards) == 20 and all(name.startswith("part-") for name in index.shards)
+    shards = [pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_all() for name in index.shards]
+    assert pa.total_allocated_bytes() <= allocated and sum(map(len, shards)) == 100_000
+    assert all(shard["digest"].to_pylist() == sorted(shard["digest"].to_pylist()) for shard in shards)
+    pages = spark.range(40_000, 60_000).selectExpr("id AS page_id", "concat('http://www.', id, '.org/ab') AS url")
+    assert judge_urls(pages, index).where("(verdict = 'block') = (page_id < 50000)").count() == 20_000
