@@ -1,10 +1,18 @@
-"""Bringing decisions back to the documents that they concern."""
+"""Bringing decisions back to the documents that they concern.
+
+Few decisions are broadcast. Where they are too many, a sieve picks the documents that they may concern, and only
+those are shuffled. The result is the same either way.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.llm import sieve
 from cohortline.llm.spans import apply_edits
 from cohortline.sources.scratch import materialize
 
@@ -19,9 +27,7 @@ def lookup(rows: DataFrame, purpose: str) -> DataFrame:
     Being stored, it reaches a shuffle join as a plain scan, which lets Spark split that join's hot keys.
     """
     stored = materialize(rows, purpose)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size <= bound else stored
+    return F.broadcast(stored) if _measures_small(stored) else stored
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -31,8 +37,11 @@ def document_key(docs: DataFrame) -> Column:
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose `document_key` is not in the column `key` of `keys`."""
-    unwanted = lookup(keys.select("key"), "unwanted-documents")
-    return docs.join(unwanted, document_key(docs) == unwanted["key"], "left_anti")
+
+    def without(some: DataFrame, unwanted: DataFrame) -> DataFrame:
+        return some.join(unwanted, document_key(some) == unwanted["key"], "left_anti")
+
+    return _carry_out(without, docs, materialize(keys.select("key"), "unwanted-documents"))
 
 
 def edit_documents(docs: DataFrame, edits: DataFrame, log_as: str | None = None) -> DataFrame:
@@ -40,7 +49,30 @@ def edit_documents(docs: DataFrame, edits: DataFrame, log_as: str | None = None)
 
     With `log_as`, a column of that name lists each row's edits.
     """
-    planned = lookup(edits.select("key", "edits"), "edits")
+    planned = materialize(edits.select("key", "edits"), "edits")
+    return _carry_out(lambda some, own: _edited(some, own, log_as), docs, planned)
+
+
+def _measures_small(stored: DataFrame) -> bool:
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _carry_out(join: Callable[[DataFrame, DataFrame], DataFrame], docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """`join(docs, decisions)` for stored decisions by `key`, with as few texts as possible passing a shuffle."""
+    if _measures_small(decisions):
+        return join(docs, F.broadcast(decisions))
+    if decisions.count() > sieve.CAPACITY:
+        return join(docs, decisions)
+    suspects, others = sieve.separate(docs, F.xxhash64(docs["text"]), decisions.select("key.text_hash"))
+    # Unless the suspects are observed, Spark moves an anti-join ahead of the sieve and shuffles every text.
+    suspects = suspects.observe(f"suspects-{uuid.uuid4().hex}", F.count("*").alias("n_rows"))
+    # Renaming gives the columns a new identity, by which Spark tells them from those inside the sieve.
+    renamed = decisions.toDF(*decisions.columns)
+    return join(suspects, renamed).union(join(others, renamed.limit(0)))
+
+
+def _edited(docs: DataFrame, planned: DataFrame, log_as: str | None) -> DataFrame:
     edited = planned["edits"].isNotNull()
     rows = docs.join(planned, document_key(docs) == planned["key"], "left")
     rows = rows.withColumn("text", F.when(edited, apply_edits(docs["text"], planned["edits"])).otherwise(docs["text"]))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 _CELL_BITS = 20
 
+# With so many hashes wanted, about two in five other rows pass.
+CAPACITY = 32 << _CELL_BITS
+
 
 def sift(rows: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
     """All `rows` whose `digest` is null or is in the only column of `wanted`, and a few others.

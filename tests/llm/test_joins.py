@@ -1,9 +1,13 @@
 """The joins that a side table too large to broadcast leads to."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortline.llm import sieve
+from cohortline.llm.joins import document_key, edit_documents, without_documents
 from cohortline.llm.secret_ledger import SecretLedger
 from cohortline.llm.simhash import near_duplicate_groups
+from tests.llm.corpora import assert_other_columns_kept, bag, corpus, odd_documents
 from tests.support import plan_of, session_settings
 
 # Spark's own sizes for splitting a partition, scaled down to the rows of a test.
@@ -26,3 +30,46 @@ def test_a_text_that_makes_up_a_third_of_the_rows_is_joined_in_several_tasks(spa
     with session_settings(spark, SMALL_PARTITIONS):
         result = operator(spark.range(0, 24_000, numPartitions=8).selectExpr("id AS doc_id", text))
         assert len(result.collect()) == 24_000 and "skew=true" in plan_of(result)
+
+
+def star_the_first_letter(docs):
+    edits = F.expr("array(named_struct('start', 0, 'end', 1, 'replacement', '*')) AS edits")
+    return docs.select(document_key(docs).alias("key"), edits).distinct()
+
+
+def texts_shuffled(result) -> int:
+    """The rows with a `text` that a finished query wrote to its shuffles."""
+
+    def below(node) -> int:
+        name, children = node.getClass().getSimpleName(), node.children()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        moves_text = name == "ShuffleExchangeExec" and "text" in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if moves_text else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize(("carry_out", "n_left"), [(without_documents, 4950), (edit_documents, 5000)])
+def test_only_the_texts_that_decisions_may_concern_are_shuffled(spark, shuffled_joins, carry_out, n_left):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    result = carry_out(docs, star_the_first_letter(docs.where("doc_id % 100 = 0")))
+    assert len(result.collect()) == n_left and 50 <= texts_shuffled(result) < 60
+
+
+@pytest.mark.parametrize("capacity", [sieve.CAPACITY, 0])
+def test_odd_documents_fare_alike_with_a_sieve_and_beyond_its_capacity(spark, shuffled_joins, monkeypatch, capacity):
+    monkeypatch.setattr(sieve, "CAPACITY", capacity)
+    documents = [*odd_documents(100), (1, "One")]
+    chosen = [documents[place] for place in (3, 5, 7, 9)]
+    docs = corpus(spark, documents, sieve_cell=[0] * len(documents))
+    decisions = star_the_first_letter(corpus(spark, chosen))
+    kept, edited = without_documents(docs, decisions), edit_documents(docs, decisions, log_as="log")
+    assert bag(kept, "doc_id", "text") == bag(one for one in documents if one not in chosen)
+    wanted = ((n, f"*{text[1:]}", 1) if (n, text) in chosen else (n, text, 0) for n, text in documents)
+    assert bag(edited.select("doc_id", "text", F.size("log"))) == bag(wanted)
+    assert_other_columns_kept(kept, docs)
+    assert_other_columns_kept(edited.drop("log"), docs)
