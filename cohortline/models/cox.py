@@ -183,7 +183,7 @@ class CoxProblem:
 
     def evaluate(self, beta: np.ndarray, sums: DailySums) -> Evaluation:
         """The partial likelihood, from the sums under the `centred` predictor."""
-        risk, events, scales = self._on_event_days(sums)
+        risk, events, scales = self.on_event_days(sums)
         with np.errstate(all="ignore"):
             self.log_risk_totals = np.log(risk[:, 0, 0]) + scales
         # A lone event that holds all of its day's risk was certain, and would add nothing but rounding errors.
@@ -194,11 +194,11 @@ class CoxProblem:
 
     def evaluate_by_day(self, beta: np.ndarray, sums: DailySums) -> list[Evaluation]:
         """Each event day's own part of the score and the information."""
-        risk, events, _ = self._on_event_days(sums)
+        risk, events, _ = self.on_event_days(sums)
         by_day = zip(self.event_covariates, self.n_events[:, None], risk[:, None], events[:, None])
         return [partial_likelihood(beta, *day) for day in by_day]
 
-    def _on_event_days(self, sums: DailySums) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def on_event_days(self, sums: DailySums) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         risk, scales = (by_day[self.event_days] for by_day in sums.at_risk())
         # Events with a vanishing share of the risk keep a trace of it, from which their mean can still be taken.
         factors = np.exp(sums.log_scales[1, self.event_days] - scales) + 1e-200

@@ -39,21 +39,39 @@ def fit_fine_gray(intervals: DataFrame, covariates: Mapping[str, str], competes:
         covariates: Each term's SQL expression. The dead keep the values of their last interval.
         competes: An SQL condition for an interval that ends in the competing event.
     """
-    roles = F.expr(f"explode(if({competes}, array('followed', 'dead'), array('followed')))")
-    rows = intervals.withColumn("model", roles).withColumn("start_day", F.expr("if(model = 'dead', 0, start_day)"))
-    cells = DailyCells(rows, covariates, ["followed", "dead"])
-    problem = CoxProblem(cells.unweighted[_FOLLOWED])
-    exits, deaths = (cells.unweighted[role].moments[:, :, 0, 0] for role in (_FOLLOWED, _DEAD))
-    uncensored = _uncensored(exits.sum(axis=0), exits[0] - _padded(deaths[0], exits.shape[1]))
+    return CompetingRisks(intervals, covariates, competes).fit()
 
-    def evaluate(beta: np.ndarray) -> Evaluation:
-        sums = cells.sums(dict.fromkeys((_FOLLOWED, _DEAD), problem.centred(beta)))
-        followed = sums[_FOLLOWED]
-        return problem.evaluate(beta, _WithTheDead(followed.moments, followed.log_scales, sums[_DEAD], uncensored))
 
-    fit = maximise(evaluate, cells.terms)
-    fit.report_if_unconverged("the competing-risks model")
-    return FineGrayFit(**vars(problem.describe(fit)), n_competing=int(deaths.sum()))
+class CompetingRisks:
+    """The risk sets of some intervals, which are stored once for all passes. Arguments are as for `fit_fine_gray`.
+
+    Attributes:
+        n_followed: By day, the members who have not left on an earlier one.
+        n_censored: By day, those who leave with neither event.
+        uncensored: G by day: the Kaplan-Meier chance of not being censored on any earlier day.
+    """
+
+    def __init__(self, intervals: DataFrame, covariates: Mapping[str, str], competes: str) -> None:
+        roles = F.expr(f"explode(if({competes}, array('followed', 'dead'), array('followed')))")
+        rows = intervals.withColumn("model", roles).withColumn("start_day", F.expr("if(model = 'dead', 0, start_day)"))
+        self._cells = DailyCells(rows, covariates, ["followed", "dead"])
+        self.problem = CoxProblem(self._cells.unweighted[_FOLLOWED])
+        exits, deaths = (self._cells.unweighted[role].moments[:, :, 0, 0] for role in (_FOLLOWED, _DEAD))
+        self._n_competing = int(deaths.sum())
+        self.n_followed, self.n_censored = at_risk(exits.sum(axis=0)), exits[0] - _padded(deaths[0], exits.shape[1])
+        staying = 1 - self.n_censored / np.maximum(self.n_followed, 1)
+        self.uncensored = np.concatenate([[1], np.cumprod(staying)[:-1]])
+
+    def sums(self, beta: np.ndarray) -> WithTheDead:
+        """The daily sums under the centred predictor, in one pass."""
+        sums = self._cells.sums(dict.fromkeys((_FOLLOWED, _DEAD), self.problem.centred(beta)))
+        return WithTheDead(sums[_FOLLOWED].moments, sums[_FOLLOWED].log_scales, sums[_DEAD], self.uncensored)
+
+    def fit(self) -> FineGrayFit:
+        """The model at the maximum of its partial likelihood."""
+        fit = maximise(lambda beta: self.problem.evaluate(beta, self.sums(beta)), self._cells.terms)
+        fit.report_if_unconverged("the competing-risks model")
+        return FineGrayFit(**vars(self.problem.describe(fit)), n_competing=self._n_competing)
 
 
 def standardised_incidence(
@@ -89,19 +107,19 @@ def standardised_incidence(
 
 
 @dataclass(frozen=True)
-class _WithTheDead(DailySums):
+class WithTheDead(DailySums):
     """The sums of the followed, whose risk sets also hold those who died on an earlier day."""
 
     dead: DailySums
     uncensored: np.ndarray
 
     def at_risk(self) -> tuple[np.ndarray, np.ndarray]:
-        parts = super().at_risk(), self._died_earlier()
+        parts = super().at_risk(), self.died_earlier()
         scales = np.maximum(parts[0][1], parts[1][1])
         with np.errstate(invalid="ignore"):
             return sum(sums * np.nan_to_num(np.exp(own - scales))[:, None, None] for sums, own in parts), scales
 
-    def _died_earlier(self) -> tuple[np.ndarray, np.ndarray]:
+    def died_earlier(self) -> tuple[np.ndarray, np.ndarray]:
         """The dead enter the day after their death and never leave: an ordinary risk set, with time reversed."""
         n_days, uncensored = len(self.uncensored), self.uncensored[:, None, None]
         entering = np.insert(_padded(self.dead.moments[0], n_days) / uncensored, 0, 0, axis=0)
@@ -110,11 +128,5 @@ class _WithTheDead(DailySums):
         return sums[:0:-1] * uncensored, scales[:0:-1]
 
 
-def _uncensored(leaving: np.ndarray, censored: np.ndarray) -> np.ndarray:
-    """G by day: the Kaplan-Meier chance of not being censored on any earlier day."""
-    staying = 1 - censored / np.maximum(at_risk(leaving), 1)
-    return np.concatenate([[1], np.cumprod(staying)[:-1]])
-
-
 def _padded(by_day: np.ndarray, n_days: int, filler: float = 0) -> np.ndarray:
     return np.concatenate([by_day, np.full((n_days - len(by_day), *by_day.shape[1:]), filler)])

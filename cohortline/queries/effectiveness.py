@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.functions.codes import translate
-from cohortline.functions.reshape import labelled
+from cohortline.functions.reshape import labelled, stack
 from cohortline.models import bias, effectiveness, propensity, stored_cox
 from cohortline.models.bootstrap import bootstrap_crude
 from cohortline.models.diagnostics import diagnose
 from cohortline.models.fine_gray import FineGrayFit, fit_fine_gray, standardised_incidence
+from cohortline.models.influence import measure_influence
 from cohortline.models.terms import HAS_KNOWN_REGION, coefficient_table, hazard_ratio_columns
 from cohortline.operators.covariates import baseline_history, standardized_differences
 from cohortline.operators.exposure_errors import error_rates
@@ -21,12 +22,14 @@ from cohortline.operators.person_time import INTERVAL_COLUMNS, incidence_by_year
 from cohortline.operators.scenarios import SCENARIOS
 from cohortline.operators.survival import LEAVES_BY_DEATH
 from cohortline.plans.study import Study
+from cohortline.session import run_together
 from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 
 FIVE_YEARS = 1826
 
 _HR = ("hr", "hr_lci", "hr_uci")
+_ENDS_IN_DEATH = f"stop_day = time_days AND {LEAVES_BY_DEATH}"
 
 
 def cox_adjusted_model(
@@ -84,14 +87,37 @@ def adjusted_cumulative_incidence(
     horizons: Sequence[int] = (365, 1096, FIVE_YEARS, 3652),
 ) -> DataFrame:
     """The cohort's incidence had nobody and had everybody been vaccinated at entry, allowing for deaths."""
-    members = Study.over(spark, data_dir, config).followed_members().where(HAS_KNOWN_REGION)
-    members = materialize(members.select(*ANALYSIS_COLUMNS, "death_date"), "analysis-set")
+    members = _modelled_members(spark, data_dir, config)
     return standardised_incidence(members, _fit_with_competing_deaths(members), effectiveness.ADJUSTED_TERMS, horizons)
 
 
+def robust_hazard_ratios(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The adjusted Cox and Fine-Gray models with sandwich limits, and the model's own standard errors beside them."""
+    intervals = split_at_onset(_modelled_members(spark, data_dir, config))
+
+    def fitted(model: str, competes: str) -> DataFrame:
+        influence = measure_influence(intervals, effectiveness.ADJUSTED_TERMS, competes)
+        own = coefficient_table(spark, influence.fit).selectExpr("term", "std_error AS model_std_error")
+        robust = coefficient_table(spark, influence.robust_fit()).withColumns(hazard_ratio_columns())
+        return labelled(robust.join(own, "term"), model=model)
+
+    models = run_together(spark, lambda: fitted("cox", "false"), lambda: fitted("fine_gray", _ENDS_IN_DEATH))
+    return stack(models).selectExpr("model", "term", *_HR, "std_error AS robust_std_error", "model_std_error")
+
+
+def member_influence(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every member's observed and expected outcomes, and how far they move the adjusted log hazard ratio."""
+    intervals = split_at_onset(_modelled_members(spark, data_dir, config))
+    return measure_influence(intervals, effectiveness.ADJUSTED_TERMS).on_term("exposed")
+
+
+def _modelled_members(spark: SparkSession, data_dir: str, config: StudyConfig) -> DataFrame:
+    members = Study.over(spark, data_dir, config).followed_members().where(HAS_KNOWN_REGION)
+    return materialize(members.select(*ANALYSIS_COLUMNS, "death_date"), "analysis-set")
+
+
 def _fit_with_competing_deaths(members: DataFrame) -> FineGrayFit:
-    dies = f"stop_day = time_days AND {LEAVES_BY_DEATH}"
-    return fit_fine_gray(split_at_onset(members), effectiveness.ADJUSTED_TERMS, dies)
+    return fit_fine_gray(split_at_onset(members), effectiveness.ADJUSTED_TERMS, _ENDS_IN_DEATH)
 
 
 def ve_recovery_check(
