@@ -51,6 +51,18 @@ def risk_window_rates(
     )
 
 
+def observed_events(cohort: DataFrame, claims: DataFrame, event_codes: Sequence[str]) -> DataFrame:
+    """Store each `claim_date` with one of `event_codes` after a member's `index_date` through their `exit_date`."""
+    return materialize(
+        claims.where(F.col("dx_code").isin(*event_codes))
+        .select("member_id", "claim_date")
+        .distinct()
+        .join(cohort.selectExpr("member_id", "index_date", "followup_end AS exit_date"), "member_id")
+        .where("claim_date > index_date AND claim_date <= exit_date"),
+        "acute-events",
+    )
+
+
 def case_time(
     cohort: DataFrame, claims: DataFrame, fills: DataFrame, event_codes: Sequence[str], windows: Sequence[int]
 ) -> DataFrame:
@@ -60,14 +72,7 @@ def case_time(
     event. A case has an event and both kinds of day. Events are listed per short stretch of the calendar, so a
     window finds its own by an equi-join, and never meets all the events of a catch-all account.
     """
-    events = materialize(
-        claims.where(F.col("dx_code").isin(*event_codes))
-        .select("member_id", "claim_date")
-        .distinct()
-        .join(cohort.selectExpr("member_id", "index_date", "followup_end AS exit_date"), "member_id")
-        .where("claim_date > index_date AND claim_date <= exit_date"),
-        "acute-events",
-    )
+    events = observed_events(cohort, claims, event_codes)
     members = events.groupBy("member_id", "index_date", "exit_date").agg(F.expr("count(*) AS n_events"))
 
     def stretch_of(day: str) -> str:

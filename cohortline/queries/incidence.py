@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.models import multistate
 from cohortline.models.case_series import fit_case_series
+from cohortline.models.conditional_poisson import period_rate_ratios
 from cohortline.operators import person_time, safety, survival
 from cohortline.operators.outcomes import summarise_outcomes
+from cohortline.operators.risk_periods import DOSE_PERIODS, time_by_period
 from cohortline.operators.scenarios import SCENARIOS, time_by_product
 from cohortline.plans.study import Study
 
@@ -119,6 +121,30 @@ def self_controlled_case_series(
     return fit_case_series(cases, by=["ndc", "window_days"])
 
 
+def dose_period_time(
+    spark: SparkSession,
+    data_dir: str,
+    config: StudyConfig = DEFAULT_CONFIG,
+    event_codes: Sequence[str] = ("R68.7",),
+    periods: Mapping[str, tuple[int, int]] = DOSE_PERIODS,
+) -> DataFrame:
+    """The days and acute events of every member who has one, by period around their vaccine doses and by quarter."""
+    study = Study.over(spark, data_dir, config)
+    events = safety.observed_events(study.cohort(), study.sources["medical_claims"], event_codes)
+    return time_by_period(events, study.evidence(), periods)
+
+
+def vaccine_safety_profile(
+    spark: SparkSession,
+    data_dir: str,
+    config: StudyConfig = DEFAULT_CONFIG,
+    event_codes: Sequence[str] = ("R68.7",),
+    periods: Mapping[str, tuple[int, int]] = DOSE_PERIODS,
+) -> DataFrame:
+    """An acute event's rate ratio before, on and after the day of a dose, within members and free of season and age."""
+    return period_rate_ratios(dose_period_time(spark, data_dir, config, event_codes, periods), list(periods))
+
+
 def outcome_wide_rates(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The exposed and unexposed rate of every diagnosis, to screen for safety signals and confounding."""
     study = Study.over(spark, data_dir, config)
