@@ -6,6 +6,7 @@ its group is. The search is exact: it drops only starts that can never again be
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +18,9 @@ from cohortline.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# The true cut's deviance exceeds the least by more than this in at most 5% of cases (Siegmund, 1988).
+_CUT_DEVIANCE_95 = -2 * math.log(1 - math.sqrt(0.95))
+
 
 def steady_segments(records: DataFrame, by: Sequence[str], day: str, flag: str, penalty: float = 3) -> DataFrame:
     """Per group, the segments of days with the least total cost, however many and however short they are.
@@ -55,7 +59,7 @@ def cheapest_starts(n_records: np.ndarray, n_flagged: np.ndarray, price: float)
     n, k = (np.append(0, np.add.reduceat(counts, places).cumsum()) for counts in (n_records, n_flagged))
     least, last_start, alive = np.zeros(len(n)), np.zeros(len(n), np.intp), np.zeros(1, np.intp)
     for end in range(1, len(n)):
-        costs = least[alive] + _deviance(n[end] - n[alive], k[end] - k[alive])
+        costs = least[alive] + deviance(n[end] - n[alive], k[end] - k[alive])
         last_start[end], least[end] = alive[costs.argmin()], costs.min() + price
         alive = np.append(alive[costs <= least[end]], end)
     starts = [last_start[-1]]
@@ -64,6 +68,14 @@ def cheapest_starts(n_records: np.ndarray, n_flagged: np.ndarray, price: float)
     return places[starts[::-1]]
 
 
-def _deviance(n: np.ndarray, k: np.ndarray) -> np.ndarray:
+def plausible_cuts(n_records: np.ndarray, n_flagged: np.ndarray, cut: int) -> np.ndarray:
+    """Where else the second of two segments, found at `cut`, may begin: a 95% confidence set of places, in order."""
+    n, k = n_records.cumsum(), n_flagged.cumsum()
+    costs = deviance(n[:-1], k[:-1]) + deviance(n[-1] - n[:-1], k[-1] - k[:-1])
+    return 1 + np.flatnonzero(costs <= costs[cut - 1] + _CUT_DEVIANCE_95)
+
+
+def deviance(n: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Minus twice the log-likelihood of `n` records, `k` of them flagged, under their own share."""
     rarer = np.minimum(k, n - k)
     return -2 * (rarer * np.log(np.maximum(rarer, 1) / n) + (n - rarer) * np.log1p(-rarer / n))

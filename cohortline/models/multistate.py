@@ -7,13 +7,16 @@ matrices is taken over those counts, of which the calendar bounds the number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from cohortline.functions.measures import Z_95
 from cohortline.operators.survival import LEAVES_BY_DEATH
 from cohortline.session import send_with_tasks
 
@@ -52,13 +55,7 @@ def state_curves(
         a member who is in that passing state throughout (Simon and Makuch, 1984).
     """
     states = [*passing, *final]
-    numbered = {name: F.array_position(F.lit(states), F.col(name)) - 1 for name in ("state", "next_state")}
-    counts = (
-        stays.withColumns(numbered)
-        .selectExpr(*by, "state", "stack(2, stop_day, true, next_state, start_day, false, NULL) AS (day, ends, target)")
-        .groupBy(*by, "day", "ends", "state", F.expr("coalesce(target, state) AS target"))
-        .count()
-    )
+    counts = _count_moves(stays, by, states)
     figures = [
         *(f"0L AS n_{state}" for state in passing),
         *(f"0D AS p_{state}" for state in states),
@@ -67,10 +64,7 @@ def state_curves(
     schema = counts.selectExpr(*by, "day AS time_days", *figures).schema.toNullable()
 
     def curves(own: pa.Table) -> pa.Table:
-        days, day = np.unique(own["day"].to_numpy(), return_inverse=True)
-        ends, state, target = (own[name].to_numpy().astype(int) for name in ("ends", "state", "target"))
-        daily = np.zeros((2, len(days), len(states), len(states)), np.int64)
-        daily[ends, day, state, target] = own["count"].to_numpy()
+        days, daily = _by_day(own, len(states))
         at_risk, hazards, chances = _product_integral(daily[0].sum(axis=2), daily[1])
         risks = 1 - np.cumprod(1 - hazards[:, : len(passing), len(passing)], axis=0)
         keys = (pa.repeat(own[name][0], len(days)) for name in by)
@@ -105,14 +99,95 @@ def mean_days_in_states(
     )
 
 
+def transition_chances(
+    stays: DataFrame,
+    from_days: Sequence[int],
+    horizons: Sequence[int],
+    by: Sequence[str] = (),
+    passing: Sequence[str] = EXPOSURE_STATES,
+    final: Sequence[str] = FINAL_STATES,
+) -> DataFrame:
+    """Per group, the chance that a member who is in `from_state` after `from_day` is in `to_state` a horizon later.
+
+    Stays are as for `state_curves`. Everyone in a state on a day is taken to have the same chances, whenever they
+    entered it. A state that holds nobody after `from_day` has no rows, nor has a horizon beyond all follow-up.
+
+    Returns:
+        `horizon_days`; `n_from`, the stays in `from_state` then; the `chance`, its Greenwood-type standard error
+        `se`, and the 95% limits `lci` and `uci`, which are symmetric in the log odds.
+    """
+    states = [*passing, *final]
+    counts = _count_moves(stays, by, states)
+    figures = "0 AS from_day", "'' AS from_state", "0 AS horizon_days", "'' AS to_state", "0L AS n_from"
+    schema = counts.selectExpr(*by, *figures, "0D AS chance", "0D AS se").schema.toNullable()
+    in_arrow = to_arrow_schema(schema)
+
+    def predictions(days: np.ndarray, daily: np.ndarray) -> Iterator[tuple]:
+        at_risk, transitions = _transitions(daily[0].sum(axis=2), daily[1])
+        for first in set(from_days):
+            done = next_day = np.searchsorted(days, first, "right")
+            chances, covariances = np.eye(len(states)), np.zeros([len(states)] * 3)
+            for horizon in sorted({horizon for horizon in horizons if first < first + horizon <= days[-1]}):
+                end = np.searchsorted(days, first + horizon, "right")
+                for day in range(done, end):
+                    chances, covariances = _a_day_later(chances, covariances, transitions[day], at_risk[day])
+                done, errors = end, np.sqrt(covariances.diagonal(axis1=1, axis2=2).clip(0))
+                for a, b in product(np.flatnonzero(at_risk[next_day]), range(len(states))):
+                    estimate = min(chances[a, b], 1), errors[a, b]
+                    yield first, states[a], horizon, states[b], at_risk[next_day, a], *estimate
+
+    def predict(own: pa.Table) -> pa.Table:
+        keys = [own[name][0].as_py() for name in by]
+        rows = [dict(zip(schema.names, [*keys, *row])) for row in predictions(*_by_day(own, len(states)))]
+        return pa.Table.from_pylist(rows, in_arrow)
+
+    spread = f"exp(coalesce(try_divide({Z_95}D * se, chance * (1 - chance)), 0))"
+    limits = (f"chance / (chance + (1 - chance) {sign} {spread}) AS {name}" for sign, name in zip("*/", ("lci", "uci")))
+    return counts.groupBy(*by).applyInArrow(predict, schema).selectExpr("*", *limits)
+
+
+def _count_moves(stays: DataFrame, by: Sequence[str], states: list[str]) -> DataFrame:
+    """The stays that begin or end on each day, by the numbers of their `state` and `target`."""
+    numbered = {name: F.array_position(F.lit(states), F.col(name)) - 1 for name in ("state", "next_state")}
+    return (
+        stays.withColumns(numbered)
+        .selectExpr(*by, "state", "stack(2, stop_day, true, next_state, start_day, false, NULL) AS (day, ends, target)")
+        .groupBy(*by, "day", "ends", "state", F.expr("coalesce(target, state) AS target"))
+        .count()
+    )
+
+
+def _by_day(counts: pa.Table, n_states: int) -> tuple[np.ndarray, np.ndarray]:
+    """One group's days, and its counts by whether they end a stay, day, state and target."""
+    days, day = np.unique(counts["day"].to_numpy(), return_inverse=True)
+    ends, state, target = (counts[name].to_numpy().astype(int) for name in ("ends", "state", "target"))
+    daily = np.zeros((2, len(days), n_states, n_states), np.int64)
+    daily[ends, day, state, target] = counts["count"].to_numpy()
+    return days, daily
+
+
+def _a_day_later(
+    chances: np.ndarray, covariances: np.ndarray, transition: np.ndarray, at_risk: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Carry each row of chances and its covariance over a day, whose moves out of each state are multinomial."""
+    weighted = (chances**2 / np.maximum(at_risk, 1))[:, :, None] * transition
+    noise = weighted.sum(axis=1)[:, :, None] * np.eye(len(transition)) - transition.T @ weighted
+    return chances @ transition, transition.T @ covariances @ transition + noise
+
+
 def _product_integral(entering: np.ndarray, moving: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By day: those at risk, the shares that move, and the chances. The censored move to their own state."""
-    change = entering - moving.sum(axis=2)
-    at_risk = change.cumsum(axis=0) - change
-    stays, divisor = np.eye(entering.shape[1], dtype=bool), np.maximum(at_risk, 1)[:, :, None]
-    movers = moving * ~stays
-    transitions = (movers + stays * (divisor - movers.sum(axis=2, keepdims=True))) / divisor
+    """By day: those at risk, the shares that move, and the chances."""
+    at_risk, transitions = _transitions(entering, moving)
     chances = [entering[0] / entering[0].sum()]
     for transition in transitions:
         chances.append(chances[-1] @ transition)
     return at_risk, transitions, np.array(chances[1:])
+
+
+def _transitions(entering: np.ndarray, moving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By day: those at risk and the shares that move. The censored move to their own state."""
+    change = entering - moving.sum(axis=2)
+    at_risk = change.cumsum(axis=0) - change
+    stays, divisor = np.eye(entering.shape[1], dtype=bool), np.maximum(at_risk, 1)[:, :, None]
+    movers = moving * ~stays
+    return at_risk, (movers + stays * (divisor - movers.sum(axis=2, keepdims=True))) / divisor

@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.config import Product
+from cohortline.functions.codes import product_of
 from cohortline.operators.exposure import SAME_DOSE_DAYS
+from cohortline.operators.skew import salted_join
 from cohortline.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -106,6 +109,18 @@ def align(doses: Sequence[Dose], claims: Sequence[Dose], max_days: int) -> list[
     return [*links.items(), *lone_doses, *((None, j) for j in sorted(set(range(len(claims))) - set(links.values())))]
 
 
+def with_linked_claims(registry: DataFrame, links: DataFrame, products: Sequence[Product]) -> DataFrame:
+    """Every registry row with its `reg_product` and, if its dose is linked, the `claim_product`.
+
+    Rows that report one dose, from whatever feed, share its link.
+    """
+    claims = links.where("dose_date IS NOT NULL AND claim_date IS NOT NULL").selectExpr(
+        "member_id", "dose_date", "reg_product AS linked_product", "claim_product"
+    )
+    doses, same = registry.withColumn("reg_product", product_of("cvx_code", products)), "reg_product <=> linked_product"
+    return salted_join(doses, claims, ["member_id", "dose_date"], "left", matching=F.expr(same)).drop("linked_product")
+
+
 def product_agreement(links: DataFrame) -> DataFrame:
     """The table of registered against claimed products, with the share of each among the claimed product's doses."""
     return (

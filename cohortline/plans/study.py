@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
-from cohortline.operators import cohort, exposure, reconciliation, scenarios
+from cohortline.operators import cohort, exposure, linkage, reconciliation, scenarios
 from cohortline.operators.enrollment import continuous_periods
 from cohortline.operators.history import claim_events, dose_events, with_history, with_history_by_year
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_time_to_event
@@ -83,6 +83,11 @@ class Study:
         """The followed members' unexposed and exposed person-time."""
         return split_at_onset(self.followed_members())
 
+    def linked_registry(self) -> DataFrame:
+        """Every registry row with the product of the one claim that speaks for its dose, if any."""
+        rows = self.sources["vaccine_registry"].select("registry_id", "member_id", "dose_date", "cvx_code", "source")
+        return linkage.with_linked_claims(rows, linkage.link_doses(self.evidence()), self.config.products)
+
     def reconciled_registry(self) -> DataFrame:
         """Every registry row with the results of the two quality tests."""
         return reconciliation.reconcile(*self._registry_inputs())

@@ -77,6 +77,18 @@ def multistate_mean_days(
     return multistate.mean_days_in_states(stays, horizon_days, by=["region"])
 
 
+def multistate_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    config: StudyConfig = DEFAULT_CONFIG,
+    from_days: Sequence[int] = (0, 365, 730),
+    horizons: Sequence[int] = (365, THREE_YEARS, 1826),
+) -> DataFrame:
+    """Where members who are unexposed or exposed at entry, or one or two years on, stand later, with 95% limits."""
+    stays = multistate.exposure_stays(Study.over(spark, data_dir, config).intervals())
+    return multistate.transition_chances(stays, from_days, horizons)
+
+
 def landmark_incidence(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.models.change_points import steady_segments
+from cohortline.models.miscoding import DEFAULT_BATCH_RULE, BatchRule, batch_records, find_batches
 from cohortline.operators import doses, linkage, registry_quality
 from cohortline.operators.faults import DEFAULT_MISCODING, Miscoding
 from cohortline.operators.reconciliation import flagged_records
@@ -14,6 +15,7 @@ from cohortline.plans import audits
 from cohortline.plans.deliveries import corrected_registry
 from cohortline.plans.study import Study
 from cohortline.sources.schemas import ARRIVAL_COLUMN
+from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 
@@ -71,6 +73,27 @@ def linked_product_agreement(spark: SparkSession, data_dir: str, config: StudyCo
     return linkage.product_agreement(dose_linkage(spark, data_dir, config))
 
 
+def miscoded_batches(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, rule: BatchRule = DEFAULT_BATCH_RULE
+) -> DataFrame:
+    """When each feed recorded doses under a product that their linked claims contradict, and how sure the dates are."""
+    return find_batches(Study.over(spark, data_dir, config).linked_registry(), rule)
+
+
+def miscoded_batch_records(
+    spark: SparkSession,
+    data_dir: str,
+    study_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    rule: BatchRule = DEFAULT_BATCH_RULE,
+) -> DataFrame:
+    """Store the miscoded batches and the vendor's work list: each row in one, with a finding and a proposed product."""
+    store = StudyStore(spark, study_dir)
+    linked = materialize(Study.over(spark, data_dir, config).linked_registry(), "linked-registry")
+    batches = store.write("miscoded_batches", find_batches(linked, rule))
+    return store.write("miscoded_batch_records", batch_records(linked, batches))
+
+
 def registry_capture_rate(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The share of billed doses that the registry also shows within a week, per year and product."""
     return doses.capture_rates(Study.over(spark, data_dir, config).evidence(), config.products)

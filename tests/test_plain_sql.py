@@ -55,8 +55,10 @@ def test_a_report_keeps_its_rows_when_the_tables_are_empty(spark, empty_dir, nam
         "claims_snapshot_diff",
         "feed_change_points",
         "linked_product_agreement",
+        "miscoded_batch_records",
         "multistate_curves",
         "multistate_mean_days",
+        "multistate_predictions",
         "self_controlled_case_series",
         "stream_feed_alarms",
         "study_named_tables",
