@@ -8,7 +8,7 @@ its square. One more pass over the fit's daily cells thus gives the exact score
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.reshape import labelled, small_table
 from cohortline.models.cox import CoxProblem, DailyCells, DailySums
+from cohortline.models.fine_gray import CompetingRisks
 from cohortline.models.newton import Fit, maximise
 from cohortline.models.partial_likelihood import at_risk
 
@@ -87,15 +88,26 @@ class Diagnostics:
 def diagnose(intervals: DataFrame, covariates: Mapping[str, str]) -> Diagnostics:
     """Fit one model as `fit_cox` does, and take its score and information apart by event day."""
     cells = DailyCells(labelled(intervals.drop("model"), model="tested"), covariates, ["tested"])
-    problem, n_terms = CoxProblem(cells.unweighted[0]), len(covariates)
+    problem = CoxProblem(cells.unweighted[0])
 
     def sums_at(beta: np.ndarray) -> DailySums:
         return cells.sums({0: problem.centred(beta)})[0]
 
     fit = maximise(lambda beta: problem.evaluate(beta, sums_at(beta)), cells.terms)
     fit.report_if_unconverged("the Cox model under diagnosis")
+    return _by_event_day(fit, problem, sums_at)
+
+
+def diagnose_fine_gray(intervals: DataFrame, covariates: Mapping[str, str], competes: str) -> Diagnostics:
+    """The same for the model of `fit_fine_gray`. Like its limits, the tests take the censoring weights as known."""
+    model = CompetingRisks(intervals, covariates, competes)
+    return _by_event_day(model.fit().fit, model.problem, model.sums)
+
+
+def _by_event_day(fit: Fit, problem: CoxProblem, sums_at: Callable[[np.ndarray], DailySums]) -> Diagnostics:
+    n_terms = len(fit.terms)
     days = problem.evaluate_by_day(fit.coefficients, sums_at(fit.coefficients))
-    totals = at_risk(cells.unweighted[0].moments.sum(axis=0))[1:].sum(axis=0)
+    totals = at_risk(sums_at(np.zeros(n_terms)).moments.sum(axis=0))[1:].sum(axis=0)
     return Diagnostics(
         fit=fit,
         varies=np.diag(totals)[1:] * totals[0, 0] > (1 + 1e-13) * totals[0, 1:] ** 2,

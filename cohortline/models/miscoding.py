@@ -108,14 +108,31 @@ def batch_records(linked: DataFrame, batches: DataFrame) -> DataFrame:
     and 'borderline' in its margins. `proposed_product` is that of the claim for a miscoded row, and for a suspect
     the batch's likely product if over half of its linked rows have that; otherwise it is null.
     """
+    return _with_findings(linked, batches, "inner")
+
+
+def repaired_registry(linked: DataFrame, batches: DataFrame) -> DataFrame:
+    """All rows of `linked` with a `final_product`: the one that `batch_records` proposes, or else the recorded one.
+
+    Miscoded and suspect rows are `flagged`. A stray contradiction outside the batches changes nothing, since it
+    may as well be the claim that is wrong.
+    """
+    return _with_findings(linked, batches, "left").selectExpr(
+        *linked.columns,
+        "coalesce(finding IN ('miscoded', 'suspect'), false) AS flagged",
+        "coalesce(proposed_product, reg_product) AS final_product",
+    )
+
+
+def _with_findings(linked: DataFrame, batches: DataFrame, how: str) -> DataFrame:
     coding = f"struct({', '.join(_CODING)}) AS coding"
-    within = F.expr("coalesce(dose_date >= earliest_date, true) AND coalesce(dose_date <= latest_date, true)")
-    dated = linked.where("dose_date IS NOT NULL AND reg_product IS NOT NULL").selectExpr("*", coding)
+    within = F.expr("dose_date BETWEEN coalesce(earliest_date, dose_date) AND coalesce(latest_date, dose_date)")
     limits = batches.selectExpr(coding, *_DATES, "likely_product", "likely_share")
-    return salted_join(dated, limits, ["coding"], matching=within).selectExpr(
+    return salted_join(linked.selectExpr("*", coding), limits, ["coding"], how, matching=within).selectExpr(
         *linked.columns,
         "first_date AS batch_date",
-        """CASE WHEN claim_product = reg_product THEN 'sound'
+        """CASE WHEN first_date IS NULL THEN NULL
+                WHEN claim_product = reg_product THEN 'sound'
                 WHEN claim_product IS NOT NULL THEN 'miscoded'
                 WHEN dose_date BETWEEN first_date AND last_date THEN 'suspect'
                 ELSE 'borderline' END AS finding""",

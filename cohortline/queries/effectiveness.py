@@ -14,11 +14,15 @@ from cohortline.models.bootstrap import bootstrap_crude
 from cohortline.models.diagnostics import diagnose
 from cohortline.models.fine_gray import FineGrayFit, fit_fine_gray, standardised_incidence
 from cohortline.models.influence import measure_influence
+from cohortline.models.miscoding import DEFAULT_BATCH_RULE, BatchRule, find_batches, repaired_registry
+from cohortline.models.multistate import exposure_stays
+from cohortline.models.rival_events import hazards_of_each_event
 from cohortline.models.terms import HAS_KNOWN_REGION, coefficient_table, hazard_ratio_columns
 from cohortline.operators.covariates import baseline_history, standardized_differences
 from cohortline.operators.exposure_errors import error_rates
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS
 from cohortline.operators.person_time import INTERVAL_COLUMNS, incidence_by_year_and_age, split_at_doses, split_at_onset
+from cohortline.operators.reconciliation import with_market_check
 from cohortline.operators.scenarios import SCENARIOS
 from cohortline.operators.survival import LEAVES_BY_DEATH
 from cohortline.plans.study import Study
@@ -80,6 +84,12 @@ def competing_risk_regression(spark: SparkSession, data_dir: str, config: StudyC
     )
 
 
+def competing_risk_profile(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each term's effect on the hazard and on the incidence of both the outcome and death, and whether it drifts."""
+    stays = exposure_stays(split_at_onset(_modelled_members(spark, data_dir, config)))
+    return hazards_of_each_event(stays, effectiveness.ADJUSTED_TERMS)
+
+
 def adjusted_cumulative_incidence(
     spark: SparkSession,
     data_dir: str,
@@ -154,9 +164,24 @@ def ve_excluding_flagged(spark: SparkSession, data_dir: str, config: StudyConfig
 
 def ve_by_product(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adjusted effectiveness of each product, as recorded and under both corrections of the registry."""
-    study, scenarios = Study.over(spark, data_dir, config).narrowed(), list(SCENARIOS)
-    intervals = study.scenario_intervals(study.reclassified_registry(), scenarios)
-    estimates = effectiveness.by_exposure_level(intervals, scenarios, "product", [p.name for p in config.products])
+    study = Study.over(spark, data_dir, config).narrowed()
+    return _by_product(study, study.reclassified_registry())
+
+
+def ve_after_batch_repair(
+    spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT_CONFIG, rule: BatchRule = DEFAULT_BATCH_RULE
+) -> DataFrame:
+    """Effectiveness per product with only the miscoded batches dropped or repaired, rows without a claim included."""
+    study = Study.over(spark, data_dir, config).narrowed()
+    linked = materialize(study.linked_registry(), "linked-registry")
+    repaired = repaired_registry(linked, materialize(find_batches(linked, rule), "miscoded-batches"))
+    return _by_product(study, with_market_check(repaired, study.sources.lookup("product_availability")))
+
+
+def _by_product(study: Study, checked_registry: DataFrame) -> DataFrame:
+    scenarios, products = list(SCENARIOS), [product.name for product in study.config.products]
+    intervals = study.scenario_intervals(checked_registry, scenarios)
+    estimates = effectiveness.by_exposure_level(intervals, scenarios, "product", products)
     return estimates.select("scenario", "product", "n_events", *_HR, "ve_pct")
 
 

@@ -112,12 +112,16 @@ def fine_gray(rows: pd.DataFrame, columns: list[pd.Series]) -> Estimate:
 
 
 def drift_statistic(rows: pd.DataFrame, columns: list[pd.Series], beta: np.ndarray, tested: list[int]) -> float:
-    """The score test of the model that also has the tested columns times the day, with those spelled out."""
+    """The score test of the model that also has the tested columns times the day, with those spelled out.
+
+    Rows with an `ending` get the risk sets of `subdistribution_weights`.
+    """
     x, extended = np.column_stack(columns).astype(float), np.append(beta, np.zeros(len(tested)))
     start, stop, event = (rows[name].to_numpy() for name in ("start_day", "stop_day", "event"))
+    followed = {t: (start < t) & (t <= stop) for t in np.unique(stop[event == 1])}
     days = (
-        _efron_day(np.hstack([x, x[:, tested] * t]), (start < t) & (t <= stop), (stop == t) & (event == 1), extended)
-        for t in np.unique(stop[event == 1])
+        _efron_day(np.hstack([x, x[:, tested] * t]), weight, (stop == t) & (event == 1), extended)
+        for t, weight in (subdistribution_weights(rows) if "ending" in rows else followed).items()
     )
     _, score, information = map(sum, zip(*days))
     return score @ np.linalg.solve(information, score)

@@ -8,10 +8,16 @@ import pytest
 from cohortline.errors import ConvergenceWarning
 from cohortline.functions.reshape import labelled
 from cohortline.models.cox import fit_cox
+from cohortline.models.diagnostics import chi_square_tail
 from cohortline.models.fine_gray import fit_fine_gray
 from cohortline.models.multistate import state_curves
+from cohortline.models.rival_events import hazards_of_each_event
 from cohortline.operators.survival import kaplan_meier
-from cohortline.queries.effectiveness import adjusted_cumulative_incidence, competing_risk_regression
+from cohortline.queries.effectiveness import (
+    adjusted_cumulative_incidence,
+    competing_risk_profile,
+    competing_risk_regression,
+)
 from cohortline.queries.incidence import multistate_curves
 from tests import brute_force
 from tests.members import death, dose, outcome, woman
@@ -71,6 +77,37 @@ def test_an_exposure_that_only_kills_lowers_the_incidence_but_not_the_hazard(spa
     assert without_deaths.estimate("exposed") == pytest.approx(cox.estimate("exposed"), rel=1e-9)
 
 
+def test_both_hazards_of_both_events_equal_their_fits_row_by_row(spark, sample_dir):
+    stays = brute_force.in_known_regions(expected(sample_dir, "exposure_stays").to_pandas())
+    columns = [stays.exposed, *brute_force.confounders(stays)]
+    found = by_key(competing_risk_profile(spark, sample_dir), "event", "hazard", "term")
+    swapped = stays.assign(ending=stays.ending.replace({"outcome": "death", "death": "outcome"}))
+    assert len(found) == 4 * len(TERMS)
+    for event, rows in [("outcome", stays), ("death", swapped.assign(event=(stays.ending == "death").astype(int)))]:
+        for hazard, fit, own in [
+            ("cause_specific", brute_force.cox, rows.drop(columns="ending")),
+            ("subdistribution", brute_force.fine_gray, rows),
+        ]:
+            wanted = fit(own, columns)
+            for place, term in enumerate(TERMS):
+                drift = chi_square_tail(brute_force.drift_statistic(own, columns, wanted.beta, [place]), 1)
+                figures = [own.event.sum(), *wanted.hazard_ratio(place).values(), drift]
+                assert list(found[event, hazard, term].values())[3:] == pytest.approx(figures, rel=1e-5)
+
+
+def test_the_profile_shows_that_fewer_outcomes_come_from_more_deaths(spark):
+    stays = on_spark(spark, random_members(6000).rename(columns={"ending": "next_state"}))
+    with pytest.warns(ConvergenceWarning):
+        profile = hazards_of_each_event(stays, {"exposed": "exposed"}, ["outcome", "death", "surgery"])
+    found = by_key(profile, "event", "hazard")
+    for event, truth in [("outcome", 1), ("death", 5)]:
+        row = found[event, "cause_specific"]
+        assert row["hr_lci"] < truth < row["hr_uci"] and row["drift_p_value"] > 0.01
+    incidence = found["outcome", "subdistribution"]
+    assert incidence["hr_uci"] < 0.5 and incidence["drift_p_value"] < 1e-6
+    assert list(found["surgery", "subdistribution"].values())[3:] == [0, None, None, None, None]
+
+
 def test_a_dead_catch_all_account_and_a_constant_term(spark):
     rows = random_members(500)
     rows.loc[0, ["screens", "stop_day", "ending", "event"]] = [2_000_000, 2, "death", 0]

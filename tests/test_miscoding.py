@@ -4,15 +4,18 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from cohortline.models.change_points import cheapest_starts, plausible_cuts
-from cohortline.models.miscoding import BatchRule, batch_records, find_batches
+from cohortline.models.miscoding import BatchRule, batch_records, find_batches, repaired_registry
 from cohortline.plans.study import Study
+from cohortline.queries.effectiveness import ve_after_batch_repair
 from cohortline.queries.registry import dose_linkage, miscoded_batch_records
-from tests.members import HPV2, HPV4, claim, dose, on, write_members
-from tests.support import plan_of, rows_of
+from tests import brute_force
+from tests.members import HPV2, HPV4, claim, dose, on, outcome, woman, write_members
+from tests.support import by_key, plan_of, rows_of
 
 # Kinds of doses, as the recorded and the claimed product.
 RIGHT, WRONG, UNBILLED = ("HPV4", "HPV4"), ("HPV2", "HPV4"), ("HPV2", None)
@@ -82,6 +85,38 @@ def test_open_ends_touching_stretches_and_ties(spark):
     ]
 
 
+def test_a_repair_keeps_every_row_and_changes_only_those_of_a_batch(spark, as_at_scale):
+    batch = [("A", 0, WRONG, 20), ("A", 0, UNBILLED, 3), ("A", 1, UNBILLED, 1), ("A", None, UNBILLED, 1)]
+    linked = linked_doses(spark, *batch, (None, 0, RIGHT, 90), (None, 0, WRONG, 1), (None, 0, (None, "HPV4"), 9))
+    repaired = repaired_registry(linked, find_batches(linked))
+    assert Counter(rows_of(repaired, "source", "flagged", "final_product")) == {
+        ("A", True, "HPV4"): 23,
+        ("A", False, "HPV2"): 2,
+        (None, False, "HPV4"): 90,
+        (None, False, "HPV2"): 1,
+        (None, False, None): 9,
+    }
+
+
+def test_a_repair_gives_the_estimates_of_the_true_products(spark, tmp_path):
+    """HPV4 protects and HPV2 does not. For a month, all doses are HPV4 recorded as HPV2; a third have no claim."""
+    rng, members, truth = np.random.default_rng(3), {}, []
+    for number in range(900):
+        day = -1 - number % 90
+        inside = -60 <= day < -30
+        product = "HPV4" if inside else rng.choice(["HPV4", "HPV2", "none"])
+        ill = int(rng.geometric(0.0002 if product == "HPV4" else 0.001))
+        billed = [claim(day, HPV4 if product == "HPV4" else HPV2)] if number < 600 else []
+        doses = [] if product == "none" else [dose(day, 118 if inside or product == "HPV2" else 62), *billed]
+        members[str(number)] = [*woman(1000), outcome(ill), *doses]
+        truth.append({"start_day": 0, "stop_day": min(ill, 1000), "event": int(ill <= 1000), "product": product})
+    rows = pd.DataFrame(truth)
+    wanted = np.exp(brute_force.cox(rows, [rows["product"] == name for name in ("HPV4", "HPV2")]).beta)
+    found = by_key(ve_after_batch_repair(spark, write_members(tmp_path, **members)), "scenario", "product")
+    assert [found["reclassified", name]["hr"] for name in ("HPV4", "HPV2")] == pytest.approx(wanted)
+    assert found["as_recorded", "HPV2"]["hr_uci"] < 1 < found["reclassified", "HPV2"]["hr_uci"]
+
+
 def test_rows_are_listed_once_however_close_the_batches_and_however_hot_the_feed(spark, as_at_scale):
     rng = np.random.default_rng(0)
     shares = np.repeat(rng.choice([0.02, 0.4, 0.9], 150), 8)
