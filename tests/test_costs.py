@@ -34,6 +34,9 @@ N_STORED = 60_000
         ("contract_quarantine", 3),
         # The copy, its preview, and one extract for all stages.
         ("study_run_all", 3),
+        ("miscoded_batch_records", 1),
+        ("ve_after_batch_repair", 1),
+        ("competing_risk_profile", 1),
     ],
 )
 def test_scans_of_the_claims(spark, awkward_dir, plans, name, most):
