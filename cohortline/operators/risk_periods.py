@@ -2,7 +2,8 @@
 
 Nobody gets a row per day. A period opens and closes with a mark, as does a quarter, and one sweep along each
 member's marks tells what holds between two of them. Marks are first summed per member and day, so the calendar
-bounds the sweep even for a catch-all account.
+bounds the sweep even for a catch-all account. They are made only after the cases have been dealt out to as many
+tasks as their number calls for.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import stack
+from cohortline.session import tasks_for
+from cohortline.sources.scratch import materialize
 
 BASELINE = "baseline"
 
@@ -41,25 +44,37 @@ def time_by_period(events: DataFrame, doses: DataFrame, periods: Mapping[str, tu
         raise ValueError(f"give at least one period, none named {BASELINE} and none that ends before it begins")
     window, places = ["member_id", "index_date", "exit_date"], range(len(periods))
     cases = events.select(*window).distinct()
-    edges = ", ".join(f"{n}, {first}, 1, {n}, {last + 1}, -1" for n, (first, last) in enumerate(periods.values()))
-    around_doses = (
-        doses.select("member_id", "exposure_date")
-        .dropna()
-        .distinct()
-        .join(cases, "member_id")
-        .selectExpr("*", f"stack({2 * len(periods)}, {edges}) AS (place, days_after, step)")
-        .selectExpr(*window, "date_add(exposure_date, days_after) AS day", "place", "step")
-    )
-    quarters = cases.selectExpr("*", "explode(sequence(trunc(index_date, 'quarter'), exit_date, INTERVAL 3 MONTH)) day")
+    dose_days = doses.select("member_id", "exposure_date").dropna().distinct().join(cases, "member_id")
+    event_days = events.selectExpr(*window, "claim_date", "true AS is_event")
+    anchors, marks = materialize(stack([dose_days, event_days, cases]), "period-anchors"), _marks(periods)
+    n_marks = anchors.selectExpr(f"coalesce(sum(size({marks})), 0)").first()[0]
     in_order = "OVER (PARTITION BY member_id ORDER BY day)"
     open_periods = (F.when(F.expr(f"sum(step_{n}) {in_order} > 0"), name) for n, name in enumerate(periods))
     return (
-        stack([around_doses, quarters, events.selectExpr(*window, "claim_date AS day", "1 AS event")])
+        anchors.repartition(tasks_for(events.sparkSession, n_marks), "member_id")
+        .selectExpr(*window, f"inline({marks})")
         .where("day <= exit_date")
         .groupBy("member_id", "exit_date", F.expr("greatest(day, date_add(index_date, 1)) AS day"))
-        .agg(F.expr("count(event) AS events"), *(F.expr(f"sum(if(place = {n}, step, 0)) AS step_{n}") for n in places))
+        .agg(F.expr("sum(event) AS events"), *(F.expr(f"sum(if(place = {n}, step, 0)) AS step_{n}") for n in places))
         .withColumn("period", F.coalesce(*open_periods, F.lit(BASELINE)))
         .selectExpr("*", f"datediff(coalesce(lead(day) {in_order}, date_add(exit_date, 1)), day) AS days")
         .groupBy("member_id", "period", F.expr("year(day) AS year"), F.expr("quarter(day) AS quarter"))
         .agg(F.expr("sum(days) AS days"), F.expr("sum(events) AS events"))
     )
+
+
+def _marks(periods: Mapping[str, tuple[int, int]]) -> str:
+    """SQL for a row's marks: the edges of the periods around a dose, an event itself, or the quarters of a case."""
+
+    def mark(day: str, place: int = 0, step: int = 0, event: int = 0) -> str:
+        return f"named_struct('day', {day}, 'place', {place}, 'step', {step}, 'event', {event})"
+
+    edges = ", ".join(
+        mark(f"date_add(exposure_date, {days_after})", place, step)
+        for place, (first, last) in enumerate(periods.values())
+        for days_after, step in ((first, 1), (last + 1, -1))
+    )
+    quarters = "sequence(trunc(index_date, 'quarter'), exit_date, INTERVAL 3 MONTH)"
+    return f"""CASE WHEN exposure_date IS NOT NULL THEN array({edges})
+                    WHEN is_event THEN array({mark("claim_date", event=1)})
+                    ELSE transform({quarters}, first_day -> {mark("first_day")}) END"""

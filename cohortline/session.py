@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Session setting: about how many rows a task gets where work is divided by rows.
+ROWS_PER_TASK_SETTING = "spark.cohortline.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -43,6 +48,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of partitions that keeps every core busy and each task's share of `n_rows` bounded.
+
+    Name it in a repartition before rows are multiplied or widened. Adaptive execution sees only the compressed
+    bytes that enter a stage, and never makes more partitions than the session's fixed number.
+    """
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+
+
 def send_with_tasks(*modules: str) -> None:
     """Have tasks carry the functions that they use from the named modules, so that executors need no installation."""
     for name in modules:
