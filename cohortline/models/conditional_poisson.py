@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.reshape import aggregate_rows
 from cohortline.models.newton import Evaluation, Fit, maximise
 from cohortline.models.terms import coefficient_table, hazard_ratio_columns
-from cohortline.session import send_with_tasks
+from cohortline.session import send_with_tasks, tasks_for
 from cohortline.sources.scratch import materialize
 
 send_with_tasks(__name__)
@@ -28,11 +28,13 @@ def fit_conditional_poisson(cells: DataFrame, covariates: Mapping[str, str]) ->
     """Fit log rate ratios to `cells` of `member_id`, `days` and `events`, of which a member has a calendar's worth.
 
     `covariates` maps each term to its SQL expression. Cells with a null one or without days are left out, and a
-    term that changes within no member with events is dropped.
+    term that changes within no member with events is dropped. `cells` is counted first, to size the tasks that
+    gather them, so store it if it is costly.
     """
     values = ", ".join(f"double({value})" for value in covariates.values())
     cases = materialize(
-        cells.selectExpr("member_id", "double(days) AS days", "double(events) AS events", f"array({values}) AS x")
+        cells.repartition(tasks_for(cells.sparkSession, cells.count()), "member_id")
+        .selectExpr("member_id", "double(days) AS days", "double(events) AS events", f"array({values}) AS x")
         .where("days > 0 AND events >= 0 AND NOT exists(x, value -> value IS NULL)")
         .groupBy("member_id")
         .agg(F.expr("collect_list(struct(days, events, x)) AS cells"), F.expr("sum(events) AS n_events"))

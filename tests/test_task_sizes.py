@@ -3,6 +3,7 @@
 import uuid
 from contextlib import contextmanager
 
+from cohortline.models.conditional_poisson import fit_conditional_poisson
 from cohortline.operators.risk_periods import DOSE_PERIODS, time_by_period
 from cohortline.session import ROWS_PER_TASK_SETTING
 from tests.support import session_settings
@@ -31,3 +32,10 @@ def test_cases_are_dealt_out_before_they_are_cut_into_quarters(spark):
         cells = time_by_period(events, events.selectExpr("member_id", "date(NULL) AS exposure_date"), DOSE_PERIODS)
     sizes = [n for _, n in cells.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 300 * 40 and max(sizes) <= 1000
+
+
+def test_the_tasks_that_gather_a_case_series_follow_its_cells(spark):
+    cells = spark.range(600).selectExpr("id DIV 2 AS member_id", "1 AS days", "1 + id % 2 AS events", "id % 2 AS x")
+    with stage_widths(spark, rows_per_task=20) as widths:
+        fit = fit_conditional_poisson(cells, {"x": "x"})
+    assert max(widths) >= 30 and round(fit.coefficients[0], 4) == 0.6931
