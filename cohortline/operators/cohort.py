@@ -12,6 +12,7 @@ from cohortline.config import StudyConfig
 from cohortline.functions.measures import percent_in_tenths
 from cohortline.functions.reshape import as_rows, each_of, small_table, stack
 from cohortline.operators.enrollment import bridge_gaps, continuous_periods
+from cohortline.session import tasks_for
 
 # The eligibility flags in the order in which the funnel applies them, with their labels.
 CRITERIA = {
@@ -126,10 +127,13 @@ def sweep_enrollment_rules(
     `members` holds the demographics, `death_date` and `first_outcome_date`. `n_shared` counts those kept
     who are also in the cohort of `config`. Spans are read once and merged under the smallest gap; only
     those periods are repeated for the wider gaps, and a member stays one row until after the join.
+    The spans are counted first, so that the tasks can be sized for these repeats.
     """
     rules = list(product(set(gaps), set(baselines)))
     all_gaps = sorted({*gaps, config.gap_days})
-    finest = continuous_periods(enrollment, all_gaps[0]).withColumn("gap_days", each_of(all_gaps))
+    n_tasks = tasks_for(members.sparkSession, enrollment.count() * len(all_gaps))
+    members = members.repartition(n_tasks, "member_id")
+    finest = continuous_periods(enrollment, all_gaps[0], n_tasks=n_tasks).withColumn("gap_days", each_of(all_gaps))
 
     def entry(gap: int, baseline: int) -> str:
         return _first_qualifying(config, baseline, among=f"gap_days = {gap}")

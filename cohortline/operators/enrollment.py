@@ -16,12 +16,14 @@ def valid_spans(enrollment: DataFrame) -> DataFrame:
     return enrollment.where("enroll_end >= enroll_start")
 
 
-def continuous_periods(enrollment: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",)) -> DataFrame:
+def continuous_periods(
+    enrollment: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",), n_tasks: int | None = None
+) -> DataFrame:
     """Merge coverage spans into periods with `period_id`, `cov_start`, `cov_end` and `n_spans`.
 
     A span opens a new period only if it starts more than `gap_days` after every earlier span ended.
     """
-    return merge_periods(spans_as_periods(enrollment, by), gap_days, by)
+    return merge_periods(spans_as_periods(enrollment, by), gap_days, by, n_tasks)
 
 
 def spans_as_periods(enrollment: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
@@ -31,12 +33,17 @@ def spans_as_periods(enrollment: DataFrame, by: Sequence[str] = ("member_id",))
     )
 
 
-def merge_periods(periods: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",)) -> DataFrame:
-    """Merge any periods. They are first reduced to one per start day, so the calendar bounds each window."""
+def merge_periods(
+    periods: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",), n_tasks: int | None = None
+) -> DataFrame:
+    """Merge any periods. They are first reduced to one per start day, so the calendar bounds each window.
+
+    `n_tasks` fixes the number of partitions, for callers that go on to multiply the merged periods.
+    """
     by_start = periods.groupBy(*by, "cov_start").agg(
         F.expr("max(cov_end) AS cov_end"), F.expr("sum(n_spans) AS n_spans")
     )
-    return bridge_gaps(by_start, gap_days, by)
+    return bridge_gaps(by_start.repartition(n_tasks, *by) if n_tasks else by_start, gap_days, by)
 
 
 def bridge_gaps(periods: DataFrame, gap_days: int | Column, by: Sequence[str]) -> DataFrame:

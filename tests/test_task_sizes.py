@@ -39,3 +39,9 @@ def test_the_tasks_that_gather_a_case_series_follow_its_cells(spark):
     with stage_widths(spark, rows_per_task=20) as widths:
         fit = fit_conditional_poisson(cells, {"x": "x"})
     assert max(widths) >= 30 and round(fit.coefficients[0], 4) == 0.6931
+
+
+def test_the_tasks_of_a_sweep_follow_spans_times_gaps(spark, result):
+    with stage_widths(spark, rows_per_task=4) as widths:
+        rows = result("cohort_parameter_sweep", **{f"M{n}": woman(1000) for n in range(30)})
+    assert max(widths) >= 30 and (45, 365, 30, 30, 30_000, 30) in rows
