@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortline.models.newton import Evaluation, Fit, maximise_together
 from cohortline.models.partial_likelihood import at_risk, partial_likelihood
 from cohortline.models.terms import array_literal
-from cohortline.session import run_together
+from cohortline.session import run_together, tasks_for
 from cohortline.sources.scratch import materialize
 
 # Sums of scores are kept as a mantissa and a log scale that is a multiple of this, so that none leaves the
@@ -62,14 +62,17 @@ class DailySums:
         return risk, scales
 
 
-def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> dict[str, CoxFit]:
+def fit_cox(
+    intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str], n_intervals: int | None = None
+) -> dict[str, CoxFit]:
     """Fit one unpenalised model, with Efron's rule for ties, per name in the `model` column of `intervals`.
 
     `covariates` maps each term to its SQL expression; rows with a null one are left out. A row is at risk
     after `start_day` through `stop_day`. Intervals are first counted per day and covariate pattern. Each
     Newton step is then one aggregation of those counts, which returns at most two rows per model and day.
+    Where many models multiply the rows, give about their number as `n_intervals`, to size the tasks that count them.
     """
-    cells = DailyCells(intervals, covariates, models)
+    cells = DailyCells(intervals, covariates, models, n_intervals)
     problems = [CoxProblem(cells.unweighted[model]) for model in range(len(models))]
 
     def evaluate(trials: Mapping[int, np.ndarray]) -> dict[int, Evaluation]:
@@ -85,9 +88,11 @@ def fit_cox(intervals: DataFrame, covariates: Mapping[str, str], models: Sequenc
 class DailyCells:
     """The intervals of some models, counted per day and covariate pattern and stored once for all passes."""
 
-    def __init__(self, intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> None:
+    def __init__(
+        self, intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str], n_intervals: int | None = None
+    ) -> None:
         self.terms = list(covariates)
-        self._cells = materialize(_count_cells(intervals, covariates, models), "cox-cells")
+        self._cells = materialize(_count_cells(intervals, covariates, models, n_intervals), "cox-cells")
         at_zero = dict.fromkeys(range(len(models)), np.zeros(len(self.terms) + 1))
         self.unweighted, self._largest = run_together(
             intervals.sparkSession,
@@ -102,9 +107,11 @@ class DailyCells:
         return self.unweighted | (_sum_by_day(self._cells, self.terms, moved, scaled) if moved else {})
 
 
-def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str]) -> DataFrame:
+def _count_cells(
+    intervals: DataFrame, covariates: Mapping[str, str], models: Sequence[str], n_intervals: int | None
+) -> DataFrame:
     """Per day and covariate pattern: the events, and apart from them the censored less those who enter."""
-    return (
+    marks = (
         intervals.withColumn("model", F.array_position(F.lit(list(models)), F.col("model")).cast("int") - 1)
         .selectExpr(
             "model",
@@ -113,10 +120,10 @@ def _count_cells(intervals: DataFrame, covariates: Mapping[str, str], models: Se
         )
         .where("model >= 0 AND day > 0")
         .dropna()
-        .groupBy("model", "day", "is_event", *covariates)
-        .agg(F.expr("sum(n) AS n"))
-        .where("n <> 0")
     )
+    if n_intervals:
+        marks = marks.repartition(tasks_for(intervals.sparkSession, n_intervals), "model", "day")
+    return marks.groupBy("model", "day", "is_event", *covariates).agg(F.expr("sum(n) AS n")).where("n <> 0")
 
 
 def _sum_by_day(

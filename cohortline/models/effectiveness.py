@@ -91,7 +91,8 @@ def by_data_cut(cohorts: DataFrame, years: range) -> DataFrame:
         group = "exposed" if exposed else "unexposed"
         cuts[cut] |= {f"events_{group}": events, f"days_{group}": days}
     if estimable := [cut for cut, counts in cuts.items() if counts["events_exposed"] and counts["events_unexposed"]]:
-        for cut, cox in fit_cox(intervals.where(HAS_KNOWN_REGION), ADJUSTED_TERMS, estimable).items():
+        n_intervals = sum(cuts[cut]["n_cohort"] for cut in estimable)
+        for cut, cox in fit_cox(intervals.where(HAS_KNOWN_REGION), ADJUSTED_TERMS, estimable, n_intervals).items():
             cuts[cut] |= cox.fit.estimate("exposed")
     rows = ({"cut_date": date.fromisoformat(cut), **figures} for cut, figures in cuts.items())
     schema = f"cut_date date, n_cohort long, {' long, '.join(totals)} long, beta double, std_error double"

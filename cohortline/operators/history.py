@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.config import Product
@@ -71,20 +71,34 @@ def with_history(members: DataFrame, events: DataFrame, by: Sequence[str] = ())
 def with_history_by_year(members: DataFrame, events: DataFrame, years: range) -> DataFrame:
     """`with_history` at each `cut_date`, December 31 of those `years` that a member's index date is not after.
 
-    An event counts from its `arrival_year` on.
+    An event counts from its `arrival_year` on. A member's summaries are accumulated in the order of their arrival,
+    and each is repeated for the cuts until the next, so nothing has to be held per member and cut.
     """
-
-    def known(column: str) -> str:
-        return f"if(arrival_year <= cut_year, {column}, NULL)"
-
+    in_order = Window.partitionBy(*members.columns).orderBy("arrival_year")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summaries = {
+        "first_outcome_date": F.min,
+        "next_outcome_date": F.min,
+        "baseline_screen_n": F.sum,
+        "first_dose_date": F.min,
+    }
+    # A member's first summary also stands in for the cuts before it, at which it is blanked.
+    holds_from = F.when(F.row_number().over(in_order) > 1, F.col("arrival_year"))
     entered = members.where(F.year("index_date") < years.stop)
     return (
         with_history(entered, events.where(F.col("arrival_year") < years.stop), by=["arrival_year"])
-        .selectExpr("*", f"explode(sequence(greatest(year(index_date), {years.start}), {years.stop - 1})) AS cut_year")
-        .groupBy(*members.columns, F.expr("make_date(cut_year, 12, 31) AS cut_date"))
-        .agg(
-            *(F.expr(f"min({known(day)}) AS {day}") for day in ("first_outcome_date", "next_outcome_date")),
-            F.expr(f"coalesce(sum({known('baseline_screen_n')}), 0) AS baseline_screen_n"),
-            F.expr(f"min({known('first_dose_date')}) AS first_dose_date"),
+        .select(
+            *members.columns,
+            "arrival_year",
+            *(total(name).over(so_far).alias(name) for name, total in summaries.items()),
+            F.greatest(F.year("index_date"), F.lit(years.start), holds_from).alias("first_cut"),
+            (F.lead("arrival_year", default=years.stop).over(in_order) - 1).alias("last_cut"),
+        )
+        .selectExpr("*", "explode(if(first_cut <= last_cut, sequence(first_cut, last_cut), NULL)) AS cut_year")
+        .selectExpr(
+            *members.columns,
+            "make_date(cut_year, 12, 31) AS cut_date",
+            *(f"if(arrival_year <= cut_year, {name}, NULL) AS {name}" for name in summaries),
         )
+        .fillna({"baseline_screen_n": 0})
     )

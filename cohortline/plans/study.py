@@ -14,6 +14,7 @@ from cohortline.operators.enrollment import continuous_periods
 from cohortline.operators.history import claim_events, dose_events, with_history, with_history_by_year
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_time_to_event
 from cohortline.operators.person_time import split_at_onset
+from cohortline.session import tasks_for
 from cohortline.sources.schemas import ARRIVAL_COLUMN
 from cohortline.sources.scratch import materialize
 from cohortline.sources.tables import SourceTables
@@ -47,9 +48,9 @@ class Study:
         first_outcomes = cohort.first_outcome_dates(self.sources["medical_claims"], self.config.outcome_codes)
         return self.members_with_deaths().join(first_outcomes, "member_id", "left")
 
-    def index_periods(self) -> DataFrame:
+    def index_periods(self, n_tasks: int | None = None) -> DataFrame:
         """The day on which each enrolled member could enter the study, if any, and its period."""
-        periods = continuous_periods(self.sources["enrollment"], self.config.gap_days)
+        periods = continuous_periods(self.sources["enrollment"], self.config.gap_days, n_tasks=n_tasks)
         return cohort.index_periods(periods, self.config)
 
     def eligibility(self) -> DataFrame:
@@ -122,7 +123,10 @@ class Study:
         events = claim_events(sources["medical_claims"], *codes, arrival).unionByName(
             dose_events(sources["vaccine_registry"], sources["pharmacy_claims"], config.products, arrival)
         )
-        indexed = self.members_with_deaths().join(self.index_periods(), "member_id")
+        n_rows = max(sources["member_demographics"].count() * len(years), sources["enrollment"].count())
+        n_tasks = tasks_for(sources.spark, n_rows)
+        everyone = self.members_with_deaths().repartition(n_tasks, "member_id")
+        indexed = everyone.join(self.index_periods(n_tasks), "member_id")
         members = (
             cohort.with_criteria(with_history_by_year(indexed, events, years), config)
             .where(cohort.ELIGIBLE)

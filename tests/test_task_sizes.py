@@ -3,10 +3,13 @@
 import uuid
 from contextlib import contextmanager
 
+from cohortline import Study
 from cohortline.models.conditional_poisson import fit_conditional_poisson
+from cohortline.models.cox import DailyCells
 from cohortline.operators.risk_periods import DOSE_PERIODS, time_by_period
 from cohortline.session import ROWS_PER_TASK_SETTING
-from tests.support import session_settings
+from tests.members import dose, on, outcome, received, woman, write_members
+from tests.support import rows_of, session_settings
 
 
 @contextmanager
@@ -45,3 +48,20 @@ def test_the_tasks_of_a_sweep_follow_spans_times_gaps(spark, result):
     with stage_widths(spark, rows_per_task=4) as widths:
         rows = result("cohort_parameter_sweep", **{f"M{n}": woman(1000) for n in range(30)})
     assert max(widths) >= 30 and (45, 365, 30, 30, 30_000, 30) in rows
+
+
+def test_the_tasks_of_data_cuts_follow_members_times_years(spark, tmp_path):
+    late = [received(dose(40), "2012-05-01"), received(dose(10), "2014-05-01"), received(outcome(-5), "2015-01-01")]
+    study = Study.over(spark, write_members(tmp_path, A=[*woman(), *late], **{f"M{n}": woman() for n in range(4)}))
+    with stage_widths(spark, rows_per_task=1) as widths:
+        cohorts = study.cohorts_at_year_ends(range(2010, 2016))
+        rows = rows_of(cohorts.selectExpr("member_id", "year(cut_date) AS year", "exposure_start_date"))
+    assert rows[:4] == [("A", 2011, None), ("A", 2012, on(40)), ("A", 2013, on(40)), ("A", 2014, on(10))]
+    assert len(rows) == 4 + 4 * 5 and max(widths) >= 30
+
+
+def test_the_tasks_that_count_cox_cells_follow_the_intervals(spark):
+    intervals = spark.range(600).selectExpr("'all' model", "0 start_day", "int(1 + id % 50) stop_day", "1 event", "id")
+    with stage_widths(spark, rows_per_task=20) as widths:
+        cells = DailyCells(intervals, {"x": "id % 7"}, ["all"], n_intervals=600)
+    assert max(widths) >= 30 and cells.unweighted[0].moments[1, 1:, 0, 0].tolist() == [12] * 50
