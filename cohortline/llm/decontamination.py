@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.joins import document_key, lookup, without_documents
-from cohortline.llm.sieve import sift
 from cohortline.llm.spans import bind
+from cohortline.operators.sieve import sift
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 

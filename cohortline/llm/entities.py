@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import small_table, stack
 from cohortline.llm.joins import document_key, lookup
-from cohortline.llm.sieve import sift
 from cohortline.llm.spans import bind, find_matches
+from cohortline.operators.sieve import sift
 
 # Given names by Unicode script and gender. A name belongs to one list, and a list holds at least two.
 GivenNames = Mapping[tuple[str, str], Sequence[str]]

@@ -12,8 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.llm import sieve
 from cohortline.llm.spans import apply_edits
+from cohortline.operators import sieve
 from cohortline.sources.scratch import materialize
 
 # Session setting: a side table is broadcast only if its uncompressed rows take at most so many bytes.

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.joins import document_key, edit_documents, lookup
-from cohortline.llm.sieve import separate
 from cohortline.llm.spans import find_matches
+from cohortline.operators.sieve import separate
 from cohortline.sources import files
 from cohortline.sources.scratch import materialize, temporary_path
 

@@ -5,7 +5,8 @@ second hash of them. Sums ignore order and partitioning but not repeats. They al
 is the sum of its children, and the tree of a changed table follows from the old tree and the changes alone.
 
 This pays while there are fewer differences than leaves. Where they are many but lie close together, as in a
-restated month or a miscoded batch, the leaf can be picked by the columns that they share instead.
+restated month or a miscoded batch, the leaf can be picked by the columns that they share instead. Where
+they are many and scattered but their keys are mostly known, as after a merge, the trees can be kept for the rest.
 
 The hashes guard against accidents, which they miss about once in 2 ** 63 leaves, and not against a forger.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from cohortline.operators.merges import count_differences
+from cohortline.operators.merges import count_differences, separate_by_keys
 from cohortline.session import run_together
 from cohortline.sources.scratch import materialize
 
@@ -96,6 +97,16 @@ def differing_rows(before: DataFrame, after: DataFrame, trees: Sequence[DigestTr
     return count_differences(unequal.rows_below(before), unequal.rows_below(after))
 
 
+def differences_around(before: DataFrame, after: DataFrame, suspects: DataFrame) -> DataFrame:
+    """All `differing_rows`, where most are expected at the keys in `suspects`, which is read several times.
+
+    Many scattered changes would make every leaf unequal. So the rows of those keys are compared directly, and the
+    trees are built over all the others, among which they still find any difference.
+    """
+    (old_near, old_rest), (new_near, new_rest) = (separate_by_keys(rows, suspects) for rows in (before, after))
+    return count_differences(old_near, new_near).union(differing_rows(old_rest, new_rest))
+
+
 def compare_tables(before: DataFrame, after: DataFrame) -> dict[str, int | str]:
     """The rows and the digest of two versions, and how many rows were lost and gained, repeats included."""
     trees = run_together(before.sparkSession, DigestTree.of(before).stored, DigestTree.of(after).stored)

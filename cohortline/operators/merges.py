@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
+from cohortline.operators.sieve import separate
 from cohortline.operators.skew import HotKeys, salted_join
 from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
 
@@ -21,6 +22,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
+def separate_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of `keys`, and those that certainly have none, without shuffling either.
+
+    `keys` holds some of the columns of `rows`, with the same types. Rows of one key always go the same way.
+    """
+    digest = F.xxhash64(*(f"`{name}`" for name in keys.columns))
+    return separate(rows, digest, keys.select(digest.alias("digest")))
+
+
 def winning_lines(delivered: DataFrame) -> DataFrame:
     """The last delivered line of each claim, with its `line_id`."""
     return latest_per_key(delivered.select(*CLAIM_COLUMNS, "line_id"), ["claim_id"], ["line_id"])
@@ -33,9 +43,10 @@ def upsert_claims(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def with_origin(winners: DataFrame, stored: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add whether each delivered claim is 'updated' or 'inserted'. `winners` is read twice."""
-    ids = (rows.select("claim_id") for rows in (stored, winners))
-    known = salted_join(*ids, ["claim_id"], "left_semi", hot=hot).distinct()
+    """Add whether each delivered claim is 'updated' or 'inserted'. `winners` is read three times."""
+    delivered = winners.select("claim_id")
+    candidates, _ = separate_by_keys(stored.select("claim_id"), delivered)
+    known = salted_join(candidates, delivered.hint("merge"), ["claim_id"], "left_semi", hot=hot).distinct()
     return winners.join(known.selectExpr("*", "'updated' AS origin"), "claim_id", "left").fillna({"origin": "inserted"})
 
 

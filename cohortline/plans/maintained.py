@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import labelled, stack
 from cohortline.operators.digests import DigestTree
-from cohortline.operators.merges import latest_per_key
+from cohortline.operators.merges import latest_per_key, separate_by_keys
 from cohortline.operators.skew import HotKeys, hot_keys, salted_join
 from cohortline.sources import files
 from cohortline.sources.key_buckets import BUCKET, WRITE_OPTIONS, clustered, touched_by
@@ -19,6 +19,9 @@ from cohortline.sources.versioned import VersionedTable
 
 REMOVED = "removed"
 
+# The keys of more changes than fit into files of this size are too many to send to every task.
+MAX_BROADCAST_CHANGES_BYTES = 1024 * 1024
+
 _log = logging.getLogger(__name__)
 
 
@@ -61,14 +64,21 @@ class MaintainedTable:
         return f"{n_changes} changes, digest {digest}" if n_changes else None
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table, or only a part of it that holds all rows with the keys of `near`."""
+        """The table, or only a part of it that holds all rows with the keys of `near`.
+
+        With many changes, the source's rows are scanned twice, so that only those that may be replaced are shuffled.
+        """
         wanted = F.lit(True) if near is None else touched_by(near, [self.key])
         base, changes = self.base.read().where(wanted).drop(BUCKET), self._changes()
         if not changes.exists():
             return base
         changed = changes.read()
-        kept = salted_join(base, changed.select(self.key), [self.key], "left_anti", hot=self.hot_keys())
-        return stack([kept, changed.where(~F.col(REMOVED)).drop(REMOVED)])
+        keys, untouched = changed.select(self.key), []
+        if files.size_in_bytes(self.base.spark, changes.current()) > MAX_BROADCAST_CHANGES_BYTES:
+            base, *untouched = separate_by_keys(base, keys)
+            keys = keys.hint("merge")
+        kept = salted_join(base, keys, [self.key], "left_anti", hot=self.hot_keys())
+        return stack([kept, *untouched, changed.where(~F.col(REMOVED)).drop(REMOVED)])
 
     def hot_keys(self) -> HotKeys:
         """The hot keys of the source's rows. These never change, so they are sampled once and noted beside them."""

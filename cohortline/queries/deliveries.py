@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.config import DEFAULT_CONFIG, StudyConfig
 from cohortline.operators.claim_families import combine_and_number
-from cohortline.operators.digests import differing_rows
+from cohortline.operators.digests import differences_around
 from cohortline.operators.merges import count_differences
 from cohortline.plans import deliveries
 from cohortline.plans.release import correct_study
 from cohortline.plans.runner import StudyRun
 from cohortline.sources import files
 from cohortline.sources.schemas import CLAIM_COLUMNS, REGISTRY_COLUMNS
+from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
 
@@ -52,7 +53,9 @@ def registry_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_snapshot_diff(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> DataFrame:
     """The rows in which the stored claims, once merged, differ from the source, found through their digests."""
     before = SourceTables(spark, data_dir)["medical_claims"].select(CLAIM_COLUMNS)
-    return differing_rows(before, claims_upsert(spark, data_dir, study_dir))
+    after = claims_upsert(spark, data_dir, study_dir)
+    delivered = materialize(after.where("origin <> 'kept'").select("claim_id"), "delivered-ids")
+    return differences_around(before, after, delivered)
 
 
 def analysis_set_refresh(

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline.llm import sieve
 from cohortline.llm.joins import document_key, edit_documents, without_documents
 from cohortline.llm.secret_ledger import SecretLedger
 from cohortline.llm.simhash import near_duplicate_groups
+from cohortline.operators import sieve
 from tests.llm.corpora import assert_other_columns_kept, bag, corpus, odd_documents
 from tests.support import plan_of, session_settings
 

@@ -7,9 +7,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline.llm import secret_ledger, sieve
+from cohortline.llm import secret_ledger
 from cohortline.llm.secret_ledger import BASE_RULES, Rule, SecretLedger
-from cohortline.llm.sieve import separate
+from cohortline.operators import sieve
+from cohortline.operators.sieve import separate
 from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_SECRETS, assert_other_columns_kept, bag, corpus, odd_documents
 from tests.support import plan_of

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cohortline.llm.sieve import separate, sift
+from cohortline.operators.sieve import separate, sift
 
 
 def test_three_million_hashes_all_pass_and_about_one_other_in_a_hundred(spark):

@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from cohortline import Study
 from cohortline.models.conditional_poisson import fit_conditional_poisson
 from cohortline.models.cox import DailyCells
+from cohortline.operators.digests import differences_around
+from cohortline.operators.merges import count_differences, separate_by_keys
 from cohortline.operators.risk_periods import DOSE_PERIODS, time_by_period
+from cohortline.plans import maintained
 from cohortline.session import ROWS_PER_TASK_SETTING
 from tests.members import dose, on, outcome, received, woman, write_members
 from tests.support import rows_of, session_settings
@@ -65,3 +68,33 @@ def test_the_tasks_that_count_cox_cells_follow_the_intervals(spark):
     with stage_widths(spark, rows_per_task=20) as widths:
         cells = DailyCells(intervals, {"x": "id % 7"}, ["all"], n_intervals=600)
     assert max(widths) >= 30 and cells.unweighted[0].moments[1, 1:, 0, 0].tolist() == [12] * 50
+
+
+def test_suspected_keys_keep_the_digests_sparse_and_hide_no_difference(spark):
+    before = spark.range(20_000).selectExpr("nullif(id, 7) AS id", "0 AS value")
+    after = before.selectExpr("id", "if(id % 25 = 0 OR id = 1, 1, 0) AS value").where("id IS NOT NULL")
+    suspects = spark.range(0, 20_000, 25)
+    assert 800 <= separate_by_keys(before, suspects)[0].count() < 850
+    assert rows_of(differences_around(before, after, suspects)) == rows_of(count_differences(before, after))
+
+
+def test_many_changes_are_joined_only_to_the_rows_that_they_may_replace(spark, store, monkeypatch):
+    monkeypatch.setattr(maintained, "MAX_BROADCAST_CHANGES_BYTES", 0)
+    joined = rows_joined_by(maintained, monkeypatch)
+    table = maintained.MaintainedTable(store.versioned("numbers"), "id", ["version"])
+    table.start_from(spark.range(4000).selectExpr("nullif(id DIV 2, 1) AS id", "0 AS version"), "first")
+    table.replace(spark.range(0, 2000, 100).selectExpr("id", "1 AS version", "id = 0 AS removed"))
+    assert rows_of(table.read().groupBy("version").count()) == [(0, 3960), (1, 19)]
+    assert 40 <= joined[0] < 50
+
+
+def rows_joined_by(module, monkeypatch) -> list[int]:
+    """Lists how many rows enter each salted join of a module."""
+    sizes, join = [], module.salted_join
+
+    def counting(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, "salted_join", counting)
+    return sizes
