@@ -5,12 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortline.errors import StudyError
-from cohortline.functions.reshape import labelled, small_table, stack
+from cohortline.functions.reshape import small_table
 from cohortline.operators.digests import compare_tables
-from cohortline.session import run_together
+from cohortline.operators.skew import hot_keys, is_hot
+from cohortline.session import run_together, tasks_for
 from cohortline.sources import files
 from cohortline.sources.csv_files import read_csv, write_csv
 from cohortline.sources.schemas import SOURCE_SCHEMAS, key_column
@@ -58,26 +58,33 @@ def read_preview(store: StudyStore, table: str) -> DataFrame:
 
 def describe_load(store: StudyStore) -> DataFrame:
     """Rows, distinct keys, null cells and preview rows of each table, counted from the stored copy."""
-    rows, previews, copy = [], [], store.sources
-    for table, schema in SOURCE_SCHEMAS.items():
-        nulls = " + ".join(f"int({name} IS NULL)" for name in schema.names)
-        stored = copy[table].selectExpr(f"string({key_column(table)}) AS key", f"{nulls} AS nulls")
-        rows.append(labelled(stored, table_name=table))
-        preview_size = read_preview(store, table).selectExpr("count(*) AS n_preview_rows")
-        previews.append(labelled(preview_size, table_name=table))
-    per_key = (
-        stack(rows).groupBy("table_name", "key").agg(F.count("*").alias("n"), F.sum("nulls").alias("nulls"))
-    )
-    return (
-        stack([per_key, *previews])
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(n), 0) AS n_rows"),
-            F.count("key").alias("n_keys"),
-            F.expr("coalesce(sum(nulls), 0) AS n_null_cells"),
-            F.sum("n_preview_rows").alias("n_preview_rows"),
-        )
-    )
+    copy = store.sources
+
+    def describe(table: str) -> dict[str, int | str]:
+        nulls = " + ".join(f"int({name} IS NULL)" for name in SOURCE_SCHEMAS[table].names)
+        totals = copy[table].selectExpr("count(*) AS n_rows", f"coalesce(sum({nulls}), 0) AS n_null_cells").first()
+        return {
+            "table_name": table,
+            "n_keys": _count_keys(copy[table], key_column(table), totals.n_rows),
+            "n_preview_rows": read_preview(store, table).count(),
+            **totals.asDict(),
+        }
+
+    rows = run_together(store.spark, *(partial(describe, table) for table in SOURCE_SCHEMAS))
+    counts = "n_rows long, n_keys long, n_null_cells long, n_preview_rows long"
+    return small_table(store.spark, rows, f"table_name string, {counts}")
+
+
+def _count_keys(rows: DataFrame, key: str, n_rows: int) -> int:
+    """The exact number of distinct values of `key`, null aside.
+
+    Most keys occur once, so gathering them where they are read would fill a task's memory and save nothing. They
+    are dealt out first. Only hot keys are reduced before their shuffle.
+    """
+    keys = rows.select(key).dropna()
+    hot = hot_keys(keys, key)
+    ordinary = keys.where(~is_hot(key, hot)).repartition(tasks_for(rows.sparkSession, n_rows), key)
+    return ordinary.distinct().count() + (keys.where(is_hot(key, hot)).distinct().count() if hot else 0)
 
 
 def audit_load(delivery: SourceTables, store: StudyStore) -> DataFrame:

@@ -11,7 +11,7 @@ from cohortline.operators.merges import count_differences, separate_by_keys
 from cohortline.operators.risk_periods import DOSE_PERIODS, time_by_period
 from cohortline.plans import maintained
 from cohortline.session import ROWS_PER_TASK_SETTING
-from tests.members import dose, on, outcome, received, woman, write_members
+from tests.members import changed, claim, dose, on, outcome, received, woman, write_members
 from tests.support import rows_of, session_settings
 
 
@@ -98,3 +98,10 @@ def rows_joined_by(module, monkeypatch) -> list[int]:
 
     monkeypatch.setattr(module, "salted_join", counting)
     return sizes
+
+
+def test_the_tasks_that_count_keys_follow_the_rows(spark, result, as_at_scale):
+    claims = [changed(claim(1), claim_id=key) for key in [*map(str, range(80)), "0", None, *["hot"] * 38]]
+    with stage_widths(spark, rows_per_task=3) as widths:
+        rows = result("source_tables_load", M=claims)
+    assert max(widths) >= 40 and ("medical_claims", 120, 81, 4 * 120 + 1, 50) in rows
