@@ -46,7 +46,8 @@ class Study:
     def members(self) -> DataFrame:
         """Every member's demographics with the dates of their death and of their first outcome."""
         first_outcomes = cohort.first_outcome_dates(self.sources["medical_claims"], self.config.outcome_codes)
-        return self.members_with_deaths().join(first_outcomes, "member_id", "left")
+        # Member ids compress so well that Spark, going by the files' size, would broadcast millions of them.
+        return self.members_with_deaths().join(first_outcomes.hint("merge"), "member_id", "left")
 
     def index_periods(self, n_tasks: int | None = None) -> DataFrame:
         """The day on which each enrolled member could enter the study, if any, and its period."""

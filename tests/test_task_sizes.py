@@ -105,3 +105,10 @@ def test_the_tasks_that_count_keys_follow_the_rows(spark, result, as_at_scale):
     with stage_widths(spark, rows_per_task=3) as widths:
         rows = result("source_tables_load", M=claims)
     assert max(widths) >= 40 and ("medical_claims", 120, 81, 4 * 120 + 1, 50) in rows
+
+
+def test_members_are_not_broadcast_to_their_outcomes(spark, tmp_path):
+    claims = [claim(n, proc=f"code {n}") for n in range(500)]
+    study = Study.over(spark, write_members(tmp_path, A=[*woman(), outcome(5), *claims], B=woman()))
+    with_outcome = study.members().where("first_outcome_date IS NOT NULL").select("member_id")
+    assert rows_of(with_outcome) == [("A",)] and "Broadcast" not in plan_of(with_outcome)
