@@ -16,7 +16,7 @@ from cohortline.errors import StudyError
 from cohortline.functions.reshape import small_table, stack
 from cohortline.operators import merges
 from cohortline.operators.person_time import UNEXPOSED_DAYS
-from cohortline.operators.skew import salted_join
+from cohortline.operators.skew import hot_keys, salted_join
 from cohortline.plans.maintained import REMOVED, MaintainedTable
 from cohortline.plans.revision import revise_members, study_of_members
 from cohortline.plans.runner import StudyRun
@@ -212,7 +212,9 @@ def _concerned_members(
         ("claim_id", study.relevant_claims("claim_id"), lines),
         ("registry_id", study.sources["vaccine_registry"], corrections),
     ]:
-        touched.append(salted_join(stored.select(key, "member_id"), changes.select(key).distinct(), [key], "left_semi"))
+        candidates, _ = merges.separate_by_keys(stored.select(key, "member_id"), changes.select(key))
+        changed = changes.select(key).distinct().hint("merge")
+        touched.append(salted_join(candidates, changed, [key], "left_semi", hot=hot_keys(stored, key)))
     return materialize(stack(rows.select("member_id") for rows in touched).distinct(), "concerned-members")
 
 

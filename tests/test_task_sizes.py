@@ -9,7 +9,7 @@ from cohortline.models.cox import DailyCells
 from cohortline.operators.digests import differences_around
 from cohortline.operators.merges import count_differences, separate_by_keys
 from cohortline.operators.risk_periods import DOSE_PERIODS, time_by_period
-from cohortline.plans import maintained
+from cohortline.plans import deliveries, maintained
 from cohortline.session import ROWS_PER_TASK_SETTING
 from tests.members import changed, claim, dose, on, outcome, received, woman, write_members
 from tests.support import rows_of, session_settings
@@ -112,3 +112,12 @@ def test_members_are_not_broadcast_to_their_outcomes(spark, tmp_path):
     study = Study.over(spark, write_members(tmp_path, A=[*woman(), outcome(5), *claims], B=woman()))
     with_outcome = study.members().where("first_outcome_date IS NOT NULL").select("member_id")
     assert rows_of(with_outcome) == [("A",)] and "Broadcast" not in plan_of(with_outcome)
+
+
+def test_a_delivery_finds_its_members_without_joining_all_records(spark, tmp_path, table, monkeypatch):
+    joined = rows_joined_by(deliveries, monkeypatch)
+    study = Study.over(spark, write_members(tmp_path, **{f"M{n}": [outcome(1), dose(1)] for n in range(200)}))
+    lines = table("medical_claims", {"claim_id": "K5", "member_id": "other"})
+    corrections = table("registry_corrections", {"registry_id": "K9", "member_id": "new"})
+    assert rows_of(deliveries._concerned_members(study, lines, corrections)) == [("M5",), ("M9",), ("new",)]
+    assert joined == [1, 1]
