@@ -26,6 +26,7 @@ def separate_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataF
     """The rows that may have one of `keys`, and those that certainly have none, without shuffling either.
 
     `keys` holds some of the columns of `rows`, with the same types. Rows of one key always go the same way.
+    Follow this with an inner or a left join: Spark moves a semi or an anti join ahead of it, and shuffles all rows.
     """
     digest = F.xxhash64(*(f"`{name}`" for name in keys.columns))
     return separate(rows, digest, keys.select(digest.alias("digest")))
@@ -46,7 +47,7 @@ def with_origin(winners: DataFrame, stored: DataFrame, hot: HotKeys) -> DataFram
     """Add whether each delivered claim is 'updated' or 'inserted'. `winners` is read three times."""
     delivered = winners.select("claim_id")
     candidates, _ = separate_by_keys(stored.select("claim_id"), delivered)
-    known = salted_join(candidates, delivered.hint("merge"), ["claim_id"], "left_semi", hot=hot).distinct()
+    known = salted_join(candidates, delivered.hint("merge"), ["claim_id"], hot=hot).distinct()
     return winners.join(known.selectExpr("*", "'updated' AS origin"), "claim_id", "left").fillna({"origin": "inserted"})
 
 

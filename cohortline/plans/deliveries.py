@@ -25,7 +25,7 @@ from cohortline.plans.study import Study
 from cohortline.session import run_together
 from cohortline.sources import files
 from cohortline.sources.claim_extract import accepted_lines, parse_claim_lines, quarantined_lines
-from cohortline.sources.schemas import CLAIM_COLUMNS, DELIVERY_SCHEMAS, REGISTRY_COLUMNS, content_columns, key_column
+from cohortline.sources.schemas import DELIVERY_SCHEMAS, content_columns, key_column
 from cohortline.sources.scratch import materialize
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
@@ -54,8 +54,22 @@ def _set_aside(store: StudyStore, name: str, rows: DataFrame, delivered: DataFra
     store.write(name, rows)
 
 
-def _maintained(store: StudyStore, table: str) -> MaintainedTable:
-    return MaintainedTable(store.versioned(table), key_column(table), _PRECEDENCE[table])
+def _is_loaded(sources: SourceTables, store: StudyStore, table: str) -> bool:
+    return store.has_sources() and store.sources.fingerprint(table) == sources.fingerprint(table)
+
+
+def _maintained(sources: SourceTables, store: StudyStore, table: str) -> MaintainedTable:
+    rows = (store.sources if _is_loaded(sources, store, table) else sources)[table].select(content_columns(table))
+    original = rows.withColumn("origin", F.lit("kept")) if table == "medical_claims" else rows
+    return MaintainedTable(store.versioned(table), key_column(table), _PRECEDENCE[table], original)
+
+
+def _started(sources: SourceTables, store: StudyStore, table: str) -> MaintainedTable:
+    """The maintained table of this source. One that has been loaded into the study is not copied a second time."""
+    sources = sources.pinned([table])
+    stored = _maintained(sources, store, table)
+    stored.start_from(None if _is_loaded(sources, store, table) else stored.source, sources.fingerprint(table))
+    return stored
 
 
 def delivered_lines(sources: SourceTables) -> DataFrame:
@@ -71,25 +85,22 @@ def corrected_registry(sources: SourceTables) -> DataFrame:
 
 def merge_claims(sources: SourceTables, lines: DataFrame, store: StudyStore) -> DataFrame:
     """Merge the good `lines` of a delivery into the maintained claims, which start as the source table."""
-    table, kept = _maintained(store, "medical_claims"), {"origin": F.lit("kept")}
-    original = sources["medical_claims"].select(CLAIM_COLUMNS).withColumns(kept)
-    _, winners = run_together(
+    table, winners = run_together(
         store.spark,
-        lambda: table.start_from(original, sources.fingerprint("medical_claims")),
+        lambda: _started(sources, store, "medical_claims"),
         lambda: materialize(merges.winning_lines(lines), "delivered-claims"),
     )
     arrived = merges.with_origin(winners, table.read(near=winners), table.hot_keys())
-    table.replace(arrived.withColumn(REMOVED, F.lit(False)), kept)
+    table.replace(arrived.withColumn(REMOVED, F.lit(False)), {"origin": F.lit("kept")})
     return table.read().drop("line_id")
 
 
 def merge_registry(sources: SourceTables, corrections: DataFrame, store: StudyStore) -> DataFrame:
     """Merge `corrections` into the maintained registry, and quarantine those of an unknown kind."""
-    table = _maintained(store, "vaccine_registry")
-    original, unknown = sources["vaccine_registry"].select(REGISTRY_COLUMNS), merges.unknown_corrections(corrections)
-    run_together(
+    unknown = merges.unknown_corrections(corrections)
+    table, _ = run_together(
         store.spark,
-        lambda: table.start_from(original, sources.fingerprint("vaccine_registry")),
+        lambda: _started(sources, store, "vaccine_registry"),
         lambda: _set_aside(store, "registry_corrections_quarantine", unknown, corrections.select("correction_id")),
     )
     in_force = merges.corrections_in_force(corrections)
@@ -116,7 +127,7 @@ def as_delivered(run: StudyRun) -> StudyRun:
     sources = run.study.sources.pinned(_PRECEDENCE)
 
     def merged(table: str) -> tuple | None:
-        stored, columns = _maintained(run.store, table), content_columns(table)
+        stored, columns = _maintained(sources, run.store, table), content_columns(table)
         if stored.base.basis() == sources.fingerprint(table) and (state := stored.state(columns)):
             return table, stored.read().select(columns), state
         return None
@@ -214,7 +225,7 @@ def _concerned_members(
     ]:
         candidates, _ = merges.separate_by_keys(stored.select(key, "member_id"), changes.select(key))
         changed = changes.select(key).distinct().hint("merge")
-        touched.append(salted_join(candidates, changed, [key], "left_semi", hot=hot_keys(stored, key)))
+        touched.append(salted_join(candidates, changed, [key], hot=hot_keys(stored, key)))
     return materialize(stack(rows.select("member_id") for rows in touched).distinct(), "concerned-members")
 
 

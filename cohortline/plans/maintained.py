@@ -31,18 +31,26 @@ class MaintainedTable:
 
     Of all changes ever given for a key, the greatest in the columns `order` is in force, whenever it came.
     Deletions are kept as changes too, so that an older change cannot bring a record back.
+    A table that was started without a copy of the source's rows reads them from `source`.
     """
 
     base: VersionedTable
     key: str
     order: Sequence[str]
+    source: DataFrame | None = None
 
-    def start_from(self, rows: DataFrame, fingerprint: str) -> None:
-        """Begin anew with `rows`, unless the table already stems from the source with this `fingerprint`."""
+    def start_from(self, rows: DataFrame | None, fingerprint: str) -> None:
+        """Begin anew with a copy of `rows`, unless the table already stems from the source with this `fingerprint`.
+
+        Without `rows` nothing is copied, which suits a `source` that is stored already.
+        """
         if self.base.basis() != fingerprint:
             if self.base.exists():
                 _log.warning("%s was built from other source files, and is built anew", self.base.folder)
-            self.base.commit(clustered(rows, [self.key]), fingerprint, **WRITE_OPTIONS)
+            if rows is None:
+                self.base.commit_reference(fingerprint)
+            else:
+                self.base.commit(clustered(rows, [self.key]), fingerprint, **WRITE_OPTIONS)
 
     def replace(self, rows: DataFrame, on_earlier: Mapping[str, Column] | None = None) -> None:
         """Put each of `rows` that wins in place of all rows of its key, or delete these if it is `removed`.
@@ -68,8 +76,7 @@ class MaintainedTable:
 
         With many changes, the source's rows are scanned twice, so that only those that may be replaced are shuffled.
         """
-        wanted = F.lit(True) if near is None else touched_by(near, [self.key])
-        base, changes = self.base.read().where(wanted).drop(BUCKET), self._changes()
+        base, changes = self._original(near), self._changes()
         if not changes.exists():
             return base
         changed = changes.read()
@@ -77,16 +84,23 @@ class MaintainedTable:
         if files.size_in_bytes(self.base.spark, changes.current()) > MAX_BROADCAST_CHANGES_BYTES:
             base, *untouched = separate_by_keys(base, keys)
             keys = keys.hint("merge")
-        kept = salted_join(base, keys, [self.key], "left_anti", hot=self.hot_keys())
+        marked = salted_join(base, labelled(keys, _replaced=True), [self.key], "left", hot=self.hot_keys())
+        kept = marked.where("_replaced IS NULL").drop("_replaced")
         return stack([kept, *untouched, changed.where(~F.col(REMOVED)).drop(REMOVED)])
 
     def hot_keys(self) -> HotKeys:
         """The hot keys of the source's rows. These never change, so they are sampled once and noted beside them."""
         spark, path = self.base.spark, files.join(self.base.current(), "hot_keys.json")
         if not (record := files.read_record(spark, path)):
-            record = {"salts": list(hot_keys(self.base.read(), self.key).items())}
+            record = {"salts": list(hot_keys(self._original(), self.key).items())}
             files.write_record(spark, path, record)
         return dict(record["salts"])
 
+    def _original(self, near: DataFrame | None = None) -> DataFrame:
+        if self.base.is_reference():
+            return self.source
+        wanted = F.lit(True) if near is None else touched_by(near, [self.key])
+        return self.base.read().where(wanted).drop(BUCKET)
+
     def _changes(self) -> VersionedTable:
         return VersionedTable(self.base.spark, files.join(self.base.current(), "changes"))

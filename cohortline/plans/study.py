@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cohortline.operators.enrollment import continuous_periods
 from cohortline.operators.history import claim_events, dose_events, with_history, with_history_by_year
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_time_to_event
 from cohortline.operators.person_time import split_at_onset
-from cohortline.session import tasks_for
+from cohortline.session import run_together, tasks_for
 from cohortline.sources.schemas import ARRIVAL_COLUMN
 from cohortline.sources.scratch import materialize
 from cohortline.sources.tables import SourceTables
@@ -147,11 +148,19 @@ class Study:
         return used.select(*extra_columns, *_CLAIM_FACTS)
 
     def narrowed(self) -> Study:
-        """The same study on a stored extract of the `relevant_claims`, for work that would scan them repeatedly."""
-        if self.sources["medical_claims"].columns == _CLAIM_FACTS:
+        """The same study on a stored extract of the `relevant_claims`, for work that would scan them repeatedly.
+
+        A registry that was swapped, say for a merge with its corrections, is stored too, and so computed only once.
+        """
+        sources = self.sources
+        if sources["medical_claims"].columns == _CLAIM_FACTS:
             return self
-        extract = materialize(self.relevant_claims(), "study-claims")
-        return Study(self.sources.deriving("medical_claims", extract), self.config)
+        extracts = {"medical_claims": partial(materialize, self.relevant_claims(), "study-claims")}
+        if "vaccine_registry" in sources.replacements:
+            extracts["vaccine_registry"] = partial(materialize, sources["vaccine_registry"], "study-registry")
+        for table, extract in zip(extracts, run_together(sources.spark, *extracts.values())):
+            sources = sources.deriving(table, extract)
+        return Study(sources, self.config)
 
     def replacing(self, **tables: DataFrame) -> Study:
         """The same study with some source tables swapped."""

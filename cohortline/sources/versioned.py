@@ -37,6 +37,10 @@ class VersionedTable:
         """What the newest version was built from."""
         return self._record(self.current())["basis"] if self.exists() else None
 
+    def is_reference(self) -> bool:
+        """Whether the newest version only names its basis, whose rows are stored elsewhere."""
+        return (path := self.current()) is not None and "schema" not in self._record(path)
+
     def read(self) -> DataFrame:
         """The newest committed version."""
         path = self.current()
@@ -46,12 +50,19 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, basis: str | None = None, **options: str) -> DataFrame:
         """Make `rows` the table's content and return them as stored. `options` go to the Parquet writer."""
-        path = self._path(max(self._numbers(), default=0) + 1)
+        path = self._next_path()
         rows.write.options(**options).parquet(files.join(path, "rows"))
         record = {"basis": basis, "schema": rows.schema.toNullable().toDDL()}
         files.write_record(self.spark, files.join(path, _RECORD), record)
         return self.read()
 
+    def commit_reference(self, basis: str) -> None:
+        """Begin a version without rows of its own. Its readers take them from where `basis` is stored."""
+        files.write_record(self.spark, files.join(self._next_path(), _RECORD), {"basis": basis})
+
+    def _next_path(self) -> str:
+        return self._path(max(self._numbers(), default=0) + 1)
+
     def _record(self, path: str) -> dict:
         return files.read_record(self.spark, files.join(path, _RECORD))
 
