@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.reshape import as_rows
+from cohortline.operators.skew import HotKeys, reduce_hot
 
 
 def valid_spans(enrollment: DataFrame) -> DataFrame:
@@ -17,13 +18,17 @@ def valid_spans(enrollment: DataFrame) -> DataFrame:
 
 
 def continuous_periods(
-    enrollment: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",), n_tasks: int | None = None
+    enrollment: DataFrame,
+    gap_days: int,
+    by: Sequence[str] = ("member_id",),
+    n_tasks: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Merge coverage spans into periods with `period_id`, `cov_start`, `cov_end` and `n_spans`.
 
     A span opens a new period only if it starts more than `gap_days` after every earlier span ended.
     """
-    return merge_periods(spans_as_periods(enrollment, by), gap_days, by, n_tasks)
+    return merge_periods(spans_as_periods(enrollment, by), gap_days, by, n_tasks, hot)
 
 
 def spans_as_periods(enrollment: DataFrame, by: Sequence[str] = ("member_id",)) -> DataFrame:
@@ -34,20 +39,24 @@ def spans_as_periods(enrollment: DataFrame, by: Sequence[str] = ("member_id",))
 
 
 def merge_periods(
-    periods: DataFrame, gap_days: int, by: Sequence[str] = ("member_id",), n_tasks: int | None = None
+    periods: DataFrame,
+    gap_days: int,
+    by: Sequence[str] = ("member_id",),
+    n_tasks: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Merge any periods. They are first reduced to one per start day, so the calendar bounds each window.
 
     `n_tasks` fixes the number of partitions, for callers that go on to multiply the merged periods.
+    Given the `hot` values of the first column in `by`, only their periods are reduced, which spares the rest a shuffle.
     """
-    by_start = periods.groupBy(*by, "cov_start").agg(
-        F.expr("max(cov_end) AS cov_end"), F.expr("sum(n_spans) AS n_spans")
-    )
+    totals = F.expr("max(cov_end) AS cov_end"), F.expr("sum(n_spans) AS n_spans")
+    by_start = reduce_hot(periods, by[0], hot, lambda rows: rows.groupBy(*by, "cov_start").agg(*totals))
     return bridge_gaps(by_start.repartition(n_tasks, *by) if n_tasks else by_start, gap_days, by)
 
 
 def bridge_gaps(periods: DataFrame, gap_days: int | Column, by: Sequence[str]) -> DataFrame:
-    """Merge periods with distinct starts wherever they overlap or lie at most `gap_days` apart.
+    """Merge periods of at least one day wherever they overlap or lie at most `gap_days` apart.
 
     Only the rows that open a merged period are kept. Such a period ends where coverage had reached
     before the next one opens, so one sort does it all and no aggregation is needed.

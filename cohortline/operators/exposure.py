@@ -22,6 +22,7 @@ EXPOSURE_DATING = ("exposure_status", "exposure_start_date", "exposure_timing")
 FOLLOWUP_COLUMNS = ("member_id", "index_date", "followup_end", *EXPOSURE_DATING, "exposure_onset_date")
 
 _CODE_RANGE = Decimal(2**64)
+_SHORT_CODE_BITS = 32
 
 
 def registry_doses(registry: DataFrame, products: Sequence[Product]) -> DataFrame:
@@ -80,22 +81,30 @@ def index_exposure(cohort: DataFrame, evidence: DataFrame, products: Sequence[Pr
     A source's first code is that of its earliest row with a date and a code, the smallest on ties. Date and
     code are packed into one number, which Spark can aggregate without sorting. Evidence is reduced to one row per
     member before it meets the cohort, so it is read once and no member's rows can crowd a task.
+    Decimal arithmetic is slow, so that number is a long unless the code needs more than 32 bits.
     """
     cpt_codes = F.lit(sorted(product.proc_code for product in products))
+    day, cvx, offset = F.unix_date("exposure_date"), F.col("cvx"), 2 ** (_SHORT_CODE_BITS - 1)
+    is_short = cvx.between(-offset, offset - 1)
 
     def earliest(code: Column) -> Column:
-        return F.min(F.unix_date("exposure_date") * F.lit(_CODE_RANGE) + code)
+        return F.min(F.shiftleft(day.cast("long"), _SHORT_CODE_BITS) + (code + offset))
 
     def code_of(packed: str) -> Column:
-        return (F.pmod(F.col(packed) + _CODE_RANGE / 2, F.lit(_CODE_RANGE)) - _CODE_RANGE / 2).cast("long")
+        return F.col(packed).bitwiseAND(2 * offset - 1) - offset
 
     per_member = evidence.groupBy("member_id").agg(
         F.expr("min(exposure_date) AS first_dose_date"),
         *(F.expr(f"count_if(src = '{src}') AS n_{src}") for src in EVIDENCE_SOURCES),
-        earliest(F.col("cvx")).alias("first_cvx"),
+        earliest(F.when(is_short, cvx)).alias("first_cvx"),
+        F.min(F.when(~is_short, day * F.lit(_CODE_RANGE) + cvx)).alias("first_wide_cvx"),
         earliest(F.array_position(cpt_codes, F.col("cpt")) - 1).alias("first_cpt"),
     )
-    codes = {"first_cvx": code_of("first_cvx"), "first_cpt": F.get(cpt_codes, code_of("first_cpt"))}
+    short_day = F.shiftright("first_cvx", _SHORT_CODE_BITS).cast("int")
+    either = F.least("first_wide_cvx", short_day * F.lit(_CODE_RANGE) + code_of("first_cvx"))
+    either_code = (F.pmod(either + _CODE_RANGE / 2, F.lit(_CODE_RANGE)) - _CODE_RANGE / 2).cast("long")
+    first_cvx = F.when(F.isnull("first_wide_cvx"), code_of("first_cvx")).otherwise(either_code)
+    codes = {"first_cvx": first_cvx, "first_cpt": F.get(cpt_codes, code_of("first_cpt"))}
     return with_exposure_status(cohort.join(per_member.withColumns(codes), "member_id", "left")).selectExpr(
         "member_id",
         "index_date",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortline.config import Product
 from cohortline.functions.codes import is_vaccine
+from cohortline.operators.skew import HotKeys, reduce_hot
 
 
 def claim_events(
@@ -39,23 +40,40 @@ def dose_events(
     return doses.selectExpr("*", "false AS is_outcome", "false AS is_screening", "true AS is_dose")
 
 
-def with_history(members: DataFrame, events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_history(
+    members: DataFrame,
+    events: DataFrame,
+    by: Sequence[str] = (),
+    n_tasks: int | None = None,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Add a summary of their dated events to unique `members` who have an `index_date`.
 
     The new columns are `first_outcome_date` (ever), `next_outcome_date` (the first after the index date),
     `baseline_screen_n` (screenings up to the index date, however old) and `first_dose_date`. Events are
     reduced to one row per member and day before the join, so the calendar bounds the heaviest member.
     With `by`, columns of the events, a member has one summary for each of their values.
+
+    Given the `hot` members, only their events are reduced, which spares the rest a shuffle. With `n_tasks`,
+    enough for each to hold its members in memory, the join sorts nothing.
     """
-    days = (
-        events.where("event_date IS NOT NULL")
-        .groupBy("member_id", *by, F.expr("if(is_outcome OR is_screening, event_date, NULL) AS day"))
-        .agg(
-            F.expr("bool_or(is_outcome) AS has_outcome"),
-            F.expr("count_if(is_screening) AS n_screens"),
-            F.expr("min(if(is_dose, event_date, NULL)) AS first_dose"),
-        )
+    dated = events.where("event_date IS NOT NULL").select(
+        "member_id",
+        *by,
+        F.expr("if(is_outcome OR is_screening, event_date, NULL) AS day"),
+        F.expr("is_outcome AS has_outcome"),
+        F.expr("if(is_screening, 1L, 0L) AS n_screens"),
+        F.expr("if(is_dose, event_date, NULL) AS first_dose"),
+    )
+    totals = (
+        F.expr("bool_or(has_outcome) AS has_outcome"),
+        F.expr("sum(n_screens) AS n_screens"),
+        F.expr("min(first_dose) AS first_dose"),
     )
+    days = reduce_hot(dated, "member_id", hot, lambda rows: rows.groupBy("member_id", *by, "day").agg(*totals))
+    if n_tasks:
+        members = members.repartition(n_tasks, "member_id").hint("shuffle_hash")
+        days = days.repartition(n_tasks, "member_id")
     return (
         members.join(days, "member_id", "left")
         .groupBy(*members.columns, *by)

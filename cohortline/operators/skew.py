@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,16 @@ def is_hot(key: str, hot: HotKeys) -> Column:
     return is_among(bucket_of([key]), hot) if hot else F.lit(False)
 
 
+def reduce_hot(rows: DataFrame, key: str, hot: HotKeys | None, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shrink the rows of hot keys with `reduce`, which keeps their columns. If `hot` is unknown, shrink all rows.
+
+    An ordinary key has so few rows that reducing them costs a shuffle and saves next to nothing.
+    """
+    if hot is None:
+        return reduce(rows)
+    return rows.where(~is_hot(key, hot)).unionByName(reduce(rows.where(is_hot(key, hot)))) if hot else rows
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -21,9 +21,10 @@ from cohortline.operators.person_time import incidence_by_exposure, split_at_ons
 from cohortline.operators.reconciliation import flagged_records
 from cohortline.operators.registry_quality import summarise_flags
 from cohortline.operators.reports import PANELS, quality_report_lines
+from cohortline.operators.skew import hot_keys
 from cohortline.operators.survival import kaplan_meier
 from cohortline.plans.study import Study
-from cohortline.session import run_together
+from cohortline.session import run_together, tasks_for
 from cohortline.sources.schemas import RESULT_SCHEMAS
 from cohortline.sources.store import StudyStore
 
@@ -97,8 +98,12 @@ def store_analysis_set(study: Study, store: StudyStore) -> None:
 def analysis_rows(study: Study, cohort: DataFrame, followup: DataFrame) -> DataFrame:
     """The analysis set of a cohort with its follow-up windows."""
     covariates = cohort.select("member_id", "age_at_index", "region")
-    events = claim_events(study.sources["medical_claims"], study.config.outcome_codes, study.config.screening_codes)
-    return with_time_to_event(with_history(followup.join(covariates, "member_id"), events)).select(*ANALYSIS_COLUMNS)
+    claims = study.narrowed().sources["medical_claims"]
+    events = claim_events(claims, study.config.outcome_codes, study.config.screening_codes)
+    hot, *sizes = run_together(cohort.sparkSession, lambda: hot_keys(claims, "member_id"), claims.count, cohort.count)
+    n_tasks = tasks_for(cohort.sparkSession, max(sizes))
+    members = with_history(followup.join(covariates, "member_id"), events, n_tasks=n_tasks, hot=hot)
+    return with_time_to_event(members).select(*ANALYSIS_COLUMNS)
 
 
 def write_analysis_set(members: DataFrame, store: StudyStore) -> None:

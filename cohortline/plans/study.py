@@ -15,6 +15,7 @@ from cohortline.operators.enrollment import continuous_periods
 from cohortline.operators.history import claim_events, dose_events, with_history, with_history_by_year
 from cohortline.operators.outcomes import ANALYSIS_COLUMNS, with_time_to_event
 from cohortline.operators.person_time import split_at_onset
+from cohortline.operators.skew import HotKeys, hot_keys
 from cohortline.session import run_together, tasks_for
 from cohortline.sources.schemas import ARRIVAL_COLUMN
 from cohortline.sources.scratch import materialize
@@ -50,14 +51,27 @@ class Study:
         # Member ids compress so well that Spark, going by the files' size, would broadcast millions of them.
         return self.members_with_deaths().join(first_outcomes.hint("merge"), "member_id", "left")
 
-    def index_periods(self, n_tasks: int | None = None) -> DataFrame:
+    def index_periods(self, n_tasks: int | None = None, hot: HotKeys | None = None) -> DataFrame:
         """The day on which each enrolled member could enter the study, if any, and its period."""
-        periods = continuous_periods(self.sources["enrollment"], self.config.gap_days, n_tasks=n_tasks)
+        periods = continuous_periods(self.sources["enrollment"], self.config.gap_days, n_tasks=n_tasks, hot=hot)
         return cohort.index_periods(periods, self.config)
 
     def eligibility(self) -> DataFrame:
-        """Every member with their index date and eligibility flags. Cohort and funnel both derive from it."""
-        return cohort.with_criteria(self.members().join(self.index_periods(), "member_id", "left"), self.config)
+        """Every member with their index date and eligibility flags. Cohort and funnel both derive from it.
+
+        Members are dealt out once, to tasks small enough to join them in memory, so only the spans are sorted.
+        """
+        sources = self.sources
+        members, spans = sources["member_demographics"], sources["enrollment"]
+        hot, *sizes = run_together(sources.spark, partial(hot_keys, spans, "member_id"), members.count, spans.count)
+        n_tasks = tasks_for(sources.spark, max(sizes))
+        periods, deaths = self.index_periods(n_tasks, hot), cohort.death_dates(sources["mortality"])
+        first_outcomes = cohort.first_outcome_dates(sources["medical_claims"], self.config.outcome_codes)
+        known = members.repartition(n_tasks, "member_id").join(periods.hint("shuffle_hash"), "member_id", "left")
+        for dates in (deaths, first_outcomes):
+            known = known.join(dates.repartition(n_tasks, "member_id").hint("shuffle_hash"), "member_id", "left")
+        columns = *members.columns, "death_date", "first_outcome_date", *periods.columns[1:]
+        return cohort.with_criteria(known.select(*columns), self.config)
 
     def cohort(self) -> DataFrame:
         """The eligible members."""

@@ -13,6 +13,7 @@ from cohortline.operators.skew import hot_keys, is_hot
 from cohortline.session import run_together, tasks_for
 from cohortline.sources import files
 from cohortline.sources.csv_files import read_csv, write_csv
+from cohortline.sources.key_bounds import bound_on_smallest
 from cohortline.sources.schemas import SOURCE_SCHEMAS, key_column
 from cohortline.sources.store import StudyStore
 from cohortline.sources.tables import SourceTables
@@ -39,12 +40,16 @@ def load_sources(delivery: SourceTables, store: StudyStore, resume: bool = False
             run_together(spark, *copies)
     copy = store.sources
     due = [table for table in origins if not (kept and files.is_complete(spark, _preview_path(store, table)))]
-    run_together(spark, *(partial(_write_preview, copy, store, table) for table in due))
+    run_together(spark, *(partial(_write_preview, delivery, copy, store, table) for table in due))
     return copy
 
 
-def _write_preview(copy: SourceTables, store: StudyStore, table: str) -> None:
-    write_csv(copy[table].orderBy(key_column(table)).limit(PREVIEW_ROWS), _preview_path(store, table))
+def _write_preview(delivery: SourceTables, copy: SourceTables, store: StudyStore, table: str) -> None:
+    """Rank only the rows that the footers of the delivered files leave in question."""
+    rows, key = copy[table], key_column(table)
+    if table not in delivery.replacements and (bound := bound_on_smallest(delivery[table], key, PREVIEW_ROWS)):
+        rows = rows.where(rows[key].isNull() | (rows[key] <= bound))
+    write_csv(rows.orderBy(key).limit(PREVIEW_ROWS), _preview_path(store, table))
 
 
 def _preview_path(store: StudyStore, table: str) -> str:
